@@ -1,0 +1,38 @@
+"""Backfilling a streaming job from stored tables."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from brewline.functions.clock import time_slot
+from brewline.sources.workspace import work_folder
+from brewline.streaming.runner import follow
+
+
+def replay(
+    tables: Sequence[DataFrame],
+    start_job: Callable[..., StreamingQuery],
+    time: str = "arrived_at",
+    instalments: int = 2,
+) -> None:
+    """Feed whole tables to a streaming job in order of time, in instalments of equal duration.
+
+    ``start_job`` gets one stream for each table and must drain them and stop. It is started again for each
+    instalment and goes on from its checkpoint, as a scheduled run would, so no batch has to hold all history.
+    """
+    spark = tables[0].sparkSession
+    feeds = [(table, work_folder(spark, "feed"), _instalment(table, time, instalments)) for table in tables]
+    for number in range(instalments):
+        for table, folder, instalment in feeds:
+            table.filter(instalment == number).write.mode("append").parquet(folder)
+        follow(start_job(*(spark.readStream.schema(table.schema).parquet(folder) for table, folder, _ in feeds)))
+
+
+def _instalment(table: DataFrame, time: str, instalments: int) -> Column:
+    """The number, from 0, of the instalment that a row belongs to. A row without a time goes in the first."""
+    first, last = table.agg(time_slot(F.min(time), 1), time_slot(F.max(time), 1)).first()
+    if first is None:
+        return F.lit(0)
+    return F.nvl(F.floor((time_slot(F.col(time), 1) - first) * instalments / (last - first + 1)), F.lit(0))
