@@ -7,18 +7,15 @@ from brewline.functions.clock import ARRIVAL_PARTITIONS
 from brewline.functions.keys import folder_key
 from brewline.operators.curation import wire_projection
 from brewline.operators.records import is_data_file, parse_records
-from brewline.schemas import TEXT, schema_of
 from brewline.sources import storage
 from brewline.sources.raw_zone import JSON_WRITE_OPTIONS, read_records
-from brewline.sources.stage import Location, list_objects
+from brewline.sources.stage import Location, file_path, list_objects
 from brewline.sources.workspace import materialize
 
-# Where the archive keeps records from folders that are no arrival hour. The underscore hides them from Spark's
-# discovery of the hour partitions.
-STRAY_FOLDERS = "_stray/folders"
+# Where the archive keeps the records of folders that are no arrival hour of the zone.
+STRAY_FOLDER = "stray"
 
-_HOUR_FOLDER = r"(?s)\A(.*/|)" + "/".join(f"{name}=([0-9]+)" for name in ARRIVAL_PARTITIONS) + r"\z"
-_PLAIN_FOLDERS = r"\A([A-Za-z0-9][A-Za-z0-9_-]*/)*\z"
+_HOUR_FOLDER = r"\A((?:[A-Za-z0-9][A-Za-z0-9_-]*/)*)" + "/".join(f"{name}=([0-9]+)" for name in ARRIVAL_PARTITIONS) + r"\z"
 
 
 def export_order_json(served: DataFrame, path: str) -> None:
@@ -30,72 +27,72 @@ def compact_raw_zone(spark: SparkSession, raw: Location, archive: str, quarantin
     """Rewrite the raw zone's many small files as few files of JSON lines, and account for each folder.
 
     Each record goes, with all its fields, to the same arrival-hour folder under the archive. Hours that the
-    raw zone has are replaced and others kept, so a rerun changes nothing and raw data may expire. Corrupt
-    records go to the quarantine with their path. The raw zone is only read.
+    raw zone has are replaced and others kept, so a rerun changes nothing and whole raw hours may expire.
+    Corrupt records go to the quarantine with their path. The raw zone is only read.
     """
+    path = F.col("path")
     storage.require_apart(spark, archive, quarantine)
-    folder = _folder_of_path(spark, raw, archive, quarantine)
+    if isinstance(raw, str):
+        storage.require_apart(spark, raw, archive)
+        storage.require_apart(spark, raw, quarantine)
+        path = _relative(spark, path, raw)
+
     folders = materialize(
         list_objects(spark, raw)
         .filter(is_data_file())
-        .groupBy(folder)
+        .groupBy(_folder(path))
         .agg(F.count("*").alias("files_in"), F.sum("size_bytes").alias("bytes_in"))
     )
-    records = materialize(parse_records(read_records(spark, raw)).select(folder, "path", "record", "is_corrupt"))
-
+    records = materialize(parse_records(read_records(spark, raw)).select(_folder(path), "path", "record", "is_corrupt"))
     corrupt = records.filter("is_corrupt").drop("is_corrupt")
     corrupt.hint("rebalance").write.mode("overwrite").parquet(quarantine)
-    # Sound JSON has line breaks only between its tokens, where a space means the same.
-    lines = records.filter("NOT is_corrupt").select("folder", F.translate("record", "\r\n", "  ").alias("value"))
-    archived = _archive_lines(lines, folders, archive)
+    destination = _write_archive(records.filter("NOT is_corrupt"), folders, archive)
 
+    archived = read_archive(spark, archive).groupBy("path").count().groupBy(_folder(F.col("path"))).sum("count")
     return (
-        folders.join(archived.groupBy("folder").agg(F.sum("lines").alias("archived_records")), "folder", "left")
+        folders.withColumn("destination", destination)
+        .join(archived.toDF("destination", "archived_records"), "destination", "left")
         .join(corrupt.groupBy("folder").agg(F.count("*").alias("corrupt_records")), "folder", "left")
+        .drop("destination")
         .fillna(0)
     )
 
 
-def _folder_of_path(spark: SparkSession, raw: Location, *outputs: str) -> Column:
-    """A file's folder, counted from the top of the raw zone, which none of the outputs may overlap."""
-    path = F.col("path")
-    if isinstance(raw, str):
-        for output in outputs:
-            storage.require_apart(spark, raw, output)
-        path = F.substr(path, F.lit(len(storage.full_uri(spark, raw)) + 2))
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("folder")
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The ``record`` texts of an archive with their file's ``path`` in it, ready for ``parse_records``."""
+    lines = spark.read.option("recursiveFileLookup", True).text(archive)
+    return lines.select(_relative(spark, file_path(), archive).alias("path"), F.col("value").alias("record"))
 
 
-def _archive_lines(lines: DataFrame, folders: DataFrame, archive: str) -> DataFrame:
-    """Write lines under their folders, and return how many ``lines`` each ``folder`` has as read back.
+def _write_archive(records: DataFrame, folders: DataFrame, archive: str) -> Column:
+    """Write records under their folders, and return the expression for where a ``folder`` went.
 
-    Spark writes only ``name=value`` folders, so the folders above the arrival hours become part of the target
-    path. A folder that does not lie under that common top is filed under its key among the strays.
+    Spark writes only ``name=value`` folders, so the plain folders that most arrival hours have above them
+    become part of the target path. Any other folder is filed under its key among the strays.
     """
-    top, *hour = (F.regexp_extract("folder", _HOUR_FOLDER, group) for group in range(1, len(ARRIVAL_PARTITIONS) + 2))
-    is_hour = F.col("folder").rlike(_HOUR_FOLDER) & top.rlike(_PLAIN_FOLDERS)
-    tops = folders.filter(is_hour).groupBy(top.alias("top")).count()
-    common = tops.orderBy(F.desc("count"), "top").first()
-    common_top = common.top if common else ""
-    is_regular = is_hour & (top == common_top)
-
-    hours = _replace_folders(
-        lines.filter(is_regular), dict(zip(ARRIVAL_PARTITIONS, hour, strict=True)), f"{archive}/{common_top}"
-    )
-    steps = (F.concat(F.lit(f"{name}="), F.col(name)) for name in ARRIVAL_PARTITIONS)
-    counts = hours.select(F.concat(F.lit(common_top), F.concat_ws("/", *steps)).alias("folder"), "lines")
-
-    strays = folders.filter(~is_regular)
-    if strays.isEmpty():
-        return counts
-    key = {"folder_key": folder_key(F.col("folder"))}
-    keyed = _replace_folders(lines.filter(~is_regular), key, f"{archive}/{STRAY_FOLDERS}")
-    return counts.unionByName(strays.withColumns(key).join(keyed, "folder_key").select("folder", "lines"))
-
-
-def _replace_folders(lines: DataFrame, partitions: dict[str, Column], path: str) -> DataFrame:
-    spark = lines.sparkSession
-    balanced = lines.withColumns(partitions).select("value", *partitions).hint("rebalance", *partitions)
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).text(path)
-    written = spark.read.schema(schema_of(value=TEXT, **dict.fromkeys(partitions, TEXT))).text(path)
-    return written.groupBy(*partitions).agg(F.count("*").alias("lines"))
+    folder = F.col("folder")
+    top, *hour = (F.regexp_extract(folder, _HOUR_FOLDER, group + 1) for group in range(1 + len(ARRIVAL_PARTITIONS)))
+    tops = folders.groupBy(F.when(folder.rlike(_HOUR_FOLDER), top).alias("top")).count()
+    leading = [row.top for row in tops.orderBy(F.isnull("top"), F.desc("count"), "top").take(2)]
+    common_top = (leading and leading[0]) or ""
+
+    is_regular = folder.rlike(_HOUR_FOLDER) & (top == common_top)
+    _replace_folders(records.filter(is_regular), dict(zip(ARRIVAL_PARTITIONS, hour, strict=True)), f"{archive}/{common_top}")
+    if any(other != common_top for other in leading):
+        _replace_folders(records.filter(~is_regular), {"key": folder_key(folder)}, f"{archive}/{STRAY_FOLDER}")
+    return F.when(is_regular, folder).otherwise(F.concat(F.lit(f"{STRAY_FOLDER}/key="), folder_key(folder)))
+
+
+def _replace_folders(records: DataFrame, partitions: dict[str, Column], path: str) -> None:
+    # Sound JSON has line breaks only between its tokens, where a space means the same.
+    lines = records.withColumns({"line": F.regexp_replace("record", r"[\r\n]", " "), **partitions})
+    writer = lines.select("line", *partitions).hint("rebalance", *partitions).write.partitionBy(*partitions)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
+
+
+def _relative(spark: SparkSession, path: Column, top: str) -> Column:
+    return F.substr(path, F.lit(len(storage.full_uri(spark, top)) + 2))
+
+
+def _folder(path: Column) -> Column:
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("folder")

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 from brewline.functions.clock import MINUTE, interval, time_slot
 from brewline.schemas import BYTES, TEXT
@@ -16,16 +17,15 @@ _FIELD_BYTES = 16
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Flat rows, saved and measured, to be joined onto a much larger table.
+    """Rows, saved and measured, to be joined onto a much larger table.
 
     If they are within the broadcast limit they are marked for broadcast, and the large table is not
-    shuffled at all. Otherwise the join shuffles two plain scans, which is the form in which adaptive
-    execution can split a hot key over tasks.
+    shuffled at all. Otherwise, however well their files compress, the join shuffles both sides, and
+    adaptive execution splits a hot key over tasks.
     """
-    lengths = [F.nvl(F.octet_length(field.name), F.lit(0)) for field in rows.schema if field.dataType in (TEXT, BYTES)]
-    saved, measured = materialize_measured(rows, size=F.sum(sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns)))))
+    saved, measured = materialize_measured(rows, size=F.sum(sum(map(_field_bytes, rows.schema))))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(saved) if (measured["size"] or 0) <= limit else saved
+    return F.broadcast(saved) if (measured["size"] or 0) <= limit else saved.hint("merge")
 
 
 def as_of_join(
@@ -73,3 +73,11 @@ def as_of_join(
         .select(*keys, left_time, *(match[name].alias(name) for name in (right_time, *others)))
     )
     return left.join(matches, [*keys, left_time], "left").select(*left.columns, right_time, *others)
+
+
+def _field_bytes(field: StructField) -> Column:
+    """About how much memory a field takes in a broadcast table. A nested value counts as its JSON text."""
+    if isinstance(field.dataType, AtomicType) and field.dataType not in (TEXT, BYTES):
+        return F.lit(_FIELD_BYTES)
+    content = F.col(field.name) if isinstance(field.dataType, AtomicType) else F.to_json(field.name)
+    return _FIELD_BYTES + F.nvl(F.octet_length(content), F.lit(0))

@@ -10,6 +10,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def _replace_rows(rows: DataFrame, name: str) -> Load:
 
 def _write_load(rows: DataFrame, name: str) -> tuple[str, Load]:
     spark = rows.sparkSession
-    home = spark.catalog.getDatabase(_quoted(_namespace(spark, name))).locationUri
+    home = unquote(spark.catalog.getDatabase(_quoted(_namespace(spark, name))).locationUri)
     folder = f"{home}/{name.rpartition('.')[2]}_loads/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)

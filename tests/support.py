@@ -2,19 +2,23 @@
 
 import math
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from brewline.schemas import ORDER
 from brewline.sources.dataset import TABLES
+from brewline.sources.partitioned import PartitionedTable
 
 _SQL_TYPES = {
     "VARCHAR": "string",
@@ -122,6 +126,31 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path.relative_to(folder) for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings that hold for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def crash_after(step: str) -> Iterator[None]:
+    """Make the block fail just after a method of ``PartitionedTable`` has done its work."""
+    work = getattr(PartitionedTable, step)
+
+    def work_then_crash(*arguments):
+        work(*arguments)
+        raise OSError("crash made up for the test")
+
+    with mock.patch.object(PartitionedTable, step, work_then_crash), pytest.raises(Exception, match="crash made up"):
+        yield
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows in any order, counting repeats. Doubles may differ in their last digits."""
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
