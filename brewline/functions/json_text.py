@@ -2,25 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, MapType
 
 from brewline.functions.clock import parse_timestamp
 from brewline.schemas import DOUBLE, INT, ORDER, TEXT, TIME
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# The JSON type behind each type that Spark gives a variant value.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BIGINT": "integer",
-    "DECIMAL": "float",
-    "DOUBLE": "float",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
-_TYPE_INITIALS = 3
+# No JSON value starts with a space, so one can mark the text of those that were strings.
+_STRING_MARK = " "
+_STRING_AFTER_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -32,73 +23,78 @@ def order_json() -> Column:
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
-    """The value in the text, or null unless the text is exactly one JSON value that fits the type."""
+    """The value in the text, or null unless the text is exactly one JSON value that fits the type.
+
+    Spark's parser ignores whatever follows the first value. Inside an envelope, such text is an error.
+    """
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
     envelope = f"values ARRAY<{data_type.simpleString()}>, complete BOOLEAN, error STRING"
-    return _only_value(F.from_json(_enclosed(text), envelope, _STRICT))
+    # Filtering a one-element array lets the checks share a single parse.
+    sound = F.filter(
+        F.array(F.from_json(enclosed, envelope, _STRICT)),
+        lambda parsed: parsed["complete"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1),
+    )
+    return F.get(sound, 0)["values"][0]
 
 
-def json_document(text: Column) -> Column:
-    """JSON text read without a schema, as ``struct(text, fields)``.
+def json_fields(text: Column) -> Column:
+    """The top-level fields of JSON text read without a schema; null unless the text is exactly one object.
 
-    ``fields`` maps each top-level name to its value and is null unless the text is exactly one object.
+    The result is a map for the functions below. Read plainly as text, ``"2"`` and ``2`` would be the same,
+    and read as variants, ``2.0`` and ``2`` nearly so. Marking all strings before the parse keeps them apart.
     """
-    envelope = "STRUCT<values: ARRAY<MAP<STRING, VARIANT>>, complete: BOOLEAN, error: STRING>"
-    fields = _only_value(F.try_variant_get(F.try_parse_json(_enclosed(text)), "$", envelope))
-    return F.struct(text.alias("text"), fields.alias("fields"))
+    # After a closing quote the mark is mere white space, so only text with escapes needs the slower pattern.
+    after_every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_STRING_MARK}'))
+    after_opening_quotes = F.regexp_replace(text, _STRING_AFTER_QUOTE, f'"{_STRING_MARK}$1')
+    marked = F.when(text.contains("\\"), after_opening_quotes).otherwise(after_every_quote)
+    return parse_as(marked, MapType(TEXT, TEXT))
 
 
-def json_type(value: Column, name: Column, text: Column) -> Column:
-    """The JSON type of a value that stands under a name in the given object text.
+def field_name(key: Column) -> Column:
+    """The name behind a key of ``json_fields``."""
+    return _unmarked(key)
 
-    Variants hold an integer beyond 64 bits as they hold a float, so only for such a number the text is read again.
-    """
-    by_initials = ", ".join(f"'{spark[:_TYPE_INITIALS]}', '{json}'" for spark, json in _JSON_TYPES.items())
-    kind = F.expr(f"map({by_initials})")[F.substring(F.schema_of_variant(value), 1, _TYPE_INITIALS)]
-    is_huge = (kind == "float") & (F.abs(value.try_cast("double")) >= 2.0**63)
-    return F.when(is_huge & _spelling(text, name).rlike(_INTEGER), "integer").otherwise(kind)
 
+def field_value(fields: Column, name: str) -> Column:
+    """The value that ``json_fields`` has under a name; null if the field is absent or null."""
+    return fields[_STRING_MARK + name]
 
-def field_type(document: Column, name: str) -> Column:
-    """The JSON type of a top-level field of a ``json_document``; null if the field is absent."""
-    return json_type(document["fields"][name], F.lit(name), document["text"])
 
+def json_type(value: Column) -> Column:
+    """The JSON type of a value of ``json_fields``. An integer is a number written without fraction or exponent."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_MARK), "string")
+        .when(value.rlike(_INTEGER), "integer")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("float")
+    )
 
-def extract_field(document: Column, name: str, data_type: DataType) -> Column:
-    """A top-level field of a ``json_document`` as text, integer, double or time; null if it is not one.
 
-    Casts never lose anything: digits in a string become a number and an integer becomes text, but neither
-    ``1.5`` nor ``true`` becomes an integer.
-    """
-    value, kind = document["fields"][name], field_type(document, name)
-    text, spelling = value.try_cast("string"), _spelling(document["text"], F.lit(name))
+def typed_field(fields: Column, name: str, data_type: DataType) -> Column:
+    """A field as text, 32-bit integer, double or time; null unless it is written as that type."""
+    value = field_value(fields, name)
     if data_type == TEXT:
-        digits = F.coalesce(value.try_cast("long").cast("string"), spelling)
-        return F.when(kind == "string", text).when(kind == "integer", digits)
-    if data_type == INT:
-        return F.when(kind.isin("integer", "string") & text.rlike(_INTEGER), text.try_cast("int"))
-    if data_type == DOUBLE:
-        # Variants drop the sign of a zero, which the text still has.
-        number = F.coalesce(F.nullifzero(value.try_cast("double")), spelling.try_cast("double"))
-        is_numeral = (kind == "string") & text.rlike(_DECIMAL)
-        return F.when(kind.isin("integer", "float"), number).when(is_numeral, text.try_cast("double"))
+        return F.when(value.startswith(_STRING_MARK), _unmarked(value))
+    if data_type in (INT, DOUBLE):
+        return F.when(~value.startswith(_STRING_MARK), value.try_cast(data_type))
     if data_type == TIME:
-        return F.when(kind == "string", parse_timestamp(text))
-    raise ValueError(f"Cannot extract a field as {data_type.simpleString()}")
-
+        return parse_timestamp(typed_field(fields, name, TEXT))
+    raise ValueError(f"Cannot read a field as {data_type.simpleString()}")
 
-def _spelling(text: Column, name: Column) -> Column:
-    return F.from_json(text, "MAP<STRING, STRING>")[name]
 
+def extract_field(fields: Column, name: str, data_type: DataType) -> Column:
+    """``typed_field`` with the casts that lose nothing: digits in a string to a number, and an integer to text."""
+    value, text = field_value(fields, name), typed_field(fields, name, TEXT)
+    castable = {TEXT: (value, _INTEGER), INT: (text, _INTEGER), DOUBLE: (text, _DECIMAL)}
+    exact = typed_field(fields, name, data_type)
+    if data_type not in castable:
+        return exact
+    source, pattern = castable[data_type]
+    return F.coalesce(exact, F.when(source.rlike(pattern), source.try_cast(data_type)))
 
-def _enclosed(text: Column) -> Column:
-    """Spark's parsers ignore whatever follows the first value. Inside an envelope, trailing text is an error."""
-    return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
 
-
-def _only_value(envelope: Column) -> Column:
-    """The single value of a sound envelope. Filtering a one-element array names the parse only once."""
-    sound = F.filter(
-        F.array(envelope),
-        lambda parsed: parsed["complete"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1),
-    )
-    return F.get(sound, 0)["values"][0]
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_STRING_MARK) + 1))

@@ -8,6 +8,7 @@ from brewline.functions.keys import folder_key
 from brewline.operators.curation import wire_projection
 from brewline.operators.records import is_data_file, parse_records
 from brewline.sources import storage
+from brewline.sources.partitioned import write_partitioned
 from brewline.sources.raw_zone import JSON_WRITE_OPTIONS, read_records
 from brewline.sources.stage import Location, file_path, list_objects
 from brewline.sources.workspace import materialize
@@ -86,13 +87,5 @@ def _write_archive(records: DataFrame, folders: DataFrame, archive: str) -> Colu
 def _replace_folders(records: DataFrame, partitions: dict[str, Column], path: str) -> None:
     # Sound JSON has line breaks only between its tokens, where a space means the same.
     lines = records.withColumns({"line": F.regexp_replace("record", r"[\r\n]", " "), **partitions})
-    writer = lines.select("line", *partitions).hint("rebalance", *partitions).write.partitionBy(*partitions)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)
-
-
-def _relative(spark: SparkSession, path: Column, top: str) -> Column:
-    return F.substr(path, F.lit(len(storage.full_uri(spark, top)) + 2))
-
-
-def _folder(path: Column) -> Column:
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("folder")
+    lines = lines.select("line", *partitions)
+    write_partitioned(lines, path, list(partitions), "text", "overwrite", partitionOverwriteMode="dynamic")

@@ -7,43 +7,28 @@ of curation: a negative price passes here, and a missing drink passes there.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.json_text import extract_field, field_type, json_document
+from brewline.functions.json_text import extract_field, field_value, json_fields, typed_field
 from brewline.operators.columns import evaluate_once
-from brewline.schemas import DOUBLE, INT, ORDER, TEXT, TIME
-
-_ACCEPTED_JSON_TYPES = {TEXT: ["string"], INT: ["integer"], DOUBLE: ["integer", "float"]}
+from brewline.schemas import ORDER, TIME
 
 
 def check_submissions(submissions: DataFrame) -> DataFrame:
-    """Submissions with ``is_valid``, ``reasons`` and, if valid, the ``order`` in their ``payload``.
+    """Submissions with the ``order`` in their ``payload``, whether it ``is_valid``, and the ``reasons`` if not.
 
     The reasons are ``malformed``, or ``<field>:missing`` and ``<field>:mistyped`` joined with commas.
     """
-    documents = _documents(submissions)
-    document = F.col("_document")
-    fields = F.struct(
-        *(
-            F.struct(
-                field_type(document, field.name).alias("type"),
-                extract_field(document, field.name, field.dataType).alias("value"),
-            ).alias(field.name)
-            for field in ORDER
-        )
+    fields = F.col("_fields")
+    order = F.struct(*(typed_field(fields, field.name, field.dataType).alias(field.name) for field in ORDER))
+    faults = (
+        F.when(F.col("order")[name].isNotNull(), None)
+        .when(field_value(fields, name).isNull(), f"{name}:missing")
+        .otherwise(f"{name}:mistyped")
+        for name in ORDER.names
     )
-    faults = []
-    for field in ORDER:
-        kind, value = F.col(f"_fields.{field.name}.type"), F.col(f"_fields.{field.name}.value")
-        is_mistyped = ~kind.isin(_ACCEPTED_JSON_TYPES[field.dataType]) | value.isNull()
-        is_missing = kind.isNull() | (kind == "null")
-        faults.append(F.when(is_missing, f"{field.name}:missing").when(is_mistyped, f"{field.name}:mistyped"))
-
-    reasons = F.when(document["fields"].isNull(), "malformed").otherwise(F.concat_ws(",", *faults))
-    order = F.struct(*(F.col(f"_fields.{name}.value").alias(name) for name in ORDER.names))
-    is_valid = F.col("reasons") == ""
     return (
-        evaluate_once(documents, "_fields", fields)
-        .withColumn("reasons", reasons)
-        .select(*submissions.columns, is_valid.alias("is_valid"), "reasons", F.when(is_valid, order).alias("order"))
+        evaluate_once(_with_fields(submissions), "order", order)
+        .withColumn("reasons", F.when(fields.isNull(), "malformed").otherwise(F.concat_ws(",", *faults)))
+        .select(*submissions.columns, "order", (F.col("reasons") == "").alias("is_valid"), "reasons")
     )
 
 
@@ -59,11 +44,11 @@ def enforce_contract(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def extract_fields(submissions: DataFrame) -> DataFrame:
     """Submissions with whatever their ``payload`` gives for each serving column; the rest is null."""
-    document = F.col("_document")
-    columns = {f.name: extract_field(document, f.name, f.dataType) for f in ORDER if f.name != "timestamp"}
-    columns["order_ts"] = extract_field(document, "timestamp", TIME)
-    return _documents(submissions).withColumns(columns).drop("payload", "_document")
+    fields = F.col("_fields")
+    columns = {f.name: extract_field(fields, f.name, f.dataType) for f in ORDER if f.name != "timestamp"}
+    columns["order_ts"] = extract_field(fields, "timestamp", TIME)
+    return _with_fields(submissions).withColumns(columns).drop("payload", "_fields")
 
 
-def _documents(submissions: DataFrame) -> DataFrame:
-    return evaluate_once(submissions, "_document", json_document(F.col("payload")))
+def _with_fields(submissions: DataFrame) -> DataFrame:
+    return evaluate_once(submissions, "_fields", json_fields(F.col("payload")))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.operators.curation import quality_filter, with_revenue
+from brewline.operators.joins import lookup_table
 from brewline.schemas import SERVED_ORDER
+from brewline.sources.workspace import materialize
 
 # The copy that arrived last is the current one. The other fields break ties, so row order never matters.
 _PRECEDENCE = ("arrived_at", "order_ts", "quantity", "price", "store_id", "system", "drink", "customer_id")
@@ -28,10 +30,11 @@ def merge_orders(served: DataFrame, current: DataFrame) -> DataFrame:
     """Served orders merged with newer ones, of which there is one for each id.
 
     A newer order takes the place of all served rows with its id. ``action`` is ``replaced``, ``inserted`` or
-    ``kept``.
+    ``kept``. While the newer ids are few enough to broadcast, the served orders are not shuffled.
     """
-    served, current = served.select(*SERVED_ORDER.names), current.select(*SERVED_ORDER.names)
-    kept = served.join(current, "order_id", "left_anti").withColumn("action", F.lit("kept"))
-    known = served.join(current, "order_id", "left_semi").select("order_id", F.lit("replaced").alias("action"))
+    served, current = served.select(*SERVED_ORDER.names), materialize(current.select(*SERVED_ORDER.names))
+    ids = lookup_table(current.select("order_id"))
+    kept = served.join(ids, "order_id", "left_anti").withColumn("action", F.lit("kept"))
+    known = served.join(ids, "order_id", "left_semi").select("order_id", F.lit("replaced").alias("action"))
     changed = current.join(known.distinct(), "order_id", "left").fillna({"action": "inserted"})
     return kept.unionByName(changed)

@@ -6,7 +6,7 @@ Everything here is stateless and works on tables and streams alike.
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.avro import decode_record, encode_record
@@ -30,8 +30,8 @@ def encode_orders(orders: DataFrame, key: str = "order_id", schema_id: int = ORD
     """Orders with all eight fields as binary ``key`` and ``value`` messages."""
     if key not in KEY_FIELDS:
         raise ValueError(f"Messages are keyed by one of {KEY_FIELDS}, not by {key!r}")
-    header = F.lit(b"\0" + schema_id.to_bytes(4, "big", signed=True))
-    return orders.select(message_key(F.col(key)).alias("key"), F.concat(header, encode_record(ORDER)).alias("value"))
+    value = F.concat(_header(schema_id), encode_record(ORDER))
+    return orders.select(message_key(F.col(key)).alias("key"), value.alias("value"))
 
 
 def drop_empty_messages(messages: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def drop_empty_messages(messages: DataFrame) -> DataFrame:
 
 
 def inspect_messages(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> DataFrame:
-    """Every message with its ``schema_id`` and either its ``order`` or the ``reason`` why it holds none.
+    """Every message with its ``schema_id``, the ``reason`` if it is unsound, and its ``order``.
 
-    The reason is ``empty``, ``bad_header``, ``unknown_schema`` or ``bad_body``. Bytes after a complete
-    record are ignored.
+    The reason is ``empty``, ``bad_header``, ``unknown_schema`` or ``bad_body``; where there is one, the order
+    means nothing. Bytes after a complete record are ignored.
     """
     value, record = F.col("value"), F.col("_record")
     has_header = (F.length(value) >= _HEADER_BYTES) & (F.substring(value, 1, 1) == F.lit(b"\0"))
@@ -54,15 +54,14 @@ def inspect_messages(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> D
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), "empty")
         .when(~has_header, "bad_header")
-        .when(found_id != schema_id, "unknown_schema")
+        .when(F.substring(value, 1, _HEADER_BYTES) != _header(schema_id), "unknown_schema")
         .when(record.isNull() | ~F.expr(is_utf8), "bad_body")
     )
     body = F.substr(value, F.lit(_HEADER_BYTES + 1))
-    return (
-        evaluate_once(messages, "_record", decode_record(body, ORDER))
-        .withColumns({"schema_id": found_id, "reason": reason})
-        .withColumn("order", F.when(F.col("reason").isNull(), record.cast(ORDER)))
-        .drop("_record")
+    decoded = evaluate_once(messages, "_record", decode_record(body, ORDER))
+    order = F.struct(*(record[field.name].cast(field.dataType).alias(field.name) for field in ORDER))
+    return evaluate_once(decoded, "reason", reason).select(
+        *messages.columns, found_id.alias("schema_id"), "reason", order.alias("order")
     )
 
 
@@ -86,3 +85,7 @@ def dead_letters(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> DataF
         .filter(F.col("reason").isNotNull())
         .select(*messages.columns, "reason", "schema_id", F.length("value").alias("size_bytes"))
     )
+
+
+def _header(schema_id: int) -> Column:
+    return F.lit(b"\0" + schema_id.to_bytes(4, "big", signed=True))

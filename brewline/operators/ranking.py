@@ -1,32 +1,28 @@
-"""Exact ranks, medians and samples within groups of any size."""
+"""Exact ranks and medians within groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import HOUR, time_slot
+from brewline.sources.workspace import materialize
 
-# Values in one magnitude bucket differ by less than half a percent.
+# Numbers in one bucket differ by less than half a percent.
 _BUCKETS_PER_E_FOLD = 256
-_COPIES_PER_CHUNK = 100_000
 
 
-def magnitude_bucket(number: Column) -> Column:
-    """A bucket number that never falls as the number rises, and needs no knowledge of the numbers' range."""
-    return (F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_E_FOLD).cast("long")
-
-
-def with_rank(counted: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column) -> DataFrame:
-    """Distinct rows that carry their number of ``copies``, with ``rows_before`` them and ``group_rows`` in all.
+def value_ranks(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Each distinct number of each group with its ``copies``, the ``rows_before`` it and the ``group_rows``.
 
-    No group is sorted whole. The bucket, which must not fall as the order rises, cuts it into ranges that are
-    sorted apart, and a running sum over one row per range tells where each starts. Keys must not be null.
+    No group is sorted whole. Its numbers are cut into buckets on a logarithmic scale, which needs no knowledge
+    of their range. Each bucket is sorted alone, and a running sum over one row for each bucket tells where it
+    starts. Keys and numbers must not be null.
     """
-    bucketed = counted.withColumn("_bucket", bucket)
+    bucket = (F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_E_FOLD).cast("long")
+    counted = materialize(rows.groupBy(*keys, number).agg(F.count("*").alias("copies")).withColumn("_bucket", bucket))
     in_group = Window.partitionBy(*keys)
     starts = (
-        bucketed.groupBy(*keys, "_bucket")
+        counted.groupBy(*keys, "_bucket")
         .agg(F.sum("copies").alias("_rows"))
         .select(
             *keys,
@@ -35,19 +31,13 @@ def with_rank(counted: DataFrame, keys: Sequence[str], order: Sequence[str], buc
             F.sum("_rows").over(in_group).alias("group_rows"),
         )
     )
-    so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(number)
     rows_before = F.col("_start") + F.sum("copies").over(so_far) - F.col("copies")
-    return bucketed.join(starts, [*keys, "_bucket"]).select(
-        *counted.columns, rows_before.alias("rows_before"), "group_rows"
+    return counted.join(starts, [*keys, "_bucket"]).select(
+        *keys, number, "copies", rows_before.alias("rows_before"), "group_rows"
     )
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Each distinct number of each group with its ``copies``, the ``rows_before`` it and the ``group_rows``."""
-    counted = rows.groupBy(*keys, number).agg(F.count("*").alias("copies"))
-    return with_rank(counted, keys, [number], magnitude_bucket(F.col(number)))
-
-
 def exact_median(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Each group's ``least``, ``median`` and ``greatest`` number. Spark's ``median`` holds a group in memory."""
 
@@ -61,36 +51,3 @@ def exact_median(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame
         .groupBy(*keys)
         .agg(F.min(number).alias("least"), median.alias("median"), F.max(number).alias("greatest"))
     )
-
-
-def systematic_sample(rows: DataFrame, keys: Sequence[str], time: str, one_in: int, seed: int = 0) -> DataFrame:
-    """One in so many rows of each group, rounded up, with the ``weight`` that scales the sample back up.
-
-    Rows are picked at even steps along the group's time line from a start that the seed decides. Every row is
-    equally likely, repeats each on their own, and every period is represented in proportion.
-    """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    order = [time, *(name for name in rows.columns if name not in (*keys, time))]
-    ranked = with_rank(counted, keys, order, time_slot(F.col(time), HOUR)).withColumns(
-        {
-            "_size": F.expr(f"(group_rows + {one_in - 1:d}) div {one_in:d}"),
-            "_start": F.pmod(F.xxhash64(*keys, F.lit(seed)), F.col("group_rows")),
-        }
-    )
-
-    def picks_among_first(count: str) -> Column:
-        return F.expr(f"(CAST({count} AS DECIMAL(18, 0)) * _size + _start) div group_rows")
-
-    picked = ranked.select(
-        *rows.columns,
-        (F.col("group_rows") / F.col("_size")).alias("weight"),
-        (picks_among_first("rows_before + copies") - picks_among_first("rows_before")).alias("_picks"),
-    )
-    return _repeated(picked.filter("_picks > 0"), "_picks")
-
-
-def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as a column says. Chunks keep the exploded arrays small for a much-repeated row."""
-    chunk = F.explode(F.sequence(F.lit(1), F.col(times), F.lit(_COPIES_PER_CHUNK)))
-    copy = F.explode(F.sequence("_chunk", F.least(F.col(times), F.col("_chunk") + _COPIES_PER_CHUNK - 1)))
-    return rows.withColumn("_chunk", chunk).withColumn("_copy", copy).drop(times, "_chunk", "_copy")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from brewline.functions.clock import ARRIVAL_PARTITIONS
-from brewline.functions.json_text import json_document, json_type, parse_as
+from brewline.functions.json_text import field_name, json_fields, json_type, parse_as
 from brewline.operators.columns import evaluate_once
 from brewline.schemas import ORDER, TEXT
 
@@ -63,10 +63,9 @@ def infer_raw_schema(records: DataFrame) -> DataFrame:
 
     Unlike schema inference, which settles on one type for each name, this shows every type that occurs.
     """
-    documents = evaluate_once(records, "document", json_document(F.col("record")))
-    fields = documents.select("path", "modified_at", "record", F.explode("document.fields").alias("field_name", "value"))
-    kind = json_type(F.col("value"), F.col("field_name"), F.col("record"))
-    by_file = fields.groupBy("field_name", kind.alias("json_type"), "path").agg(
+    fields = records.select("path", "modified_at", F.explode(json_fields(F.col("record"))))
+    name, kind = field_name(F.col("key")).alias("field_name"), json_type(F.col("value")).alias("json_type")
+    by_file = fields.groupBy(name, kind, "path").agg(
         F.count("*").alias("records"), F.min("modified_at").alias("first_seen")
     )
     return by_file.groupBy("field_name", "json_type").agg(

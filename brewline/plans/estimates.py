@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewline.operators.ranking import systematic_sample
+from brewline.operators.sampling import systematic_sample
 from brewline.reports import estimates
 from brewline.sources.dataset import served_orders
 from brewline.sources.workspace import materialize

@@ -15,15 +15,14 @@ from brewline.sources.workspace import materialize_measured
 def drink_baskets(orders: DataFrame) -> DataFrame:
     """One row for each basket, with its sorted ``drinks``.
 
-    A drink that is in no second basket, such as one with a guest's wishes written in, can be in no result
-    and is left out of the array. That bounds a basket by the menu, however many orders it has.
+    A drink that was ordered only once, such as one with a guest's wishes written in, can be in no result and
+    is left out of the array. That bounds a basket by the menu, however many orders it has.
     """
-    basket = F.struct("customer_id", "store_id", F.col("order_ts").cast("date").alias("order_date"))
-    lines = orders.filter(has_known_customer() & F.col("drink").isNotNull()).select(basket.alias("basket"), "drink")
-    spread = lines.groupBy("drink").agg((F.min("basket") != F.max("basket")).alias("is_on_menu"))
+    lines = orders.filter(has_known_customer() & F.col("drink").isNotNull())
+    menu = lines.groupBy("drink").agg((F.count("*") > 1).alias("is_on_menu")).filter("is_on_menu")
     return (
-        lines.join(lookup_table(spread.filter("is_on_menu")), "drink", "left")
-        .groupBy("basket")
+        lines.join(lookup_table(menu), "drink", "left")
+        .groupBy("customer_id", "store_id", F.col("order_ts").cast("date"))
         .agg(F.sort_array(F.collect_set(F.when(F.col("is_on_menu"), F.col("drink")))).alias("drinks"))
         .select("drinks")
     )

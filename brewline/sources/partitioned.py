@@ -1,12 +1,13 @@
 """Partitioned Parquet folders and the ways in which the jobs change them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brewline.session import overridden
 from brewline.sources import storage
 
 Partition = tuple[str, ...]
@@ -17,6 +18,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str, mode: str, **options: str
+) -> None:
+    """Write rows to ``name=value`` folders in few files of even size.
+
+    Unlike a repartition, a rebalance splits a hot folder over tasks and gives small ones a task to share.
+    """
+    # Opening a file takes its time however few rows go in, so even a small write should use all cores.
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        rows.hint("rebalance", *partition_by).write.save(path, file_format, mode, list(partition_by), **options)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with ``name=value`` subfolders, which any engine can read.
@@ -51,15 +64,15 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions they belong to, and leave the others alone."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def update_partitions(
         self,
@@ -89,7 +102,6 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.option("pathGlobFilter", "*.parquet").parquet(*present).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Unlike a repartition, a rebalance splits a hot partition over tasks and merges small ones.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        return balanced.write.partitionBy(*self.partition_by).option("compression", "snappy")
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows = rows.select(*self.schema.names)
+        write_partitioned(rows, self.path, self.partition_by, "parquet", mode, compression="snappy", **options)

@@ -19,6 +19,7 @@ from brewline.operators.records import (
     split_records,
 )
 from brewline.schemas import ORDER, TEXT, schema_of
+from brewline.sources.partitioned import write_partitioned
 from brewline.sources.stage import Location, file_path, list_objects
 from brewline.sources.workspace import materialize_measured
 
@@ -40,8 +41,8 @@ def with_arrival_folders(orders: DataFrame, arrival: Column | None = None) -> Da
 
 def land_raw(orders: DataFrame, path: str, arrival: Column | None = None) -> None:
     """Append a table of orders to the zone. An empty table writes no data file."""
-    landing = with_arrival_folders(orders, arrival).hint("rebalance", *ARRIVAL_PARTITIONS)
-    landing.write.mode("append").partitionBy(*ARRIVAL_PARTITIONS).options(**JSON_WRITE_OPTIONS).json(path)
+    landing = with_arrival_folders(orders, arrival)
+    write_partitioned(landing, path, ARRIVAL_PARTITIONS, "json", "append", **JSON_WRITE_OPTIONS)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from brewline.operators.joins import BROADCAST_LIMIT_SETTING
 from brewline.plans.serving import trial_table
+from brewline.session import overridden
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_dataset
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -71,5 +72,5 @@ def table(spark: SparkSession) -> str:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Plan as if every side of every join were too large to broadcast."""
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -126,18 +126,6 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path.relative_to(folder) for path in Path(folder).rglob("part-*")}
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Settings that hold for the length of a block."""
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @contextmanager
 def crash_after(step: str) -> Iterator[None]:
     """Make the block fail just after a method of ``PartitionedTable`` has done its work."""

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.operators.ranking import systematic_sample
+from brewline.operators.sampling import systematic_sample
 from brewline.plans import estimates as plans
 from brewline.reports import estimates
 from brewline.sources.dataset import served_orders

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from brewline.operators.messages import dead_letters, decode_orders, encode_orders, order_avro_schema
 from brewline.plans import steps
 from brewline.schemas import MESSAGE, ORDER
-from tests.support import assert_rows, avro_value, frame, message, order, session_settings, stored_rows, varint
+from brewline.session import overridden
+from tests.support import assert_rows, avro_value, frame, message, order, stored_rows, varint
 
 ORDERS = st.fixed_dictionaries(
     dict.fromkeys(ORDER.names, st.text()) | {"quantity": st.integers(-(2**31), 2**31 - 1), "price": st.floats(allow_nan=False)}
@@ -41,7 +42,7 @@ def test_a_message_cut_anywhere_is_dead_and_harms_no_neighbour(spark, batch_size
     sound = avro_value(order(drink="x" * 70, quantity=300))
     values = [value for size in range(len(sound)) for value in (sound[:size], sound)] + [sound[:-1]]
     messages = frame(spark, [message(offset, value) for offset, value in enumerate(values)], MESSAGE).coalesce(1)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
         assert_rows(decode_orders(messages).select("drink", "quantity"), [("x" * 70, 300)] * len(sound))
         reasons = dict(dead_letters(messages).select("size_bytes", "reason").collect())
     assert reasons == {size: "bad_body" if size >= 5 else "bad_header" if size else "empty" for size in range(len(sound))}

@@ -13,10 +13,11 @@ from brewline.operators.records import infer_raw_schema
 from brewline.plans import raw as raw_plans
 from brewline.plans import steps
 from brewline.schemas import ORDER, RAW_ORDER
+from brewline.session import overridden
 from brewline.sources.dataset import read_table, served_orders
 from brewline.sources.raw_zone import land_raw, read_landed, read_raw, read_raw_batches, read_records, require_raw_files
 from brewline.sources.stage import JSON_FILES, list_stage
-from tests.support import assert_rows, data_files, frame, order, raw_order, session_settings, stored_rows, write_files
+from tests.support import assert_rows, data_files, frame, order, raw_order, stored_rows, write_files
 
 HOUR = "YEAR=2026/MONTH=03/DAY=26/HOUR=07"
 LINE = json.dumps(order())
@@ -52,7 +53,7 @@ def test_a_large_line_file_is_split_over_tasks_and_a_large_array_is_not_cut(spar
         "array.json": "\n" * 5000 + json.dumps(orders, indent=1),
         "small.json": json.dumps(orders[:1]),
     }
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         records = read_records(spark, write_files(tmp_path, files), whole_file_bytes=1000)
         found = records.select("path", "record", F.spark_partition_id().alias("task")).collect()
     assert sorted(json.dumps(json.loads(row.record)) for row in found) == sorted([*lines, *lines, lines[0], "[1]"])

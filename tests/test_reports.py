@@ -9,8 +9,9 @@ from brewline.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
 from brewline.plans.catalog import dataset_queries, table_reports
 from brewline.reports.sales import preview
 from brewline.schemas import MESSAGE, RAW_ORDER
+from brewline.session import overridden
 from brewline.sources.dataset import served_orders
-from tests.support import assert_rows, frame, message, order, raw_order, session_settings
+from tests.support import assert_rows, frame, message, order, raw_order
 
 QUERIES = dataset_queries()
 
@@ -90,5 +91,5 @@ def test_no_report_ends_in_a_cross_join_or_in_python(spark, small_dir, plan_of,
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("2000000", True), ("500000", False)])
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, plan_of, limit, is_broadcast):
     megabyte = spark.range(100).selectExpr("id", "array(repeat('x', 10000)) AS notes")
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: limit}):
         assert ("BroadcastHashJoin" in plan_of(spark.range(10**9).join(lookup_table(megabyte), "id"))) == is_broadcast
