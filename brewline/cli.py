@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from brewline.commands import COMMANDS
 from brewline.session import open_session
+from brewline.sources.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -19,15 +20,17 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         text = inspect.getdoc(command)
-        _add_arguments(commands.add_parser(_spelled(command.__name__), help=text.split("\n")[0], description=text), command)
+        summary = text.split("\n")[0]
+        _add_arguments(commands.add_parser(_spelled(command.__name__), help=summary, description=text), command)
     return parser
 
 
 def run(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
-    command(open_session(), **arguments)
+    command, spark = arguments.pop("command"), open_session()
+    with temporary_results(spark):
+        command(spark, **arguments)
 
 
 def main() -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from brewline.jobs import archiving, audits, curation, publishing, syncing
 from brewline.jobs import refresh as runs
 from brewline.operators.duplicates import deduplicate_orders
+from brewline.operators.messages import order_avro_schema
 from brewline.operators.records import infer_raw_schema
 from brewline.plans.catalog import dataset_queries, table_reports
 from brewline.reports import health, sales
@@ -34,6 +35,12 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
+@command
+def avro_schema(_: SparkSession) -> None:
+    """Print the Avro schema of an order, for a schema registry and for senders outside Spark."""
+    print(order_avro_schema())
+
+
 @command
 def publish_orders(
     spark: SparkSession,
@@ -52,7 +59,12 @@ def publish_orders(
 
 @command
 def tail(
-    spark: SparkSession, topic: str, checkpoint: str, sink: str = "console", path: str | None = None, drain: bool = False
+    spark: SparkSession,
+    topic: str,
+    checkpoint: str,
+    sink: str = "console",
+    path: str | None = None,
+    drain: bool = False,
 ) -> None:
     """Show each order of the topic as it arrives, or deliver it to another sink."""
     options = {} if path is None else {"path": path}
@@ -193,7 +205,8 @@ def reconcile(spark: SparkSession, messages: str, raw_orders: str, faults: str)
 @command
 def lag(spark: SparkSession, messages: str, commits: str, output: str | None = None) -> None:
     """Tell how far each subscriber is behind in each partition of the stored topic."""
-    behind = health.consumer_lag(spark.read.schema(MESSAGE).parquet(messages), spark.read.schema(COMMIT).parquet(commits))
+    topic, log = spark.read.schema(MESSAGE).parquet(messages), spark.read.schema(COMMIT).parquet(commits)
+    behind = health.consumer_lag(topic, log)
     _deliver(behind.orderBy(F.desc("pending")), output, _SHOWN_ROWS)
 
 
@@ -231,7 +244,10 @@ def live(
         "hourly-revenue": dashboards.stream_hourly_store_revenue,
         "distinct-orders": retries.stream_deduplicate_orders,
     }
-    from_orders = {"drink-demand": dashboards.stream_sliding_drink_demand, "sessions": customers.stream_customer_sessions}
+    from_orders = {
+        "drink-demand": dashboards.stream_sliding_drink_demand,
+        "sessions": customers.stream_customer_sessions,
+    }
     job = _named(from_topic | from_orders, name)
     stream = read_order_stream(spark, source) if name in from_topic else _raw_order_stream(spark, source)
     follow(job(stream, output, checkpoint, _interval(seconds, drain)))

@@ -8,6 +8,7 @@ from brewline.functions.keys import folder_key
 from brewline.operators.curation import wire_projection
 from brewline.operators.records import is_data_file, parse_records
 from brewline.sources import storage
+from brewline.sources.findings import add_to_quarantine
 from brewline.sources.partitioned import write_partitioned
 from brewline.sources.raw_zone import JSON_WRITE_OPTIONS, read_records
 from brewline.sources.stage import Location, file_path, list_objects
@@ -16,7 +17,8 @@ from brewline.sources.workspace import materialize
 # Where the archive keeps the records of folders that are no arrival hour of the zone.
 STRAY_FOLDER = "stray"
 
-_HOUR_FOLDER = r"\A((?:[A-Za-z0-9][A-Za-z0-9_-]*/)*)" + "/".join(f"{name}=([0-9]+)" for name in ARRIVAL_PARTITIONS) + r"\z"
+_PLAIN_FOLDERS = "(?:[A-Za-z0-9][A-Za-z0-9_-]*/)*"
+_HOUR_FOLDER = rf"\A({_PLAIN_FOLDERS})" + "/".join(f"{name}=([0-9]+)" for name in ARRIVAL_PARTITIONS) + r"\z"
 
 
 def export_order_json(served: DataFrame, path: str) -> None:
@@ -39,14 +41,14 @@ def compact_raw_zone(spark: SparkSession, raw: Location, archive: str, quarantin
         path = _relative(spark, path, raw)
 
     folders = materialize(
-        list_objects(spark, raw)
+        list_objects(spark, raw, with_empty=False)
         .filter(is_data_file())
         .groupBy(_folder(path))
         .agg(F.count("*").alias("files_in"), F.sum("size_bytes").alias("bytes_in"))
     )
     records = materialize(parse_records(read_records(spark, raw)).select(_folder(path), "path", "record", "is_corrupt"))
     corrupt = records.filter("is_corrupt").drop("is_corrupt")
-    corrupt.hint("rebalance").write.mode("overwrite").parquet(quarantine)
+    add_to_quarantine(corrupt, quarantine)
     destination = _write_archive(records.filter("NOT is_corrupt"), folders, archive)
 
     archived = read_archive(spark, archive).groupBy("path").count().groupBy(_folder(F.col("path"))).sum("count")
@@ -78,7 +80,8 @@ def _write_archive(records: DataFrame, folders: DataFrame, archive: str) -> Colu
     common_top = (leading and leading[0]) or ""
 
     is_regular = folder.rlike(_HOUR_FOLDER) & (top == common_top)
-    _replace_folders(records.filter(is_regular), dict(zip(ARRIVAL_PARTITIONS, hour, strict=True)), f"{archive}/{common_top}")
+    hour_folders = dict(zip(ARRIVAL_PARTITIONS, hour, strict=True))
+    _replace_folders(records.filter(is_regular), hour_folders, f"{archive}/{common_top}")
     if any(other != common_top for other in leading):
         _replace_folders(records.filter(~is_regular), {"key": folder_key(folder)}, f"{archive}/{STRAY_FOLDER}")
     return F.when(is_regular, folder).otherwise(F.concat(F.lit(f"{STRAY_FOLDER}/key="), folder_key(folder)))
@@ -89,3 +92,11 @@ def _replace_folders(records: DataFrame, partitions: dict[str, Column], path: st
     lines = records.withColumns({"line": F.regexp_replace("record", r"[\r\n]", " "), **partitions})
     lines = lines.select("line", *partitions)
     write_partitioned(lines, path, list(partitions), "text", "overwrite", partitionOverwriteMode="dynamic")
+
+
+def _relative(spark: SparkSession, path: Column, top: str) -> Column:
+    return F.substr(path, F.lit(len(storage.full_uri(spark, top)) + 2))
+
+
+def _folder(path: Column) -> Column:
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("folder")

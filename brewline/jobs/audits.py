@@ -1,7 +1,4 @@
-"""Jobs that set aside what went wrong, so that it can be inspected and replayed.
-
-Each looks at its whole input and replaces its output, so running it again adds nothing twice.
-"""
+"""Jobs that set aside what went wrong, so that it can be inspected and replayed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +6,20 @@ from pyspark.sql import functions as F
 from brewline.operators.curation import quality_rejects
 from brewline.operators.messages import dead_letters, decode_orders
 from brewline.reports.health import order_deliveries
+from brewline.sources.findings import add_to_quarantine, save_run
 from brewline.sources.workspace import materialize
 
 DELIVERY_FAULTS = ("not_landed", "too_few", "too_many")
 
 
 def quarantine_dead_letters(messages: DataFrame, quarantine: str) -> DataFrame:
-    """Save the messages that hold no order, with their original key and value, and return them as saved."""
-    return _saved(dead_letters(messages), quarantine)
+    """Save the messages that hold no order, with their original key and value, and return the quarantine."""
+    return add_to_quarantine(dead_letters(messages), quarantine)
 
 
 def quarantine_quality_rejects(raw_orders: DataFrame, quarantine: str) -> DataFrame:
-    """Save the raw orders that the quality filter drops, with their reasons, and return them as saved."""
-    return _saved(quality_rejects(raw_orders), quarantine)
+    """Save the raw orders that the quality filter drops, with their reasons, and return the quarantine."""
+    return add_to_quarantine(quality_rejects(raw_orders), quarantine)
 
 
 def reconcile_topic_to_raw(messages: DataFrame, raw_orders: DataFrame, faults: str) -> DataFrame:
@@ -34,11 +32,5 @@ def reconcile_topic_to_raw(messages: DataFrame, raw_orders: DataFrame, faults: s
         .groupBy(faulty_id, "first_date", "status")
         .agg(F.count("*").alias("order_ids"), *counts)
     )
-    _saved(deliveries.filter(F.col("order_id").isNotNull()).drop("order_ids"), faults)
+    save_run(deliveries.filter(F.col("order_id").isNotNull()).drop("order_ids"), faults)
     return deliveries.groupBy("first_date", "status").agg(F.sum("order_ids").alias("order_ids"), *counts)
-
-
-def _saved(rows: DataFrame, path: str) -> DataFrame:
-    # Few rows of each input split are left, which would make as many tiny files.
-    rows.hint("rebalance").write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -48,7 +48,7 @@ def curate_raw_zone(
     """
     if isinstance(raw, str):
         storage.require_apart(spark, raw, curated)
-    raw_files = require_raw_files(spark, raw).first().data_files
+    raw_files = require_raw_files(spark, raw, with_empty=False).first().data_files
 
     seen = Observation()
     records = with_order_time(read_raw(spark, raw)).observe(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brewline.jobs.curation import Curation, curate_raw_zone
 from brewline.jobs.syncing import publish_curated
 from brewline.reports.sales import store_performance
+from brewline.sources.curated_zone import read_curated
 from brewline.sources.serving import Load, create_orders_table, load_orders_table
 from brewline.sources.stage import PARQUET_FILES, Location, list_stage, read_stage
 from brewline.streaming.ingest import ingest_stream
@@ -50,7 +51,7 @@ def refresh(
     curation = curate_raw_zone(spark, raw, curated)
     if publish_to is not None:
         publish_curated(spark, curated, publish_to)
-    load = load_orders_table(read_stage(spark, publish_to or curated), table, namespace_location)
+    load = load_orders_table(read_curated(spark, publish_to or curated), table, namespace_location)
     log.info("Refreshed %s from %d raw files: %d rows", table, curation.raw_files, load.row_count)
     return Refresh(curation, load.row_count)
 

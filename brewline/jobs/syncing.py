@@ -31,8 +31,9 @@ def publish_curated(
     action = (
         F.when(old.isNull(), "added").when(new.isNull(), "kept").when(new == old, "unchanged").otherwise("replaced")
     )
-    compared = _fingerprints(offered, "offered").join(_fingerprints(served, "served"), list(served.partition_by), "full")
-    actions = materialize(compared.select(*served.partition_by, action.alias("action")))
+    keys = list(served.partition_by)
+    compared = _fingerprints(offered, "offered").join(_fingerprints(served, "served"), keys, "full")
+    actions = materialize(compared.select(*keys, action.alias("action")))
 
     changed = served.partitions_of(actions.filter(F.col("action").isin("added", "replaced")))
     if changed:

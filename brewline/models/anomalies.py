@@ -22,6 +22,7 @@ _LEAST_PRICE_SPREAD = 0.2
 _LEAST_CUPS_SPREAD = 0.4
 _QUARTILES_PER_DEVIATION = 1.349
 _HOURS = 24
+_MENU_ITEM = ["store_id", "drink"]
 
 
 def order_anomaly_scores(orders: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def order_anomaly_scores(orders: DataFrame, history: DataFrame | None = None) ->
     )
     profiled = (
         orders.join(lookup_table(_price_profiles(history, ["drink"], "chain_price")), "drink", "left")
-        .join(lookup_table(_price_profiles(history, ["store_id", "drink"], "store_price")), ["store_id", "drink"], "left")
+        .join(lookup_table(_price_profiles(history, _MENU_ITEM, "store_price")), _MENU_ITEM, "left")
         .join(lookup_table(_store_profiles(history)), "store_id", "left")
         .join(lookup_table(_customer_profiles(customer_stores)), "customer_id", "left")
         .join(
@@ -65,7 +66,8 @@ def order_anomaly_scores(orders: DataFrame, history: DataFrame | None = None) ->
     score = sum(F.col(f"{name}_surprise") for name in surprises)
     main = F.greatest(*(F.struct(F.col(f"{n}_surprise").alias("size"), F.lit(n).alias("name")) for n in surprises))
     is_anomaly = score >= ALERT_SCORE
-    return scored.withColumns({"anomaly_score": score, "is_anomaly": is_anomaly, "reason": F.when(is_anomaly, main["name"])})
+    reason = F.when(is_anomaly, main["name"])
+    return scored.withColumns({"anomaly_score": score, "is_anomaly": is_anomaly, "reason": reason})
 
 
 def _price_profiles(history: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -116,7 +118,8 @@ def _price_surprise() -> Column:
 
 def _quantity_surprise() -> Column:
     """More cups than the customer usually takes. An order of no cups at all is always a till error."""
-    own = (F.col("customer.log_cups") + _PRIOR_ORDERS * F.col("store.cups")) / (F.col("customer.counted") + _PRIOR_ORDERS)
+    prior = _PRIOR_ORDERS * F.col("store.cups")
+    own = (F.col("customer.log_cups") + prior) / (F.col("customer.counted") + _PRIOR_ORDERS)
     excess = F.greatest(_log_cups() - F.coalesce(own, "store.cups"), F.lit(0.0))
     return F.when(F.col("quantity") == 0, ALERT_SCORE).otherwise(_tail_surprise(excess / F.col("store.cups_spread")))
 

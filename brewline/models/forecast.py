@@ -20,10 +20,13 @@ def store_demand_forecast(orders: DataFrame, first_day: str) -> DataFrame:
     carry over. Only earlier rows are learned from, and only stores that have some get a forecast.
     """
     day = F.datediff(F.col("order_ts").cast("date"), F.lit(first_day).cast("date"))
-    # Days before the history only show that the store was open, so they are folded into one.
-    daily = orders.filter(day < _WEEK).groupBy("store_id", F.greatest(day, F.lit(-_WEEK * HISTORY_WEEKS - 1)).alias("day"))
+    # Days before the history only show that the store was open, so they are folded into one. That also
+    # bounds the map of days that each store gets.
+    folded_day = F.greatest(day, F.lit(-_WEEK * HISTORY_WEEKS - 1)).alias("day")
     stores = (
-        daily.count()
+        orders.filter(day < _WEEK)
+        .groupBy("store_id", folded_day)
+        .count()
         .groupBy("store_id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("orders_on"),

@@ -25,6 +25,7 @@ def customer_taste_segments(orders: DataFrame, segments: int = 6) -> DataFrame:
     members = _cluster(counts, segments, starts=3)
     shares = counts.join(members, "customer_id").withColumn("share", F.col("count") / F.col("orders"))
 
+    # The sizes and the lengths, which are broadcast, have one row for each segment.
     sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
     totals = shares.groupBy("segment", "drink").agg(F.sum("share").alias("share"))
     mean = (F.col("share") / F.col("size")).alias("mean")
@@ -98,19 +99,19 @@ def _cluster(counts: DataFrame, segments: int, starts: int) -> DataFrame:
     profiles, measured = materialize_measured(_profiles(counts), customers=F.count("*"))
     if not measured["customers"]:
         return profiles.select("customer_id", "orders", "drinks", F.lit(0).alias("segment"))
-    points = profiles.withColumn("features", _sparse_vector(F.col("axes"), F.col("shares")))
-    models = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points) for seed in range(starts)]
+    models = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(profiles) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return materialize(best.transform(points).select("customer_id", "orders", "drinks", "segment"))
+    return materialize(best.transform(profiles).select("customer_id", "orders", "drinks", "segment"))
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """Each customer's ``shares`` of orders along the rising ``axes`` on which they have any."""
+    """Each customer's shares of orders along the axes, as the vector ``features``."""
     common = counts.groupBy("drink").count().orderBy(F.desc("count"), "drink").limit(_OWN_AXES)
     own_axes = common.agg(F.sort_array(F.collect_list("drink")).alias("drinks")).select(
         F.posexplode("drinks").alias("axis", "drink")
     )
     axis = F.coalesce("axis", _OWN_AXES + F.pmod(F.hash("drink"), F.lit(_OWN_AXES)))
+    shares = F.transform("cells.orders", lambda orders: orders / F.col("orders"))
     return (
         counts.join(lookup_table(own_axes), "drink", "left")
         .groupBy("customer_id", axis.alias("axis"))
@@ -121,13 +122,7 @@ def _profiles(counts: DataFrame) -> DataFrame:
             F.sum("drinks").alias("drinks"),
             F.sort_array(F.collect_list(F.struct("axis", "orders"))).alias("cells"),
         )
-        .select(
-            "customer_id",
-            "orders",
-            "drinks",
-            F.col("cells.axis").alias("axes"),
-            F.transform("cells.orders", lambda orders: orders / F.col("orders")).alias("shares"),
-        )
+        .select("customer_id", "orders", "drinks", _sparse_vector(F.col("cells.axis"), shares).alias("features"))
     )
 
 

@@ -35,6 +35,6 @@ def merge_orders(served: DataFrame, current: DataFrame) -> DataFrame:
     served, current = served.select(*SERVED_ORDER.names), materialize(current.select(*SERVED_ORDER.names))
     ids = lookup_table(current.select("order_id"))
     kept = served.join(ids, "order_id", "left_anti").withColumn("action", F.lit("kept"))
-    known = served.join(ids, "order_id", "left_semi").select("order_id", F.lit("replaced").alias("action"))
-    changed = current.join(known.distinct(), "order_id", "left").fillna({"action": "inserted"})
-    return kept.unionByName(changed)
+    known = served.select("order_id").distinct().join(ids, "order_id", "left_semi")
+    changed = current.join(known.withColumn("action", F.lit("replaced")), "order_id", "left")
+    return kept.unionByName(changed.fillna({"action": "inserted"}))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewline.operators.joins import lookup_table
 from brewline.sources.workspace import materialize, materialize_measured
 
 
@@ -37,7 +38,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
     for _ in range(iterations):
         passed = edges.join(scores, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), (damping * F.col("score") * F.col("weight") / F.col("outflow")).alias("score")
+            F.col("target").alias("node"),
+            (damping * F.col("score") * F.col("weight") / F.col("outflow")).alias("score"),
         )
         spread = nodes.withColumn("score", F.lit((1 - damping + damping * stranded) / node_count))
         received = spread.unionByName(passed, allowMissingColumns=True)
@@ -52,13 +54,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour."""
     least = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
-    moved = links.join(least, F.col("low") == F.col("via"), "left")
+    moved = links.join(lookup_table(least), F.col("low") == F.col("via"), "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
-    moved = links.join(links.groupBy("high").agg(F.min("low").alias("least")), "high")
+    moved = links.join(lookup_table(links.groupBy("high").agg(F.min("low").alias("least"))), "high")
     member = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(member.alias("high"), F.col("least").alias("low")).distinct()
 

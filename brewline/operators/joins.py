@@ -63,7 +63,8 @@ def as_of_join(
     so_far = {"_offer": nearest("_offer").over(in_minute), "_is_last": F.lead(left_time).over(in_minute).isNull()}
     walked = materialize(moments.withColumns(so_far).filter("_is_asked OR _is_last"))
     earlier_minutes = Window.partitionBy(*keys).orderBy(walk("_minute")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = walked.filter("_is_last").select(*keys, "_minute", nearest("_offer").over(earlier_minutes).alias("_carry"))
+    carry = nearest("_offer").over(earlier_minutes).alias("_carry")
+    carried = walked.filter("_is_last").select(*keys, "_minute", carry)
 
     match = F.coalesce("_offer", "_carry")
     matches = (

@@ -68,7 +68,9 @@ def count_moves(events: DataFrame, key: str, time: str, state: str) -> DataFrame
     ticks = events.groupBy(key, time, F.col(state).alias("target")).agg(F.count("*").alias("copies"))
     in_minute = Window.partitionBy(key, time_slot(F.col(time), MINUTE)).orderBy(time, "target")
     whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = ticks.withColumns({"source": F.lag("target").over(in_minute), "closing": F.last("target").over(whole_minute)})
+    placed = ticks.withColumns(
+        {"source": F.lag("target").over(in_minute), "closing": F.last("target").over(whole_minute)}
+    )
 
     previous_closing = F.lag("closing").over(Window.partitionBy(key).orderBy(time))
     openers = placed.filter(F.col("source").isNull()).withColumn("source", previous_closing)

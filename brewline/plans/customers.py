@@ -100,7 +100,8 @@ WITH calendar AS (
     SELECT unnest(generate_series(min(order_ts)::DATE, max(order_ts)::DATE, INTERVAL 1 DAY))::DATE AS order_date
     FROM served_orders),
 seen AS (
-    SELECT DISTINCT customer_id, order_ts::DATE AS seen_on, min(order_ts::DATE) OVER (PARTITION BY customer_id) AS joined
+    SELECT DISTINCT customer_id, order_ts::DATE AS seen_on,
+           min(order_ts::DATE) OVER (PARTITION BY customer_id) AS joined
     FROM served_orders WHERE {HAS_CUSTOMER})
 SELECT order_date, count(DISTINCT customer_id) FILTER (seen_on = order_date) AS active_1d,
        count(DISTINCT customer_id) FILTER (seen_on > order_date - 7) AS active_7d,

@@ -57,7 +57,8 @@ def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 INFER_RAW_SCHEMA_SQL = f"""
 WITH {RECORDS},
 fields AS (
-    SELECT path, modified_at, unnest(json_keys(object)) AS field_name, unnest(json_type(object, '$.*')) AS kind FROM objects)
+    SELECT path, modified_at, unnest(json_keys(object)) AS field_name, unnest(json_type(object, '$.*')) AS kind
+    FROM objects)
 SELECT field_name, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind LIKE '%BIGINT' THEN 'integer'
                         WHEN kind = 'DOUBLE' THEN 'float' ELSE lower(kind) END AS json_type,
        count(*) AS records, count(DISTINCT path) AS files, min(modified_at) AS first_seen
@@ -85,6 +86,17 @@ SELECT count(*) AS data_files, sum(strlen(content))::BIGINT AS data_bytes, max(m
 FROM raw_files WHERE ends_with(path, '.json') AND content <> ''"""
 
 
+def repeated_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that the sink wrote more than once, found as raw files of equal content."""
+    return health.repeated_raw_files(read_table(spark, data_dir, "raw_files"))
+
+
+REPEATED_RAW_FILES_SQL = """
+SELECT sha256(content) AS sha256, strlen(content) AS size_bytes, count(*) AS files,
+       first(path ORDER BY modified_at, path) AS first_path, last(path ORDER BY modified_at, path) AS last_path
+FROM raw_files WHERE ends_with(path, '.json') AND content <> '' GROUP BY content HAVING count(*) > 1"""
+
+
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the many small raw files as few for each arrival hour in an archive, and account for each folder."""
     work = work_folder(spark, "compaction")

@@ -13,9 +13,11 @@ from brewline.plans.sql_terms import (
     CURATED_FILES,
     CURATED_MESSAGES,
     CURRENT_ORDERS,
+    MONEY,
     SERVED_COLUMNS,
     TOTAL_REVENUE,
 )
+from brewline.reports import health
 from brewline.reports.sales import order_totals
 from brewline.sources import serving
 from brewline.sources.curated_zone import BY_HOUR, curated_table
@@ -66,7 +68,23 @@ UPSERT_ORDERS_SQL = f"""
 WITH {CURRENT_ORDERS}
 SELECT {SERVED_COLUMNS}, 'kept' AS action FROM served_orders ANTI JOIN current_orders USING (order_id)
 UNION ALL
-SELECT {SERVED_COLUMNS}, if(order_id IN (SELECT order_id FROM served_orders), 'replaced', 'inserted') FROM current_orders"""
+SELECT {SERVED_COLUMNS}, if(order_id IN (SELECT order_id FROM served_orders), 'replaced', 'inserted')
+FROM current_orders"""
+
+
+def duplicate_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much repeated deliveries inflate each store's order count and revenue in the serving table."""
+    return health.duplicate_revenue_impact(served_orders(spark, data_dir))
+
+
+DUPLICATE_REVENUE_IMPACT_SQL = f"""
+WITH copies AS (SELECT *, row_number() OVER (PARTITION BY {SERVED_COLUMNS}) > 1 AS is_surplus FROM served_orders),
+ids AS (SELECT *, count(*) FILTER (NOT is_surplus) OVER (PARTITION BY store_id, order_id) AS versions FROM copies)
+SELECT store_id, count(*) AS orders, count(*) FILTER (is_surplus) AS surplus_orders,
+       coalesce(sum({MONEY}), 0)::DOUBLE AS total_revenue,
+       coalesce(sum({MONEY}) FILTER (is_surplus), 0)::DOUBLE AS surplus_revenue,
+       count(DISTINCT order_id) FILTER (versions > 1) AS conflicting_ids
+FROM ids GROUP BY ALL"""
 
 
 def register_curated(spark: SparkSession, data_dir: str, registered_on: str = "2026-03-30") -> DataFrame:

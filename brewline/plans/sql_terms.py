@@ -107,7 +107,8 @@ CURATED_MESSAGES = f"{MESSAGES}, {curated_from('decoded')}"
 # Every subscriber in every partition, with its saved position if it has one.
 SUBSCRIPTIONS = """subscriptions AS (
     SELECT group_id, topic_partition, (
-        SELECT next_offset FROM consumer_commits c WHERE c.group_id = s.group_id AND c.topic_partition = s.topic_partition
+        SELECT next_offset FROM consumer_commits c
+        WHERE c.group_id = s.group_id AND c.topic_partition = s.topic_partition
         ORDER BY committed_at DESC, next_offset DESC LIMIT 1) AS next_offset
     FROM (SELECT topic_partition, unnest((SELECT list(DISTINCT group_id) FROM consumer_commits)) AS group_id
           FROM (SELECT DISTINCT topic_partition FROM order_messages)) s)"""

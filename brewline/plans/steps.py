@@ -31,7 +31,8 @@ def drop_empty_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DROP_EMPTY_MESSAGES_SQL = """
-SELECT topic_partition, message_offset, nullif(try(decode(key)), '') AS message_key, octet_length(value)::INT AS size_bytes
+SELECT topic_partition, message_offset, nullif(try(decode(key)), '') AS message_key,
+       octet_length(value)::INT AS size_bytes
 FROM order_messages WHERE octet_length(value) > 0"""
 
 

@@ -67,7 +67,8 @@ WITH windows AS (
     SELECT store_id, order_ts AS window_start, count(*) OVER ahead AS orders,
            coalesce(sum(quantity) OVER ahead, 0)::BIGINT AS cups
     FROM served_orders
-    WINDOW ahead AS (PARTITION BY store_id ORDER BY epoch_us(order_ts) RANGE BETWEEN CURRENT ROW AND 899999999 FOLLOWING))
+    WINDOW ahead AS (
+        PARTITION BY store_id ORDER BY epoch_us(order_ts) RANGE BETWEEN CURRENT ROW AND 899999999 FOLLOWING))
 SELECT * FROM windows QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY orders DESC, window_start) = 1"""
 
 
@@ -109,7 +110,8 @@ def store_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STORE_SILENT_PERIODS_SQL = """
 WITH gaps AS (
-    SELECT store_id, lag(order_ts) OVER (PARTITION BY store_id ORDER BY order_ts) AS silent_from, order_ts AS silent_until
+    SELECT store_id, lag(order_ts) OVER (PARTITION BY store_id ORDER BY order_ts) AS silent_from,
+           order_ts AS silent_until
     FROM served_orders)
 SELECT *, (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
 FROM gaps WHERE silent_until > silent_from + INTERVAL 12 HOUR"""
@@ -123,7 +125,8 @@ def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_ORDER_ANOMALIES_SQL = f"""
 WITH {_STORE_CALENDAR},
 judged AS (
-    SELECT store_id, order_date, orders, avg(orders) OVER past AS baseline_mean, stddev_samp(orders) OVER past AS baseline_sd
+    SELECT store_id, order_date, orders,
+           avg(orders) OVER past AS baseline_mean, stddev_samp(orders) OVER past AS baseline_sd
     FROM calendar WINDOW past AS (PARTITION BY store_id ORDER BY order_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER past = 28 AND min(orders) OVER past < max(orders) OVER past)
 SELECT *, (orders - baseline_mean) / baseline_sd AS z_score FROM judged WHERE abs(z_score) > 3"""

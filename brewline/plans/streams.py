@@ -5,6 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewline.functions.clock import DAY
 from brewline.plans.sql_terms import (
     ARRIVAL_FOLDERS,
     CURATED,
@@ -85,7 +86,8 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_METRICS_SQL = f"""
 WITH {MESSAGES}
-SELECT date_trunc('minute', arrived_at) AS flush_minute, count(*) AS messages, count(*) FILTER (reason IS NULL) AS orders,
+SELECT date_trunc('minute', arrived_at) AS flush_minute,
+       count(*) AS messages, count(*) FILTER (reason IS NULL) AS orders,
        count(*) FILTER (reason = 'empty') AS empty_messages, count(*) FILTER (reason <> 'empty') AS bad_messages,
        coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes
 FROM inspected GROUP BY ALL"""
@@ -135,7 +137,8 @@ def stream_sliding_drink_demand(spark: SparkSession, data_dir: str) -> DataFrame
 STREAM_SLIDING_DRINK_DEMAND_SQL = f"""
 WITH {CURATED},
 spread AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, order_ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start, drink, quantity
+    SELECT time_bucket(INTERVAL 15 MINUTE, order_ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
+           drink, quantity
     FROM curated
     WHERE drink IS NOT NULL AND quantity > 0 AND abs(epoch_us(arrived_at) - epoch_us(order_ts)) <= 3600e6)
 SELECT window_start, drink, count(*) AS orders, sum(quantity)::BIGINT AS cups FROM spread GROUP BY ALL"""
@@ -198,7 +201,7 @@ def stream_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _job_folders(spark, "landing-delays")
     replay(
         [read_table(spark, data_dir, "order_messages"), read_table(spark, data_dir, "raw_orders")],
-        lambda messages, orders: landing.stream_landing_delays(messages, orders, table, checkpoint, seconds=None),
+        lambda *streams: landing.stream_landing_delays(*streams, table, checkpoint, seconds=None, period_seconds=DAY),
     )
     return landing.read_landing_delays(spark, table)
 

@@ -13,7 +13,8 @@ from brewline.sources.workspace import work_folder
 
 # Every order field of every submission, with its JSON type and its text.
 _SUBMITTED_FIELDS = rf"""objects AS (
-    SELECT submission_id, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{{') THEN payload END AS object
+    SELECT submission_id,
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{{') THEN payload END AS object
     FROM order_submissions),
 fields AS (
     SELECT *, replace(json_type(object, '$.' || field), 'UBIGINT', 'BIGINT') AS kind, object ->> field AS text
@@ -114,3 +115,38 @@ SELECT group_id, topic_partition, next_offset, max(message_offset) AS last_offse
        count(*) FILTER (coalesce(message_offset >= next_offset, true)) AS pending,
        min(arrived_at) FILTER (coalesce(message_offset >= next_offset, true)) AS oldest_pending_at
 FROM subscriptions JOIN order_messages USING (topic_partition) GROUP BY group_id, topic_partition, next_offset"""
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each subscriber went back in each partition, which is where repeats come from."""
+    return health.commit_rewinds(read_table(spark, data_dir, "consumer_commits"))
+
+
+COMMIT_REWINDS_SQL = """
+WITH steps AS (
+    SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic_partition ORDER BY committed_at, next_offset)
+              - next_offset AS distance
+    FROM consumer_commits)
+SELECT group_id, topic_partition, count(*) AS rewinds, sum(distance)::BIGINT AS offsets_rewound,
+       max(distance) AS longest_rewind
+FROM steps WHERE distance > 0 GROUP BY ALL"""
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the topic's partitions are loaded, and which key weighs most in each."""
+    return health.topic_partition_load(read_table(spark, data_dir, "order_messages"))
+
+
+TOPIC_PARTITION_LOAD_SQL = """
+WITH top_keys AS (
+    SELECT topic_partition, nullif(try(decode(key)), '') AS top_key, count(*) AS hits
+    FROM order_messages WHERE top_key IS NOT NULL GROUP BY topic_partition, top_key
+    QUALIFY row_number() OVER (PARTITION BY topic_partition ORDER BY hits DESC, top_key) = 1)
+SELECT topic_partition, count(*) AS messages, coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes,
+       top_key, hits / count(*) AS top_key_share, count(*) / avg(count(*)) OVER () AS load
+FROM order_messages LEFT JOIN top_keys USING (topic_partition) GROUP BY topic_partition, top_key, hits"""
+
+
+def wire_size_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes the binary messages save over JSON on each day."""
+    return health.wire_size_savings(read_table(spark, data_dir, "order_messages"))

@@ -63,7 +63,7 @@ def frequent_drink_sets(orders: DataFrame, one_basket_in: int = 2000) -> DataFra
         drink_baskets(orders), baskets=F.count("*"), mixed=F.count_if(F.size("drinks") > 1)
     )
     needed = max(2, math.ceil(counted["baskets"] / one_basket_in))
-    # FP-growth takes a share and rounds the count up; half a basket less keeps that clear of rounding errors.
+    # FP-growth takes a share and needs the next whole count; half a basket less keeps clear of float errors.
     share = (needed - 0.5) / max(counted["mixed"], needed)
     mixed = baskets.filter(F.size("drinks") > 1)
     partitions = orders.sparkSession.sparkContext.defaultParallelism

@@ -121,7 +121,8 @@ def customer_visits(orders: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
 
 def channel_switching(orders: DataFrame) -> DataFrame:
     """How often customers go from one sales channel to another, or stay, between one order and the next."""
-    moves = count_moves(orders.filter(has_customer() & F.col("system").isNotNull()), "customer_id", "order_ts", "system")
+    orders = orders.filter(has_customer() & F.col("system").isNotNull())
+    moves = count_moves(orders, "customer_id", "order_ts", "system")
     totals = moves.groupBy(F.col("source").alias("from_system"), F.col("target").alias("to_system")).agg(
         F.sum("moves").alias("moves"), F.count_distinct("customer_id").alias("customers")
     )
@@ -161,4 +162,5 @@ def active_customers(orders: DataFrame) -> DataFrame:
     )
     span = dated.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
     calendar = span.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))).alias("day"))
-    return calendar.select(F.date_from_unix_date("day").alias("order_date")).join(counts, "order_date", "left").fillna(0)
+    dates = calendar.select(F.date_from_unix_date("day").alias("order_date"))
+    return dates.join(counts, "order_date", "left").fillna(0)

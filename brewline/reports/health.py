@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.clock import DAY, HOUR, MINUTE, interval, seconds_between
+from brewline.functions.json_text import order_json
+from brewline.functions.keys import key_text
 from brewline.functions.money import from_cents, sum_or_zero, to_cents
 from brewline.operators.curation import with_order_time
+from brewline.operators.messages import decode_orders
 from brewline.operators.offsets import saved_positions, unread_blocks
+from brewline.operators.records import is_data_file
+from brewline.operators.sequences import count_moves
 from brewline.schemas import ORDER, SERVED_ORDER, TEXT
 
 # The longest delay, in seconds, of each band of lateness.
@@ -119,3 +124,71 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         sum_or_zero(F.when(is_unread, F.col("messages"))).alias("pending"),
         F.min(F.when(is_unread, F.col("oldest_at"))).alias("oldest_pending_at"),
     )
+
+
+def commit_rewinds(commits: DataFrame) -> DataFrame:
+    """How often and how far each subscriber went back in each partition, and so read messages again.
+
+    Commits at the same time count in rising order, as they do for the saved position.
+    """
+    subscriptions = commits.withColumn("subscription", F.struct("group_id", "topic_partition"))
+    distance = F.col("source") - F.col("target")
+    return (
+        count_moves(subscriptions, "subscription", "committed_at", "next_offset")
+        .filter(distance > 0)
+        .groupBy("subscription.group_id", "subscription.topic_partition")
+        .agg(
+            F.count("*").alias("rewinds"),
+            F.sum(distance).alias("offsets_rewound"),
+            F.max(distance).alias("longest_rewind"),
+        )
+    )
+
+
+def topic_partition_load(messages: DataFrame) -> DataFrame:
+    """Each partition's messages and bytes, its ``load`` against the average one, and its most frequent key.
+
+    A high load with a dominant key means that the choice of key, not the traffic, unbalances the topic.
+    """
+    keys = messages.groupBy("topic_partition", key_text(F.col("key")).alias("key")).agg(
+        F.count("*").alias("messages"), sum_or_zero(F.length("value")).alias("value_bytes")
+    )
+    hottest = F.min(F.when(F.col("key").isNotNull(), F.struct((-F.col("messages")).alias("rank"), "key")))
+    average = messages.groupBy("topic_partition").count().agg(F.avg("count")).scalar()
+    partitions = keys.groupBy("topic_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        hottest["key"].alias("top_key"),
+        (-hottest["rank"] / F.sum("messages")).alias("top_key_share"),
+    )
+    return partitions.withColumn("load", F.col("messages") / average)
+
+
+def wire_size_savings(messages: DataFrame) -> DataFrame:
+    """For each arrival date, the bytes that the orders took as Avro messages and would have taken as JSON."""
+    orders = decode_orders(messages.withColumn("avro_bytes", F.length("value")))
+    sizes = orders.groupBy(F.col("arrived_at").cast("date").alias("arrival_date")).agg(
+        F.count("*").alias("orders"),
+        F.sum("avro_bytes").alias("avro_bytes"),
+        F.sum(F.octet_length(order_json())).alias("json_bytes"),
+    )
+    return sizes.withColumn("json_to_avro", F.col("json_bytes") / F.col("avro_bytes"))
+
+
+def repeated_raw_files(files: DataFrame) -> DataFrame:
+    """Each content that several data files share, as a sink leaves them when it writes a batch twice.
+
+    Only a digest of each file is shuffled. The first and last file are those written earliest and latest.
+    """
+    written = F.struct("modified_at", "path")
+    return (
+        files.withColumn("size_bytes", F.octet_length("content").cast("long"))
+        .filter(is_data_file())
+        .groupBy(F.sha2("content", 256).alias("sha256"), "size_bytes")
+        .agg(
+            F.count("*").alias("files"),
+            F.min(written)["path"].alias("first_path"),
+            F.max(written)["path"].alias("last_path"),
+        )
+        .filter(F.col("files") > 1)
+    )

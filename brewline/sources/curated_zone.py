@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from brewline.functions.keys import folder_key
 from brewline.schemas import CURATED_ORDER, TEXT, schema_of
+from brewline.sources import storage
 from brewline.sources.partitioned import PartitionedTable
 
 BY_HOUR = ("order_date", "order_hour")
 BY_STORE = ("store_id", "order_date")
 
+_PARTITION_FOLDERS = tuple(f"{name}{ending}=" for name in CURATED_ORDER.names for ending in ("", "_key"))
+
 
 def curated_table(spark: SparkSession, path: str, partition_by: Sequence[str] = BY_HOUR) -> PartitionedTable:
     """The zone at a path, in the layout with the given partition columns.
@@ -28,7 +31,10 @@ def curated_table(spark: SparkSession, path: str, partition_by: Sequence[str] =
 
 
 def write_curated(curated: DataFrame, path: str, partition_by: Sequence[str] = BY_HOUR) -> None:
-    """Replace the whole zone with the curated orders."""
+    """Replace the whole zone with the curated orders. A folder that holds something else is refused."""
+    present = [name for name in storage.children(curated.sparkSession, path) if not name.startswith(("_", "."))]
+    if present and not any(name.startswith(_PARTITION_FOLDERS) for name in present):
+        raise ValueError(f"{path} holds files but no curated zone, and will not be replaced")
     table = curated_table(curated.sparkSession, path, partition_by)
     keys = {key: folder_key(F.col(name)) for name, key in _key_columns(partition_by).items()}
     table.replace(curated.withColumns(keys))

@@ -103,5 +103,5 @@ class PartitionedTable:
         return reader.option("pathGlobFilter", "*.parquet").parquet(*present).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         write_partitioned(rows, self.path, self.partition_by, "parquet", mode, compression="snappy", **options)

@@ -58,7 +58,8 @@ def read_records(spark: SparkSession, raw: Location, whole_file_bytes: int = WHO
         return split_records(raw.select("path", "modified_at", "content"))
 
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    lines = spark.read.options(**_DATA_FILE_OPTIONS).text(raw, lineSep="\n").filter(is_large & ~is_blank(F.col("value")))
+    lines = spark.read.options(**_DATA_FILE_OPTIONS).text(raw, lineSep="\n")
+    lines = lines.filter(is_large & ~is_blank(F.col("value")))
     is_large_array = F.col("_metadata.file_path").isin(_array_files(lines))
     files = spark.read.options(**_DATA_FILE_OPTIONS).text(raw, wholetext=True).filter(~is_large | is_large_array)
     return split_records(_with_origin(files, "content")).unionByName(
@@ -94,12 +95,13 @@ def read_raw_file_stream(spark: SparkSession, path: str, max_files_per_batch: in
     return _with_origin(reader.text(path, wholetext=True), "content")
 
 
-def require_raw_files(spark: SparkSession, raw: Location) -> DataFrame:
+def require_raw_files(spark: SparkSession, raw: Location, with_empty: bool = True) -> DataFrame:
     """One row that tells how much data the zone holds. Raises ``ValueError`` if it holds none.
 
-    A rebuild from an empty zone would erase its outputs, so every rebuild calls this first.
+    A rebuild from an empty zone would erase its outputs, so every rebuild calls this first. Without
+    ``with_empty``, a folder's empty files are not looked for and so not counted among the ignored objects.
     """
-    stock = list_objects(spark, raw).agg(
+    stock = list_objects(spark, raw, with_empty).agg(
         F.count_if(is_data_file()).alias("data_files"),
         F.sum(F.when(is_data_file(), F.col("size_bytes"))).alias("data_bytes"),
         F.max(F.when(is_data_file(), F.col("modified_at"))).alias("newest_at"),

@@ -7,9 +7,7 @@ for readers that are still running, until the storage's retention rule expires t
 """
 
 import logging
-import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +19,7 @@ from brewline.operators.duplicates import merge_orders
 from brewline.schemas import CURATED_ORDER, SERVED_ORDER
 from brewline.sources import storage
 from brewline.sources.curated_zone import BY_HOUR
+from brewline.sources.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +90,7 @@ def _replace_rows(rows: DataFrame, name: str) -> Load:
 def _write_load(rows: DataFrame, name: str) -> tuple[str, Load]:
     spark = rows.sparkSession
     home = unquote(spark.catalog.getDatabase(_quoted(_namespace(spark, name))).locationUri)
-    folder = f"{home}/{name.rpartition('.')[2]}_loads/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    folder = f"{home}/{name.rpartition('.')[2]}_loads/{unique_name()}"
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
     log.info("Loaded %d rows for %s", written.get["rows"], name)
@@ -99,7 +98,8 @@ def _write_load(rows: DataFrame, name: str) -> tuple[str, Load]:
 
 
 def _create_table(spark: SparkSession, name: str, schema: StructType, path: str, layout: str = "") -> None:
-    spark.sql(f"CREATE TABLE {_quoted(name)} ({schema.toDDL()}) USING parquet {layout} LOCATION {_location(spark, path)}")
+    definition = f"({schema.toDDL()}) USING parquet {layout}"
+    spark.sql(f"CREATE TABLE {_quoted(name)} {definition} LOCATION {_location(spark, path)}")
 
 
 def _namespace(spark: SparkSession, table: str) -> str:

@@ -1,5 +1,7 @@
 """A stage: a storage location whose files are listed and queried where they lie."""
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from brewline.functions.clock import utc_clock
 from brewline.schemas import CURATED_ORDER, LONG, TEXT, TIME, schema_of
 from brewline.sources import storage
+from brewline.sources.curated_zone import BY_HOUR
 from brewline.sources.partitioned import no_rows
 
 PARQUET_FILES = ".*[.]parquet"
@@ -18,11 +21,11 @@ LISTING = schema_of(path=TEXT, size_bytes=LONG, modified_at=TIME)
 Location = str | DataFrame
 
 
-def list_objects(spark: SparkSession, location: Location) -> DataFrame:
+def list_objects(spark: SparkSession, location: Location, with_empty: bool = True) -> DataFrame:
     """Path, size and UTC modification time of every object at any depth. No file of a folder is opened.
 
-    In a folder, Spark's bookkeeping files, whose names start with ``_`` or ``.``, are not listed, and
-    an empty file has no time.
+    In a folder, Spark's bookkeeping files, whose names start with ``_`` or ``.``, are not listed. Its empty
+    files have no time, and finding them takes a copy of all paths, so jobs that only want data go without.
     """
     if isinstance(location, DataFrame):
         return location.select("path", F.octet_length("content").cast("long").alias("size_bytes"), "modified_at")
@@ -35,8 +38,11 @@ def list_objects(spark: SparkSession, location: Location) -> DataFrame:
         F.col("length").alias("size_bytes"),
         utc_clock(F.col("modificationTime")).alias("modified_at"),
     )
+    if not with_empty:
+        return scanned
     # A scan passes over empty files, but the index of paths that Spark has built for it still names them.
-    indexed = spark.createDataFrame(files.inputFiles(), TEXT).select(_plain_path(F.col("value")).alias("path"))
+    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    indexed = spark.createDataFrame(uris).select(_plain_path(F.col("uri")).alias("path"))
     return indexed.join(scanned, "path", "left").fillna({"size_bytes": 0})
 
 
@@ -46,13 +52,12 @@ def list_stage(spark: SparkSession, location: Location, pattern: str = PARQUET_F
     return files.withColumn("is_selected", _matches(F.col("path"), pattern))
 
 
-def read_stage(
-    spark: SparkSession, path: str, pattern: str = PARQUET_FILES, schema: StructType = CURATED_ORDER
-) -> DataFrame:
-    """The rows of the Parquet files whose whole path matches the pattern.
+def read_stage(spark: SparkSession, path: str, pattern: str = PARQUET_FILES) -> DataFrame:
+    """The rows of the Parquet files whose whole path matches the pattern, with the types they were written in.
 
-    Spark applies a condition on the file path to the listing, so the other files are never opened.
+    Spark applies a condition on the file path to the listing, so the other files are not scanned.
     """
+    schema = _staged_schema(spark, path)
     return spark.read.schema(schema).parquet(path).filter(_matches(file_path(), pattern)).select(*schema.names)
 
 
@@ -61,6 +66,17 @@ def file_path() -> Column:
     return _plain_path(F.col("_metadata.file_path"))
 
 
+def _staged_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of one staged file, with date and hour as text; the curated ones if there is no such file."""
+    try:
+        found = spark.read.option("pathGlobFilter", "*.parquet").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return CURATED_ORDER
+    return StructType([CURATED_ORDER[field.name] if field.name in BY_HOUR else field for field in found])
+
+
 def _plain_path(uri: Column) -> Column:
     """A URI without its escapes and without an empty host part."""
     unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -1,29 +1,36 @@
 """The few file system calls that the jobs need, on any URI that Hadoop can open."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a URI."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.exists(resolved)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under a folder; none if it is missing."""
+    file_system, folder = resolve(spark, path)
+    return [entry.getPath().getName() for entry in file_system.listStatus(folder)] if file_system.exists(folder) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     file_system.createNewFile(resolved)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless it is there already."""
-    file_system, resolved = _resolve(spark, path)
-    file_system.mkdirs(resolved)
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path made absolute, with its scheme and without a trailing slash."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.makeQualified(resolved).toString()
 
 
@@ -32,8 +39,3 @@ def require_apart(spark: SparkSession, first: str, second: str) -> None:
     outer, inner = sorted((f"{full_uri(spark, path).rstrip('/')}/" for path in (first, second)), key=len)
     if inner.startswith(outer):
         raise ValueError(f"The locations {first} and {second} must not overlap")
-
-
-def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

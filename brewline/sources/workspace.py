@@ -3,11 +3,24 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from brewline.sources import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+
+
+def unique_name() -> str:
+    """A folder name that no other call gets, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -16,7 +29,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _single_machine_root()
-    return f"{root.rstrip('/')}/brewline/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/brewline/{purpose}-{unique_name()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,8 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size.
     """
-    path = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    path, made = work_folder(rows.sparkSession, "rows"), _made_in_block.get()
+    rows.write.mode("errorifexists").parquet(path)
+    if made is not None:
+        made.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -36,6 +51,24 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return saved, observation.get
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``materialize`` has made within it, and nothing else.
+
+    DataFrames built in the block must not be used after it. Outside such a block the folders stay, as the
+    caller may still read them.
+    """
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            file_system, folder = storage.resolve(spark, path)
+            file_system.delete(folder, True)
+
+
 @functools.cache
 def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="brewline-")

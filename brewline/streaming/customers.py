@@ -11,10 +11,9 @@ from brewline.operators.curation import quality_filter, with_revenue
 from brewline.operators.sequences import merge_sessions, session_pieces
 from brewline.reports.sales import total_revenue
 from brewline.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from brewline.sources import storage
 from brewline.sources.partitioned import PartitionedTable
 from brewline.streaming.runner import FLUSH_SECONDS
-from brewline.streaming.upsert import combine_by, keep_current
+from brewline.streaming.upsert import attach, combine_by, keep_current
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 
@@ -35,8 +34,7 @@ def stream_upsert_customer_totals(
     Customers are hashed into buckets, and a batch rewrites the buckets of its customers. The number of
     buckets is fixed by the first start. A large bucket is still written by many tasks.
     """
-    spark = raw_orders.sparkSession
-    table = _totals_table(spark, path)
+    table = _totals_table(raw_orders.sparkSession, path)
 
     def summarize(orders: DataFrame) -> DataFrame:
         totals = (
@@ -46,17 +44,8 @@ def stream_upsert_customer_totals(
         )
         return totals.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
 
-    seeded = f"{checkpoint}/seeded"
-    if not storage.exists(spark, seeded):
-        table.replace(summarize(history))
-        storage.touch(spark, f"{seeded}/{buckets}_buckets")
-    elif not storage.exists(spark, f"{seeded}/{buckets}_buckets"):
-        raise ValueError(f"The table at {path} was not started with {buckets} buckets")
-
-    merge = combine_by(
-        ["customer_id", "bucket"],
-        {"orders": F.sum, "total_revenue": lambda name: money_sum(F.col(name)), "last_order_ts": F.max},
-    )
+    attach(table, checkpoint, f"{buckets}_buckets", prepare=lambda: table.replace_partitions(summarize(history)))
+    merge = combine_by(["customer_id", "bucket"], {"orders": F.sum, "total_revenue": money_sum, "last_order_ts": F.max})
     return keep_current(with_revenue(quality_filter(raw_orders)), table, summarize, merge, checkpoint, seconds)
 
 
@@ -72,12 +61,13 @@ def stream_customer_sessions(
 
     Sessions are stored cut at midnight, so that a batch rewrites only the dates it has orders for.
     """
-    keys = ["customer_id", "date"]
+    table, keys = _sessions_table(raw_orders.sparkSession, path), ["customer_id", "date"]
+    attach(table, checkpoint)
     orders = quality_filter(raw_orders).filter(has_customer()).withColumn("date", F.col("order_ts").cast("date"))
     measures = {"orders": F.count("*"), "cups": sum_or_zero(F.col("quantity"))}
     return keep_current(
         orders.select(*keys, "order_ts", "quantity"),
-        _sessions_table(raw_orders.sparkSession, path),
+        table,
         lambda batch: session_pieces(batch, keys, "order_ts", SESSION_GAP_SECONDS, measures),
         lambda spans: merge_sessions(spans, keys, SESSION_GAP_SECONDS),
         checkpoint,

@@ -13,7 +13,7 @@ from brewline.reports.sales import order_totals
 from brewline.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from brewline.sources.partitioned import PartitionedTable
 from brewline.streaming.runner import FLUSH_SECONDS
-from brewline.streaming.upsert import Transform, combine_by, keep_current
+from brewline.streaming.upsert import Transform, attach, combine_by, keep_current
 
 # The first column of each table is its time, and the columns after the keys are sums.
 MESSAGE_METRICS = schema_of(
@@ -44,7 +44,8 @@ def message_metrics(messages: DataFrame) -> DataFrame:
 def hourly_store_revenue(messages: DataFrame) -> DataFrame:
     """Orders and revenue for each store and hour of the orders' own time."""
     orders = with_revenue(quality_filter(decode_orders(messages)))
-    return order_totals(orders.withColumn("hour_start", slot_start(F.col("order_ts"), HOUR)), ["hour_start", "store_id"])
+    hourly = orders.withColumn("hour_start", slot_start(F.col("order_ts"), HOUR))
+    return order_totals(hourly, ["hour_start", "store_id"])
 
 
 def sliding_drink_demand(raw_orders: DataFrame) -> DataFrame:
@@ -97,12 +98,14 @@ def _by_date(spark: SparkSession, path: str, schema: StructType) -> PartitionedT
 def _keep_sums(
     stream: DataFrame, summarize: Transform, schema: StructType, path: str, checkpoint: str, seconds: float | None
 ) -> StreamingQuery:
-    adders = {LONG: F.sum, DOUBLE: lambda name: money_sum(F.col(name))}
+    adders = {LONG: F.sum, DOUBLE: money_sum}
     sums = {field.name: adders[field.dataType] for field in schema if field.dataType in adders}
     keys = [name for name in schema.names if name not in sums]
+    table = _by_date(stream.sparkSession, path, schema)
+    attach(table, checkpoint)
     return keep_current(
         stream,
-        _by_date(stream.sparkSession, path, schema),
+        table,
         lambda batch: summarize(batch).withColumn("date", F.col(keys[0]).cast("date")),
         combine_by([*keys, "date"], sums),
         checkpoint,

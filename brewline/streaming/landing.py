@@ -4,59 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.functions.clock import MINUTE, interval, seconds_between
+from brewline.functions.clock import HOUR, MINUTE, interval, seconds_between, time_slot
 from brewline.operators.joins import as_of_join
 from brewline.operators.messages import decode_orders
-from brewline.schemas import DATE, LONG, TEXT, TIME, schema_of
+from brewline.schemas import LONG, TEXT, TIME, schema_of
 from brewline.sources.partitioned import PartitionedTable
-from brewline.streaming.runner import FLUSH_SECONDS, start
-from brewline.streaming.upsert import cached, undo_folder
+from brewline.streaming.runner import FLUSH_SECONDS, start_batches
+from brewline.streaming.upsert import attach, cached, undo_folder
 
 LANDING_DEADLINE_SECONDS = 10 * MINUTE
 
-_SENT = schema_of(topic_partition=LONG, message_offset=LONG, order_id=TEXT, sent_at=TIME, date=DATE)
+_SENT = schema_of(topic_partition=LONG, message_offset=LONG, order_id=TEXT, sent_at=TIME, period=LONG)
 _DELAYS = schema_of(*_SENT, landed_at=TIME)
-_LANDINGS = schema_of(order_id=TEXT, landed_at=TIME, date=DATE)
+_LANDINGS = schema_of(order_id=TEXT, landed_at=TIME, period=LONG)
 
 
 def stream_landing_delays(
-    messages: DataFrame, raw_orders: DataFrame, path: str, checkpoint: str, seconds: float | None = FLUSH_SECONDS
+    messages: DataFrame,
+    raw_orders: DataFrame,
+    path: str,
+    checkpoint: str,
+    seconds: float | None = FLUSH_SECONDS,
+    period_seconds: int = HOUR,
 ) -> StreamingQuery:
     """Keep a table that tells for each order message when its order first landed within ten minutes.
 
     A stream-stream join would drop what lags behind its watermark and hold back the newest messages. Here
-    both streams are filed by date, a landing under each date whose messages it could serve, and a batch
-    matches the dates it touches again. Either stream may therefore run any distance ahead of the other.
+    both streams are filed by period of arrival, a landing under each period whose messages it could serve,
+    and a batch matches the periods it touches again. Either stream may therefore run any distance ahead of
+    the other. Periods, which the first start fixes, are best a few batches long.
     """
     spark = messages.sparkSession
     delays = _delays_table(spark, path)
-    landings = PartitionedTable(spark, f"{checkpoint}/landings", _LANDINGS, ("date",))
+    landings = PartitionedTable(spark, f"{checkpoint}/landings", _LANDINGS, ("period",))
+    attach(delays, checkpoint, f"{period_seconds}_seconds")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            dates = delays.partitions_of(batch)
+            periods = delays.partitions_of(batch)
             # Only the earliest landing counts, so it does no harm if a repeated batch appends these again.
             landings.append(batch.filter(F.col("landed_at").isNotNull()))
-            new_messages = batch.filter(F.col("sent_at").isNotNull())
-
-            def rematch(present: DataFrame) -> DataFrame:
-                waiting = present.unionByName(new_messages).drop("landed_at")
-                landed = landings.read_partitions(dates)
-                return as_of_join(
-                    waiting, landed, ["date", "order_id"], "sent_at", "landed_at", LANDING_DEADLINE_SECONDS, forward=True
-                )
-
-            delays.update_partitions(dates, rematch, batch_id, undo_folder(checkpoint))
+            new_messages, landed = batch.filter(F.col("sent_at").isNotNull()), landings.read_partitions(periods)
+            delays.update_partitions(
+                periods,
+                lambda present: _first_landings(present.unionByName(new_messages), landed),
+                batch_id,
+                undo_folder(checkpoint),
+            )
 
     arrived = F.col("arrived_at")
-    sent = decode_orders(messages).withColumns({"sent_at": arrived, "date": arrived.cast("date")}).select(*_SENT.names)
-    earliest_sending = arrived - interval(LANDING_DEADLINE_SECONDS)
-    served_dates = F.explode(F.array_distinct(F.array(arrived.cast("date"), earliest_sending.cast("date"))))
+    period = time_slot(arrived, period_seconds)
+    earliest_period = time_slot(arrived - interval(LANDING_DEADLINE_SECONDS), period_seconds)
+    sent = decode_orders(messages).withColumns({"sent_at": arrived, "period": period}).select(*_SENT.names)
     sightings = raw_orders.filter(F.col("order_id").isNotNull()).select(
-        "order_id", arrived.alias("landed_at"), served_dates.alias("date")
+        "order_id", arrived.alias("landed_at"), F.explode(F.sequence(earliest_period, period)).alias("period")
     )
-    both = sent.unionByName(sightings, allowMissingColumns=True)
-    return start(both.writeStream.foreachBatch(match), checkpoint, seconds)
+    return start_batches(sent.unionByName(sightings, allowMissingColumns=True), match, checkpoint, seconds)
 
 
 def read_landing_delays(spark: SparkSession, path: str) -> DataFrame:
@@ -65,5 +68,10 @@ def read_landing_delays(spark: SparkSession, path: str) -> DataFrame:
     return _delays_table(spark, path).read().select("topic_partition", "message_offset", "order_id", "landed_at", delay)
 
 
+def _first_landings(sent: DataFrame, landed: DataFrame) -> DataFrame:
+    waiting, keys = sent.select(*_SENT.names), ["period", "order_id"]
+    return as_of_join(waiting, landed, keys, "sent_at", "landed_at", LANDING_DEADLINE_SECONDS, forward=True)
+
+
 def _delays_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _DELAYS, ("date",))
+    return PartitionedTable(spark, path, _DELAYS, ("period",))

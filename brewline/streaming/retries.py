@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewline.functions.clock import order_date, parse_timestamp
+from brewline.operators.joins import lookup_table
 from brewline.operators.messages import decode_orders
 from brewline.schemas import ORDER, TEXT, schema_of
 from brewline.sources.partitioned import PartitionedTable
-from brewline.streaming.runner import FLUSH_SECONDS, start
+from brewline.streaming.runner import FLUSH_SECONDS, start_batches
 from brewline.streaming.upsert import cached
 
 _UNDATED = "undated"
@@ -28,13 +29,14 @@ def stream_deduplicate_orders(
     def append_new(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as orders:
             passed = table.read_partitions(table.partitions_of(orders))
-            # A semi join first, so that the small batch and not the output is the side to be broadcast.
-            retried = passed.join(orders, ORDER.names, "left_semi")
-            table.append(orders.join(retried, ORDER.names, "left_anti"))
+            # A batch's hashes are usually few enough to broadcast, which spares the output a shuffle.
+            hashes = lookup_table(orders.select(F.xxhash64(*ORDER.names).alias("hash")))
+            alike = passed.join(hashes, F.xxhash64(*ORDER.names) == F.col("hash"), "left_semi")
+            table.append(orders.join(alike, ORDER.names, "left_anti"))
 
     date = F.nvl(order_date(parse_timestamp(F.col("timestamp"))), F.lit(_UNDATED))
     dated = decode_orders(messages).select(*ORDER.names, date.alias("order_date"))
-    return start(dated.writeStream.foreachBatch(append_new), checkpoint, seconds)
+    return start_batches(dated, append_new, checkpoint, seconds)
 
 
 def read_distinct_orders(spark: SparkSession, path: str) -> DataFrame:

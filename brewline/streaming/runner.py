@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from brewline.sources.workspace import temporary_results
+
 log = logging.getLogger(__name__)
 
 FLUSH_SECONDS = 60
@@ -27,6 +29,18 @@ def start(writer: DataStreamWriter, checkpoint: str, seconds: float | None) -> S
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, seconds: float | None
+) -> StreamingQuery:
+    """Start a query that hands each batch and its id to a function, and leaves no intermediate results behind."""
+
+    def apply_tidily(batch: DataFrame, batch_id: int) -> None:
+        with temporary_results(batch.sparkSession):
+            apply(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(apply_tidily), checkpoint, seconds)
+
+
 def with_counters(stream: DataFrame, **counters: Column) -> DataFrame:
     """The stream, with counts that are taken in passing for each batch and that ``follow`` reports."""
     return stream.observe(_COUNTERS, *(count.alias(name) for name, count in counters.items()))
@@ -53,12 +67,15 @@ def follow(*queries: StreamingQuery, report: BatchReport = log_batch, stop: thre
                 totals.update(counts)
                 report(progress.batchId, counts)
 
-    running = list(queries)
+    running, polled = list(queries), {}
     try:
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
             for query in running:
-                report_new_batches(query)
+                latest = query.lastProgress
+                if latest is not None and latest.timestamp != polled.get(query.runId):
+                    polled[query.runId] = latest.timestamp
+                    report_new_batches(query)
     finally:
         for query in queries:
             query.stop()

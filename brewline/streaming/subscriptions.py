@@ -9,10 +9,9 @@ from brewline.functions.keys import folder_key
 from brewline.operators.messages import inspect_messages
 from brewline.operators.offsets import saved_positions, unread_blocks
 from brewline.schemas import LONG, TEXT, schema_of
-from brewline.sources import storage
 from brewline.sources.partitioned import PartitionedTable
-from brewline.streaming.runner import FLUSH_SECONDS, start
-from brewline.streaming.upsert import cached, combine_by, merge_batch
+from brewline.streaming.runner import FLUSH_SECONDS, start_batches
+from brewline.streaming.upsert import attach, cached, combine_by, merge_batch
 
 _RECEIPTS = schema_of(
     group_id=TEXT,
@@ -36,7 +35,9 @@ def resume_subscription(
     """
     spark = messages.sparkSession
     table = _receipts_table(spark, path)
-    positions = _starting_positions(commits, f"{checkpoint}/starting_positions")
+    saved, fixed = saved_positions(commits), f"{checkpoint}/starting_positions"
+    attach(table, checkpoint, prepare=lambda: saved.write.mode("overwrite").parquet(fixed))
+    positions = spark.read.schema(saved.schema).parquet(fixed)
     add_up = combine_by(
         ["subscriber", "group_id", "topic_partition"],
         {"messages": F.sum, "orders": F.sum, "first_offset": F.min, "last_offset": F.max},
@@ -57,7 +58,7 @@ def resume_subscription(
 
     is_order = F.col("reason").isNull().alias("is_order")
     inspected = inspect_messages(messages).select("topic_partition", "message_offset", is_order)
-    return start(inspected.writeStream.foreachBatch(deliver), checkpoint, seconds)
+    return start_batches(inspected, deliver, checkpoint, seconds)
 
 
 def read_receipts(spark: SparkSession, path: str) -> DataFrame:
@@ -75,13 +76,5 @@ def read_new_commits(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _starting_positions(commits: DataFrame, folder: str) -> DataFrame:
-    spark, positions = commits.sparkSession, saved_positions(commits)
-    if not storage.exists(spark, f"{folder}/_fixed"):
-        positions.write.mode("overwrite").parquet(folder)
-        storage.touch(spark, f"{folder}/_fixed")
-    return spark.read.schema(positions.schema).parquet(folder)
-
-
 def _receipts_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _RECEIPTS, ("subscriber",))

@@ -9,10 +9,13 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brewline.session import overridden
+from brewline.sources import storage
 from brewline.sources.partitioned import PartitionedTable
-from brewline.streaming.runner import start
+from brewline.streaming.runner import start_batches
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -20,16 +23,39 @@ Transform = Callable[[DataFrame], DataFrame]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several actions of one batch. Blocks of a lost executor are computed again."""
-    rows.persist()
+    # Without this, a small batch would be cached in as many pieces as there are shuffle partitions.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def combine_by(keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]) -> Transform:
+def attach(
+    table: PartitionedTable, checkpoint: str, layout: str = "plain", prepare: Callable[[], None] = lambda: None
+) -> None:
+    """Tie a table to the checkpoint of its stream, calling ``prepare`` before the first start.
+
+    Raises ``ValueError`` for a table that another checkpoint has filled, whose rows would be counted again,
+    and for a layout other than that of the first start, in which rows would not be found.
+    """
+    spark, folder = table.spark, f"{checkpoint}/layout"
+    started_as = storage.children(spark, folder)
+    if not started_as:
+        if storage.children(spark, table.path) and not storage.exists(spark, f"{checkpoint}/preparing"):
+            raise ValueError(f"{table.path} is not empty and does not belong to the checkpoint {checkpoint}")
+        storage.touch(spark, f"{checkpoint}/preparing")
+        prepare()
+        storage.touch(spark, f"{folder}/{layout}")
+    elif started_as != [layout]:
+        raise ValueError(f"{table.path} was started with the layout {started_as[0]}, not {layout}")
+
+
+def combine_by(keys: Sequence[str], measures: Mapping[str, Callable[[Column], Column]]) -> Transform:
     """A merge that reduces the rows of each key to one, with an aggregate function for each measure."""
-    return lambda rows: rows.groupBy(*keys).agg(*(reduce(name).alias(name) for name, reduce in measures.items()))
+    aggregates = [reduce(F.col(name)).alias(name) for name, reduce in measures.items()]
+    return lambda rows: rows.groupBy(*keys).agg(*aggregates)
 
 
 def merge_batch(table: PartitionedTable, changes: DataFrame, merge: Transform, batch_id: int, checkpoint: str) -> None:
@@ -51,14 +77,14 @@ def keep_current(
     checkpoint: str,
     seconds: float | None,
 ) -> StreamingQuery:
-    """Start a query that turns each batch into rows of the table and merges them into it."""
+    """Start a query that turns each batch into rows of an attached table and merges them into it."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, summarize(batch), merge, batch_id, checkpoint)
 
-    return start(stream.writeStream.foreachBatch(apply), checkpoint, seconds)
+    return start_batches(stream, apply, checkpoint, seconds)
 
 
 def undo_folder(checkpoint: str) -> str:
-    """Where a job keeps the rows that its latest batch replaces. Batch ids belong to a checkpoint, so this does too."""
+    """Where a job keeps the rows that its latest batch replaces. It belongs with the checkpoint's batch ids."""
     return f"{checkpoint}/undo"

@@ -86,7 +86,8 @@ def avro_value(fields: dict, schema_id: int = 1) -> bytes:
 def message(offset: int, value: dict | bytes | None, arrived_at: str = "2026-03-26 07:06", **changes) -> dict:
     """A message of the topic that holds an order or the given bytes."""
     encoded = avro_value(value) if isinstance(value, dict) else value
-    plain = {"topic_partition": 0, "message_offset": offset, "arrived_at": at(arrived_at), "key": b"k", "value": encoded}
+    position = {"topic_partition": 0, "message_offset": offset, "arrived_at": at(arrived_at)}
+    plain = position | {"key": b"k", "value": encoded}
     return plain | changes
 
 

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from brewline.jobs.curation import curate_raw_zone, incremental_curation
 from brewline.jobs.syncing import publish_curated
@@ -72,6 +71,12 @@ def test_a_rebuild_refuses_a_target_that_holds_its_input(spark, tmp_path):
         curate_raw_zone(spark, raw, str(tmp_path))
 
 
+def test_a_folder_that_is_no_curated_zone_is_not_replaced(spark, tmp_path):
+    with pytest.raises(ValueError, match="no curated zone"):
+        write_curated(curated(spark, order()), write_files(tmp_path, {"accounts/2026.csv": "kept"}))
+    assert (tmp_path / "accounts" / "2026.csv").read_text() == "kept"
+
+
 def test_one_store_is_read_without_opening_the_files_of_others(spark, tmp_path):
     stores = ["", "hub", "Hub", "hub ", "007"]
     write_curated(curated(spark, *(order(store_id=store) for store in stores)), str(tmp_path), BY_STORE)

@@ -47,7 +47,7 @@ def test_weekly_drink_reach(spark, data_dir):
 
 
 def test_a_sketch_of_many_customers_stays_small_and_close(spark):
-    orders = spark.range(400_000).selectExpr("'Latte' drink", "string(id) customer_id", "timestamp_ntz'2026-03-02' order_ts")
+    orders = spark.range(400_000).selectExpr("'Latte' drink", "string(id) customer_id", "date'2026-03-02' order_ts")
     sketches = estimates.daily_drink_sketches(orders)
     assert len(sketches.first().customers) < 17_000
     assert is_near(estimates.approx_weekly_drink_reach(sketches).first().est_total_customers, 400_000)

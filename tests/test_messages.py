@@ -1,17 +1,21 @@
 """The wire format. The damaged messages are made up for the tests."""
 
+import json
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from brewline.operators.messages import dead_letters, decode_orders, encode_orders, order_avro_schema
 from brewline.plans import steps
+from brewline.reports.health import wire_size_savings
 from brewline.schemas import MESSAGE, ORDER
 from brewline.session import overridden
 from tests.support import assert_rows, avro_value, frame, message, order, stored_rows, varint
 
 ORDERS = st.fixed_dictionaries(
-    dict.fromkeys(ORDER.names, st.text()) | {"quantity": st.integers(-(2**31), 2**31 - 1), "price": st.floats(allow_nan=False)}
+    dict.fromkeys(ORDER.names, st.text())
+    | {"quantity": st.integers(-(2**31), 2**31 - 1), "price": st.floats(allow_nan=False)}
 )
 
 
@@ -45,7 +49,7 @@ def test_a_message_cut_anywhere_is_dead_and_harms_no_neighbour(spark, batch_size
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
         assert_rows(decode_orders(messages).select("drink", "quantity"), [("x" * 70, 300)] * len(sound))
         reasons = dict(dead_letters(messages).select("size_bytes", "reason").collect())
-    assert reasons == {size: "bad_body" if size >= 5 else "bad_header" if size else "empty" for size in range(len(sound))}
+    assert reasons == dict(enumerate(["empty"] + ["bad_header"] * 4 + ["bad_body"] * (len(sound) - 5)))
 
 
 def test_dead_letters_name_the_first_reason_and_keep_the_message(spark):
@@ -80,4 +84,13 @@ def test_an_order_with_a_null_field_gets_no_value(spark):
 def test_served_orders_are_encoded_for_replay(spark, data_dir):
     wire = [row | {"timestamp": row["order_ts"].isoformat()} for row in stored_rows(data_dir, "served_orders")]
     complete = [row for row in wire if all(row[name] is not None for name in ORDER.names)]
-    assert_rows(steps.encode_orders(spark, data_dir), [(row["store_id"], avro_value(row).hex().upper()) for row in complete])
+    expected = [(row["store_id"], avro_value(row).hex().upper()) for row in complete]
+    assert_rows(steps.encode_orders(spark, data_dir), expected)
+
+
+def test_wire_sizes_count_the_bytes_of_sound_messages_only(spark):
+    orders = [order(), order(drink='抹茶 "strong"')]
+    messages = frame(spark, [message(offset, value) for offset, value in enumerate([*orders, b"junk", None])], MESSAGE)
+    as_avro = sum(len(avro_value(fields)) for fields in orders)
+    as_json = sum(len(json.dumps(fields, separators=(",", ":"), ensure_ascii=False).encode()) for fields in orders)
+    assert_rows(wire_size_savings(messages).drop("arrival_date"), [(2, as_avro, as_json, as_json / as_avro)])

@@ -40,7 +40,7 @@ def test_forecasts_stand_beside_the_true_counts(spark, data_dir):
 
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     week = predictions.store_demand_forecast(spark, large_dir).toPandas()
-    error, naive_error = ((week[name] - week.actual_orders).abs().mean() for name in ("forecast_orders", "naive_orders"))
+    error, naive_error = week[["forecast_orders", "naive_orders"]].sub(week.actual_orders, axis=0).abs().mean()
     assert error < 0.9 * naive_error
 
 
@@ -82,7 +82,7 @@ def taste_distances(spark, data_dir):
     assert found.orders.to_dict() == counts.sum(axis=1).to_dict()
     profiles = counts.div(counts.sum(axis=1), axis=0)
     means = profiles.groupby(found.segment).mean()
-    distances = pd.DataFrame({segment: np.sqrt(((profiles - mean) ** 2).sum(axis=1)) for segment, mean in means.iterrows()})
+    distances = pd.DataFrame({name: np.sqrt(((profiles - mean) ** 2).sum(axis=1)) for name, mean in means.iterrows()})
     return found, distances, profiles
 
 
@@ -143,7 +143,7 @@ def test_every_order_gets_a_finite_anomaly_score(spark, data_dir):
 def test_planted_errors_are_flagged_and_few_other_orders(spark, medium_dir):
     # These errors and the customer who keeps asking for refunds are made up for the test.
     usual = all_orders(medium_dir).query("store_id == 'Store_central' and drink == 'Flat White'").price.median()
-    plain = {"store_id": "Store_central", "drink": "Flat White", "price": usual, "quantity": 1, "customer_id": "customer_0"}
+    plain = {"store_id": "Store_central", "drink": "Flat White", "price": usual, "quantity": 1, "customer_id": None}
     faults = [
         ("price", {"price": 100 * usual}),
         ("price", {"price": 0.0}),
@@ -152,7 +152,8 @@ def test_planted_errors_are_flagged_and_few_other_orders(spark, medium_dir):
         *[("refund", {"quantity": -1, "customer_id": "refunder"})] * 6,
         (None, {}),
     ]
-    planted = frame(spark, [served_order(order_id=f"planted-{n}", **plain | f) for n, (_, f) in enumerate(faults)], SERVED_ORDER)
+    rows = [served_order(order_id=f"planted-{number}", **plain | fault) for number, (_, fault) in enumerate(faults)]
+    planted = frame(spark, rows, SERVED_ORDER)
     scored = anomalies.order_anomaly_scores(served_orders(spark, medium_dir).union(planted))
     found = scored.filter(F.col("order_id").startswith("planted-")).select("order_id", "reason")
     assert_rows(found, [(f"planted-{number}", reason) for number, (reason, _) in enumerate(faults)])

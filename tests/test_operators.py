@@ -27,7 +27,7 @@ def events(seed, count, keys=("hot", "hot", "a", "b")):
     return [
         {
             "key": draw.choice(keys),
-            "time": at("2026-03-08 01:50") + timedelta(seconds=10 * draw.randrange(300), microseconds=draw.choice([0, 0, 1])),
+            "time": at("2026-03-08 01:50") + timedelta(seconds=10 * draw.randrange(300) + draw.choice([0, 0, 1e-6])),
             "tag": draw.choice("xyz"),
         }
         for _ in range(count)
@@ -99,19 +99,24 @@ def test_repeated_pairs_are_complete_and_exactly_counted(spark, seed):
     expected = Counter()
     for items, copies in groups:
         expected.update(dict.fromkeys(combinations(sorted(items), 2), copies))
-    members = [{"group": str(name), "item": item, "copies": n} for name, (items, n) in enumerate(groups) for item in items]
+    members = [
+        {"group": str(number), "item": item, "copies": copies}
+        for number, (items, copies) in enumerate(groups)
+        for item in items
+    ]
     assert_rows(repeated_pairs(frame(spark, members, MEMBER)), [(*pair, n) for pair, n in expected.items() if n >= 2])
 
 
 def test_one_group_with_all_items_is_never_paired_up(spark):
-    everything = spark.range(200_000).select(F.lit("all").alias("group"), F.col("id").alias("item"), F.lit(1).alias("copies"))
+    everything = spark.range(200_000).selectExpr("'all' AS `group`", "id AS item", "1 AS copies")
     small = frame(spark, [{"group": "small", "item": item, "copies": 1} for item in (5, 9)], MEMBER)
     assert repeated_pairs(everything.unionByName(small)).collect() == [(5, 9, 2)]
 
 
 def test_components_span_long_chains_stars_and_cycles(spark):
     chain = random.Random(8).sample(range(150), 150)
-    edges = [*pairwise(chain), *((299, leaf) for leaf in range(200, 260)), (301, 302), (302, 300), (300, 301), (302, 301)]
+    star, cycle = [(299, leaf) for leaf in range(200, 260)], [(301, 302), (302, 300), (300, 301), (302, 301)]
+    edges = [*pairwise(chain), *star, *cycle]
     table = frame(spark, [{"source": a, "target": b} for a, b in edges], schema_of(source=LONG, target=LONG))
     expected = {node: 0 if node < 200 else node // 100 * 100 for edge in edges for node in edge}
     assert_rows(connected_components(table), expected.items())

@@ -16,7 +16,7 @@ from tests.support import assert_rows, at, avro_value, frame, order, stored_rows
 
 def submissions(*payloads):
     texts = [json.dumps(payload) if isinstance(payload, dict) else payload for payload in payloads]
-    return [{"submission_id": number, "received_at": at("2026-04-01"), "payload": text} for number, text in enumerate(texts)]
+    return [{"submission_id": n, "received_at": at("2026-04-01"), "payload": text} for n, text in enumerate(texts)]
 
 
 def valid_order(payload):
@@ -48,9 +48,11 @@ def test_types_are_judged_and_values_are_not(spark):
 
 
 def test_integers_of_any_size_are_extracted_as_written(spark):
-    payload = f'{{"order_id": {10**45}, "store_id": -{2**63 + 1}, "system": 1e30, "drink": {10**20}.0, "price": {10**20}}}'
+    floats = f'"system": 1e30, "drink": {10**20}.0'
+    payload = f'{{"order_id": {10**45}, "store_id": -{2**63 + 1}, {floats}, "price": {10**20}}}'
     row = extract_fields(frame(spark, submissions(payload), SUBMISSION)).first()
-    assert (row.order_id, row.store_id, row.system, row.drink, row.price) == (str(10**45), f"-{2**63 + 1}", None, None, 1e20)
+    assert (row.order_id, row.store_id) == (str(10**45), f"-{2**63 + 1}")
+    assert (row.system, row.drink, row.price) == (None, None, 1e20)
 
 
 def test_a_table_is_split_into_topic_and_rejects(spark, tmp_path):
@@ -89,7 +91,8 @@ def test_a_kafka_address_gives_the_connector_options():
 
 def test_kafka_records_become_messages(spark):
     record = (b"k", b"v", "orders", 3, 17, datetime(2026, 3, 8, 2, 30, tzinfo=UTC))
-    records = spark.createDataFrame([record], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    records = spark.createDataFrame([record], columns)
     messages = from_kafka_records(records)
     assert messages.dtypes == [(field.name, field.dataType.simpleString()) for field in MESSAGE]
     assert messages.collect() == [(3, 17, at("2026-03-08 02:30"), b"k", b"v")]

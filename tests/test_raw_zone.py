@@ -99,7 +99,8 @@ def test_a_late_order_lands_by_arrival_and_loads_add_up(spark, tmp_path):
     land_raw(late, str(tmp_path), F.col("arrived_at"))
     land_raw(late, str(tmp_path), F.col("arrived_at"))
     assert {str(file.parent) for file in data_files(tmp_path)} == {"YEAR=2026/MONTH=03/DAY=28/HOUR=09"}
-    assert_rows(curate_orders(read_raw(spark, str(tmp_path))).select("order_date", "order_hour"), [("2026-03-26", "07")] * 2)
+    curated = curate_orders(read_raw(spark, str(tmp_path)))
+    assert_rows(curated.select("order_date", "order_hour"), [("2026-03-26", "07")] * 2)
 
 
 def test_without_an_arrival_time_orders_land_in_the_current_utc_hour(spark, tmp_path):
@@ -134,7 +135,8 @@ def test_compaction_refuses_to_write_into_the_raw_zone(spark, tmp_path):
 
 def test_exported_json_gives_back_every_value(spark, data_dir):
     wire = [row | {"timestamp": row["order_ts"].isoformat()} for row in stored_rows(data_dir, "served_orders")]
-    exported = [(*row[:2], json.loads(row.order_json)) for row in raw_plans.export_order_json(spark, data_dir).collect()]
+    lines = raw_plans.export_order_json(spark, data_dir).collect()
+    exported = [(row.order_id, row.wire_time, json.loads(row.order_json)) for row in lines]
     assert all(list(fields) == ORDER.names for _, _, fields in exported)
     assert_rows(
         [(order_id, time, *fields.values()) for order_id, time, fields in exported],

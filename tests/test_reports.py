@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from brewline.jobs.audits import reconcile_topic_to_raw
+from brewline.jobs.audits import quarantine_dead_letters, reconcile_topic_to_raw
 from brewline.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
 from brewline.plans.catalog import dataset_queries, table_reports
 from brewline.reports.sales import preview
@@ -50,6 +50,13 @@ def test_a_preview_has_as_many_rows_as_asked_for(spark, small_dir):
     assert QUERIES["preview"](spark, small_dir, n=3).count() == 3
 
 
+def test_the_quarantine_keeps_each_dead_letter_once_and_unchanged(spark, tmp_path):
+    topic = [message(0, b"junk"), message(1, None, key=None), message(2, order()), message(3, b"")]
+    for retained in (topic[:3], topic[1:]):
+        held = quarantine_dead_letters(frame(spark, retained, MESSAGE), str(tmp_path / "quarantine"))
+    assert_rows(held.select("message_offset", "key", "value"), [(0, b"k", b"junk"), (1, None, None), (3, b"k", b"")])
+
+
 def test_the_audit_saves_the_faulty_ids_with_their_counts(spark, tmp_path):
     sent = [message(offset, order(order_id=name)) for offset, name in enumerate(["lost", "few", "few", "many", "fine"])]
     landed = [raw_order(order_id=name) for name in ["few", "many", "many", "fine", "backfilled", None]]

@@ -37,7 +37,8 @@ def test_the_table_is_created_from_the_matching_files_of_a_stage(spark, tmp_path
     curated = curate_orders(frame(spark, [order(), order(timestamp="2026-03-27")], ORDER))
     stage, table = str(tmp_path / "stage"), "fresh_namespace.orders"
     write_curated(curated, stage)
-    write_files(tmp_path / "stage", {"notes.txt": "stray", "order_date=2026-03-27/order_hour=00/a.parquet.txt": "stray"})
+    strays = ["notes.txt", "order_date=2026-03-27/order_hour=00/a.parquet.txt"]
+    write_files(tmp_path / "stage", dict.fromkeys(strays, "stray"))
 
     load = create_table_from_stage(spark, stage, table, namespace_location=str(tmp_path / "the owner's tables"))
     assert load.row_count == 2
@@ -49,6 +50,15 @@ def test_the_table_is_created_from_the_matching_files_of_a_stage(spark, tmp_path
         create_table_from_stage(spark, stage, table)
 
 
+def test_a_stage_written_with_other_types_is_cast_to_the_serving_ones(spark, table, tmp_path):
+    curated = curate_orders(frame(spark, [order()], ORDER))
+    wider = {"quantity": F.col("quantity").cast("long"), "timestamp": F.col("timestamp").cast("timestamp")}
+    curated.withColumns(wider).write.partitionBy("order_date", "order_hour").parquet(str(tmp_path / "stage"))
+    create_table_from_stage(spark, str(tmp_path / "stage"), table)
+    assert_rows(spark.table(table), serving_projection(curated))
+    assert read_stage(spark, str(tmp_path / "stage")).first().order_hour == "07"
+
+
 def test_a_reload_replaces_all_rows_and_picks_columns_by_name(spark, table):
     create_orders_table(served(spark, "a", "b"), table)
     new = served(spark, "b", "c", "c")

@@ -158,7 +158,8 @@ def test_the_sink_reports_each_flush_and_lands_each_order_once(spark, feed, outp
 def test_each_checkpoint_is_a_subscriber_of_its_own(spark, feed, tmp_path):
     def deliver(subscriber):
         topic, folder = read_order_stream(spark, str(tmp_path / "topic"), max_per_batch=1), tmp_path / subscriber
-        return follow(ingest.tail_orders(topic, f"{folder}/checkpoint", None, "parquet", path=f"{folder}/orders"))["orders"]
+        query = ingest.tail_orders(topic, f"{folder}/checkpoint", None, "parquet", path=f"{folder}/orders")
+        return follow(query)["orders"]
 
     feed("topic", [message(0, order())], MESSAGE)
     assert deliver("first") == 1
@@ -189,7 +190,7 @@ def test_the_monitor_reports_the_record_count_of_each_batch(feed, output, checkp
 
 def test_new_raw_files_of_both_layouts_are_curated_once(spark, tmp_path, output, checkpoint):
     for files in (
-        {"HOUR=07/a.json": json.dumps([order(), order(price=-1.0)], indent=2), "HOUR=07/b.json.tmp": json.dumps(order())},
+        {"HOUR=07/a.json": json.dumps([order(), order(price=-1.0)], indent=2), "b.json.tmp": json.dumps(order())},
         {"HOUR=08/c.json": json.dumps(order(order_id="o2"))},
         {},
     ):
@@ -201,7 +202,8 @@ def test_new_raw_files_of_both_layouts_are_curated_once(spark, tmp_path, output,
 def test_continuous_curation_can_follow_the_sink(spark, feed, tmp_path, output, checkpoint):
     raw = str(tmp_path / "raw")
     for offset in range(2):
-        follow(ingest.ingest_stream(feed("topic", [message(offset, order())], MESSAGE), raw, f"{checkpoint}/sink", None))
+        topic = feed("topic", [message(offset, order())], MESSAGE)
+        follow(ingest.ingest_stream(topic, raw, f"{checkpoint}/sink", None))
         follow(ingest.stream_curate_orders(read_raw_file_stream(spark, raw), output, f"{checkpoint}/curation", None))
     assert read_curated(spark, output).count() == 2
 
@@ -226,7 +228,8 @@ def test_a_landing_is_matched_across_midnight_whichever_stream_comes_first(spark
         topic = feed("topic", sent if sends_now else [], MESSAGE)
         orders = feed("orders", [] if sends_now else [raw_order("2026-03-27 00:05")], RAW_ORDER)
         follow(landing.stream_landing_delays(topic, orders, output, checkpoint, seconds=None))
-    assert_rows(landing.read_landing_delays(spark, output).select("message_offset", "delay_seconds"), [(0, 600), (1, None)])
+    delays = landing.read_landing_delays(spark, output)
+    assert_rows(delays.select("message_offset", "delay_seconds"), [(0, 600), (1, None)])
 
 
 def test_subscribers_go_on_from_the_positions_they_saved(spark, feed, tmp_path):
@@ -237,7 +240,8 @@ def test_subscribers_go_on_from_the_positions_they_saved(spark, feed, tmp_path):
         return received, commits.unionByName(subscriptions.read_new_commits(spark, receipts))
 
     saved = {"topic_partition": 0, "committed_at": at("2020-01-01")}
-    log = frame(spark, [saved | {"group_id": "a", "next_offset": 4}, saved | {"group_id": "b", "next_offset": 9}], COMMIT)
+    commits = [saved | {"group_id": "a", "next_offset": 4}, saved | {"group_id": "b", "next_offset": 9}]
+    log = frame(spark, commits, COMMIT)
     received, log = resume("first", [message(offset, order()) for offset in (3, 5, 7)], log)
     assert_rows(received, [("a", 5, 7)])
     received, _ = resume("second", [message(offset, order()) for offset in (8, 9)], log)
@@ -251,6 +255,13 @@ def test_the_totals_refuse_another_number_of_buckets(spark, feed, output, checkp
         customers.stream_upsert_customer_totals(orders, history, output, checkpoint, None, buckets=8)
 
 
+def test_a_new_checkpoint_may_not_add_to_a_filled_table(feed, output, checkpoint):
+    topic = feed("topic", [message(0, order())], MESSAGE)
+    follow(dashboards.batch_metrics(topic, output, checkpoint, seconds=None))
+    with pytest.raises(ValueError, match="does not belong"):
+        dashboards.batch_metrics(topic, output, f"{checkpoint}-new", seconds=None)
+
+
 def test_a_table_of_many_files_can_be_streamed(spark, tmp_path, checkpoint):
     messages = frame(spark, [message(offset, order()) for offset in range(6)], MESSAGE)
     messages.repartition(3).write.parquet(str(tmp_path / "order_messages.parquet"))

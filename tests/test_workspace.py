@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from brewline.sources.workspace import CHECKPOINT_SETTING, materialize, work_folder
+from brewline.session import overridden
+from brewline.sources import storage
+from brewline.sources.workspace import CHECKPOINT_SETTING, materialize, temporary_results, work_folder
 
 
 def session(master, settings):
@@ -32,3 +34,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 
 def test_a_single_machine_falls_back_to_a_temporary_folder():
     assert Path(work_folder(session("local[2]", {}), "rows")).parents[1].is_dir()
+
+
+def test_a_block_removes_its_own_results_and_no_others(spark):
+    outside = materialize(spark.range(5))
+    with temporary_results(spark):
+        files = materialize(outside).inputFiles()
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert outside.count() == 5
+
+
+def test_overridden_settings_are_put_back(spark):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = spark.conf.getAll
+    with overridden(spark, dict.fromkeys(names, "3")):
+        assert [spark.conf.get(name) for name in names] == ["3", "3"]
+    assert spark.conf.getAll == before
