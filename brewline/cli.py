@@ -3,16 +3,14 @@
 import argparse
 import inspect
 import logging
-import signal
 import typing
 from collections.abc import Callable, Sequence
 
 from brewline.commands import COMMANDS
 from brewline.session import open_session
+from brewline.sources.serving import restore_orders_table
 from brewline.sources.workspace import temporary_results
 
-log = logging.getLogger(__name__)
-
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser in which a command's required parameters are positional and the others are options."""
@@ -29,24 +27,17 @@ def run(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     command, spark = arguments.pop("command"), open_session()
+    if "table" in arguments:
+        restore_orders_table(spark, arguments["table"])
     with temporary_results(spark):
         command(spark, **arguments)
 
 
 def main() -> None:
-    """Run a command with its progress logged. SIGTERM and Ctrl-C stop it, streams cleanly at their checkpoint."""
+    """Run a command with its progress logged."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("brewline").setLevel(logging.INFO)
-    build_parser().parse_args()
-    # Spark installs a handler of its own for Ctrl-C when it starts, which would fail the running batch.
-    open_session()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, signal.default_int_handler)
-    try:
-        run()
-    except KeyboardInterrupt:
-        log.info("Stopped on request")
-        raise SystemExit(128 + signal.SIGINT) from None
+    run()
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:

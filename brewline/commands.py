@@ -1,13 +1,15 @@
 """What each command does: it turns locations into DataFrames and calls one job.
 
 A topic is ``kafka://<brokers>/<topic>`` or a Parquet folder. Streaming commands flush every ``--seconds``
-until they are stopped or, with ``--drain``, take what is there and end.
+until Ctrl-C or SIGTERM stops them or, with ``--drain``, take what is there and end.
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from brewline.jobs import archiving, audits, curation, publishing, syncing
 from brewline.jobs import refresh as runs
@@ -22,7 +24,7 @@ from brewline.sources.stage import PARQUET_FILES, list_stage, read_stage
 from brewline.sources.topic import read_order_stream
 from brewline.streaming import customers, dashboards, landing, retries, subscriptions
 from brewline.streaming.ingest import ingest_stream, stream_curate_orders, tail_orders
-from brewline.streaming.runner import FLUSH_SECONDS, follow
+from brewline.streaming.runner import FLUSH_SECONDS, follow, stop_on_signal
 
 COMMANDS: list[Callable[..., None]] = []
 
@@ -54,7 +56,8 @@ def publish_orders(
 ) -> None:
     """Check submissions and publish the valid ones. With a checkpoint, the source folder is read as a stream."""
     submissions = (spark.readStream if checkpoint else spark.read).schema(SUBMISSION).parquet(source)
-    publishing.publish_orders(submissions, topic, rejects, key, checkpoint, _interval(seconds, drain))
+    with stop_on_signal() if checkpoint else nullcontext() as stop:
+        publishing.publish_orders(submissions, topic, rejects, key, checkpoint, _interval(seconds, drain), stop)
 
 
 @command
@@ -65,10 +68,12 @@ def tail(
     sink: str = "console",
     path: str | None = None,
     drain: bool = False,
+    max_per_batch: int | None = None,
 ) -> None:
     """Show each order of the topic as it arrives, or deliver it to another sink."""
     options = {} if path is None else {"path": path}
-    follow(tail_orders(read_order_stream(spark, topic), checkpoint, _interval(1, drain), sink, **options))
+    messages = read_order_stream(spark, topic, max_per_batch)
+    _follow(tail_orders(messages, checkpoint, _interval(1, drain), sink, **options))
 
 
 @command
@@ -82,7 +87,7 @@ def ingest(
     max_per_batch: int | None = None,
 ) -> None:
     """Land the topic's orders in the raw zone, each exactly once."""
-    follow(ingest_stream(read_order_stream(spark, topic, max_per_batch), raw, checkpoint, _interval(seconds, drain)))
+    _follow(ingest_stream(read_order_stream(spark, topic, max_per_batch), raw, checkpoint, _interval(seconds, drain)))
 
 
 @command
@@ -118,7 +123,7 @@ def curate_stream(
 ) -> None:
     """Append the good orders of each new raw file to the curated zone."""
     files = raw_zone.read_raw_file_stream(spark, raw)
-    follow(stream_curate_orders(files, curated, checkpoint, _interval(seconds, drain)))
+    _follow(stream_curate_orders(files, curated, checkpoint, _interval(seconds, drain)))
 
 
 @command
@@ -222,7 +227,7 @@ def resume(
 ) -> None:
     """Give each subscriber in a commit log the rest of the topic."""
     messages, log = read_order_stream(spark, topic), spark.read.schema(COMMIT).parquet(commits)
-    follow(subscriptions.resume_subscription(messages, log, output, checkpoint, _interval(seconds, drain)))
+    _follow(subscriptions.resume_subscription(messages, log, output, checkpoint, _interval(seconds, drain)))
 
 
 @command
@@ -250,7 +255,7 @@ def live(
     }
     job = _named(from_topic | from_orders, name)
     stream = read_order_stream(spark, source) if name in from_topic else _raw_order_stream(spark, source)
-    follow(job(stream, output, checkpoint, _interval(seconds, drain)))
+    _follow(job(stream, output, checkpoint, _interval(seconds, drain)))
 
 
 @command
@@ -265,7 +270,7 @@ def live_totals(
 ) -> None:
     """Keep each customer's totals current, starting from the serving table."""
     stream, history = _raw_order_stream(spark, raw_orders), spark.table(table)
-    follow(customers.stream_upsert_customer_totals(stream, history, output, checkpoint, _interval(seconds, drain)))
+    _follow(customers.stream_upsert_customer_totals(stream, history, output, checkpoint, _interval(seconds, drain)))
 
 
 @command
@@ -280,7 +285,7 @@ def live_landings(
 ) -> None:
     """Keep a table of how soon each order of the topic landed."""
     messages, landed = read_order_stream(spark, topic), _raw_order_stream(spark, raw_orders)
-    follow(landing.stream_landing_delays(messages, landed, output, checkpoint, _interval(seconds, drain)))
+    _follow(landing.stream_landing_delays(messages, landed, output, checkpoint, _interval(seconds, drain)))
 
 
 @command
@@ -301,6 +306,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     _deliver(_named(dataset_queries(), name)(spark, data_dir), output, rows)
 
 
+def _follow(stream: StreamingQuery) -> None:
+    with stop_on_signal() as stop:
+        follow(stream, stop=stop)
+
+
 def _deliver(result: DataFrame, output: str | None, rows: int) -> None:
     if output is None:
         result.printSchema()

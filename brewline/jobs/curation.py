@@ -44,7 +44,7 @@ def curate_raw_zone(
     """Replace the curated zone with the good orders of the whole raw zone, so that no order is too late.
 
     Raises ``ValueError`` before any write if the raw zone has no data. The counts are taken during the one
-    pass that writes the zone.
+    pass that writes the zone; if a lost executor's work is repeated, they count it twice and the zone does not.
     """
     if isinstance(raw, str):
         storage.require_apart(spark, raw, curated)

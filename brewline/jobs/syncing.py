@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from brewline.schemas import CURATED_ORDER
 from brewline.sources import storage
 from brewline.sources.curated_zone import BY_HOUR, curated_table
-from brewline.sources.partitioned import PartitionedTable
 from brewline.sources.workspace import materialize
 
 # A row's hash is added up in pieces this wide, so that the sums cannot overflow below 2**47 rows.
@@ -26,25 +25,32 @@ def publish_curated(
     if not storage.exists(spark, source):
         raise ValueError(f"There is no curated zone at {source}")
     offered, served = curated_table(spark, source, partition_by), curated_table(spark, target, partition_by)
+    keys = list(served.partition_by)
 
     new, old = F.col("offered"), F.col("served")
     action = (
-        F.when(old.isNull(), "added").when(new.isNull(), "kept").when(new == old, "unchanged").otherwise("replaced")
+        F.when(new.isNull(), "kept").when(old.isNull(), "added").when(new == old, "unchanged").otherwise("replaced")
+    )
+    source_rows, target_rows = offered.read(), served.read()
+    # The target may hold far more history than the source, and of that only the folder names are needed.
+    is_offered = served.is_in(offered.partitions_of(source_rows))
+    compared = (
+        _fingerprints(source_rows, keys, "offered")
+        .join(_fingerprints(target_rows.filter(is_offered), keys, "served"), keys, "left")
+        .unionByName(target_rows.filter(~is_offered).select(*keys).distinct(), allowMissingColumns=True)
     )
-    keys = list(served.partition_by)
-    compared = _fingerprints(offered, "offered").join(_fingerprints(served, "served"), keys, "full")
     actions = materialize(compared.select(*keys, action.alias("action")))
 
     changed = served.partitions_of(actions.filter(F.col("action").isin("added", "replaced")))
     if changed:
-        served.replace_partitions(offered.read().filter(offered.is_in(changed)))
+        served.replace_partitions(source_rows.filter(offered.is_in(changed)))
     return actions
 
 
-def _fingerprints(zone: PartitionedTable, name: str) -> DataFrame:
+def _fingerprints(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The number of rows and the sum of their 64-bit hashes for each partition, whatever their order."""
     # A hash skips nulls, so without the flags a value could move to an empty neighbour unnoticed.
     fields = [F.col(column) for column in CURATED_ORDER.names]
-    hashed = zone.read().withColumn("hash", F.xxhash64(*fields, *(field.isNull() for field in fields)))
+    hashed = rows.withColumn("hash", F.xxhash64(*fields, *(field.isNull() for field in fields)))
     pieces = (F.shiftright("hash", shift).bitwiseAND(2**_PIECE_BITS - 1) for shift in range(0, 64, _PIECE_BITS))
-    return hashed.groupBy(*zone.partition_by).agg(F.array(F.count("*"), *map(F.sum, pieces)).alias(name))
+    return hashed.groupBy(*keys).agg(F.array(F.count("*"), *map(F.sum, pieces)).alias(name))

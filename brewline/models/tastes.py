@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from brewline.functions.keys import has_known_customer
 from brewline.operators.joins import lookup_table
 from brewline.schemas import schema_of
-from brewline.sources.workspace import materialize, materialize_measured
+from brewline.sources.workspace import cached, materialize, materialize_measured
 
 # The most common drinks each have an axis of the profile. Free-text drinks have no bound, so the rest are
 # hashed onto as many axes again, which bounds the size of a profile and of the model.
 _OWN_AXES = 512
 
+_LEAST_TASKS = 8
+_CUSTOMERS_PER_TASK = 250_000
+
 
 def customer_taste_segments(orders: DataFrame, segments: int = 6) -> DataFrame:
     """Each customer's segment, and the distance of their shares of drinks from the segment's mean shares.
@@ -99,7 +102,12 @@ def _cluster(counts: DataFrame, segments: int, starts: int) -> DataFrame:
     profiles, measured = materialize_measured(_profiles(counts), customers=F.count("*"))
     if not measured["customers"]:
         return profiles.select("customer_id", "orders", "drinks", F.lit(0).alias("segment"))
-    models = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(profiles) for seed in range(starts)]
+    # K-means draws its first centres by row position, so a fixed layout makes equal profiles give equal segments.
+    tasks = max(_LEAST_TASKS, measured["customers"] // _CUSTOMERS_PER_TASK)
+    laid_out = profiles.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").select("features")
+    with cached(laid_out):
+        kmeans = KMeans(k=segments, tol=1e-3, predictionCol="segment")
+        models = [kmeans.setSeed(seed).fit(laid_out) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return materialize(best.transform(profiles).select("customer_id", "orders", "drinks", "segment"))
 

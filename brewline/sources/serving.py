@@ -66,6 +66,18 @@ def upsert_orders(current: DataFrame, name: str) -> Load:
     return _replace_rows(merge_orders(current.sparkSession.table(_quoted(name)), current), name)
 
 
+def restore_orders_table(spark: SparkSession, name: str) -> None:
+    """Show an in-memory catalog, which starts empty, the latest finished load of an earlier session, if any."""
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory" or spark.catalog.tableExists(_quoted(name)):
+        return
+    create_namespace(spark, name)
+    loads = _loads_folder(spark, name)
+    for load in sorted(storage.children(spark, loads), reverse=True):
+        if storage.exists(spark, f"{loads}/{load}/_SUCCESS"):
+            _create_table(spark, name, SERVED_ORDER, f"{loads}/{load}")
+            return
+
+
 def register_curated(spark: SparkSession, path: str, name: str, namespace_location: str | None = None) -> None:
     """Make the curated zone queryable by name without copying it. Dropping the table leaves the files.
 
@@ -89,14 +101,18 @@ def _replace_rows(rows: DataFrame, name: str) -> Load:
 
 def _write_load(rows: DataFrame, name: str) -> tuple[str, Load]:
     spark = rows.sparkSession
-    home = unquote(spark.catalog.getDatabase(_quoted(_namespace(spark, name))).locationUri)
-    folder = f"{home}/{name.rpartition('.')[2]}_loads/{unique_name()}"
+    folder = f"{_loads_folder(spark, name)}/{unique_name()}"
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
     log.info("Loaded %d rows for %s", written.get["rows"], name)
     return folder, Load(written.get["rows"], spark.read.schema(rows.schema).parquet(folder))
 
 
+def _loads_folder(spark: SparkSession, name: str) -> str:
+    home = unquote(spark.catalog.getDatabase(_quoted(_namespace(spark, name))).locationUri)
+    return f"{home}/{name.rpartition('.')[2].lower()}_loads"
+
+
 def _create_table(spark: SparkSession, name: str, schema: StructType, path: str, layout: str = "") -> None:
     definition = f"({schema.toDDL()}) USING parquet {layout}"
     spark.sql(f"CREATE TABLE {_quoted(name)} {definition} LOCATION {_location(spark, path)}")

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from brewline.session import overridden
 from brewline.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", defau
 
 def unique_name() -> str:
     """A folder name that no other call gets, and that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,6 +52,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return saved, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the actions of a block. What a lost executor held is recomputed."""
+    # Without this, few rows would be cached in as many pieces as there are shuffle partitions.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the folders that ``materialize`` has made within it, and nothing else.

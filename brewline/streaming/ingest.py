@@ -19,9 +19,12 @@ from brewline.streaming.runner import FLUSH_SECONDS, start, with_counters
 def tail_orders(
     messages: DataFrame, checkpoint: str, seconds: float | None = 1, sink: str = "console", **sink_options: str
 ) -> StreamingQuery:
-    """Deliver each order of the topic, with its position and key, to any of Spark's sinks as it arrives."""
+    """Deliver each order of the topic, with its position and key, to any of Spark's sinks as it arrives.
+
+    The console shows every order of a batch from one process, so bound the batches of a busy topic.
+    """
     if sink == "console":
-        sink_options = {"truncate": "false", "numRows": "1000", **sink_options}
+        sink_options = {"truncate": "false", "numRows": str(2**31 - 1), **sink_options}
     orders = _counted_orders(messages).drop("arrived_at")
     return start(orders.writeStream.format(sink).options(**sink_options), checkpoint, seconds)
 

@@ -9,8 +9,9 @@ from brewline.operators.joins import as_of_join
 from brewline.operators.messages import decode_orders
 from brewline.schemas import LONG, TEXT, TIME, schema_of
 from brewline.sources.partitioned import PartitionedTable
+from brewline.sources.workspace import cached
 from brewline.streaming.runner import FLUSH_SECONDS, start_batches
-from brewline.streaming.upsert import attach, cached, undo_folder
+from brewline.streaming.upsert import attach, undo_folder
 
 LANDING_DEADLINE_SECONDS = 10 * MINUTE
 

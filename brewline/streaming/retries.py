@@ -9,8 +9,8 @@ from brewline.operators.joins import lookup_table
 from brewline.operators.messages import decode_orders
 from brewline.schemas import ORDER, TEXT, schema_of
 from brewline.sources.partitioned import PartitionedTable
+from brewline.sources.workspace import cached
 from brewline.streaming.runner import FLUSH_SECONDS, start_batches
-from brewline.streaming.upsert import cached
 
 _UNDATED = "undated"
 

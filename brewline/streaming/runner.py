@@ -1,9 +1,11 @@
 """Starting, watching and stopping streaming queries."""
 
 import logging
+import signal
 import threading
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -51,6 +53,18 @@ def log_batch(batch_id: int, counts: dict[str, int]) -> None:
     log.info("Batch %d: %s", batch_id, ", ".join(f"{count} {name}" for name, count in counts.items()))
 
 
+@contextmanager
+def stop_on_signal() -> Iterator[threading.Event]:
+    """An event for ``follow`` that Ctrl-C and SIGTERM set, in place of killing the process. Main thread only."""
+    stop = threading.Event()
+    before = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
+
+
 def follow(*queries: StreamingQuery, report: BatchReport = log_batch, stop: threading.Event | None = None) -> Counter:
     """Report each batch until the queries end or ``stop`` is set, and return the totals of their counters.
 

@@ -10,8 +10,9 @@ from brewline.operators.messages import inspect_messages
 from brewline.operators.offsets import saved_positions, unread_blocks
 from brewline.schemas import LONG, TEXT, schema_of
 from brewline.sources.partitioned import PartitionedTable
+from brewline.sources.workspace import cached
 from brewline.streaming.runner import FLUSH_SECONDS, start_batches
-from brewline.streaming.upsert import attach, cached, combine_by, merge_batch
+from brewline.streaming.upsert import attach, combine_by, merge_batch
 
 _RECEIPTS = schema_of(
     group_id=TEXT,

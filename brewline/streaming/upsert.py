@@ -5,33 +5,20 @@ grow for ever. The result table itself is the state instead: each batch is aggre
 the partitions it touches. Executors hold nothing between batches, and losing one loses nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.session import overridden
 from brewline.sources import storage
 from brewline.sources.partitioned import PartitionedTable
+from brewline.sources.workspace import cached
 from brewline.streaming.runner import start_batches
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the several actions of one batch. Blocks of a lost executor are computed again."""
-    # Without this, a small batch would be cached in as many pieces as there are shuffle partitions.
-    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def attach(
     table: PartitionedTable, checkpoint: str, layout: str = "plain", prepare: Callable[[], None] = lambda: None
 ) -> None:

@@ -9,7 +9,13 @@ from brewline.jobs.refresh import create_table_from_stage, refresh, topic_to_sto
 from brewline.operators.curation import curate_orders, serving_projection
 from brewline.schemas import MESSAGE, ORDER, SERVED_ORDER
 from brewline.sources.curated_zone import curated_table, write_curated
-from brewline.sources.serving import create_orders_table, register_curated, reload_orders_table, upsert_orders
+from brewline.sources.serving import (
+    create_orders_table,
+    register_curated,
+    reload_orders_table,
+    restore_orders_table,
+    upsert_orders,
+)
 from brewline.sources.stage import read_stage
 from brewline.sources.topic import read_order_stream
 from tests.support import (
@@ -80,6 +86,16 @@ def test_a_load_that_fails_midway_leaves_the_old_rows(spark, table, load):
     assert_rows(spark.table(table), served(spark, "a", "b"))
 
 
+def test_a_catalog_that_forgot_the_table_finds_its_latest_finished_load(spark, table):
+    create_orders_table(served(spark, "a"), table)
+    reload_orders_table(served(spark, "b"), table)
+    with pytest.raises(Exception, match="failure made up"):
+        reload_orders_table(failing_midway(served(spark, "z").repartition(2)), table)
+    spark.sql(f"DROP TABLE {table}")
+    restore_orders_table(spark, table)
+    assert_rows(spark.table(table), served(spark, "b"))
+
+
 def test_a_merge_replaces_all_rows_of_an_id_and_can_be_repeated(spark, table):
     create_orders_table(served(spark, "a", "a", "b", "b"), table)
     changes = served(spark, "b", "c", quantity=9)

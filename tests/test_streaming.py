@@ -2,7 +2,7 @@
 
 import json
 import random
-import threading
+import signal
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +17,7 @@ from brewline.sources.dataset import TABLES, read_table, stream_table
 from brewline.sources.raw_zone import read_landed, read_raw_file_stream
 from brewline.sources.topic import read_order_stream
 from brewline.streaming import customers, dashboards, ingest, landing, retries, subscriptions
-from brewline.streaming.runner import follow
+from brewline.streaming.runner import follow, stop_on_signal
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -168,16 +168,17 @@ def test_each_checkpoint_is_a_subscriber_of_its_own(spark, feed, tmp_path):
 
 
 def test_a_running_tail_reports_as_it_goes_and_stops_on_request(spark, feed, checkpoint):
-    topic, stop = feed("topic", [message(0, order())], MESSAGE), threading.Event()
+    topic = feed("topic", [message(0, order())], MESSAGE)
     query = ingest.tail_orders(topic, checkpoint, seconds=0.2, sink="memory", queryName="tailed")
 
     def on_batch(batch_id, _):
         if batch_id == 0:
             feed("topic", [message(1, b"junk"), message(2, order(order_id="o2"))], MESSAGE)
         else:
-            stop.set()
+            signal.raise_signal(signal.SIGTERM)
 
-    totals = follow(query, report=on_batch, stop=stop)
+    with stop_on_signal() as stop:
+        totals = follow(query, report=on_batch, stop=stop)
     assert not query.isActive and query.exception() is None
     assert (totals["orders"], totals["unreadable"]) == (2, 1)
     assert_rows(spark.table("tailed").select("message_offset", "order_id"), [(0, "o1"), (2, "o2")])
