@@ -73,7 +73,7 @@ def as_of_join(
         .filter(F.abs(match[right_time] - F.col(left_time)) <= interval(within_seconds))
         .select(*keys, left_time, *(match[name].alias(name) for name in (right_time, *others)))
     )
-    return left.join(matches, [*keys, left_time], "left").select(*left.columns, right_time, *others)
+    return left.join(lookup_table(matches), [*keys, left_time], "left").select(*left.columns, right_time, *others)
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -33,11 +33,7 @@ def split_records(files: DataFrame) -> DataFrame:
     A file is one array or has one record on each non-blank line. An array element that is a string holds
     its record as JSON text. An array that does not parse is kept whole, as one record that is no object.
     """
-    content = F.col("content")
-    elements = F.coalesce(parse_as(content, ArrayType(TEXT)), F.array(content))
-    lines = F.filter(F.split(content, r"\r?\n"), lambda line: ~is_blank(line))
-    records = F.explode(F.when(opens_array(content), elements).otherwise(lines))
-    return files.filter(F.col("path").endswith(DATA_SUFFIX)).withColumn("record", records).drop("content")
+    return _json_files(files).withColumn("record", F.explode(_record_texts(F.col("content")))).drop("content")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -46,14 +42,26 @@ def parse_records(records: DataFrame) -> DataFrame:
     A record is corrupt, and all its fields null, unless it is an object whose quantity is a 32-bit integer
     and whose price is a number. Either may be null or absent.
     """
-    parsed = evaluate_once(records, "_order", parse_as(F.col("record"), ORDER))
-    return parsed.select(*records.columns, "_order.*", F.col("_order").isNull().alias("is_corrupt"))
+    return _unpacked(evaluate_once(records, "_order", parse_as(F.col("record"), ORDER)))
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """What ``split_records`` and ``parse_records`` give, without the text of each record.
+
+    An array is first parsed in one go, and taken apart only if one of its elements does not fit.
+    """
+    content = F.col("content")
+    at_once = F.when(opens_array(content), parse_as(content, ArrayType(ORDER)))
+    one_by_one = F.transform(_record_texts(content), lambda record: parse_as(record, ORDER))
+    orders = F.explode(F.coalesce(at_once, one_by_one))
+    return _unpacked(_json_files(files).withColumn("_order", orders).drop("content"))
 
 
 def arrival_folders(path: Column) -> dict[str, Column]:
     """``year``, ``month``, ``day`` and ``hour`` as the integers in a path's folders; null where lacking."""
+    rooted = F.concat(F.lit("/"), path)
     return {
-        name.lower(): F.regexp_extract(path, rf"(?:\A|/){name}=([0-9]+)/", 1).try_cast("int")
+        name.lower(): F.substring_index(F.substring_index(rooted, f"/{name}=", -1), "/", 1).try_cast("int")
         for name in ARRIVAL_PARTITIONS
     }
 
@@ -71,3 +79,17 @@ def infer_raw_schema(records: DataFrame) -> DataFrame:
     return by_file.groupBy("field_name", "json_type").agg(
         F.sum("records").alias("records"), F.count("*").alias("files"), F.min("first_seen").alias("first_seen")
     )
+
+
+def _json_files(files: DataFrame) -> DataFrame:
+    return files.filter(F.col("path").endswith(DATA_SUFFIX))
+
+
+def _record_texts(content: Column) -> Column:
+    elements = F.coalesce(parse_as(content, ArrayType(TEXT)), F.array(content))
+    lines = F.filter(F.split(content, r"\r?\n"), lambda line: ~is_blank(line))
+    return F.when(opens_array(content), elements).otherwise(lines)
+
+
+def _unpacked(parsed: DataFrame) -> DataFrame:
+    return parsed.select("*", "_order.*", F.col("_order").isNull().alias("is_corrupt")).drop("_order")

@@ -15,6 +15,7 @@ from brewline.operators.records import (
     is_blank,
     is_data_file,
     opens_array,
+    parse_files,
     parse_records,
     split_records,
 )
@@ -31,6 +32,9 @@ JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "maxRecordsPerFile": "200000"
 
 _DATA_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
 
+# The names that Spark's JSON writer gives its files, which therefore hold one object on each line.
+_SPARK_FILE_NAME = r"\Apart-[0-9]+-[0-9a-f-]{36}[.-]c[0-9]+\.json\z"
+
 
 def with_arrival_folders(orders: DataFrame, arrival: Column | None = None) -> DataFrame:
     """The eight order fields and the folders of the arrival time, which is now unless one is given."""
@@ -56,27 +60,31 @@ def read_records(spark: SparkSession, raw: Location, whole_file_bytes: int = WHO
     """The ``path``, ``modified_at`` and ``record`` text of every record in the zone's data files."""
     if isinstance(raw, DataFrame):
         return split_records(raw.select("path", "modified_at", "content"))
+    files, lines = _files_and_lines(spark, raw, F.lit(True), whole_file_bytes)
+    return split_records(files).unionByName(lines)
 
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    lines = spark.read.options(**_DATA_FILE_OPTIONS).text(raw, lineSep="\n")
-    lines = lines.filter(is_large & ~is_blank(F.col("value")))
-    is_large_array = F.col("_metadata.file_path").isin(_array_files(lines))
-    files = spark.read.options(**_DATA_FILE_OPTIONS).text(raw, wholetext=True).filter(~is_large | is_large_array)
-    return split_records(_with_origin(files, "content")).unionByName(
-        _with_origin(lines.filter(~is_large_array), "record")
-    )
 
-
-def read_raw(spark: SparkSession, raw: Location, infer: bool = False) -> DataFrame:
+def read_raw(
+    spark: SparkSession, raw: Location, infer: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Every record of the zone as a typed row with its path, its arrival folders and ``is_corrupt``.
 
-    With ``infer``, Spark finds the columns itself in an extra pass over a folder of one-line JSON texts.
+    Files that Spark wrote go through its JSON reader, which is the fastest way. Others are checked for their
+    layout and read strictly. With ``infer``, Spark instead finds the columns itself, in an extra pass over a
+    folder of one-line JSON texts.
     """
-    if infer:
-        if isinstance(raw, DataFrame):
+    if isinstance(raw, DataFrame):
+        if infer:
             raise ValueError("Only a folder can be read with an inferred schema")
+        rows = parse_files(_with_folders(raw.select("path", "content")))
+    elif infer:
         return spark.read.option("pathGlobFilter", f"*{DATA_SUFFIX}").json(raw)
-    return _typed_rows(read_records(spark, raw))
+    else:
+        is_from_spark = F.col("_metadata.file_name").rlike(_SPARK_FILE_NAME)
+        files, lines = _files_and_lines(spark, raw, ~is_from_spark, whole_file_bytes)
+        foreign = parse_files(files).unionByName(parse_records(lines).drop("record")).drop("modified_at")
+        rows = _with_folders(foreign.unionByName(_json_lines(spark, raw, is_from_spark)))
+    return rows.select("path", *ORDER.names, *(name.lower() for name in ARRIVAL_PARTITIONS), "is_corrupt")
 
 
 def read_raw_batches(spark: SparkSession, raw: Location) -> DataFrame:
@@ -113,9 +121,28 @@ def require_raw_files(spark: SparkSession, raw: Location, with_empty: bool = Tru
     return stock
 
 
-def _typed_rows(records: DataFrame) -> DataFrame:
-    folders = arrival_folders(F.col("path"))
-    return parse_records(records).withColumns(folders).select("path", *ORDER.names, *folders, "is_corrupt")
+def _files_and_lines(spark: SparkSession, path: str, is_wanted: Column, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Small files and arrays with their whole ``content``, and the other files as a ``record`` for each line."""
+    is_large = F.col("_metadata.file_size") > limit
+    lines = spark.read.options(**_DATA_FILE_OPTIONS).text(path, lineSep="\n")
+    lines = lines.filter(is_wanted & is_large & ~is_blank(F.col("value")))
+    is_large_array = F.col("_metadata.file_path").isin(_array_files(lines))
+    files = spark.read.options(**_DATA_FILE_OPTIONS).text(path, wholetext=True)
+    files = files.filter(is_wanted & (~is_large | is_large_array))
+    return _with_origin(files, "content"), _with_origin(lines.filter(~is_large_array), "record")
+
+
+def _json_lines(spark: SparkSession, path: str, is_wanted: Column) -> DataFrame:
+    reader = spark.read.schema(schema_of(*ORDER, _bad_line=TEXT)).options(**_DATA_FILE_OPTIONS)
+    lines = reader.json(path, columnNameOfCorruptRecord="_bad_line", allowNonNumericNumbers=False).filter(is_wanted)
+    # The reader judges only the columns that a query uses. Catalyst cannot prune those inside a filtered array.
+    order = F.explode_outer(F.filter(F.array(F.struct(*ORDER.names)), lambda _: F.col("_bad_line").isNull()))
+    judged = lines.select(file_path().alias("path"), order.alias("_order"))
+    return judged.select("path", "_order.*", F.col("_order").isNull().alias("is_corrupt"))
+
+
+def _with_folders(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(arrival_folders(F.col("path")))
 
 
 def _with_origin(text: DataFrame, name: str) -> DataFrame:

@@ -80,7 +80,7 @@ def _staged_schema(spark: SparkSession, path: str) -> StructType:
 def _plain_path(uri: Column) -> Column:
     """A URI without its escapes and without an empty host part."""
     unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
+    return F.replace(unescaped, F.lit(":///"), F.lit(":/"))
 
 
 def _matches(path: Column, pattern: str) -> Column:

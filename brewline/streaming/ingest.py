@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brewline.functions.clock import ARRIVAL_PARTITIONS
 from brewline.operators.curation import curate_orders
 from brewline.operators.messages import inspect_messages, sound_orders
-from brewline.operators.records import parse_records, split_records
+from brewline.operators.records import parse_files
 from brewline.sources.curated_zone import BY_HOUR
 from brewline.sources.raw_zone import JSON_WRITE_OPTIONS, with_arrival_folders
 from brewline.streaming.runner import FLUSH_SECONDS, start, with_counters
@@ -45,9 +45,7 @@ def stream_curate_orders(
     files: DataFrame, curated: str, checkpoint: str, seconds: float | None = FLUSH_SECONDS
 ) -> StreamingQuery:
     """Append the good orders of each new raw file to the curated zone, which then equals a batch rebuild."""
-    records = with_counters(
-        parse_records(split_records(files)), records=F.count("*"), corrupt=F.count_if(F.col("is_corrupt"))
-    )
+    records = with_counters(parse_files(files), records=F.count("*"), corrupt=F.count_if("is_corrupt"))
     writer = curate_orders(records).hint("rebalance", *BY_HOUR).writeStream.format("parquet").partitionBy(*BY_HOUR)
     return start(writer.option("path", curated), checkpoint, seconds)
 

@@ -1,6 +1,7 @@
 """The raw zone as real files. The broken ones are made up for the tests."""
 
 import json
+import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -60,6 +61,19 @@ def test_a_large_line_file_is_split_over_tasks_and_a_large_array_is_not_cut(spar
     assert len({row.task for row in found if row.path.endswith("lines.json")}) > 4
 
 
+def test_files_read_in_pieces_give_the_same_rows(spark, unpacked):
+    assert_rows(read_raw(spark, unpacked, whole_file_bytes=100), read_raw(spark, unpacked))
+
+
+@pytest.mark.parametrize("columns", [["*"], ["drink"], ["is_corrupt"]])
+def test_files_that_spark_wrote_are_judged_like_any_others(spark, tmp_path, columns):
+    changes = [{}, {"quantity": 2.0}, {"price": "NaN"}, {"customer_id": 17, "till": {"number": 6}}, {"price": None}]
+    content = "\n".join([*(json.dumps(order(**change)) for change in changes), "{}", LINE[:40]])
+    ours = write_files(tmp_path / "ours", {f"{HOUR}/part-00000-{uuid.UUID(int=1)}.c000.json": content})
+    theirs = write_files(tmp_path / "theirs", {f"{HOUR}/a.json": content})
+    assert_rows(*(read_raw(spark, zone).drop("path").select(*columns) for zone in (ours, theirs)))
+
+
 def test_one_mistyped_element_leaves_its_neighbours_sound(spark, tmp_path):
     zone = write_files(tmp_path, {f"{HOUR}/a.json": json.dumps([order(), order(quantity="two"), order(quantity=None)])})
     rows = read_raw(spark, zone).select("order_id", "quantity", "hour", "is_corrupt")
