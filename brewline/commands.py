@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brewline.jobs import archiving, audits, curation, publishing, syncing
 from brewline.jobs import refresh as runs
+from brewline.jobs.reach import save_drink_sketches, weekly_drink_reach
 from brewline.operators.duplicates import deduplicate_orders
 from brewline.operators.messages import order_avro_schema
 from brewline.operators.records import infer_raw_schema
@@ -43,6 +44,12 @@ def avro_schema(_: SparkSession) -> None:
     print(order_avro_schema())
 
 
+@command
+def validate(spark: SparkSession, source: str, valid: str, rejects: str) -> None:
+    """Sort submissions into valid orders and rejects, without publishing them."""
+    publishing.validate_submissions(spark.read.schema(SUBMISSION).parquet(source), valid, rejects)
+
+
 @command
 def publish_orders(
     spark: SparkSession,
@@ -294,6 +301,14 @@ def preview(spark: SparkSession, table: str, rows: int = 10) -> None:
     _deliver(sales.preview(spark.table(table), rows, order_by="order_ts"), None, rows)
 
 
+@command
+def reach(spark: SparkSession, table: str, sketches: str, since: str = "0001-01-01", output: str | None = None) -> None:
+    """Sketch each drink's customers for the dates since one, and tell weekly reach from all saved sketches."""
+    first_moment = F.lit(since).cast("date").cast("timestamp_ntz")
+    save_drink_sketches(spark.table(table).filter(F.col("order_ts") >= first_moment), sketches)
+    _deliver(weekly_drink_reach(spark, sketches), output, _SHOWN_ROWS)
+
+
 @command
 def report(spark: SparkSession, name: str, table: str, output: str | None = None, rows: int = _SHOWN_ROWS) -> None:
     """Run a report over a serving table, and show it or save it as Parquet."""

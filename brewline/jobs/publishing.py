@@ -7,8 +7,9 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.operators.contract import check_submissions, split_checked
+from brewline.operators.contract import check_submissions, enforce_contract, split_checked
 from brewline.operators.messages import encode_orders
+from brewline.sources.findings import add_to_quarantine
 from brewline.sources.topic import topic_writer
 from brewline.sources.workspace import materialize_measured
 from brewline.streaming.runner import follow, start, with_counters
@@ -16,6 +17,12 @@ from brewline.streaming.runner import follow, start, with_counters
 log = logging.getLogger(__name__)
 
 
+def validate_submissions(submissions: DataFrame, valid_path: str, rejects: str) -> None:
+    """Append the valid orders to one folder and the rejected submissions, with their reasons, to another."""
+    valid, _ = _set_rejects_aside(submissions, rejects)
+    valid.write.mode("append").parquet(valid_path)
+
+
 def publish_orders(
     submissions: DataFrame,
     target: str,
@@ -29,15 +36,16 @@ def publish_orders(
 
     Returns the numbers ``delivered`` and ``rejected``. A stream needs a checkpoint folder. It is drained, or
     with ``seconds`` flushed at that interval until ``stop`` is set. Keying by ``store_id`` keeps a store's
-    orders in sequence, but sends all of a hot store to one partition of the topic.
+    orders in sequence, but sends all of a hot store to one partition of the topic. Kafka may get an order
+    twice if a task is retried, which ``stream_deduplicate_orders`` undoes.
     """
-    checked = check_submissions(submissions)
     if not submissions.isStreaming:
-        counts = _publish_table(checked, target, rejects, key)
+        valid, counts = _set_rejects_aside(submissions, rejects)
+        topic_writer(encode_orders(valid, key), target).save()
     elif checkpoint is None:
         raise ValueError("Publishing a stream needs a checkpoint folder")
     else:
-        valid, rejected = split_checked(checked)
+        valid, rejected = enforce_contract(submissions)
         sending = topic_writer(encode_orders(with_counters(valid, delivered=F.count("*")), key), target)
         saving = with_counters(rejected, rejected=F.count("*")).writeStream.format("parquet").option("path", rejects)
         counts = follow(
@@ -47,16 +55,14 @@ def publish_orders(
     return counts
 
 
-def _publish_table(checked: DataFrame, target: str, rejects: str, key: str) -> Counter:
-    """Parse the JSON once for both outputs. Only rejected submissions still need their payload."""
+def _set_rejects_aside(submissions: DataFrame, rejects: str) -> tuple[DataFrame, Counter]:
+    """Save the rejected submissions, and return the valid orders and both counts. The JSON is parsed once."""
     is_valid = F.col("is_valid")
     checked, counts = materialize_measured(
-        checked.withColumn("payload", F.when(~is_valid, F.col("payload"))),
+        check_submissions(submissions).withColumn("payload", F.when(~is_valid, F.col("payload"))),
         delivered=F.count_if(is_valid),
         rejected=F.count_if(~is_valid),
     )
     valid, rejected = split_checked(checked)
-    messages = encode_orders(valid, key)
-    rejected.write.mode("append").parquet(rejects)
-    topic_writer(messages, target).save()
-    return Counter(counts)
+    add_to_quarantine(rejected, rejects)
+    return valid, Counter(counts)

@@ -99,8 +99,9 @@ def _cluster(counts: DataFrame, segments: int, starts: int) -> DataFrame:
 
     K-means can settle in a poor optimum, so the best of several starts is taken.
     """
-    profiles, measured = materialize_measured(_profiles(counts), customers=F.count("*"))
-    if not measured["customers"]:
+    differ = F.min(F.xxhash64("features")) < F.max(F.xxhash64("features"))
+    profiles, measured = materialize_measured(_profiles(counts), customers=F.count("*"), differ=differ)
+    if not measured["differ"]:
         return profiles.select("customer_id", "orders", "drinks", F.lit(0).alias("segment"))
     # K-means draws its first centres by row position, so a fixed layout makes equal profiles give equal segments.
     tasks = max(_LEAST_TASKS, measured["customers"] // _CUSTOMERS_PER_TASK)

@@ -33,8 +33,9 @@ def check_submissions(submissions: DataFrame) -> DataFrame:
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checked submissions as the valid orders and the rejected submissions with their reasons."""
-    return checked.filter("is_valid").select("order.*"), checked.filter("NOT is_valid").drop("is_valid", "order")
+    """Checked submissions as the valid orders with their receipt, and the rejected ones with their reasons."""
+    valid = checked.filter("is_valid").select("*", "order.*").drop("payload", "order", "is_valid", "reasons")
+    return valid, checked.filter("NOT is_valid").drop("order", "is_valid")
 
 
 def enforce_contract(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewline.jobs import reach
 from brewline.operators.sampling import systematic_sample
 from brewline.reports import estimates
 from brewline.sources.dataset import served_orders
-from brewline.sources.workspace import materialize
+from brewline.sources.workspace import work_folder
 
 
 def approx_store_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,9 @@ def approx_store_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_drink_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drink's weekly and cumulative customers, within 5%, from one saved sketch for each drink and date."""
-    saved_sketches = materialize(estimates.daily_drink_sketches(served_orders(spark, data_dir)))
-    return estimates.approx_weekly_drink_reach(saved_sketches)
+    sketches = work_folder(spark, "drink-sketches")
+    reach.save_drink_sketches(served_orders(spark, data_dir), sketches)
+    return reach.weekly_drink_reach(spark, sketches)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ PEAK_HOURS_SQL = "SELECT hour(order_ts)::INT AS hour, count(*) AS orders FROM se
 
 
 def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The latest rows of the serving table."""
+    """The latest ``n`` rows of the serving table. The ``preview`` and ``query`` commands show the schema too."""
     return sales.preview(served_orders(spark, data_dir), n, order_by="order_ts")
 
 

@@ -30,9 +30,12 @@ def publish_orders(spark: SparkSession, data_dir: str, key: str = "order_id") ->
 
 
 def enforce_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each submission fits the order schema and, if not, why."""
-    checked = contract.check_submissions(read_table(spark, data_dir, "order_submissions"))
-    return checked.select("submission_id", "is_valid", "reasons")
+    """Sort the submissions into valid orders and rejects, and tell for each where it went and why."""
+    work = work_folder(spark, "validation")
+    valid, rejects = f"{work}/valid", f"{work}/rejects"
+    publishing.validate_submissions(read_table(spark, data_dir, "order_submissions"), valid, rejects)
+    outcomes = spark.read.schema("submission_id BIGINT, reasons STRING").parquet(valid, rejects)
+    return outcomes.select("submission_id", F.isnull("reasons").alias("is_valid"), "reasons").fillna({"reasons": ""})
 
 
 ENFORCE_CONTRACT_SQL = f"""

@@ -64,6 +64,8 @@ def test_from_a_backfill_to_the_archive(spark, brewline, table, tmp_path):
     "line",
     [
         "publish-orders {order_submissions} {here}/out {here}/rejects --checkpoint {here}/checkpoint --drain",
+        "validate {order_submissions} {here}/out {here}/rejects",
+        "reach {table} {here}/out --since 2026-03-08",
         "export {table} {here}/out",
         "dead-letters {order_messages} {here}/out",
         "quality-rejects {raw_orders} {here}/out",

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from brewline.jobs.reach import save_drink_sketches, weekly_drink_reach
 from brewline.operators.sampling import systematic_sample
 from brewline.plans import estimates as plans
 from brewline.reports import estimates
@@ -46,6 +47,13 @@ def test_weekly_drink_reach(spark, data_dir):
         assert is_near(row.est_total_customers, len(reached[row.drink]))
 
 
+def test_sketches_can_be_saved_in_overlapping_runs(spark, awkward_dir, tmp_path):
+    orders = served_orders(spark, awkward_dir)
+    for dates in ("date(order_ts) < '2026-03-08'", "date(order_ts) >= '2026-03-04'"):
+        save_drink_sketches(orders.filter(dates), str(tmp_path))
+    assert_rows(weekly_drink_reach(spark, str(tmp_path)), plans.approx_weekly_drink_reach(spark, awkward_dir))
+
+
 def test_a_sketch_of_many_customers_stays_small_and_close(spark):
     orders = spark.range(400_000).selectExpr("'Latte' drink", "string(id) customer_id", "date'2026-03-02' order_ts")
     sketches = estimates.daily_drink_sketches(orders)

@@ -100,6 +100,11 @@ def test_segments_are_all_used_settled_and_tight(spark, request, folder):
     assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_customers_who_are_all_alike_share_one_segment(spark):
+    alike = frame(spark, [served_order(customer_id=name) for name in ("a", "b", "b")], SERVED_ORDER)
+    assert_rows(tastes.customer_taste_segments(alike), [("a", 1, 0, 0.0), ("b", 2, 0, 0.0)])
+
+
 def tried_and_later(data_dir):
     orders = known_orders(data_dir).dropna(subset="drink")
     is_past = orders.order_ts < "2026-03-12"

@@ -39,7 +39,8 @@ def test_types_are_judged_and_values_are_not(spark):
     unusual = order(price=-1.0, timestamp="junk", store_id="")
     mistyped = order(order_id=10**30, drink=None, quantity=2.0, price="3")
     valid, rejected = enforce_contract(frame(spark, submissions(unusual, mistyped, "{} {}", None), SUBMISSION))
-    assert [row.asDict() for row in valid.collect()] == [unusual]
+    receipt = {"submission_id": 0, "received_at": at("2026-04-01")}
+    assert [row.asDict() for row in valid.collect()] == [receipt | unusual]
     assert dict(rejected.select("submission_id", "reasons").collect()) == {
         1: "order_id:mistyped,drink:missing,quantity:mistyped,price:mistyped",
         2: "malformed",
