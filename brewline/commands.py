@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.jobs import archiving, audits, curation, publishing, syncing
+from brewline.jobs import archiving, audits, curation, incremental, publishing, syncing
 from brewline.jobs import refresh as runs
 from brewline.jobs.reach import save_drink_sketches, weekly_drink_reach
 from brewline.operators.duplicates import deduplicate_orders
@@ -121,7 +121,7 @@ def curate(spark: SparkSession, raw: str, curated: str, partition_by: str = "ord
 @command
 def curate_new(spark: SparkSession, raw_orders: str, curated: str, state: str) -> None:
     """Add the raw orders that arrived since the last run to the curated zone."""
-    curation.incremental_curation(spark.read.schema(RAW_ORDER).parquet(raw_orders), curated, state)
+    incremental.incremental_curation(spark.read.schema(RAW_ORDER).parquet(raw_orders), curated, state)
 
 
 @command

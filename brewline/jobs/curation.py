@@ -1,4 +1,4 @@
-"""Building the curated zone: in full from the raw files, or step by step from new arrivals."""
+"""Rebuilding the curated zone from the raw files."""
 
 import logging
 from dataclasses import dataclass
@@ -6,20 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.operators.curation import curate_orders, curated_projection, passes_quality, with_order_time
-from brewline.reports.sales import batch_revenue_summaries, order_report, preview
-from brewline.schemas import LONG, TIME, schema_of
+from brewline.operators.curation import curated_projection, passes_quality, with_order_time
+from brewline.reports.sales import DIMENSIONS, batch_revenue_summaries, order_report, preview
 from brewline.sources import storage
-from brewline.sources.curated_zone import BY_HOUR, curated_table, read_curated, write_curated
-from brewline.sources.partitioned import PartitionedTable
+from brewline.sources.curated_zone import BY_HOUR, read_curated, write_curated
 from brewline.sources.raw_zone import read_raw, require_raw_files
 from brewline.sources.stage import Location
 from brewline.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_MARKS = schema_of(processed_through=TIME, run=LONG)
-
 
 @dataclass(frozen=True)
 class Curation:
@@ -31,11 +27,14 @@ class Curation:
     curated_orders: int
     zone: DataFrame
 
-    def show(self, summary_rows: int = 100) -> None:
+    def show(self, summary_rows: int = 20) -> None:
         """Print the schema, five orders, and the greatest revenues by store, drink and channel."""
         self.zone.printSchema()
         preview(self.zone).show(truncate=False)
-        order_report(batch_revenue_summaries(self.zone), "total_revenue", ["dimension", "member"]).show(summary_rows)
+        summaries = materialize(batch_revenue_summaries(self.zone))
+        for dimension in DIMENSIONS:
+            members = summaries.filter(F.col("dimension") == dimension)
+            order_report(members, "total_revenue", ["member"]).show(summary_rows)
 
 
 def curate_raw_zone(
@@ -63,38 +62,3 @@ def curate_raw_zone(
     dropped = seen.get["records"] - corrupt - kept
     log.info("Curated %d orders from %d files; %d records were corrupt, %d dropped", kept, raw_files, corrupt, dropped)
     return Curation(raw_files, corrupt, dropped, kept, read_curated(spark, curated, partition_by))
-
-
-def incremental_curation(raw_orders: DataFrame, curated: str, state: str) -> DataFrame:
-    """Add the orders that arrived since the last run to the curated zone, and return them.
-
-    Only partitions that get orders are rewritten, and the zone equals a full rebuild. A run notes in the
-    state folder how far it is going before it writes, so after a stop the next run first finishes that same
-    work. The rows of a flush, which share ``arrived_at``, must appear in the raw orders together.
-    """
-    spark = raw_orders.sparkSession
-    zone = curated_table(spark, curated)
-    marks = PartitionedTable(spark, f"{state}/marks", _MARKS, ("run",))
-
-    def arrivals(after: str | None, through: str | None = None) -> DataFrame:
-        rows = raw_orders if after is None else raw_orders.filter(F.col("arrived_at") > F.lit(after).cast(TIME))
-        return rows if through is None else rows.filter(F.col("arrived_at") <= F.lit(through).cast(TIME))
-
-    def apply(run: int, rows: DataFrame) -> DataFrame:
-        new = materialize(curate_orders(rows))
-        zone.update_partitions(zone.partitions_of(new), new.unionByName, run, f"{state}/undo")
-        storage.touch(spark, f"{state}/finished/{run}")
-        return new
-
-    last_runs = marks.read().orderBy(F.desc("run")).select("run", F.col("processed_through").cast("string")).take(2)
-    (run, mark), (_, mark_before) = [*last_runs, (0, None), (0, None)][:2]
-
-    added = curate_orders(raw_orders).limit(0)
-    if run and not storage.exists(spark, f"{state}/finished/{run}"):
-        added = apply(run, arrivals(mark_before, mark))
-    newest = arrivals(mark).agg(F.max("arrived_at").cast("string")).first()[0]
-    if newest is not None:
-        plan = spark.range(1).select(F.lit(newest).cast(TIME).alias("processed_through"), F.lit(run + 1).alias("run"))
-        marks.append(plan)
-        added = added.unionByName(apply(run + 1, arrivals(mark, newest)))
-    return added

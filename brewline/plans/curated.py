@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.jobs import audits, curation, syncing
+from brewline.jobs import audits, curation, incremental, syncing
 from brewline.operators import duplicates
 from brewline.operators.curation import curate_orders as curate
 from brewline.plans.sql_terms import (
@@ -91,8 +91,8 @@ def incremental_curation(spark: SparkSession, data_dir: str, first_run_at: str =
     """Curate what had arrived by some time, then only the rest, and tell what that added to each partition."""
     raw_orders, work = read_table(spark, data_dir, "raw_orders"), work_folder(spark, "incremental")
     zone, state = f"{work}/curated", f"{work}/state"
-    curation.incremental_curation(raw_orders.filter(_arrived_before(first_run_at)), zone, state)
-    added = curation.incremental_curation(raw_orders, zone, state)
+    incremental.incremental_curation(raw_orders.filter(_arrived_before(first_run_at)), zone, state)
+    added = incremental.incremental_curation(raw_orders, zone, state)
     return (
         order_totals(read_curated(spark, zone), BY_HOUR)
         .join(added.groupBy(*BY_HOUR).count(), list(BY_HOUR), "left")

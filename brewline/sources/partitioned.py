@@ -25,6 +25,8 @@ def write_partitioned(
 
     Unlike a repartition, a rebalance splits a hot folder over tasks and gives small ones a task to share.
     """
+    if storage.exists(rows.sparkSession, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} belongs to a stream, whose log would hide other files from readers")
     # Opening a file takes its time however few rows go in, so even a small write should use all cores.
     with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         rows.hint("rebalance", *partition_by).write.save(path, file_format, mode, list(partition_by), **options)

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from brewline.jobs.curation import curate_raw_zone, incremental_curation
+from brewline.jobs.curation import curate_raw_zone
+from brewline.jobs.incremental import incremental_curation
 from brewline.jobs.syncing import publish_curated
 from brewline.operators.curation import curate_orders, quality_rejects
 from brewline.schemas import ORDER, RAW_ORDER
@@ -135,6 +136,13 @@ def test_an_incremental_run_rewrites_only_partitions_that_get_orders(spark, tmp_
     assert data_files(zone) == current
 
 
+def test_incremental_runs_can_take_over_from_a_full_rebuild(spark, tmp_path):
+    orders, zone = frame(spark, [raw_order()], RAW_ORDER), str(tmp_path / "curated")
+    write_curated(curate_orders(orders), zone)
+    incremental_curation(orders, zone, str(tmp_path / "state"))
+    assert_rows(read_curated(spark, zone), curate_orders(orders))
+
+
 @pytest.mark.parametrize("step", ["partitions_of", "replace_partitions"])
 def test_a_stopped_incremental_run_is_finished_by_the_next(spark, tmp_path, step):
     zone, state = str(tmp_path / "curated"), str(tmp_path / "state")

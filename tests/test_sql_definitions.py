@@ -1,4 +1,6 @@
-"""Every ready-made query against the SQL that stands beside it."""
+"""Every ready-made query against the SQL that stands beside it, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,7 +8,6 @@ from brewline.plans.catalog import dataset_queries, sql_definition
 from tests.support import assert_matches_sql
 
 QUERIES = dataset_queries()
-DEFINED = sorted(name for name, query in QUERIES.items() if sql_definition(query))
 GUARDED = ["curate_raw_zone", "hourly_refresh", "refresh", "require_raw_files", "topic_to_store_report"]
 JOINING = [
     "consumer_lag",
@@ -18,10 +19,27 @@ JOINING = [
     "weekly_store_ranking",
 ]
 
+CASES = [
+    *((name, folder) for name in QUERIES if sql_definition(QUERIES[name]) for folder in ("medium_dir", "awkward_dir")),
+    *((name, "empty_dir") for name in QUERIES if name not in (*GUARDED, "loaded_row_count")),
+]
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running side by side, since a query on small tables mostly waits."""
+
+    def check(name, folder, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        if folder == "empty_dir":
+            assert result.collect() == []
+        else:
+            assert_matches_sql(result, sql_definition(QUERIES[name]), data_dir)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(QUERIES[name]), data_dir)
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, *case, request.getfixturevalue(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -30,11 +48,6 @@ def test_query_matches_its_sql_when_nothing_is_small_enough_to_broadcast(spark,
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_definition(QUERIES[name]), awkward_dir)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*GUARDED, "loaded_row_count"}))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
-
-
 def test_an_empty_serving_table_has_a_row_count_of_zero(spark, empty_dir):
     assert QUERIES["loaded_row_count"](spark, empty_dir).collect() == [(0,)]
 
@@ -43,3 +56,8 @@ def test_an_empty_serving_table_has_a_row_count_of_zero(spark, empty_dir):
 def test_rebuilds_refuse_an_empty_raw_zone(spark, empty_dir, name):
     with pytest.raises(ValueError, match="no data file"):
         QUERIES[name](spark, empty_dir)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_gives_the_expected_rows(checks, case):
+    checks[case].result()
