@@ -19,10 +19,10 @@ from brewline.operators.messages import order_avro_schema
 from brewline.operators.records import infer_raw_schema
 from brewline.plans.catalog import dataset_queries, table_reports
 from brewline.reports import health, sales
-from brewline.schemas import COMMIT, MESSAGE, RAW_ORDER, SUBMISSION
+from brewline.schemas import COMMIT, RAW_ORDER, SUBMISSION
 from brewline.sources import raw_zone, serving
 from brewline.sources.stage import PARQUET_FILES, list_stage, read_stage
-from brewline.sources.topic import read_order_stream
+from brewline.sources.topic import read_messages, read_order_stream
 from brewline.streaming import customers, dashboards, landing, retries, subscriptions
 from brewline.streaming.ingest import ingest_stream, stream_curate_orders, tail_orders
 from brewline.streaming.runner import FLUSH_SECONDS, follow, stop_on_signal
@@ -194,9 +194,9 @@ def export(spark: SparkSession, table: str, output: str) -> None:
 
 
 @command
-def dead_letters(spark: SparkSession, messages: str, quarantine: str) -> None:
-    """Set aside the stored messages that cannot be decoded."""
-    saved = audits.quarantine_dead_letters(spark.read.schema(MESSAGE).parquet(messages), quarantine)
+def dead_letters(spark: SparkSession, topic: str, quarantine: str) -> None:
+    """Set aside the topic's messages that cannot be decoded."""
+    saved = audits.quarantine_dead_letters(read_messages(spark, topic), quarantine)
     saved.groupBy("reason").count().show()
 
 
@@ -208,17 +208,16 @@ def quality_rejects(spark: SparkSession, raw_orders: str, quarantine: str) -> No
 
 
 @command
-def reconcile(spark: SparkSession, messages: str, raw_orders: str, faults: str) -> None:
-    """Find the orders of the stored topic that never landed or landed too often."""
-    sent, landed = spark.read.schema(MESSAGE).parquet(messages), spark.read.schema(RAW_ORDER).parquet(raw_orders)
+def reconcile(spark: SparkSession, topic: str, raw_orders: str, faults: str) -> None:
+    """Find the orders of the topic that never landed or landed too often."""
+    sent, landed = read_messages(spark, topic), spark.read.schema(RAW_ORDER).parquet(raw_orders)
     _deliver(audits.reconcile_topic_to_raw(sent, landed, faults).orderBy("first_date", "status"), None, _SHOWN_ROWS)
 
 
 @command
-def lag(spark: SparkSession, messages: str, commits: str, output: str | None = None) -> None:
-    """Tell how far each subscriber is behind in each partition of the stored topic."""
-    topic, log = spark.read.schema(MESSAGE).parquet(messages), spark.read.schema(COMMIT).parquet(commits)
-    behind = health.consumer_lag(topic, log)
+def lag(spark: SparkSession, topic: str, commits: str, output: str | None = None) -> None:
+    """Tell how far each subscriber is behind in each partition of the topic."""
+    behind = health.consumer_lag(read_messages(spark, topic), spark.read.schema(COMMIT).parquet(commits))
     _deliver(behind.orderBy(F.desc("pending")), output, _SHOWN_ROWS)
 
 
@@ -315,6 +314,14 @@ def report(spark: SparkSession, name: str, table: str, output: str | None = None
     _deliver(_named(table_reports(), name)(spark.table(table)), output, rows)
 
 
+@command
+def list_queries(_: SparkSession) -> None:
+    """Tell what each ready-made query is for. Those marked * also run as a report over a serving table."""
+    reports = table_reports()
+    for name, function in sorted(dataset_queries().items()):
+        print(f"{name}{'*' if name in reports else ''}: {function.__doc__}")
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, rows: int = _SHOWN_ROWS) -> None:
     """Run a ready-made query over a dataset folder, and show it or save it as Parquet."""

@@ -36,7 +36,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     stranded = counts["dead_ends"] / node_count
 
-    for _ in range(iterations):
+    # Without edges every node passes its score evenly to all, and nothing ever changes.
+    for _ in range(iterations if counts["dead_ends"] < counts["nodes"] else 0):
         passed = edges.join(scores, F.col("source") == F.col("node")).select(
             F.col("target").alias("node"),
             (damping * F.col("score") * F.col("weight") / F.col("outflow")).alias("score"),

@@ -21,7 +21,8 @@ from brewline.reports import health
 from brewline.reports.sales import order_totals
 from brewline.sources import serving
 from brewline.sources.curated_zone import BY_HOUR, curated_table
-from brewline.sources.dataset import read_table, served_orders, stream_table
+from brewline.sources.dataset import read_table, served_orders, topic_address
+from brewline.sources.topic import read_order_stream
 from brewline.sources.workspace import work_folder
 
 
@@ -133,7 +134,7 @@ FROM curated"""
 
 def topic_to_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: land the topic, curate it, load the serving table, and tell which store earns most."""
-    messages = stream_table(spark, data_dir, "order_messages")
+    messages = read_order_stream(spark, topic_address(data_dir))
     return runs.topic_to_store_report(messages, work_folder(spark, "lake"), trial_table(spark))
 
 

@@ -21,8 +21,9 @@ from brewline.plans.sql_terms import (
 )
 from brewline.schemas import LONG, ORDER, TEXT, schema_of
 from brewline.sources.curated_zone import read_curated
-from brewline.sources.dataset import read_table, served_orders, stream_table
+from brewline.sources.dataset import read_table, served_orders, topic_address
 from brewline.sources.raw_zone import read_landed
+from brewline.sources.topic import read_order_stream
 from brewline.sources.workspace import work_folder
 from brewline.streaming import customers, dashboards, ingest, landing, retries, subscriptions
 from brewline.streaming.replay import replay
@@ -34,7 +35,7 @@ _DELIVERED = schema_of(*schema_of(topic_partition=LONG, message_offset=LONG, mes
 def tail_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer: subscribe to the topic from its start and deliver each decoded order."""
     output, checkpoint = _job_folders(spark, "tail")
-    messages = stream_table(spark, data_dir, "order_messages")
+    messages = read_order_stream(spark, topic_address(data_dir))
     follow(ingest.tail_orders(messages, checkpoint, seconds=None, sink="parquet", path=output))
     return spark.read.schema(_DELIVERED).parquet(output)
 

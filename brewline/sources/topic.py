@@ -35,6 +35,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def read_messages(spark: SparkSession, source: str) -> DataFrame:
+    """Everything that the topic holds now, as a table."""
+    if source.startswith(_KAFKA_SCHEME):
+        return from_kafka_records(spark.read.format("kafka").options(**kafka_options(source, "subscribe")).load())
+    return spark.read.schema(MESSAGE).parquet(source)
+
+
 def read_order_stream(spark: SparkSession, source: str, max_per_batch: int | None = None) -> DataFrame:
     """Subscribe to the topic, from its earliest offsets on first start.
 

@@ -1,9 +1,12 @@
 """The commands, chained as an operator would chain them."""
 
+import json
+
 import pytest
 
 from brewline.cli import build_parser, run
 from brewline.commands import COMMANDS
+from brewline.schemas import ORDER
 from brewline.sources.dataset import TABLES, read_table, served_orders
 from brewline.sources.serving import create_orders_table
 from tests.support import assert_rows, data_files
@@ -97,6 +100,12 @@ def test_an_unknown_query_is_answered_with_the_known_ones(brewline, small_dir):
         brewline(f"query nonsense {small_dir}")
 
 
+def test_the_queries_and_the_wire_schema_describe_themselves(brewline):
+    listing = brewline("list-queries")
+    assert "daily_revenue*: The daily sales sheet" in listing and ": None" not in listing
+    assert [field["name"] for field in json.loads(brewline("avro-schema"))["fields"]] == ORDER.names
+
+
 def test_the_help_lists_every_command():
     text = build_parser().format_help()
     assert all(command.__name__.replace("_", "-") in text for command in COMMANDS)

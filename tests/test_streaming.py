@@ -13,7 +13,7 @@ from brewline.operators.curation import curate_orders
 from brewline.plans import streams
 from brewline.schemas import COMMIT, MESSAGE, ORDER, RAW_ORDER, SERVED_ORDER
 from brewline.sources.curated_zone import read_curated
-from brewline.sources.dataset import TABLES, read_table, stream_table
+from brewline.sources.dataset import TABLES, read_table, topic_address
 from brewline.sources.raw_zone import read_landed, read_raw_file_stream
 from brewline.sources.topic import read_order_stream
 from brewline.streaming import customers, dashboards, ingest, landing, retries, subscriptions
@@ -266,5 +266,5 @@ def test_a_new_checkpoint_may_not_add_to_a_filled_table(feed, output, checkpoint
 def test_a_table_of_many_files_can_be_streamed(spark, tmp_path, checkpoint):
     messages = frame(spark, [message(offset, order()) for offset in range(6)], MESSAGE)
     messages.repartition(3).write.parquet(str(tmp_path / "order_messages.parquet"))
-    topic = stream_table(spark, str(tmp_path), "order_messages")
+    topic = read_order_stream(spark, topic_address(str(tmp_path)))
     assert follow(ingest.tail_orders(topic, checkpoint, seconds=None, sink="noop"))["orders"] == 6
