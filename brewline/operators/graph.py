@@ -1,10 +1,9 @@
-"""Graph algorithms as repeated joins. Each iteration is saved to shared storage, so plans stay short."""
+"""Graph algorithms as repeated joins. Each iteration is saved to shared storage in place of the one before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.operators.joins import lookup_table
-from brewline.sources.workspace import materialize, materialize_measured
+from brewline.sources.workspace import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pairs.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")).distinct()
     )
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        for step in (_large_star, _small_star):
+            # Saved, the aggregate is a plain side of the join, whose hot keys adaptive execution can then split.
+            least = materialize(links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least")))
+            superseded, links = links, materialize(step(links, least))
+            release(superseded, least)
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
@@ -44,24 +47,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         )
         spread = nodes.withColumn("score", F.lit((1 - damping + damping * stranded) / node_count))
         received = spread.unionByName(passed, allowMissingColumns=True)
+        superseded = scores
         scores, measured = materialize_measured(
             received.groupBy("node").agg(F.max("outflow").alias("outflow"), F.sum("score").alias("score")),
             stranded=F.sum(F.when(F.col("outflow").isNull(), F.col("score"))),
         )
+        release(superseded)
         stranded = measured["stranded"] or 0.0
     return scores.select("node", "score")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour."""
-    least = links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
-    moved = links.join(lookup_table(least), F.col("low") == F.col("via"), "left")
+    moved = links.join(least, F.col("low") == F.col("via"), "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
-    moved = links.join(lookup_table(links.groupBy("high").agg(F.min("low").alias("least"))), "high")
+    moved = links.join(least, F.col("high") == F.col("via"))
     member = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(member.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -1,8 +1,5 @@
 """The Spark session and its settings."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 _RUNTIME_SETTINGS = {
@@ -16,19 +13,3 @@ _RUNTIME_SETTINGS = {
 def open_session(app_name: str = "brewline") -> SparkSession:
     """A session with adaptive skew handling on. Master, memory and catalog are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=_RUNTIME_SETTINGS).getOrCreate()
-
-
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Settings that hold for the length of a block, after which the session is as it was."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

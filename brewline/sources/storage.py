@@ -1,7 +1,11 @@
 """The few file system calls that the jobs need, on any URI that Hadoop can open."""
 
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -39,3 +43,32 @@ def require_apart(spark: SparkSession, first: str, second: str) -> None:
     outer, inner = sorted((f"{full_uri(spark, path).rstrip('/')}/" for path in (first, second)), key=len)
     if inner.startswith(outer):
         raise ValueError(f"The locations {first} and {second} must not overlap")
+
+
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, options: Mapping[str, str]) -> DataFrame:
+    """Save rows to a new folder in buckets of a key, and read them back with that layout known to the planner."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(path)
+    with _passing_table(spark) as name:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=full_uri(spark, path), **options)
+        return spark.table(name)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """The rows that ``write_bucketed`` saved with the same key and number of buckets."""
+    location = full_uri(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+    with _passing_table(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since only the catalog can describe buckets. Dropping it leaves the files."""
+    name = f"brewline_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,21 +1,23 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import functools
-import tempfile
+import gc
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from brewline.session import overridden
 from brewline.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORK_DIR_VARIABLE = "BREWLINE_WORK_DIR"
 
-_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def unique_name() -> str:
@@ -24,40 +26,72 @@ def unique_name() -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder that every executor can reach."""
+    """The path of a new folder that every executor can reach.
+
+    A cluster must name a checkpoint folder. A local session without one uses the folder in the environment
+    variable ``BREWLINE_WORK_DIR``, or else its warehouse.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _single_machine_root()
+        root = os.environ.get(WORK_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/brewline/{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from shared storage.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None, bucket_by: str | None = None) -> DataFrame:
+    """Compute rows once and read them back from shared storage. ``options`` go to the Parquet writer.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the planner the true size.
+    With ``bucket_by``, later joins and groupings on that column do not shuffle the saved rows.
     """
-    path, made = work_folder(rows.sparkSession, "rows"), _made_in_block.get()
-    rows.write.mode("errorifexists").parquet(path)
-    if made is not None:
+    spark = rows.sparkSession
+    path = work_folder(spark, "rows")
+    if bucket_by:
+        saved = storage.write_bucketed(rows, path, bucket_by, shuffle_partitions(spark), options or {})
+    else:
+        rows.write.mode("errorifexists").options(**(options or {})).parquet(path)
+        saved = spark.read.schema(rows.schema).parquet(path)
+    for made in _open_blocks.get():
         made.append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[saved] = path
+    return saved
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, options: Mapping[str, str] | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of aggregates taken over the rows in the same pass."""
     observation = Observation()
-    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), options)
     return saved, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove the folders of results of ``materialize`` that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if path := _folders.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished writes before a job's next large step.
+
+    Its cleaner removes them once the garbage collector has found their plans unused, which may take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions of a block. What a lost executor held is recomputed."""
-    # Without this, few rows would be cached in as many pieces as there are shuffle partitions.
-    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:
@@ -72,16 +106,21 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     caller may still read them.
     """
     made: list[str] = []
-    token = _made_in_block.set(made)
+    token = _open_blocks.set((*_open_blocks.get(), made))
     try:
         yield
     finally:
-        _made_in_block.reset(token)
+        _open_blocks.reset(token)
         for path in made:
-            file_system, folder = storage.resolve(spark, path)
-            file_system.delete(folder, True)
+            _remove(spark, path)
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Let a result of ``materialize`` outlive the innermost ``temporary_results`` block, in which it was made."""
+    _open_blocks.get()[-1].remove(_folders[table])
+    return table
 
 
-@functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="brewline-")
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, folder = storage.resolve(spark, path)
+    file_system.delete(folder, True)

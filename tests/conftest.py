@@ -8,9 +8,8 @@ from pyspark.sql import SparkSession
 
 from brewline.operators.joins import BROADCAST_LIMIT_SETTING
 from brewline.plans.serving import trial_table
-from brewline.session import overridden
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
+from tests.support import overridden, write_dataset
 
 
 @pytest.fixture(scope="session")

@@ -10,8 +10,7 @@ from brewline.operators.messages import dead_letters, decode_orders, encode_orde
 from brewline.plans import steps
 from brewline.reports.health import wire_size_savings
 from brewline.schemas import MESSAGE, ORDER
-from brewline.session import overridden
-from tests.support import assert_rows, avro_value, frame, message, order, stored_rows, varint
+from tests.support import assert_rows, avro_value, frame, message, order, overridden, stored_rows, varint
 
 ORDERS = st.fixed_dictionaries(
     dict.fromkeys(ORDER.names, st.text())

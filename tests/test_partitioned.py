@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewline.schemas import LONG, schema_of
-from brewline.session import overridden
 from brewline.sources.partitioned import PartitionedTable
-from tests.support import assert_rows, data_files, write_files
+from tests.support import assert_rows, data_files, overridden, write_files
 
 
 @pytest.fixture

@@ -14,11 +14,10 @@ from brewline.operators.records import infer_raw_schema
 from brewline.plans import raw as raw_plans
 from brewline.plans import steps
 from brewline.schemas import ORDER, RAW_ORDER
-from brewline.session import overridden
 from brewline.sources.dataset import read_table, served_orders
 from brewline.sources.raw_zone import land_raw, read_landed, read_raw, read_raw_batches, read_records, require_raw_files
 from brewline.sources.stage import JSON_FILES, list_stage
-from tests.support import assert_rows, data_files, frame, order, raw_order, stored_rows, write_files
+from tests.support import assert_rows, data_files, frame, order, overridden, raw_order, stored_rows, write_files
 
 HOUR = "YEAR=2026/MONTH=03/DAY=26/HOUR=07"
 LINE = json.dumps(order())

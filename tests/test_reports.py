@@ -9,9 +9,8 @@ from brewline.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table
 from brewline.plans.catalog import dataset_queries, table_reports
 from brewline.reports.sales import preview
 from brewline.schemas import MESSAGE, RAW_ORDER
-from brewline.session import overridden
 from brewline.sources.dataset import served_orders
-from tests.support import assert_rows, frame, message, order, raw_order
+from tests.support import assert_rows, frame, message, order, overridden, raw_order
 
 QUERIES = dataset_queries()
 

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from brewline.session import overridden
 from brewline.sources import storage
 from brewline.sources.workspace import CHECKPOINT_SETTING, materialize, temporary_results, work_folder
+from tests.support import overridden
 
 
 def session(master, settings):
