@@ -6,7 +6,8 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from brewline.commands import COMMANDS
+from brewline.commands import COMMANDS, is_stage
+from brewline.operators.messages import SCHEMA_IDS_SETTING
 from brewline.session import open_session
 from brewline.sources.serving import restore_orders_table
 from brewline.sources.workspace import temporary_results
@@ -27,7 +28,9 @@ def run(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     command, spark = arguments.pop("command"), open_session()
-    if "table" in arguments:
+    if schema_ids := arguments.pop("schema_id"):
+        spark.conf.set(SCHEMA_IDS_SETTING, ",".join(map(str, schema_ids)))
+    if "table" in arguments and not is_stage(arguments["table"]):
         restore_orders_table(spark, arguments["table"])
     with temporary_results(spark):
         command(spark, **arguments)
@@ -42,6 +45,7 @@ def main() -> None:
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
     parser.set_defaults(command=command)
+    parser.add_argument("--schema-id", type=int, action="append", help="the order schema's id; repeat to accept more")
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]

@@ -14,22 +14,25 @@ from pyspark.sql.streaming import StreamingQuery
 from brewline.jobs import archiving, audits, curation, incremental, publishing, syncing
 from brewline.jobs import refresh as runs
 from brewline.jobs.reach import save_drink_sketches, weekly_drink_reach
+from brewline.operators.curation import serving_projection
 from brewline.operators.duplicates import deduplicate_orders
-from brewline.operators.messages import order_avro_schema
+from brewline.operators.evolution import Versions, parse_versions
+from brewline.operators.messages import order_avro_schema, schema_ids
 from brewline.operators.records import infer_raw_schema
 from brewline.plans.catalog import dataset_queries, table_reports
 from brewline.reports import health, sales
 from brewline.schemas import COMMIT, RAW_ORDER, SUBMISSION
-from brewline.sources import raw_zone, serving
-from brewline.sources.stage import PARQUET_FILES, list_stage, read_stage
-from brewline.sources.topic import read_messages, read_order_stream
-from brewline.streaming import customers, dashboards, landing, retries, subscriptions
-from brewline.streaming.ingest import ingest_stream, stream_curate_orders, tail_orders
+from brewline.sources import raw_zone, serving, storage
+from brewline.sources.stage import PARQUET_FILES, Folder, list_stage, read_stage
+from brewline.sources.topic import read_messages, read_order_stream, small_batch
+from brewline.streaming import customers, dashboards, landing, recovery, retries, subscriptions
+from brewline.streaming.ingest import consume_version, ingest_stream, stream_curate_orders, tail_orders
 from brewline.streaming.runner import FLUSH_SECONDS, follow, stop_on_signal
 
 COMMANDS: list[Callable[..., None]] = []
 
 _SHOWN_ROWS = 50
+_LAYOUT = "order_date,order_hour"
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -60,11 +63,13 @@ def publish_orders(
     checkpoint: str | None = None,
     seconds: float = FLUSH_SECONDS,
     drain: bool = False,
+    schemas: str | None = None,
 ) -> None:
     """Check submissions and publish the valid ones. With a checkpoint, the source folder is read as a stream."""
     submissions = (spark.readStream if checkpoint else spark.read).schema(SUBMISSION).parquet(source)
+    interval, versions = _interval(seconds, drain), schemas and _versions(spark, schemas)
     with stop_on_signal() if checkpoint else nullcontext() as stop:
-        publishing.publish_orders(submissions, topic, rejects, key, checkpoint, _interval(seconds, drain), stop)
+        publishing.publish_orders(submissions, topic, rejects, key, checkpoint, interval, stop, versions=versions)
 
 
 @command
@@ -79,7 +84,7 @@ def tail(
 ) -> None:
     """Show each order of the topic as it arrives, or deliver it to another sink."""
     options = {} if path is None else {"path": path}
-    messages = read_order_stream(spark, topic, max_per_batch)
+    messages = read_order_stream(spark, topic, max_per_batch or (small_batch(topic) if sink == "console" else None))
     _follow(tail_orders(messages, checkpoint, _interval(1, drain), sink, **options))
 
 
@@ -92,9 +97,20 @@ def ingest(
     seconds: float = FLUSH_SECONDS,
     drain: bool = False,
     max_per_batch: int | None = None,
+    quarantine: str | None = None,
 ) -> None:
-    """Land the topic's orders in the raw zone, each exactly once."""
-    _follow(ingest_stream(read_order_stream(spark, topic, max_per_batch), raw, checkpoint, _interval(seconds, drain)))
+    """Land the topic's orders in the raw zone, each exactly once. A quarantine keeps what cannot be read."""
+    messages, interval = read_order_stream(spark, topic, max_per_batch), _interval(seconds, drain)
+    if quarantine is None:
+        _follow(ingest_stream(messages, raw, checkpoint, interval))
+    else:
+        _follow(recovery.ingest_with_quarantine(messages, raw, quarantine, checkpoint, interval))
+
+
+@command
+def replay(spark: SparkSession, quarantine: str, raw: str, output: str | None = None) -> None:
+    """Land those messages of an ingest's quarantine that the ids given by --schema-id make readable."""
+    _deliver(recovery.replay_dead_letters(spark, quarantine, raw), output)
 
 
 @command
@@ -104,18 +120,20 @@ def land(spark: SparkSession, raw_orders: str, raw: str) -> None:
 
 
 @command
-def check_raw(spark: SparkSession, raw: str, fields: bool = False) -> None:
+def check_raw(spark: SparkSession, raw: str, fields: bool = False, output: str | None = None) -> None:
     """Tell how much data the raw zone holds, and fail if none. With --fields, also the JSON fields found."""
-    raw_zone.require_raw_files(spark, raw).show(truncate=False)
+    zone = Folder(spark, raw)
+    raw_zone.require_raw_files(spark, zone).show(truncate=False)
     if fields:
-        found = infer_raw_schema(raw_zone.read_records(spark, raw))
-        _deliver(found.orderBy("field_name", "json_type"), None, _SHOWN_ROWS)
+        _deliver(infer_raw_schema(raw_zone.read_records(spark, zone)).orderBy("field_name", "json_type"), output)
 
 
 @command
-def curate(spark: SparkSession, raw: str, curated: str, partition_by: str = "order_date,order_hour") -> None:
+def curate(spark: SparkSession, raw: str, curated: str, partition_by: str = _LAYOUT, output: str | None = None) -> None:
     """Rebuild the curated zone from the raw zone, and show its schema, five orders and the revenue summaries."""
-    curation.curate_raw_zone(spark, raw, curated, tuple(partition_by.split(","))).show()
+    summaries = curation.curate_raw_zone(spark, raw, curated, _listed(partition_by)).show()
+    if output is not None:
+        _deliver(summaries, output)
 
 
 @command
@@ -134,15 +152,15 @@ def curate_stream(
 
 
 @command
-def publish_curated(spark: SparkSession, source: str, target: str) -> None:
+def publish_curated(spark: SparkSession, source: str, target: str, partition_by: str = _LAYOUT) -> None:
     """Bring new and changed curated partitions to the serving location."""
-    syncing.publish_curated(spark, source, target).groupBy("action").count().show()
+    syncing.publish_curated(spark, source, target, _listed(partition_by)).groupBy("action").count().show()
 
 
 @command
 def list_files(spark: SparkSession, location: str, pattern: str = PARQUET_FILES, output: str | None = None) -> None:
     """List a location's files, marking those whose whole path matches the pattern."""
-    _deliver(list_stage(spark, location, pattern).orderBy("path"), output, _SHOWN_ROWS)
+    _deliver(list_stage(spark, location, pattern).orderBy("path"), output)
 
 
 @command
@@ -164,33 +182,58 @@ def upsert_table(spark: SparkSession, raw_orders: str, table: str) -> None:
 
 
 @command
-def register_table(spark: SparkSession, curated: str, table: str) -> None:
+def register_table(spark: SparkSession, curated: str, table: str, partition_by: str = _LAYOUT) -> None:
     """Make the curated zone queryable by name where it lies, or show the table its new partitions."""
-    serving.register_curated(spark, curated, table)
+    serving.register_curated(spark, curated, table, partition_by=_listed(partition_by))
+
+
+@command
+def superseded_loads(spark: SparkSession, table: str) -> None:
+    """List the folders of earlier loads that the serving table no longer reads, and that may therefore expire."""
+    print(*serving.superseded_folders(spark, table), sep="\n")
 
 
 @command
-def refresh(spark: SparkSession, raw: str, curated: str, table: str, publish_to: str | None = None) -> None:
+def refresh(
+    spark: SparkSession, raw: str, curated: str, table: str, publish_to: str | None = None, partition_by: str = _LAYOUT
+) -> None:
     """The hourly run: guard, curate, publish, reload and count."""
-    runs.refresh(spark, raw, curated, table, publish_to)
+    runs.refresh(spark, raw, curated, table, publish_to, partition_by=_listed(partition_by))
 
 
 @command
-def flow(spark: SparkSession, topic: str, lake: str, table: str) -> None:
+def serve(
+    spark: SparkSession, raw: str, curated: str, publish_to: str, table: str, partition_by: str = "store_id,order_date"
+) -> None:
+    """Curate and publish the raw zone, and make the published files a table without loading them."""
+    runs.serve_in_place(spark, raw, curated, publish_to, table, _listed(partition_by))
+
+
+@command
+def flow(spark: SparkSession, topic: str, lake: str, table: str, output: str | None = None) -> None:
     """Land, curate and load what is on the topic, and show which store earns most."""
-    _deliver(runs.topic_to_store_report(read_order_stream(spark, topic), lake, table), None, _SHOWN_ROWS)
+    _deliver(runs.topic_to_store_report(read_order_stream(spark, topic), lake, table), output)
 
 
 @command
-def compact(spark: SparkSession, raw: str, archive: str, quarantine: str) -> None:
+def compact(spark: SparkSession, raw: str, archive: str, quarantine: str, output: str | None = None) -> None:
     """Rewrite the raw zone's small files as few large ones in an archive."""
-    _deliver(archiving.compact_raw_zone(spark, raw, archive, quarantine).orderBy("folder"), None, _SHOWN_ROWS)
+    _deliver(archiving.compact_raw_zone(spark, raw, archive, quarantine).orderBy("folder"), output)
+
+
+@command
+def retire(
+    spark: SparkSession, raw: str, archive: str, quarantine: str, curated: str, cutoff: str, output: str | None = None
+) -> None:
+    """Archive the raw files from before a time, rebuild from both zones, and list the files that may now expire."""
+    archiving.retire_and_reprocess(spark, raw, archive, quarantine, curated, cutoff)
+    _deliver(archiving.retired_files(spark, archive), output)
 
 
 @command
 def export(spark: SparkSession, table: str, output: str) -> None:
     """Write the serving table as JSON lines in the raw form."""
-    archiving.export_order_json(spark.table(table), output)
+    archiving.export_order_json(_orders(spark, table), output)
 
 
 @command
@@ -204,21 +247,21 @@ def dead_letters(spark: SparkSession, topic: str, quarantine: str) -> None:
 def quality_rejects(spark: SparkSession, raw_orders: str, quarantine: str) -> None:
     """Set aside the raw orders that the quality filter drops."""
     saved = audits.quarantine_quality_rejects(spark.read.schema(RAW_ORDER).parquet(raw_orders), quarantine)
-    saved.groupBy("reasons").count().show(truncate=False)
+    saved.groupBy("reasons").count().show(_SHOWN_ROWS, truncate=False)
 
 
 @command
-def reconcile(spark: SparkSession, topic: str, raw_orders: str, faults: str) -> None:
+def reconcile(spark: SparkSession, topic: str, raw_orders: str, faults: str, output: str | None = None) -> None:
     """Find the orders of the topic that never landed or landed too often."""
     sent, landed = read_messages(spark, topic), spark.read.schema(RAW_ORDER).parquet(raw_orders)
-    _deliver(audits.reconcile_topic_to_raw(sent, landed, faults).orderBy("first_date", "status"), None, _SHOWN_ROWS)
+    _deliver(audits.reconcile_topic_to_raw(sent, landed, faults).orderBy("first_date", "status"), output)
 
 
 @command
 def lag(spark: SparkSession, topic: str, commits: str, output: str | None = None) -> None:
     """Tell how far each subscriber is behind in each partition of the topic."""
     behind = health.consumer_lag(read_messages(spark, topic), spark.read.schema(COMMIT).parquet(commits))
-    _deliver(behind.orderBy(F.desc("pending")), output, _SHOWN_ROWS)
+    _deliver(behind.orderBy(F.desc("pending")), output)
 
 
 @command
@@ -230,10 +273,19 @@ def resume(
     checkpoint: str,
     seconds: float = FLUSH_SECONDS,
     drain: bool = False,
+    joining: str = "",
 ) -> None:
-    """Give each subscriber in a commit log the rest of the topic."""
+    """Hand the rest of the topic's orders to each subscriber in a commit log, and to those joining."""
     messages, log = read_order_stream(spark, topic), spark.read.schema(COMMIT).parquet(commits)
-    _follow(subscriptions.resume_subscription(messages, log, output, checkpoint, _interval(seconds, drain)))
+    interval = _interval(seconds, drain)
+    _follow(*subscriptions.resume_subscription(messages, log, output, checkpoint, interval, _listed(joining)))
+
+
+@command
+def consume(spark: SparkSession, topic: str, schemas: str, output: str, checkpoint: str, drain: bool = False) -> None:
+    """Deliver the orders of a topic of mixed schema versions in the one that --schema-id names."""
+    messages, versions = read_order_stream(spark, topic), _versions(spark, schemas)
+    _follow(consume_version(messages, versions, schema_ids(spark)[0], output, checkpoint, _interval(1, drain)))
 
 
 @command
@@ -275,7 +327,7 @@ def live_totals(
     drain: bool = False,
 ) -> None:
     """Keep each customer's totals current, starting from the serving table."""
-    stream, history = _raw_order_stream(spark, raw_orders), spark.table(table)
+    stream, history = _raw_order_stream(spark, raw_orders), _orders(spark, table)
     _follow(customers.stream_upsert_customer_totals(stream, history, output, checkpoint, _interval(seconds, drain)))
 
 
@@ -295,23 +347,23 @@ def live_landings(
 
 
 @command
-def preview(spark: SparkSession, table: str, rows: int = 10) -> None:
-    """Show the schema and the latest rows of the serving table."""
-    _deliver(sales.preview(spark.table(table), rows, order_by="order_ts"), None, rows)
+def preview(spark: SparkSession, table: str, rows: int = 10, output: str | None = None) -> None:
+    """Show the schema and the latest rows of a table, or of a stage of Parquet files."""
+    _deliver(sales.preview(_orders(spark, table), rows, order_by="order_ts"), output, rows)
 
 
 @command
 def reach(spark: SparkSession, table: str, sketches: str, since: str = "0001-01-01", output: str | None = None) -> None:
     """Sketch each drink's customers for the dates since one, and tell weekly reach from all saved sketches."""
     first_moment = F.lit(since).cast("date").cast("timestamp_ntz")
-    save_drink_sketches(spark.table(table).filter(F.col("order_ts") >= first_moment), sketches)
-    _deliver(weekly_drink_reach(spark, sketches), output, _SHOWN_ROWS)
+    save_drink_sketches(_orders(spark, table).filter(F.col("order_ts") >= first_moment), sketches)
+    _deliver(weekly_drink_reach(spark, sketches), output)
 
 
 @command
 def report(spark: SparkSession, name: str, table: str, output: str | None = None, rows: int = _SHOWN_ROWS) -> None:
-    """Run a report over a serving table, and show it or save it as Parquet."""
-    _deliver(_named(table_reports(), name)(spark.table(table)), output, rows)
+    """Run a report over a table or a stage of Parquet files, and show it or save it as Parquet."""
+    _deliver(_named(table_reports(), name)(_orders(spark, table)), output, rows)
 
 
 @command
@@ -328,12 +380,29 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     _deliver(_named(dataset_queries(), name)(spark, data_dir), output, rows)
 
 
-def _follow(stream: StreamingQuery) -> None:
+def is_stage(table: str) -> bool:
+    """Whether what was given for a table is the location of files, which unlike a name has a slash."""
+    return "/" in table
+
+
+def _orders(spark: SparkSession, table: str) -> DataFrame:
+    return serving_projection(read_stage(spark, table) if is_stage(table) else spark.table(table))
+
+
+def _versions(spark: SparkSession, schemas: str) -> Versions:
+    return parse_versions(storage.read_text(spark, schemas))
+
+
+def _listed(names: str) -> tuple[str, ...]:
+    return tuple(filter(None, names.split(",")))
+
+
+def _follow(*streams: StreamingQuery) -> None:
     with stop_on_signal() as stop:
-        follow(stream, stop=stop)
+        follow(*streams, stop=stop)
 
 
-def _deliver(result: DataFrame, output: str | None, rows: int) -> None:
+def _deliver(result: DataFrame, output: str | None, rows: int = _SHOWN_ROWS) -> None:
     if output is None:
         result.printSchema()
         result.show(rows, truncate=False)

@@ -1,4 +1,4 @@
-"""Avro's binary encoding for flat records of strings, ints and doubles.
+"""Avro's binary encoding for flat records of strings, optional strings, ints and doubles.
 
 Spark's own ``from_avro`` lives in a package that Spark does not ship with. These Arrow functions need none.
 They handle one field of a whole batch at a time with NumPy, so no Python code runs per row.
@@ -22,17 +22,32 @@ _INT_SHIFTS = np.arange(0, 32, 7)
 _LONG_SHIFTS = np.arange(0, 64, 7, dtype=np.uint64)
 _MORE = 0x80
 
+# The varints that choose the first and the second branch of a union.
+_ABSENT, _PRESENT = b"\0", b"\2"
+
+
+def optional_text(name: str, source: str | None = None) -> StructField:
+    """A field of Avro's union of null and string, with the default null. Submissions have it under ``source``."""
+    return StructField(name, StringType(), metadata={"optional": True, "source": source or name})
+
+
+def is_optional(field: StructField) -> bool:
+    """Whether a field is one of ``optional_text``."""
+    return field.metadata.get("optional", False)
+
 
 def encode_record(schema: StructType) -> Column:
-    """The columns named by the schema as one Avro record; null if any of them is null."""
-    kinds = [field.dataType.simpleString() for field in schema]
+    """The columns named by the schema as one Avro record; null if any that is not optional is null."""
+    kinds = list(map(_kind, schema))
 
     @F.arrow_udf(BinaryType())
     def encode_avro(*columns: pa.Array) -> pa.Array:
         parts = []
         for kind, column in zip(kinds, columns, strict=True):
             if kind == "string":
-                parts += [_varints(pc.binary_length(column)), column.cast(pa.binary())]
+                parts += _sized(column)
+            elif kind == "optional":
+                parts.append(pc.binary_join_element_wise(_PRESENT, *_sized(column), b"").fill_null(_ABSENT))
             elif kind == "int":
                 parts.append(_varints(column))
             else:
@@ -47,19 +62,32 @@ def decode_record(data: Column, schema: StructType) -> Column:
 
     String fields come back as bytes, for Spark to check as UTF-8.
     """
-    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    kinds = {field.name: _kind(field) for field in schema}
     fields = [StructField(field.name, BinaryType()) if field.dataType == StringType() else field for field in schema]
 
     @F.arrow_udf(StructType(fields))
     def decode_avro(records: pa.Array) -> pa.Array:
         cursor = _Cursor(records)
-        readers = {"string": cursor.read_bytes, "int": cursor.read_int, "double": cursor.read_double}
+        readers = {
+            "string": cursor.read_bytes,
+            "optional": cursor.read_optional_bytes,
+            "int": cursor.read_int,
+            "double": cursor.read_double,
+        }
         columns = [readers[kind]() for kind in kinds.values()]
         return pa.StructArray.from_arrays(columns, list(kinds), mask=pa.array(~cursor.is_sound))
 
     return decode_avro(data)
 
 
+def _kind(field: StructField) -> str:
+    return "optional" if is_optional(field) else field.dataType.simpleString()
+
+
+def _sized(texts: pa.Array) -> list[pa.Array]:
+    return [_varints(pc.binary_length(texts)), texts.cast(pa.binary())]
+
+
 def _varints(numbers: pa.Array) -> pa.Array:
     signed = numbers.fill_null(0).to_numpy().astype(np.int64)
     rest = ((signed << 1) ^ (signed >> 63))[:, None] >> _INT_SHIFTS
@@ -86,9 +114,9 @@ class _Cursor:
         self._position, self._end = bounds[:-1], bounds[1:]
         self.is_sound = np.ones(len(records), bool)
 
-    def read_int(self) -> np.ndarray:
+    def read_int(self, is_there: np.ndarray | bool = True) -> np.ndarray:
         zigzag = np.zeros(len(self.is_sound), np.uint64)
-        is_open = self.is_sound.copy()
+        is_open = self.is_sound & is_there
         for shift in _LONG_SHIFTS:
             byte = self._data[self._skip(is_open.astype(np.int64))]
             is_open &= self.is_sound
@@ -102,8 +130,13 @@ class _Cursor:
     def read_double(self) -> np.ndarray:
         return self._data[self._skip(8)[:, None] + np.arange(8)].view("<f8").ravel()
 
-    def read_bytes(self) -> pa.Array:
-        start = self._skip(self.read_int())
+    def read_optional_bytes(self) -> pa.Array:
+        branch = self.read_int()
+        self.is_sound &= (branch == 0) | (branch == 1)
+        return pc.if_else(branch == 1, self.read_bytes(branch == 1), None)
+
+    def read_bytes(self, is_there: np.ndarray | bool = True) -> pa.Array:
+        start = self._skip(self.read_int(is_there))
         edges = np.concatenate([[0], np.column_stack([start, self._position]).ravel()])
         return _slices(self._data, edges).take(np.arange(1, len(edges), 2)).cast(pa.binary())
 

@@ -1,18 +1,27 @@
 """Strict reading and writing of JSON text. Bad text gives null and never an error."""
 
+import json
+import secrets
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from brewline.functions.clock import parse_timestamp
 from brewline.schemas import DOUBLE, INT, ORDER, TEXT, TIME
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_SECRET = f"s{secrets.token_hex(8)}"
 
 # No JSON value starts with a space, so one can mark the text of those that were strings.
 _STRING_MARK = " "
 _STRING_AFTER_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# Everything from the previous match up to the next number outside a string, and that number.
+_NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+_UP_TO_A_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_NUMBER})(?!\s*:)'
+
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -25,16 +34,28 @@ def order_json() -> Column:
 def parse_as(text: Column, data_type: DataType) -> Column:
     """The value in the text, or null unless the text is exactly one JSON value that fits the type.
 
-    Spark's parser ignores whatever follows the first value. Inside an envelope, such text is an error.
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first of two elements of an
+    array, whose name and second element hold a secret. Text that closes the array early cannot put those back.
     """
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    envelope = f"values ARRAY<{data_type.simpleString()}>, complete BOOLEAN, error STRING"
+    sentinel, read_secret = _sentinel(data_type)
+    enclosed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{json.dumps(sentinel)}]}}"))
+    envelope = f"{_SECRET} ARRAY<{data_type.simpleString()}>, error STRING"
+
+    def is_sound(parsed: Column) -> Column:
+        return parsed["error"].isNull() & (F.size(parsed[_SECRET]) == 2) & (read_secret(parsed[_SECRET][1]) == _SECRET)
+
     # Filtering a one-element array lets the checks share a single parse.
-    sound = F.filter(
-        F.array(F.from_json(enclosed, envelope, _STRICT)),
-        lambda parsed: parsed["complete"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1),
-    )
-    return F.get(sound, 0)["values"][0]
+    return F.get(F.filter(F.array(F.from_json(enclosed, envelope, _STRICT)), is_sound), 0)[_SECRET][0]
+
+
+def array_elements(text: Column) -> Column:
+    """The JSON text of each element of an array, or the content of one that is a string; null unless it is an array.
+
+    Spark's parser would pass numbers through doubles, so they are quoted for the parse and come back as written.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_SECRET}$2"')
+    elements = parse_as(quoted, ArrayType(TEXT))
+    return F.transform(elements, lambda element: F.regexp_replace(element, f'"?{_SECRET}([^"]*)"?', "$1"))
 
 
 def json_fields(text: Column) -> Column:
@@ -85,6 +106,14 @@ def typed_field(fields: Column, name: str, data_type: DataType) -> Column:
     raise ValueError(f"Cannot read a field as {data_type.simpleString()}")
 
 
+def nested_text(fields: Column, names: Sequence[str]) -> Column:
+    """The string that lies under a path of names through nested objects; null if anything else does."""
+    for name in names[:-1]:
+        value = field_value(fields, name)
+        fields = parse_as(F.when(value.startswith("{"), value), MapType(TEXT, TEXT))
+    return typed_field(fields, names[-1], TEXT)
+
+
 def extract_field(fields: Column, name: str, data_type: DataType) -> Column:
     """``typed_field`` with the casts that lose nothing: digits in a string to a number, and an integer to text."""
     value, text = field_value(fields, name), typed_field(fields, name, TEXT)
@@ -96,5 +125,16 @@ def extract_field(fields: Column, name: str, data_type: DataType) -> Column:
     return F.coalesce(exact, F.when(source.rlike(pattern), source.try_cast(data_type)))
 
 
+def _sentinel(data_type: DataType) -> tuple[object, Callable[[Column], Column]]:
+    """A value of the type that holds the secret in its first text, and how to read it from there."""
+    if isinstance(data_type, ArrayType):
+        element, read = _sentinel(data_type.elementType)
+        return [element], lambda value: read(F.get(value, 0))
+    if isinstance(data_type, StructType | MapType):
+        name = data_type.names[0] if isinstance(data_type, StructType) else "key"
+        return {name: _SECRET}, lambda value: value[name]
+    return _SECRET, lambda value: value
+
+
 def _unmarked(text: Column) -> Column:
     return F.substr(text, F.lit(len(_STRING_MARK) + 1))

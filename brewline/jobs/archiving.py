@@ -1,24 +1,26 @@
-"""Orders as JSON for safe keeping: the compacted raw zone, and the export of served orders."""
+"""Orders as JSON for safe keeping: the archive of the raw zone, and the export of served orders.
+
+The archive is itself a raw zone, so curation can rebuild from it. It only grows. Its register names the raw files
+that it has taken in; those count as retired, and may expire from the raw zone in any order and at any time.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import ARRIVAL_PARTITIONS
-from brewline.functions.keys import folder_key
+from brewline.jobs.curation import Curation, curate_records
 from brewline.operators.curation import wire_projection
+from brewline.operators.joins import lookup_table
 from brewline.operators.records import is_data_file, parse_records
+from brewline.schemas import LONG, TEXT, TIME, schema_of
 from brewline.sources import storage
+from brewline.sources.consignments import place_lines, safe_folder, stage_lines
 from brewline.sources.findings import add_to_quarantine
-from brewline.sources.partitioned import write_partitioned
-from brewline.sources.raw_zone import JSON_WRITE_OPTIONS, read_records
-from brewline.sources.stage import Location, file_path, list_objects
-from brewline.sources.workspace import materialize
-
-# Where the archive keeps the records of folders that are no arrival hour of the zone.
-STRAY_FOLDER = "stray"
+from brewline.sources.journal import Journal
+from brewline.sources.raw_zone import JSON_WRITE_OPTIONS, EmptyZoneError, read_raw, read_records
+from brewline.sources.stage import Folder, Location, list_objects, open_location
+from brewline.sources.workspace import materialize, materialize_measured, release
 
-_PLAIN_FOLDERS = "(?:[A-Za-z0-9][A-Za-z0-9_-]*/)*"
-_HOUR_FOLDER = rf"\A({_PLAIN_FOLDERS})" + "/".join(f"{name}=([0-9]+)" for name in ARRIVAL_PARTITIONS) + r"\z"
+_REGISTER = schema_of(path=TEXT, size_bytes=LONG, corrupt_records=LONG)
 
 
 def export_order_json(served: DataFrame, path: str) -> None:
@@ -26,77 +28,93 @@ def export_order_json(served: DataFrame, path: str) -> None:
     wire_projection(served).write.options(**JSON_WRITE_OPTIONS).json(path)
 
 
-def compact_raw_zone(spark: SparkSession, raw: Location, archive: str, quarantine: str) -> DataFrame:
-    """Rewrite the raw zone's many small files as few files of JSON lines, and account for each folder.
+def archive_raw_files(
+    spark: SparkSession, raw: Location, archive: str, quarantine: str, modified_before: str | None = None
+) -> None:
+    """Add the raw files that the archive lacks to it, as few files of JSON lines in each folder.
 
-    Each record goes, with all its fields, to the same arrival-hour folder under the archive. Hours that the
-    raw zone has are replaced and others kept, so a rerun changes nothing and whole raw hours may expire.
-    Corrupt records go to the quarantine with their path. The raw zone is only read.
+    A record keeps its fields and values, and its folder. Corrupt records go to the quarantine with their path. The
+    raw zone is only read. A rerun adds nothing twice, wherever the run before it stopped. Raises ``ValueError`` if a
+    file has changed its size since it was archived.
     """
-    path = F.col("path")
-    storage.require_apart(spark, archive, quarantine)
-    if isinstance(raw, str):
-        storage.require_apart(spark, raw, archive)
-        storage.require_apart(spark, raw, quarantine)
-        path = _relative(spark, path, raw)
-
-    folders = materialize(
-        list_objects(spark, raw, with_empty=False)
-        .filter(is_data_file())
-        .groupBy(_folder(path))
-        .agg(F.count("*").alias("files_in"), F.sum("size_bytes").alias("bytes_in"))
-    )
-    records = materialize(parse_records(read_records(spark, raw)).select(_folder(path), "path", "record", "is_corrupt"))
-    corrupt = records.filter("is_corrupt").drop("is_corrupt")
-    add_to_quarantine(corrupt, quarantine)
-    destination = _write_archive(records.filter("NOT is_corrupt"), folders, archive)
-
-    archived = read_archive(spark, archive).groupBy("path").count().groupBy(_folder(F.col("path"))).sum("count")
-    return (
-        folders.withColumn("destination", destination)
-        .join(archived.toDF("destination", "archived_records"), "destination", "left")
-        .join(corrupt.groupBy("folder").agg(F.count("*").alias("corrupt_records")), "folder", "left")
-        .drop("destination")
-        .fillna(0)
-    )
+    raw, register = open_location(spark, raw), _register(spark, archive)
+    storage.require_apart(spark, archive, quarantine, *([raw.path] if isinstance(raw, Folder) else []))
+    runs = register.entries()
+    if runs:
+        place_lines(spark, archive, runs[-1].name)
+
+    due = _data_files(spark, raw)
+    if modified_before is not None:
+        due = due.filter(F.col("modified_at") < F.lit(modified_before).cast(TIME))
+    known = register.read().select("path", F.col("size_bytes").alias("archived_bytes"))
+    differing = due.join(known, "path", "left").filter("NOT size_bytes <=> archived_bytes")
+    changed = F.min(F.when(F.col("archived_bytes").isNotNull(), F.col("path")))
+    new, found = materialize_measured(differing, files=F.count("*"), changed=changed)
+    if found["changed"]:
+        raise ValueError(f"The raw file {found['changed']} has changed since it was archived")
+    if found["files"]:
+        parsed = parse_records(read_records(spark, raw, only=lookup_table(new.select("path"))))
+        records = materialize(parsed.select(_folder_in(raw).alias("folder"), "path", "record", "is_corrupt"))
+        corrupt = records.filter("is_corrupt").drop("is_corrupt")
+        add_to_quarantine(corrupt, quarantine)
+
+        # Sound JSON has line breaks only between its tokens, where a space means the same.
+        line = F.translate("record", "\r\n", "  ").alias("line")
+        lines = records.filter("NOT is_corrupt").select(line, safe_folder(F.col("folder")).alias("folder"))
+        taken = new.join(corrupt.groupBy("path").agg(F.count("*").alias("corrupt_records")), "path", "left")
+        run = register.append(taken, len(runs), prepare=lambda name: stage_lines(lines, archive, name))
+        place_lines(spark, archive, run.name)
+        release(records)
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The ``record`` texts of an archive with their file's ``path`` in it, ready for ``parse_records``."""
-    lines = spark.read.option("recursiveFileLookup", True).text(archive)
-    return lines.select(_relative(spark, file_path(), archive).alias("path"), F.col("value").alias("record"))
+def compact_raw_zone(spark: SparkSession, raw: Location, archive: str, quarantine: str) -> DataFrame:
+    """Archive the whole raw zone, and account for each of its folders by what the archive then holds."""
+    raw = open_location(spark, raw)
+    archive_raw_files(spark, raw, archive, quarantine)
+    files = _data_files(spark, raw).join(retired_files(spark, archive), ["path", "size_bytes"])
+    folders = files.groupBy(_folder_in(raw).alias("folder")).agg(
+        F.count("*").alias("files_in"),
+        F.sum("size_bytes").alias("bytes_in"),
+        F.sum("corrupt_records").alias("corrupt_records"),
+    )
+    stored = Folder(spark, archive)
+    held = read_records(spark, stored).groupBy(_folder_in(stored)).count().toDF("place", "archived_records")
+    account = folders.join(held, safe_folder(F.col("folder")) == F.col("place"), "left").fillna(0)
+    return account.select("folder", "files_in", "bytes_in", "archived_records", "corrupt_records")
 
 
-def _write_archive(records: DataFrame, folders: DataFrame, archive: str) -> Column:
-    """Write records under their folders, and return the expression for where a ``folder`` went.
+def retire_and_reprocess(
+    spark: SparkSession, raw: Location, archive: str, quarantine: str, curated: str, cutoff: str
+) -> Curation:
+    """Retire the raw files from before a time, and rebuild the curated zone from the archive and all other files.
 
-    Spark writes only ``name=value`` folders, so the plain folders that most arrival hours have above them
-    become part of the target path. Any other folder is filed under its key among the strays.
+    Raises ``EmptyZoneError``, and leaves the curated zone alone, if neither has a data file.
     """
-    folder = F.col("folder")
-    top, *hour = (F.regexp_extract(folder, _HOUR_FOLDER, group + 1) for group in range(1 + len(ARRIVAL_PARTITIONS)))
-    tops = folders.groupBy(F.when(folder.rlike(_HOUR_FOLDER), top).alias("top")).count()
-    leading = [row.top for row in tops.orderBy(F.isnull("top"), F.desc("count"), "top").take(2)]
-    common_top = (leading and leading[0]) or ""
+    raw = open_location(spark, raw)
+    storage.require_apart(spark, curated, archive, quarantine, *([raw.path] if isinstance(raw, Folder) else []))
+    archive_raw_files(spark, raw, archive, quarantine, modified_before=cutoff)
+    stored = Folder(spark, archive)
+    active = lookup_table(_data_files(spark, raw).join(retired_files(spark, archive), "path", "anti").select("path"))
+    files = active.count() + _data_files(spark, stored).count()
+    if not files:
+        raise EmptyZoneError("The raw zone and its archive hold no data file")
+    return curate_records(read_raw(spark, stored).union(read_raw(spark, raw, only=active)), files, curated)
+
 
-    is_regular = folder.rlike(_HOUR_FOLDER) & (top == common_top)
-    hour_folders = dict(zip(ARRIVAL_PARTITIONS, hour, strict=True))
-    _replace_folders(records.filter(is_regular), hour_folders, f"{archive}/{common_top}")
-    if any(other != common_top for other in leading):
-        _replace_folders(records.filter(~is_regular), {"key": folder_key(folder)}, f"{archive}/{STRAY_FOLDER}")
-    return F.when(is_regular, folder).otherwise(F.concat(F.lit(f"{STRAY_FOLDER}/key="), folder_key(folder)))
+def retired_files(spark: SparkSession, archive: str) -> DataFrame:
+    """The raw files whose records are all archived or quarantined, and which can therefore be deleted."""
+    return _register(spark, archive).read()
 
 
-def _replace_folders(records: DataFrame, partitions: dict[str, Column], path: str) -> None:
-    # Sound JSON has line breaks only between its tokens, where a space means the same.
-    lines = records.withColumns({"line": F.regexp_replace("record", r"[\r\n]", " "), **partitions})
-    lines = lines.select("line", *partitions)
-    write_partitioned(lines, path, list(partitions), "text", "overwrite", partitionOverwriteMode="dynamic")
+def _register(spark: SparkSession, archive: str) -> Journal:
+    return Journal(spark, f"{archive}/_brewline/register", _REGISTER)
 
 
-def _relative(spark: SparkSession, path: Column, top: str) -> Column:
-    return F.substr(path, F.lit(len(storage.full_uri(spark, top)) + 2))
+def _data_files(spark: SparkSession, zone: Folder | DataFrame) -> DataFrame:
+    return list_objects(spark, zone, with_empty=False).filter(is_data_file())
 
 
-def _folder(path: Column) -> Column:
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1).alias("folder")
+def _folder_in(zone: Folder | DataFrame) -> Column:
+    """The folder of a row's ``path``, relative to its zone."""
+    skipped = len(storage.full_uri(zone.spark, zone.path)) + 1 if isinstance(zone, Folder) else 0
+    return F.regexp_extract(F.substr("path", F.lit(skipped + 1)), r"(?s)\A(.*)/", 1)

@@ -11,7 +11,7 @@ from brewline.reports.sales import DIMENSIONS, batch_revenue_summaries, order_re
 from brewline.sources import storage
 from brewline.sources.curated_zone import BY_HOUR, read_curated, write_curated
 from brewline.sources.raw_zone import read_raw, require_raw_files
-from brewline.sources.stage import Location
+from brewline.sources.stage import Folder, Location, open_location
 from brewline.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -27,14 +27,15 @@ class Curation:
     curated_orders: int
     zone: DataFrame
 
-    def show(self, summary_rows: int = 20) -> None:
-        """Print the schema, five orders, and the greatest revenues by store, drink and channel."""
+    def show(self, summary_rows: int = 20) -> DataFrame:
+        """Print the schema, five orders, and the greatest revenues by store, drink and channel. Return all those."""
         self.zone.printSchema()
         preview(self.zone).show(truncate=False)
         summaries = materialize(batch_revenue_summaries(self.zone))
         for dimension in DIMENSIONS:
             members = summaries.filter(F.col("dimension") == dimension)
             order_report(members, "total_revenue", ["member"]).show(summary_rows)
+        return summaries
 
 
 def curate_raw_zone(
@@ -42,15 +43,23 @@ def curate_raw_zone(
 ) -> Curation:
     """Replace the curated zone with the good orders of the whole raw zone, so that no order is too late.
 
-    Raises ``ValueError`` before any write if the raw zone has no data. The counts are taken during the one
-    pass that writes the zone; if a lost executor's work is repeated, they count it twice and the zone does not.
+    Raises ``EmptyZoneError`` before any write if the raw zone has no data.
     """
-    if isinstance(raw, str):
-        storage.require_apart(spark, raw, curated)
+    raw = open_location(spark, raw)
+    if isinstance(raw, Folder):
+        storage.require_apart(spark, raw.path, curated)
     raw_files = require_raw_files(spark, raw, with_empty=False).first().data_files
+    return curate_records(read_raw(spark, raw), raw_files, curated, partition_by)
 
+
+def curate_records(raw: DataFrame, raw_files: int, curated: str, partition_by: tuple[str, ...] = BY_HOUR) -> Curation:
+    """Replace the curated zone with the good orders among the records that ``read_raw`` found in so many files.
+
+    The counts are taken during the one pass that writes the zone; if a lost executor's work is repeated, they count
+    it twice and the zone does not.
+    """
     seen = Observation()
-    records = with_order_time(read_raw(spark, raw)).observe(
+    records = with_order_time(raw).observe(
         seen,
         F.count("*").alias("records"),
         F.count_if("is_corrupt").alias("corrupt"),
@@ -61,4 +70,4 @@ def curate_raw_zone(
     corrupt, kept = seen.get["corrupt"], seen.get["kept"]
     dropped = seen.get["records"] - corrupt - kept
     log.info("Curated %d orders from %d files; %d records were corrupt, %d dropped", kept, raw_files, corrupt, dropped)
-    return Curation(raw_files, corrupt, dropped, kept, read_curated(spark, curated, partition_by))
+    return Curation(raw_files, corrupt, dropped, kept, read_curated(raw.sparkSession, curated, partition_by))

@@ -3,57 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewline.operators.curation import curate_orders
-from brewline.schemas import LONG, TEXT, TIME, schema_of
-from brewline.sources import storage
-from brewline.sources.curated_zone import curated_table
-from brewline.sources.partitioned import PartitionedTable
-from brewline.sources.workspace import materialize
+from brewline.functions.clock import HOUR, order_date, order_hour, slot_start
+from brewline.operators.curation import curate_orders, passes_quality, with_order_time
+from brewline.operators.joins import lookup_table
+from brewline.schemas import CURATED_ORDER, LONG, TEXT, TIME, schema_of
+from brewline.sources.curated_zone import BY_HOUR, curated_table
+from brewline.sources.journal import Journal
+from brewline.sources.partitioned import no_rows
+from brewline.sources.workspace import materialize, materialize_measured
 
-# The arrival times that each run covers, as text, which no time zone can shift on its way through Python.
-_RUNS = schema_of(after=TEXT, through=TEXT, run=LONG)
+# How many raw rows of each arrival hour went to each partition, or to none if the quality filter dropped them.
+_LEDGER = schema_of(arrival_hour=TIME, order_date=TEXT, order_hour=TEXT, count=LONG)
 
 
 def incremental_curation(raw_orders: DataFrame, curated: str, state: str) -> DataFrame:
-    """Add the orders that arrived since the last run to the curated zone, and return them.
+    """Add the orders that have appeared since the last run to the curated zone, and return them.
 
-    Only partitions that get orders are rewritten, and the zone equals a full rebuild. A run notes in the
-    state folder how far it is going before it writes, so after a stop the next run first finishes that same
-    work. The rows of a flush, which share ``arrived_at``, must appear in the raw orders together.
+    The state folder has a ledger of the rows seen for each arrival hour. A run counts them again, which reads only
+    the arrival times, so a row is found even if it shows up long after later ones. The partitions that get orders
+    are rebuilt from the arrival hours that feed them, and then equal those of a full rebuild. The ledger is written
+    last, and repeating a stopped run does no harm.
     """
-    spark = raw_orders.sparkSession
-    runs = PartitionedTable(spark, f"{state}/runs", _RUNS, ("run",))
-    after, through, run = runs.read().orderBy(F.desc("run")).first() or (None, None, 0)
-
-    added = curate_orders(raw_orders).limit(0)
-    if run and not storage.exists(spark, _finish_marker(state, run)):
-        added = _add_to_zone(_arrivals(raw_orders, after, through), curated, state, run)
-
-    newest = _arrivals(raw_orders, through, None).agg(F.max("arrived_at").cast("string")).first()[0]
-    if newest is not None:
-        runs.append(spark.range(1).select(F.lit(through), F.lit(newest), F.lit(run + 1)).toDF(*_RUNS.names))
-        added = added.unionByName(_add_to_zone(_arrivals(raw_orders, through, newest), curated, state, run + 1))
-    return added
-
-
-def _arrivals(raw_orders: DataFrame, after: str | None, through: str | None) -> DataFrame:
-    if after is not None:
-        raw_orders = raw_orders.filter(F.col("arrived_at") > F.lit(after).cast(TIME))
-    if through is not None:
-        raw_orders = raw_orders.filter(F.col("arrived_at") <= F.lit(through).cast(TIME))
-    return raw_orders
-
-
-def _add_to_zone(arrivals: DataFrame, curated: str, state: str, run: int) -> DataFrame:
-    zone, new = curated_table(arrivals.sparkSession, curated), materialize(curate_orders(arrivals))
-    if run == 1:
-        # The first run sees every order, including those that a full rebuild may have put in the zone.
-        zone.replace_partitions(new)
+    spark, keys = raw_orders.sparkSession, list(BY_HOUR)
+    ledger, zone = Journal(spark, state, _LEDGER), curated_table(spark, curated)
+    runs, seen = ledger.entries(), ledger.read()
+    arrivals = raw_orders.withColumn("arrival_hour", slot_start(F.col("arrived_at"), HOUR))
+
+    counted = seen.groupBy("arrival_hour").agg(F.sum("count").alias("count"))
+    changed = materialize(arrivals.groupBy("arrival_hour").count().subtract(counted))
+    if changed.isEmpty():
+        return no_rows(spark, CURATED_ORDER)
+    recounted = materialize(_by_partition(_of_hours(arrivals, changed)))
+    current = seen.join(changed, "arrival_hour", "left_anti").unionByName(recounted)
+
+    touched = lookup_table(recounted.subtract(seen).select(keys).distinct())
+    feeding = _of_hours(arrivals, current.join(touched, keys, "left_semi"))
+    rebuilt = materialize(curate_orders(feeding).join(touched, keys, "left_semi"))
+    added = materialize(rebuilt.exceptAll(zone.read_partitions(touched).select(rebuilt.columns)))
+    zone.replace_partitions(rebuilt)
+    if runs:
+        ledger.replace(runs, current)
     else:
-        zone.update_partitions(zone.partitions_of(new), new.unionByName, run, f"{state}/undo")
-    storage.touch(zone.spark, _finish_marker(state, run))
-    return new
+        ledger.append(current, 0)
+    return added.select(CURATED_ORDER.names)
 
 
-def _finish_marker(state: str, run: int) -> str:
-    return f"{state}/finished/{run}"
+def _of_hours(arrivals: DataFrame, hours: DataFrame) -> DataFrame:
+    """The rows of some arrival hours. The earliest of them also bounds the scan."""
+    # As text, the time cannot be shifted by a time zone on its way through Python.
+    earliest = F.min("arrival_hour").cast("string")
+    wanted, found = materialize_measured(hours.select("arrival_hour").distinct(), earliest=earliest)
+    recent = arrivals.filter(F.col("arrived_at") >= F.lit(found["earliest"]).cast(TIME))
+    return recent.join(lookup_table(wanted), "arrival_hour", "left_semi")
+
+
+def _by_partition(arrivals: DataFrame) -> DataFrame:
+    time = F.when(passes_quality(), F.col("order_ts"))
+    partition = order_date(time).alias("order_date"), order_hour(time).alias("order_hour")
+    return with_order_time(arrivals).groupBy("arrival_hour", *partition).count()

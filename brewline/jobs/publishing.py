@@ -3,15 +3,20 @@
 import logging
 import threading
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.operators.contract import check_submissions, enforce_contract, split_checked
-from brewline.operators.messages import encode_orders
+from brewline.operators.evolution import Versions, require_compatible, with_optional_fields
+from brewline.operators.messages import encode_orders, schema_ids
+from brewline.schemas import ORDER
 from brewline.sources.findings import add_to_quarantine
 from brewline.sources.topic import topic_writer
-from brewline.sources.workspace import materialize_measured
+from brewline.sources.workspace import cached
 from brewline.streaming.runner import follow, start, with_counters
 
 log = logging.getLogger(__name__)
@@ -19,8 +24,8 @@ log = logging.getLogger(__name__)
 
 def validate_submissions(submissions: DataFrame, valid_path: str, rejects: str) -> None:
     """Append the valid orders to one folder and the rejected submissions, with their reasons, to another."""
-    valid, _ = _set_rejects_aside(submissions, rejects)
-    valid.write.mode("append").parquet(valid_path)
+    with _rejects_set_aside(submissions, rejects) as (valid, _):
+        valid.write.mode("append").parquet(valid_path)
 
 
 def publish_orders(
@@ -31,6 +36,8 @@ def publish_orders(
     checkpoint: str | None = None,
     seconds: float | None = None,
     stop: threading.Event | None = None,
+    schema_id: int | None = None,
+    versions: Versions | None = None,
 ) -> Counter:
     """Publish the valid submissions as keyed Avro messages and save the others with their reasons.
 
@@ -38,15 +45,23 @@ def publish_orders(
     with ``seconds`` flushed at that interval until ``stop`` is set. Keying by ``store_id`` keeps a store's
     orders in sequence, but sends all of a hot store to one partition of the topic. Kafka may get an order
     twice if a task is retried, which ``stream_deduplicate_orders`` undoes.
+
+    With ``versions``, orders are written in the one that the schema id names. Raises ``ValueError`` before anything
+    is published unless all of them are compatible.
     """
+    schema_id, *_ = schema_ids(submissions.sparkSession, schema_id)
+    versions = versions or {schema_id: ORDER}
+    require_compatible(versions)
+    submissions = with_optional_fields(submissions, versions[schema_id])
+    encode = partial(encode_orders, key=key, schema_id=schema_id, schema=versions[schema_id])
     if not submissions.isStreaming:
-        valid, counts = _set_rejects_aside(submissions, rejects)
-        topic_writer(encode_orders(valid, key), target).save()
+        with _rejects_set_aside(submissions, rejects) as (valid, counts):
+            topic_writer(encode(valid), target).save()
     elif checkpoint is None:
         raise ValueError("Publishing a stream needs a checkpoint folder")
     else:
         valid, rejected = enforce_contract(submissions)
-        sending = topic_writer(encode_orders(with_counters(valid, delivered=F.count("*")), key), target)
+        sending = topic_writer(encode(with_counters(valid, delivered=F.count("*"))), target)
         saving = with_counters(rejected, rejected=F.count("*")).writeStream.format("parquet").option("path", rejects)
         counts = follow(
             start(sending, f"{checkpoint}/topic", seconds), start(saving, f"{checkpoint}/rejects", seconds), stop=stop
@@ -55,14 +70,12 @@ def publish_orders(
     return counts
 
 
-def _set_rejects_aside(submissions: DataFrame, rejects: str) -> tuple[DataFrame, Counter]:
-    """Save the rejected submissions, and return the valid orders and both counts. The JSON is parsed once."""
+@contextmanager
+def _rejects_set_aside(submissions: DataFrame, rejects: str) -> Iterator[tuple[DataFrame, Counter]]:
+    """Save the rejected submissions, and lend out the valid orders and both counts. The JSON is parsed once."""
     is_valid = F.col("is_valid")
-    checked, counts = materialize_measured(
-        check_submissions(submissions).withColumn("payload", F.when(~is_valid, F.col("payload"))),
-        delivered=F.count_if(is_valid),
-        rejected=F.count_if(~is_valid),
-    )
-    valid, rejected = split_checked(checked)
-    add_to_quarantine(rejected, rejects)
-    return valid, Counter(counts)
+    with cached(check_submissions(submissions).withColumn("payload", F.when(~is_valid, F.col("payload")))) as checked:
+        counts = checked.agg(F.count_if(is_valid).alias("delivered"), F.count_if(~is_valid).alias("rejected")).first()
+        valid, rejected = split_checked(checked)
+        add_to_quarantine(rejected, rejects)
+        yield valid, Counter(counts.asDict())

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from brewline.jobs.curation import Curation, curate_raw_zone
 from brewline.jobs.syncing import publish_curated
-from brewline.reports.sales import store_performance
-from brewline.sources.curated_zone import read_curated
-from brewline.sources.serving import Load, create_orders_table, load_orders_table
+from brewline.operators.curation import serving_projection
+from brewline.reports.sales import preview, store_performance
+from brewline.schemas import SERVED_ORDER
+from brewline.sources.curated_zone import BY_HOUR, BY_STORE, read_curated
+from brewline.sources.partitioned import no_rows
+from brewline.sources.raw_zone import EmptyZoneError
+from brewline.sources.serving import Load, create_orders_table, load_orders_table, register_curated
 from brewline.sources.stage import PARQUET_FILES, Location, list_stage, read_stage
 from brewline.streaming.ingest import ingest_stream
 from brewline.streaming.runner import follow
@@ -30,7 +34,8 @@ def create_table_from_stage(
     spark: SparkSession, stage: str, table: str, pattern: str = PARQUET_FILES, namespace_location: str | None = None
 ) -> Load:
     """Create the namespace and the serving table from the staged files whose whole path matches the pattern."""
-    files, selected = list_stage(spark, stage, pattern).agg(F.count("*"), F.count_if("is_selected")).first()
+    listing = list_stage(spark, stage, pattern, with_empty=False)
+    files, selected = listing.agg(F.count("*"), F.count_if("is_selected")).first()
     log.info("The stage %s has %d files, of which %d match %s", stage, files, selected, pattern)
     return create_orders_table(read_stage(spark, stage, pattern), table, namespace_location)
 
@@ -42,29 +47,48 @@ def refresh(
     table: str,
     publish_to: str | None = None,
     namespace_location: str | None = None,
+    partition_by: tuple[str, ...] = BY_HOUR,
 ) -> Refresh:
     """The hourly run: guard the raw zone, curate it, publish the result if asked to, and reload the table.
 
     Every step rebuilds its output from its input, so a second run gives the same table wherever the first
     one stopped.
     """
-    curation = curate_raw_zone(spark, raw, curated)
+    curation = curate_raw_zone(spark, raw, curated, partition_by)
     if publish_to is not None:
-        publish_curated(spark, curated, publish_to)
-    load = load_orders_table(read_curated(spark, publish_to or curated), table, namespace_location)
+        publish_curated(spark, curated, publish_to, partition_by)
+    load = load_orders_table(read_curated(spark, publish_to or curated, partition_by), table, namespace_location)
     log.info("Refreshed %s from %d raw files: %d rows", table, curation.raw_files, load.row_count)
     return Refresh(curation, load.row_count)
 
 
+def serve_in_place(
+    spark: SparkSession, raw: Location, curated: str, serving: str, table: str, partition_by: tuple[str, ...] = BY_STORE
+) -> DataFrame:
+    """The run without a load: curate, publish, and make the published files a table. Show ten of its orders.
+
+    Returns the table in the serving columns, for reports to read straight from the files.
+    """
+    curate_raw_zone(spark, raw, curated, partition_by)
+    publish_curated(spark, curated, serving, partition_by)
+    register_curated(spark, serving, table, partition_by=partition_by)
+    orders = serving_projection(spark.table(table))
+    preview(orders, 10).show()
+    return orders
+
+
 def topic_to_store_report(
     messages: DataFrame, lake: str, table: str, namespace_location: str | None = None
 ) -> DataFrame:
     """Land what is new on the topic, refresh the serving table, and tell from it which store earns most.
 
     The lake folder holds the raw zone, the curated zone and the position in the topic, so a second run
-    lands no message twice.
+    lands no message twice. Until the topic has had an order, there are no rows and no table is touched.
     """
     spark = messages.sparkSession
     follow(ingest_stream(messages, f"{lake}/raw", f"{lake}/checkpoints/ingest", seconds=None))
-    refresh(spark, f"{lake}/raw", f"{lake}/curated", table, namespace_location=namespace_location)
+    try:
+        refresh(spark, f"{lake}/raw", f"{lake}/curated", table, namespace_location=namespace_location)
+    except EmptyZoneError:
+        return store_performance(no_rows(spark, SERVED_ORDER))
     return store_performance(spark.table(table))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.operators.joins import lookup_table
 from brewline.schemas import CURATED_ORDER
 from brewline.sources import storage
 from brewline.sources.curated_zone import BY_HOUR, curated_table
+from brewline.sources.partitioned import in_partitions
 from brewline.sources.workspace import materialize
 
 # A row's hash is added up in pieces this wide, so that the sums cannot overflow below 2**47 rows.
@@ -26,24 +28,25 @@ def publish_curated(
         raise ValueError(f"There is no curated zone at {source}")
     offered, served = curated_table(spark, source, partition_by), curated_table(spark, target, partition_by)
     keys = list(served.partition_by)
+    source_rows, target_rows = offered.read(), served.read()
 
+    # Counting rows reads no column, and settles every partition but those of equal size on both sides.
     new, old = F.col("offered"), F.col("served")
-    action = (
-        F.when(new.isNull(), "kept").when(old.isNull(), "added").when(new == old, "unchanged").otherwise("replaced")
-    )
-    source_rows, target_rows = offered.read(), served.read()
-    # The target may hold far more history than the source, and of that only the folder names are needed.
-    is_offered = served.is_in(offered.partitions_of(source_rows))
-    compared = (
-        _fingerprints(source_rows, keys, "offered")
-        .join(_fingerprints(target_rows.filter(is_offered), keys, "served"), keys, "left")
-        .unionByName(target_rows.filter(~is_offered).select(*keys).distinct(), allowMissingColumns=True)
-    )
+    action = F.when(new.isNull(), "kept").when(old.isNull(), "added").when(new != old, "replaced")
+    sizes = [rows.groupBy(*keys).count() for rows in (source_rows, target_rows)]
+    compared = sizes[0].toDF(*keys, "offered").join(sizes[1].toDF(*keys, "served"), keys, "full")
     actions = materialize(compared.select(*keys, action.alias("action")))
 
-    changed = served.partitions_of(actions.filter(F.col("action").isin("added", "replaced")))
-    if changed:
-        served.replace_partitions(source_rows.filter(offered.is_in(changed)))
+    alike = actions.filter("action IS NULL").select(*keys)
+    if not alike.isEmpty():
+        alike = lookup_table(alike)
+        hashed = _fingerprints(in_partitions(source_rows, alike), keys, "offered")
+        hashed = hashed.join(_fingerprints(in_partitions(target_rows, alike), keys, "served"), keys)
+        actions = materialize(actions.dropna().union(hashed.select(*keys, action.otherwise("unchanged"))))
+
+    changed = actions.filter(F.col("action").isin("added", "replaced")).select(*keys)
+    if not changed.isEmpty():
+        served.replace_partitions(in_partitions(source_rows, lookup_table(changed)))
     return actions
 
 

@@ -5,16 +5,23 @@ Everything here is stateless and works on tables and streams alike.
 """
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brewline.functions.avro import decode_record, encode_record
 from brewline.functions.keys import key_text, message_key
 from brewline.operators.columns import evaluate_once
+from brewline.operators.evolution import Versions
 from brewline.schemas import ORDER, TEXT
 
+# The ids that the registry has given the order schema, separated by commas, and the usual one.
+SCHEMA_IDS_SETTING = "spark.brewline.schemaIds"
 ORDER_SCHEMA_ID = 1
+SchemaIds = int | Sequence[int] | None
+
 KEY_FIELDS = ("order_id", "store_id")
 
 _HEADER_BYTES = 5
@@ -26,11 +33,20 @@ def order_avro_schema() -> str:
     return json.dumps({"type": "record", "name": "Order", "namespace": "brewline", "fields": fields})
 
 
-def encode_orders(orders: DataFrame, key: str = "order_id", schema_id: int = ORDER_SCHEMA_ID) -> DataFrame:
-    """Orders with all eight fields as binary ``key`` and ``value`` messages."""
+def schema_ids(spark: SparkSession, given: SchemaIds = None) -> list[int]:
+    """The given ids, or else those of the session. Producers write the first, and consumers accept all."""
+    if given is None:
+        return [int(number) for number in spark.conf.get(SCHEMA_IDS_SETTING, str(ORDER_SCHEMA_ID)).split(",")]
+    return [given] if isinstance(given, int) else list(given)
+
+
+def encode_orders(
+    orders: DataFrame, key: str = "order_id", schema_id: SchemaIds = None, schema: StructType = ORDER
+) -> DataFrame:
+    """Orders with all required fields of the schema as binary ``key`` and ``value`` messages."""
     if key not in KEY_FIELDS:
         raise ValueError(f"Messages are keyed by one of {KEY_FIELDS}, not by {key!r}")
-    value = F.concat(_header(schema_id), encode_record(ORDER))
+    value = F.concat(_header(schema_ids(orders.sparkSession, schema_id)[0]), encode_record(schema))
     return orders.select(message_key(F.col(key)).alias("key"), value.alias("value"))
 
 
@@ -39,29 +55,41 @@ def drop_empty_messages(messages: DataFrame) -> DataFrame:
     return messages.filter(F.length("value") > 0)
 
 
-def inspect_messages(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> DataFrame:
+def inspect_messages(messages: DataFrame, schema_id: SchemaIds = None) -> DataFrame:
     """Every message with its ``schema_id``, the ``reason`` if it is unsound, and its ``order``.
 
     The reason is ``empty``, ``bad_header``, ``unknown_schema`` or ``bad_body``; where there is one, the order
     means nothing. Bytes after a complete record are ignored.
     """
-    value, record = F.col("value"), F.col("_record")
+    return inspect_versions(messages, dict.fromkeys(schema_ids(messages.sparkSession, schema_id), ORDER), ORDER)
+
+
+def inspect_versions(messages: DataFrame, versions: Versions, reader: StructType) -> DataFrame:
+    """``inspect_messages`` where ids name different schemas. Fields of the reader that a writer lacks are null."""
+    value = F.col("value")
+    header, body = F.substring(value, 1, _HEADER_BYTES), F.substr(value, F.lit(_HEADER_BYTES + 1))
     has_header = (F.length(value) >= _HEADER_BYTES) & (F.substring(value, 1, 1) == F.lit(b"\0"))
     unsigned_id = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long")
     found_id = F.when(has_header, F.shiftright(F.shiftleft(unsigned_id, 32), 32).cast("int"))
 
-    is_utf8 = " AND ".join(f"is_valid_utf8(string(_record.{field.name}))" for field in ORDER if field.dataType == TEXT)
+    decoded, soundness, orders = messages, [], []
+    for place, writer in enumerate(dict.fromkeys(versions.values())):
+        is_writer = header.isin([_header(number) for number, schema in versions.items() if schema == writer])
+        decoded = evaluate_once(decoded, f"_record{place}", decode_record(F.when(is_writer, body), writer))
+        record = F.col(f"_record{place}")
+        fields = {field.name: record[field.name].cast(field.dataType) for field in writer}
+        texts = F.concat_ws(" ", *(fields[field.name] for field in writer if field.dataType == TEXT))
+        soundness.append(F.when(record.isNotNull(), F.is_valid_utf8(texts)))
+        order = F.struct(*(fields.get(name, F.lit(None).cast(TEXT)).alias(name) for name in reader.names))
+        orders.append(F.when(record.isNotNull(), order))
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), "empty")
         .when(~has_header, "bad_header")
-        .when(F.substring(value, 1, _HEADER_BYTES) != _header(schema_id), "unknown_schema")
-        .when(record.isNull() | ~F.expr(is_utf8), "bad_body")
+        .when(~header.isin(list(map(_header, versions))), "unknown_schema")
+        .when(~F.coalesce(*soundness, F.lit(False)), "bad_body")
     )
-    body = F.substr(value, F.lit(_HEADER_BYTES + 1))
-    decoded = evaluate_once(messages, "_record", decode_record(body, ORDER))
-    order = F.struct(*(record[field.name].cast(field.dataType).alias(field.name) for field in ORDER))
     return evaluate_once(decoded, "reason", reason).select(
-        *messages.columns, found_id.alias("schema_id"), "reason", order.alias("order")
+        *messages.columns, found_id.alias("schema_id"), "reason", F.coalesce(*orders).alias("order")
     )
 
 
@@ -73,12 +101,12 @@ def sound_orders(inspected: DataFrame) -> DataFrame:
     )
 
 
-def decode_orders(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> DataFrame:
+def decode_orders(messages: DataFrame, schema_id: SchemaIds = None) -> DataFrame:
     """One row for each message that holds an order; the others are skipped."""
     return sound_orders(inspect_messages(drop_empty_messages(messages), schema_id))
 
 
-def dead_letters(messages: DataFrame, schema_id: int = ORDER_SCHEMA_ID) -> DataFrame:
+def dead_letters(messages: DataFrame, schema_id: SchemaIds = None) -> DataFrame:
     """The messages that hold no order, unchanged, with ``reason``, ``schema_id`` and ``size_bytes``."""
     return (
         inspect_messages(messages, schema_id)

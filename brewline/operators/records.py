@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from brewline.functions.clock import ARRIVAL_PARTITIONS
-from brewline.functions.json_text import field_name, json_fields, json_type, parse_as
+from brewline.functions.json_text import array_elements, field_name, json_fields, json_type, parse_as
 from brewline.operators.columns import evaluate_once
-from brewline.schemas import ORDER, TEXT
+from brewline.schemas import ORDER
 
 DATA_SUFFIX = ".json"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def is_data_file() -> Column:
     """Whether a row of a listing is a JSON file with content, whether or not that content parses."""
     return F.col("path").endswith(DATA_SUFFIX) & (F.col("size_bytes") > 0)
 
 
+def unmarked(content: Column) -> Column:
+    """A file's content without the byte-order mark that some writers put first, and that line readers drop."""
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+
+
 def opens_array(text: Column) -> Column:
     """Whether text starts, after white space, as a JSON array does."""
     return text.rlike(r"\A\s*\[")
@@ -82,12 +89,12 @@ def infer_raw_schema(records: DataFrame) -> DataFrame:
 
 
 def _json_files(files: DataFrame) -> DataFrame:
-    return files.filter(F.col("path").endswith(DATA_SUFFIX))
+    return files.filter(F.col("path").endswith(DATA_SUFFIX)).withColumn("content", unmarked(F.col("content")))
 
 
 def _record_texts(content: Column) -> Column:
-    elements = F.coalesce(parse_as(content, ArrayType(TEXT)), F.array(content))
-    lines = F.filter(F.split(content, r"\r?\n"), lambda line: ~is_blank(line))
+    elements = F.coalesce(array_elements(content), F.array(content))
+    lines = F.filter(F.split(content, r"\r?\n|\r\z"), lambda line: ~is_blank(line))
     return F.when(opens_array(content), elements).otherwise(lines)
 
 

@@ -1,11 +1,9 @@
 """The curated zone: building, updating and publishing it."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.jobs import audits, curation, incremental, syncing
+from brewline.jobs import archiving, audits, curation, incremental, syncing
 from brewline.operators import duplicates
 from brewline.operators.curation import curate_orders as curate
 from brewline.plans.sql_terms import (
@@ -21,10 +19,9 @@ from brewline.schemas import TIME
 from brewline.sources import curated_zone
 from brewline.sources.curated_zone import BY_HOUR, BY_STORE, read_curated
 from brewline.sources.dataset import read_table
+from brewline.sources.raw_zone import read_raw
 from brewline.sources.workspace import work_folder
 
-log = logging.getLogger(__name__)
-
 
 def curate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders that pass the quality filter, with parsed time, revenue, date and hour."""
@@ -37,14 +34,32 @@ CURATE_ORDERS_SQL = f"WITH {CURATED} SELECT {CURATED_COLUMNS} FROM curated"
 def curate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job: rebuild a curated zone from the raw files, and read it back."""
     rebuilt = curation.curate_raw_zone(spark, read_table(spark, data_dir, "raw_files"), work_folder(spark, "curated"))
-    if log.isEnabledFor(logging.INFO):
-        rebuilt.show()
+    rebuilt.show()
     return rebuilt.zone
 
 
 CURATE_RAW_ZONE_SQL = f"WITH {CURATED_FILES} SELECT {CURATED_COLUMNS} FROM curated"
 
 
+def retire_and_reprocess(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-28") -> DataFrame:
+    """Retire old raw files to the archive, rebuild from both zones, and tell what each partition owes the archive."""
+    work, files = work_folder(spark, "retirement"), read_table(spark, data_dir, "raw_files")
+    archive = f"{work}/archive"
+    rebuilt = archiving.retire_and_reprocess(spark, files, archive, f"{work}/quarantine", f"{work}/curated", cutoff)
+    return (
+        order_totals(rebuilt.zone, BY_HOUR)
+        .join(curate(read_raw(spark, archive)).groupBy(*BY_HOUR).count(), list(BY_HOUR), "left")
+        .select(*BY_HOUR, "orders", F.nvl("count", F.lit(0)).alias("archived_orders"), "total_revenue")
+    )
+
+
+RETIRE_AND_REPROCESS_SQL = f"""
+WITH {CURATED_FILES}
+SELECT order_date, order_hour, count(*) AS orders, count(*) FILTER (modified_at < '2026-03-28') AS archived_orders,
+       {TOTAL_REVENUE}
+FROM curated JOIN raw_files USING (path) GROUP BY ALL"""
+
+
 def write_curated(spark: SparkSession, data_dir: str, partition_by: tuple[str, ...] = BY_HOUR) -> DataFrame:
     """Write the curated orders by date and hour, and total each partition as it reads back."""
     zone = work_folder(spark, "curated")

@@ -18,7 +18,7 @@ from brewline.plans.sql_terms import (
     TOTAL_REVENUE,
 )
 from brewline.reports import health
-from brewline.reports.sales import order_totals
+from brewline.reports.sales import order_totals, sales_overview
 from brewline.sources import serving
 from brewline.sources.curated_zone import BY_HOUR, curated_table
 from brewline.sources.dataset import read_table, served_orders, topic_address
@@ -102,6 +102,22 @@ REGISTER_CURATED_SQL = f"""
 WITH {CURATED} SELECT order_date, order_hour, count(*) AS orders, {TOTAL_REVENUE} FROM curated GROUP BY ALL"""
 
 
+def serve_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate by store and date, publish, and answer the sales reports straight from the published files."""
+    work, files = work_folder(spark, "in-place"), read_table(spark, data_dir, "raw_files")
+    return sales_overview(runs.serve_in_place(spark, files, f"{work}/curated", f"{work}/serving", trial_table(spark)))
+
+
+SERVE_IN_PLACE_SQL = f"""
+WITH {CURATED_FILES}
+SELECT CASE WHEN grouping(order_date) = 0 THEN 'partition' WHEN grouping(hour_of_day) = 0 THEN 'hour'
+            WHEN grouping(system) = 0 THEN 'channel'
+            ELSE ['store_drink', 'store', 'drink'][grouping(store_id, drink) + 1] END AS report,
+       store_id, drink, system, hour_of_day, order_date, count(*) AS orders, fsum(price) AS total_price, {TOTAL_REVENUE}
+FROM (SELECT *, hour(order_ts)::INT AS hour_of_day FROM curated)
+GROUP BY GROUPING SETS (store_id, drink, (store_id, drink), system, hour_of_day, (store_id, order_date))"""
+
+
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly run: guard and curate the raw files, publish them, reload the serving table, and read it."""
     table, work = trial_table(spark), work_folder(spark, "refresh")

@@ -1,11 +1,11 @@
-"""The streaming jobs, each run over a stored table to its end and then read back.
-
-``replay`` feeds the table in instalments and restarts the job from its checkpoint for each.
-"""
+"""The streaming jobs, each run over a stored table to its end and then read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brewline.functions.clock import DAY
+from brewline.functions.avro import optional_text
+from brewline.jobs.publishing import publish_orders
+from brewline.operators.joins import lookup_table
 from brewline.plans.sql_terms import (
     ARRIVAL_FOLDERS,
     CURATED,
@@ -19,18 +19,21 @@ from brewline.plans.sql_terms import (
     SUBSCRIPTIONS,
     TOTAL_REVENUE,
 )
-from brewline.schemas import LONG, ORDER, TEXT, schema_of
+from brewline.schemas import BYTES, INT, LONG, ORDER, TEXT, schema_of
 from brewline.sources.curated_zone import read_curated
-from brewline.sources.dataset import read_table, served_orders, topic_address
+from brewline.sources.dataset import read_table, served_orders, stream_table, topic_address
 from brewline.sources.raw_zone import read_landed
 from brewline.sources.topic import read_order_stream
 from brewline.sources.workspace import work_folder
-from brewline.streaming import customers, dashboards, ingest, landing, retries, subscriptions
-from brewline.streaming.replay import replay
+from brewline.streaming import customers, dashboards, ingest, landing, recovery, retries, subscriptions
 from brewline.streaming.runner import follow
 
 _DELIVERED = schema_of(*schema_of(topic_partition=LONG, message_offset=LONG, message_key=TEXT), *ORDER)
 
+_ORDER_WITH_DEVICE = schema_of(
+    *ORDER[:3], optional_text("device_model", source="device.model"), *ORDER[3:], optional_text("note")
+)
+
 
 def tail_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer: subscribe to the topic from its start and deliver each decoded order."""
@@ -46,10 +49,8 @@ TAIL_ORDERS_SQL = f"WITH {MESSAGES} SELECT topic_partition, message_offset, mess
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink: land the topic's orders as JSON by arrival hour, each exactly once across restarts."""
     raw, checkpoint = _job_folders(spark, "ingest")
-    replay(
-        [read_table(spark, data_dir, "order_messages")],
-        lambda messages: ingest.ingest_stream(messages, raw, checkpoint, seconds=None),
-    )
+    messages = stream_table(spark, data_dir, "order_messages")
+    follow(ingest.ingest_stream(messages, raw, checkpoint, seconds=None))
     return read_landed(spark, raw)
 
 
@@ -60,10 +61,8 @@ def resume_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart each subscriber from its own saved position, and tell what it receives from each partition."""
     receipts, checkpoint = _job_folders(spark, "subscriptions")
     commits = read_table(spark, data_dir, "consumer_commits")
-    replay(
-        [read_table(spark, data_dir, "order_messages")],
-        lambda messages: subscriptions.resume_subscription(messages, commits, receipts, checkpoint, seconds=None),
-    )
+    messages = stream_table(spark, data_dir, "order_messages")
+    follow(*subscriptions.resume_subscription(messages, commits, receipts, checkpoint, seconds=None))
     return subscriptions.read_receipts(spark, receipts)
 
 
@@ -75,13 +74,65 @@ FROM subscriptions JOIN inspected USING (topic_partition)
 WHERE coalesce(message_offset >= next_offset, true) GROUP BY ALL"""
 
 
+def deliver_to_subscribers(spark: SparkSession, data_dir: str, newcomer: str = "late_joiner") -> DataFrame:
+    """Hand each subscriber its unread orders, restart with one more, and list all deliveries with saved positions."""
+    outputs, checkpoint = _job_folders(spark, "deliveries")
+    messages, commits = stream_table(spark, data_dir, "order_messages"), read_table(spark, data_dir, "consumer_commits")
+    for joining in ([], [newcomer]):
+        follow(*subscriptions.resume_subscription(messages, commits, outputs, checkpoint, None, joining))
+    saved = subscriptions.read_new_commits(spark, outputs).withColumnRenamed("next_offset", "saved_offset")
+    delivered = subscriptions.read_deliveries(spark, outputs)
+    return delivered.join(lookup_table(saved.drop("committed_at")), ["group_id", "topic_partition"])
+
+
+DELIVER_TO_SUBSCRIBERS_SQL = f"""
+WITH {MESSAGES}, {SUBSCRIPTIONS},
+ends AS (SELECT topic_partition, max(message_offset) + 1 AS saved_offset FROM order_messages GROUP BY ALL)
+SELECT group_id, topic_partition, message_offset, {ORDER_FIELDS}, saved_offset
+FROM (SELECT * FROM subscriptions UNION SELECT 'late_joiner', topic_partition, NULL FROM ends)
+JOIN decoded USING (topic_partition) JOIN ends USING (topic_partition)
+WHERE coalesce(message_offset >= next_offset, true)"""
+
+
+def replay_dead_letters(spark: SparkSession, data_dir: str, later_ids: tuple[int, ...] = (1, 2, 257)) -> DataFrame:
+    """Ingest under schema id 1, accept more ids, replay the quarantine, and tell what became of each message in it."""
+    output, checkpoint = _job_folders(spark, "recovery")
+    messages, raw, quarantine = stream_table(spark, data_dir, "order_messages"), f"{output}/raw", f"{output}/quarantine"
+    follow(recovery.ingest_with_quarantine(messages, raw, quarantine, checkpoint, seconds=None, schema_id=1))
+    return recovery.replay_dead_letters(spark, quarantine, raw, later_ids)
+
+
+REPLAY_DEAD_LETTERS_SQL = f"""
+WITH {MESSAGES},
+replayed AS (
+    SELECT *, CASE WHEN reason <> 'unknown_schema' OR schema_id NOT IN (2, 257) THEN reason
+        WHEN {" OR ".join(f"{name} IS NULL" for name in ORDER.names)} THEN 'bad_body' ELSE 'recovered' END AS outcome,
+        strftime(arrived_at, 'YEAR=%Y/MONTH=%m/DAY=%d/HOUR=%H') AS folder
+    FROM inspected WHERE reason IS NOT NULL)
+SELECT topic_partition, message_offset, outcome, schema_id,
+       {", ".join(f"if(outcome = 'recovered', {name}, NULL) AS {name}" for name in (*ORDER.names, "folder"))}
+FROM replayed"""
+
+
+def evolve_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the submissions in a second schema, and read the mixed topic with an old and a new consumer."""
+    work, versions = work_folder(spark, "evolution"), {1: ORDER, 3: _ORDER_WITH_DEVICE}
+    submissions = read_table(spark, data_dir, "order_submissions")
+    publish_orders(submissions, f"{work}/topic", f"{work}/rejects", schema_id=3, versions=versions)
+    mixed = stream_table(spark, data_dir, "order_messages").union(read_order_stream(spark, f"{work}/topic"))
+    follow(*(ingest.consume_version(mixed, versions, n, f"{work}/{n}", f"{work}/position{n}", None) for n in versions))
+
+    reader = spark.read.schema(schema_of(*_ORDER_WITH_DEVICE, writer_schema=INT, message=BYTES))
+    old, new = (reader.parquet(f"{work}/{number}").withColumn("reader_schema", F.lit(number)) for number in versions)
+    value = F.hex("message").alias("value_hex")
+    return old.union(new).select("reader_schema", "writer_schema", value, *ORDER.names, "device_model", "note")
+
+
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the topic: messages, bytes, orders and failures for every minute."""
     table, checkpoint = _job_folders(spark, "metrics")
-    replay(
-        [read_table(spark, data_dir, "order_messages")],
-        lambda messages: dashboards.batch_metrics(messages, table, checkpoint, seconds=None),
-    )
+    messages = stream_table(spark, data_dir, "order_messages")
+    follow(dashboards.batch_metrics(messages, table, checkpoint, seconds=None))
     return dashboards.read_dashboard(spark, table, dashboards.MESSAGE_METRICS)
 
 
@@ -97,11 +148,8 @@ FROM inspected GROUP BY ALL"""
 def stream_curate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate continuously: take each new raw file once and append its good orders to the curated zone."""
     curated, checkpoint = _job_folders(spark, "curation")
-    replay(
-        [read_table(spark, data_dir, "raw_files")],
-        lambda files: ingest.stream_curate_orders(files, curated, checkpoint, seconds=None),
-        time="modified_at",
-    )
+    files = stream_table(spark, data_dir, "raw_files")
+    follow(ingest.stream_curate_orders(files, curated, checkpoint, seconds=None))
     return read_curated(spark, curated)
 
 
@@ -111,10 +159,8 @@ STREAM_CURATE_ORDERS_SQL = f"WITH {CURATED_FILES} SELECT {CURATED_COLUMNS} FROM
 def stream_hourly_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue for each store and hour straight from the topic, corrected as late orders come in."""
     table, checkpoint = _job_folders(spark, "hourly-revenue")
-    replay(
-        [read_table(spark, data_dir, "order_messages")],
-        lambda messages: dashboards.stream_hourly_store_revenue(messages, table, checkpoint, seconds=None),
-    )
+    messages = stream_table(spark, data_dir, "order_messages")
+    follow(dashboards.stream_hourly_store_revenue(messages, table, checkpoint, seconds=None))
     current = dashboards.read_dashboard(spark, table, dashboards.HOURLY_STORE_REVENUE)
     return current.select("store_id", "hour_start", "orders", "total_revenue")
 
@@ -128,10 +174,8 @@ FROM curated GROUP BY ALL"""
 def stream_sliding_drink_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live demand for each drink over the last hour, moving on every fifteen minutes."""
     table, checkpoint = _job_folders(spark, "drink-demand")
-    replay(
-        [read_table(spark, data_dir, "raw_orders")],
-        lambda orders: dashboards.stream_sliding_drink_demand(orders, table, checkpoint, seconds=None),
-    )
+    orders = stream_table(spark, data_dir, "raw_orders")
+    follow(dashboards.stream_sliding_drink_demand(orders, table, checkpoint, seconds=None))
     return dashboards.read_dashboard(spark, table, dashboards.DRINK_DEMAND)
 
 
@@ -148,10 +192,8 @@ SELECT window_start, drink, count(*) AS orders, sum(quantity)::BIGINT AS cups FR
 def stream_deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the senders' retries from the topic, so that each distinct order passes once."""
     output, checkpoint = _job_folders(spark, "distinct-orders")
-    replay(
-        [read_table(spark, data_dir, "order_messages")],
-        lambda messages: retries.stream_deduplicate_orders(messages, output, checkpoint, seconds=None),
-    )
+    messages = stream_table(spark, data_dir, "order_messages")
+    follow(retries.stream_deduplicate_orders(messages, output, checkpoint, seconds=None))
     return retries.read_distinct_orders(spark, output)
 
 
@@ -162,10 +204,8 @@ def stream_upsert_customer_totals(spark: SparkSession, data_dir: str) -> DataFra
     """Running totals for each customer, started from the served history and updated from the raw orders."""
     table, checkpoint = _job_folders(spark, "customer-totals")
     history = served_orders(spark, data_dir)
-    replay(
-        [read_table(spark, data_dir, "raw_orders")],
-        lambda orders: customers.stream_upsert_customer_totals(orders, history, table, checkpoint, seconds=None),
-    )
+    orders = stream_table(spark, data_dir, "raw_orders")
+    follow(customers.stream_upsert_customer_totals(orders, history, table, checkpoint, seconds=None))
     return customers.read_customer_totals(spark, table)
 
 
@@ -179,10 +219,8 @@ WHERE {HAS_CUSTOMER} GROUP BY ALL"""
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's streamed orders grouped into sessions, which a late order may extend or join."""
     table, checkpoint = _job_folders(spark, "sessions")
-    replay(
-        [read_table(spark, data_dir, "raw_orders")],
-        lambda orders: customers.stream_customer_sessions(orders, table, checkpoint, seconds=None),
-    )
+    orders = stream_table(spark, data_dir, "raw_orders")
+    follow(customers.stream_customer_sessions(orders, table, checkpoint, seconds=None))
     return customers.read_customer_sessions(spark, table)
 
 
@@ -200,10 +238,8 @@ FROM numbered GROUP BY customer_id, nth"""
 def stream_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch topic and raw zone together, and tell for each message whether its order landed within ten minutes."""
     table, checkpoint = _job_folders(spark, "landing-delays")
-    replay(
-        [read_table(spark, data_dir, "order_messages"), read_table(spark, data_dir, "raw_orders")],
-        lambda *streams: landing.stream_landing_delays(*streams, table, checkpoint, seconds=None, period_seconds=DAY),
-    )
+    messages, orders = (stream_table(spark, data_dir, name) for name in ("order_messages", "raw_orders"))
+    follow(landing.stream_landing_delays(messages, orders, table, checkpoint, seconds=None))
     return landing.read_landing_delays(spark, table)
 
 

@@ -9,11 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewline.functions.clock import hour_of_day
+from brewline.functions.clock import hour_of_day, order_date
 from brewline.functions.money import from_cents, money_sum, price_sum, to_cents
 
 DIMENSIONS = ("store_id", "drink", "system")
 
+_OVERVIEW = {
+    "store": ["store_id"],
+    "drink": ["drink"],
+    "store_drink": ["store_id", "drink"],
+    "channel": ["system"],
+    "hour": ["hour_of_day"],
+    "partition": ["store_id", "order_date"],
+}
+
 
 def order_report(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     """A report with the greatest measure first and nulls last. The keys break ties, so the order repeats."""
@@ -128,6 +137,19 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     return cube.select("level", *DIMENSIONS, "orders", "cups", "total_revenue")
 
 
+def sales_overview(orders: DataFrame) -> DataFrame:
+    """Orders, unit prices and revenue by store, drink, both, channel, hour, and store and date, all from one scan."""
+    keys, time = [*DIMENSIONS, "hour_of_day", "order_date"], F.col("order_ts")
+    names = [
+        F.when(F.grouping_id() == sum(2**bit for bit, key in enumerate(reversed(keys)) if key not in grouped), name)
+        for name, grouped in _OVERVIEW.items()
+    ]
+    measures = F.count("*").alias("orders"), price_sum(F.col("price")).alias("total_price"), total_revenue()
+    timed = orders.withColumns({"hour_of_day": hour_of_day(time), "order_date": order_date(time)})
+    totals = timed.groupingSets(list(_OVERVIEW.values()), *keys).agg(F.coalesce(*names).alias("report"), *measures)
+    return totals.select("report", *keys, "orders", "total_price", "total_revenue")
+
+
 def top_drinks_per_store(orders: DataFrame, places: int = 3) -> DataFrame:
     """Each store's most ordered drinks, with their share of its orders that name a drink.
 

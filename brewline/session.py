@@ -2,14 +2,19 @@
 
 from pyspark.sql import SparkSession
 
-_RUNTIME_SETTINGS = {
+RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keyed state then lives on the executors' disks, and a batch checkpoints only its own changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def open_session(app_name: str = "brewline") -> SparkSession:
     """A session with adaptive skew handling on. Master, memory and catalog are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=_RUNTIME_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=RUNTIME_SETTINGS).getOrCreate()

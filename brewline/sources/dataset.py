@@ -19,12 +19,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a dataset as a stream, read where it lies."""
+    return spark.readStream.schema(TABLES[name]).parquet(_stream_address(data_dir, name))
+
+
 def topic_address(data_dir: str) -> str:
-    """The address under which a dataset's stored messages can be subscribed to where they lie."""
-    # A file stream takes a folder or a glob, and the braces make a glob that also fits a single file.
-    return f"{data_dir}/{{order_messages.parquet}}"
+    """The address under which a dataset's stored messages can be subscribed to."""
+    return _stream_address(data_dir, "order_messages")
 
 
 def served_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of a dataset, which the reports and models read."""
     return read_table(spark, data_dir, "served_orders")
+
+
+def _stream_address(data_dir: str, name: str) -> str:
+    # A file stream takes a folder or a glob, and the braces make a glob that also fits a single file.
+    return f"{data_dir}/{{{name}.parquet}}"

@@ -1,16 +1,14 @@
 """Partitioned Parquet folders and the ways in which the jobs change them."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brewline.sources import storage
 
-Partition = tuple[str, ...]
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -29,6 +27,15 @@ def write_partitioned(
     rows.hint("rebalance", *partition_by).write.save(path, file_format, mode, list(partition_by), **options)
 
 
+def in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The rows whose partition values are in a lookup table.
+
+    A comparison on the lookup side lets Spark prune the scan by it, so that other partitions' files stay unopened.
+    """
+    keys = partitions.columns
+    return rows.join(partitions.filter(F.col(keys[0]).cast("string") >= ""), keys, "left_semi")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with ``name=value`` subfolders, which any engine can read.
@@ -44,22 +51,14 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        return self._read_folders([self.path])
-
-    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        """The rows of some partitions, without listing the rest of the table."""
-        folders = sorted({f"{self.path}/{self.partition_by[0]}={partition[0]}" for partition in partitions})
-        return self._read_folders(folders).filter(self.is_in(partitions))
-
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that rows belong to. The list is as long as a folder listing, not as the rows."""
-        names = rows.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct()
-        return [tuple(partition) for partition in names.collect()]
+        if not storage.exists(self.spark, self.path):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("pathGlobFilter", "*.parquet")
+        return reader.parquet(self.path).select(*self.schema.names)
 
-    def is_in(self, partitions: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of the partitions."""
-        name = F.concat_ws("/", *(F.col(column).cast("string") for column in self.partition_by))
-        return name.isin(["/".join(partition) for partition in partitions])
+    def read_partitions(self, partitions: DataFrame) -> DataFrame:
+        """The rows of the partitions that a lookup table names."""
+        return in_partitions(self.read(), partitions)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -73,34 +72,6 @@ class PartitionedTable:
         """Make the rows the whole content of the partitions they belong to, and leave the others alone."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def update_partitions(
-        self,
-        partitions: Collection[Partition],
-        update: Callable[[DataFrame], DataFrame],
-        batch_id: int,
-        undo_folder: str,
-    ) -> None:
-        """Rewrite partitions as a function of their rows, so that repeating a batch does no harm.
-
-        The rows are first copied to the undo folder, which is then marked with the batch id. A repeat starts
-        from that copy, whether the first attempt changed none, some or all of the partitions. Batches must
-        run one after another, and only the latest may be repeated, as Structured Streaming guarantees.
-        """
-        if not partitions:
-            return
-        marker = f"{undo_folder}/_before_batch_{batch_id}"
-        if not storage.exists(self.spark, marker):
-            self.read_partitions(partitions).write.mode("overwrite").parquet(undo_folder)
-            storage.touch(self.spark, marker)
-        self.replace_partitions(update(self.spark.read.schema(self.schema).parquet(undo_folder)))
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        present = [folder for folder in folders if storage.exists(self.spark, folder)]
-        if not present:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.option("pathGlobFilter", "*.parquet").parquet(*present).select(*self.schema.names)
-
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         write_partitioned(rows, self.path, self.partition_by, "parquet", mode, compression="snappy", **options)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.functions.clock import ARRIVAL_PARTITIONS, arrival_partitions, utc_clock
+from brewline.operators.joins import lookup_table
 from brewline.operators.records import (
     DATA_SUFFIX,
     arrival_folders,
@@ -18,22 +19,26 @@ from brewline.operators.records import (
     parse_files,
     parse_records,
     split_records,
+    unmarked,
 )
-from brewline.schemas import ORDER, TEXT, schema_of
-from brewline.sources.partitioned import write_partitioned
-from brewline.sources.stage import Location, file_path, list_objects
+from brewline.schemas import ORDER, RAW_OBJECT, TEXT, TIME, schema_of
+from brewline.sources.partitioned import no_rows, write_partitioned
+from brewline.sources.stage import Folder, Location, file_path, list_objects, open_location
 from brewline.sources.workspace import materialize_measured
 
 # Files up to this size are read in one piece; larger JSON line files are split over tasks.
 WHOLE_FILE_BYTES = 64 * 2**20
 
 # At about 220 bytes a line, this keeps written files below WHOLE_FILE_BYTES.
-JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "maxRecordsPerFile": "200000"}
+RECORDS_PER_FILE = {"maxRecordsPerFile": "200000"}
+JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", **RECORDS_PER_FILE}
 
 _DATA_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
+_LINES = schema_of(path=TEXT, modified_at=TIME, record=TEXT)
 
-# The names that Spark's JSON writer gives its files, which therefore hold one object on each line.
-_SPARK_FILE_NAME = r"\Apart-[0-9]+-[0-9a-f-]{36}[.-]c[0-9]+\.json\z"
+
+class EmptyZoneError(ValueError):
+    """There is no data file to rebuild anything from."""
 
 
 def with_arrival_folders(orders: DataFrame, arrival: Column | None = None) -> DataFrame:
@@ -56,42 +61,43 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return landed.select(*ORDER.names, *(F.col(name).alias(name.lower()) for name in ARRIVAL_PARTITIONS))
 
 
-def read_records(spark: SparkSession, raw: Location, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The ``path``, ``modified_at`` and ``record`` text of every record in the zone's data files."""
-    if isinstance(raw, DataFrame):
-        return split_records(raw.select("path", "modified_at", "content"))
-    files, lines = _files_and_lines(spark, raw, F.lit(True), whole_file_bytes)
+def read_records(
+    spark: SparkSession, raw: Location, whole_file_bytes: int = WHOLE_FILE_BYTES, only: DataFrame | None = None
+) -> DataFrame:
+    """The ``path``, ``modified_at`` and ``record`` text of every record in the zone's data files.
+
+    ``only`` is a lookup table that restricts them by ``path``.
+    """
+    files, lines = _files_and_lines(open_location(spark, raw), whole_file_bytes, only)
     return split_records(files).unionByName(lines)
 
 
 def read_raw(
-    spark: SparkSession, raw: Location, infer: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    raw: Location,
+    infer: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Every record of the zone as a typed row with its path, its arrival folders and ``is_corrupt``.
 
-    Files that Spark wrote go through its JSON reader, which is the fastest way. Others are checked for their
-    layout and read strictly. With ``infer``, Spark instead finds the columns itself, in an extra pass over a
+    The same bytes give the same rows whatever a file's name and size. Raises ``ValueError`` for a data file under a
+    name that Spark cannot read. With ``infer``, Spark instead finds the columns itself, in an extra pass over a
     folder of one-line JSON texts.
     """
-    if isinstance(raw, DataFrame):
-        if infer:
+    if infer:
+        if not isinstance(raw, str):
             raise ValueError("Only a folder can be read with an inferred schema")
-        rows = parse_files(_with_folders(raw.select("path", "content")))
-    elif infer:
         return spark.read.option("pathGlobFilter", f"*{DATA_SUFFIX}").json(raw)
-    else:
-        is_from_spark = F.col("_metadata.file_name").rlike(_SPARK_FILE_NAME)
-        files, lines = _files_and_lines(spark, raw, ~is_from_spark, whole_file_bytes)
-        foreign = parse_files(files).unionByName(parse_records(lines).drop("record")).drop("modified_at")
-        rows = _with_folders(foreign.unionByName(_json_lines(spark, raw, is_from_spark)))
+    files, lines = map(_with_folders, _files_and_lines(open_location(spark, raw), whole_file_bytes, only))
+    rows = parse_files(files).unionByName(parse_records(lines).drop("record"))
     return rows.select("path", *ORDER.names, *(name.lower() for name in ARRIVAL_PARTITIONS), "is_corrupt")
 
 
 def read_raw_batches(spark: SparkSession, raw: Location) -> DataFrame:
     """``read_raw`` for only those files that hold a whole batch as one JSON array."""
-    if not isinstance(raw, DataFrame):
-        raw = _with_origin(spark.read.options(**_DATA_FILE_OPTIONS).text(raw, wholetext=True), "content")
-    return read_raw(spark, raw.filter(opens_array(F.col("content"))))
+    files, _ = _files_and_lines(open_location(spark, raw), WHOLE_FILE_BYTES, None)
+    return read_raw(spark, files.filter(opens_array(unmarked(F.col("content")))))
 
 
 def read_raw_file_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -104,11 +110,12 @@ def read_raw_file_stream(spark: SparkSession, path: str, max_files_per_batch: in
 
 
 def require_raw_files(spark: SparkSession, raw: Location, with_empty: bool = True) -> DataFrame:
-    """One row that tells how much data the zone holds. Raises ``ValueError`` if it holds none.
+    """One row that tells how much data the zone holds. Raises ``EmptyZoneError`` if it holds none.
 
     A rebuild from an empty zone would erase its outputs, so every rebuild calls this first. Without
     ``with_empty``, a folder's empty files are not looked for and so not counted among the ignored objects.
     """
+    raw = open_location(spark, raw)
     stock = list_objects(spark, raw, with_empty).agg(
         F.count_if(is_data_file()).alias("data_files"),
         F.sum(F.when(is_data_file(), F.col("size_bytes"))).alias("data_bytes"),
@@ -117,46 +124,44 @@ def require_raw_files(spark: SparkSession, raw: Location, with_empty: bool = Tru
     )
     stock, found = materialize_measured(stock, data_files=F.sum("data_files"))
     if not found["data_files"]:
-        raise ValueError("The raw zone holds no data file" + (f": {raw}" if isinstance(raw, str) else ""))
+        raise EmptyZoneError("The raw zone holds no data file" + (f": {raw.path}" if isinstance(raw, Folder) else ""))
     return stock
 
 
-def _files_and_lines(spark: SparkSession, path: str, is_wanted: Column, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Small files and arrays with their whole ``content``, and the other files as a ``record`` for each line."""
-    is_large = F.col("_metadata.file_size") > limit
-    lines = spark.read.options(**_DATA_FILE_OPTIONS).text(path, lineSep="\n")
-    lines = lines.filter(is_wanted & is_large & ~is_blank(F.col("value")))
-    is_large_array = F.col("_metadata.file_path").isin(_array_files(lines))
-    files = spark.read.options(**_DATA_FILE_OPTIONS).text(path, wholetext=True)
-    files = files.filter(is_wanted & (~is_large | is_large_array))
-    return _with_origin(files, "content"), _with_origin(lines.filter(~is_large_array), "record")
+def _files_and_lines(raw: Folder | DataFrame, limit: int, only: DataFrame | None) -> list[DataFrame]:
+    """Small files and arrays with their whole ``content``, and large line files as a ``record`` for each line."""
+    parts = (raw, no_rows(raw.sparkSession, _LINES)) if isinstance(raw, DataFrame) else _by_layout(raw, limit)
+    files, lines = (rows if only is None else rows.join(only, "path", "left_semi") for rows in parts)
+    return [files.select(*RAW_OBJECT.names), lines.select(*_LINES.names)]
 
 
-def _json_lines(spark: SparkSession, path: str, is_wanted: Column) -> DataFrame:
-    reader = spark.read.schema(schema_of(*ORDER, _bad_line=TEXT)).options(**_DATA_FILE_OPTIONS)
-    lines = reader.json(path, columnNameOfCorruptRecord="_bad_line", allowNonNumericNumbers=False).filter(is_wanted)
-    # The reader judges only the columns that a query uses. Catalyst cannot prune those inside a filtered array.
-    order = F.explode_outer(F.filter(F.array(F.struct(*ORDER.names)), lambda _: F.col("_bad_line").isNull()))
-    judged = lines.select(file_path().alias("path"), order.alias("_order"))
-    return judged.select("path", "_order.*", F.col("_order").isNull().alias("is_corrupt"))
+def _by_layout(raw: Folder, limit: int) -> tuple[DataFrame, DataFrame]:
+    for hidden in raw.hidden_files.to_pylist():
+        if hidden["path"].endswith(DATA_SUFFIX) and hidden["size_bytes"]:
+            raise ValueError(f"Spark cannot read {hidden['path']}: no name on its path may start with _ or .")
+    files, is_large = raw.files().filter(is_data_file()), F.col("size_bytes") > limit
+    if not files.filter(is_large).count():
+        return files, no_rows(raw.spark, _LINES)
 
+    text = raw.spark.read.options(**_DATA_FILE_OPTIONS).text(raw.path, lineSep="\n")
+    text = text.filter((F.col("_metadata.file_size") > limit) & ~is_blank(F.col("value")))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    layouts = text.select(file_path().alias("path"), place, opens_array(F.col("value")).alias("opens"))
+    first_lines = layouts.groupBy("path").agg(F.min_by("opens", "place").alias("is_array"))
+    arrays = lookup_table(first_lines.filter("is_array").select("path"))
 
-def _with_folders(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(arrival_folders(F.col("path")))
+    # An array cannot be split, so its lines are put together again. No large line file is ever held in one piece.
+    lines = _with_origin(text, "record", place)
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("place", "record")))["record"], "\n")
+    whole = lines.join(arrays, "path", "left_semi").groupBy("path", "modified_at").agg(content.alias("content"))
+    records = lines.join(arrays, "path", "left_anti").withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    return files.filter(~is_large).drop("size_bytes").unionByName(whole), records
 
 
-def _with_origin(text: DataFrame, name: str) -> DataFrame:
-    modified_at = utc_clock(F.col("_metadata.file_modification_time"))
-    return text.select(file_path().alias("path"), modified_at.alias("modified_at"), F.col("value").alias(name))
+def _with_folders(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(arrival_folders(F.col("path")))
 
 
-def _array_files(lines: DataFrame) -> list[str]:
-    """The files whose first line opens an array: a part of the listing, by which the scans are then pruned."""
-    placed = lines.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-        opens_array(F.col("value")).alias("opens_array"),
-    )
-    first = placed.groupBy("file_path").agg(F.min(F.struct("file_block_start", "line", "opens_array")).alias("first"))
-    return [row.file_path for row in first.filter("first.opens_array").select("file_path").collect()]
+def _with_origin(text: DataFrame, name: str, *more: Column) -> DataFrame:
+    modified_at = utc_clock(F.col("_metadata.file_modification_time")).alias("modified_at")
+    return text.select(file_path().alias("path"), modified_at, F.col("value").alias(name), *more)

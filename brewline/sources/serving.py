@@ -1,28 +1,36 @@
 """Orders as catalog tables: the loaded serving table, and the curated zone served in place.
 
-Overwriting a Parquet table removes its rows before the new ones exist. Each load of the serving table
-therefore goes to a new folder under ``<namespace>/<table>_loads``, and one catalog change then points the
-table at it. Readers see the old rows or the new ones, and a failed load changes nothing. Earlier loads stay
-for readers that are still running, until the storage's retention rule expires them.
+Overwriting a Parquet table removes its rows before the new ones exist. Each load of the serving table therefore goes
+to a new folder under ``<namespace>/<table>_loads``, and one catalog change then points the table at it. Readers see
+the old rows or the new ones, and a failed load changes nothing. A load has a subfolder for each week of orders. A
+merge writes only the weeks that it changes, and the table's location is then a glob that also names the others where
+they lie. Nothing is deleted; ``superseded_folders`` tells what a retention rule may expire.
 """
 
+import json
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
+from types import SimpleNamespace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from brewline.functions.clock import DAY, time_slot
 from brewline.operators.curation import serving_projection
 from brewline.operators.duplicates import merge_orders
-from brewline.schemas import CURATED_ORDER, SERVED_ORDER
+from brewline.operators.joins import lookup_table
+from brewline.schemas import SERVED_ORDER
 from brewline.sources import storage
-from brewline.sources.curated_zone import BY_HOUR
-from brewline.sources.workspace import unique_name
+from brewline.sources.curated_zone import BY_HOUR, curated_table
+from brewline.sources.workspace import materialize, unique_name
 
 log = logging.getLogger(__name__)
 
+# The file that completes a load or a registration. It has the table's location, its layout, and each week's load.
+_DEFINITION = "_table.json"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -34,7 +42,7 @@ class Load:
 
 def create_namespace(spark: SparkSession, table: str, location: str | None = None) -> None:
     """Create the table's namespace if it is missing, at a location or else in the session's warehouse folder."""
-    place = "" if location is None else f" LOCATION {_location(spark, location)}"
+    place = "" if location is None else f" LOCATION {storage.sql_location(spark, location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(_namespace(spark, table))}{place}")
 
 
@@ -44,14 +52,14 @@ def create_orders_table(orders: DataFrame, name: str, namespace_location: str |
     create_namespace(spark, name, namespace_location)
     if spark.catalog.tableExists(_quoted(name)):
         raise ValueError(f"The table {name} exists already; reload it instead")
-    folder, load = _write_load(serving_projection(orders), name)
-    _create_table(spark, name, SERVED_ORDER, folder)
+    location, load = _write_load(serving_projection(orders), name, {})
+    _create_table(spark, name, location)
     return load
 
 
 def reload_orders_table(orders: DataFrame, name: str) -> Load:
     """Replace all rows of the serving table with curated or served orders."""
-    return _replace_rows(serving_projection(orders), name)
+    return _replace_rows(serving_projection(orders), name, {})
 
 
 def load_orders_table(orders: DataFrame, name: str, namespace_location: str | None = None) -> Load:
@@ -63,49 +71,110 @@ def load_orders_table(orders: DataFrame, name: str, namespace_location: str | No
 
 def upsert_orders(current: DataFrame, name: str) -> Load:
     """Merge orders, one for each id, into the serving table. The load's rows also have each row's ``action``."""
-    return _replace_rows(merge_orders(current.sparkSession.table(_quoted(name)), current), name)
+    spark = current.sparkSession
+    served, current = spark.table(_quoted(name)), materialize(current.select(*SERVED_ORDER.names))
+    displaced = served.join(lookup_table(current.select("order_id")), "order_id", "left_semi")
+    touched = [row[0] for row in displaced.unionByName(current).select(_week()).distinct().collect()]
+
+    definition = _latest_definition(spark, name)
+    if not definition or definition.partition_by or definition.location != _table_location(spark, name):
+        raise ValueError(f"The table {name} does not show its latest load; reload it first")
+    untouched = {week: load for week, load in definition.weeks.items() if int(week.partition("=")[2]) not in touched}
+    merged = _replace_rows(merge_orders(served.filter(_week().isin(touched)), current), name, untouched)
+    rest = served.filter(~_week().isin(touched)).withColumn("action", F.lit("kept"))
+    return Load(spark.table(_quoted(name)).count(), merged.rows.unionByName(rest))
+
+
+def superseded_folders(spark: SparkSession, name: str) -> list[str]:
+    """The week folders of earlier and failed loads that the serving table no longer reads."""
+    loads, definition = _loads_folder(spark, name), _latest_definition(spark, name)
+    if not definition or definition.location != _table_location(spark, name):
+        return []
+    newest = max(definition.weeks.values(), default="")
+    earlier = [load for load in sorted(storage.children(spark, loads)) if load < newest]
+    weeks = [(week, load) for load in earlier for week in storage.children(spark, f"{loads}/{load}", "week=*")]
+    return [f"{loads}/{load}/{week}" for week, load in weeks if definition.weeks.get(week) != load]
 
 
 def restore_orders_table(spark: SparkSession, name: str) -> None:
-    """Show an in-memory catalog, which starts empty, the latest finished load of an earlier session, if any."""
+    """Show an in-memory catalog, which starts empty, the table as an earlier session loaded or registered it."""
     if spark.conf.get("spark.sql.catalogImplementation") != "in-memory" or spark.catalog.tableExists(_quoted(name)):
         return
     create_namespace(spark, name)
-    loads = _loads_folder(spark, name)
-    for load in sorted(storage.children(spark, loads), reverse=True):
-        if storage.exists(spark, f"{loads}/{load}/_SUCCESS"):
-            _create_table(spark, name, SERVED_ORDER, f"{loads}/{load}")
-            return
+    if definition := _latest_definition(spark, name):
+        _create_table(spark, name, definition.location, tuple(definition.partition_by))
 
 
-def register_curated(spark: SparkSession, path: str, name: str, namespace_location: str | None = None) -> None:
+def register_curated(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    namespace_location: str | None = None,
+    partition_by: tuple[str, ...] = BY_HOUR,
+) -> None:
     """Make the curated zone queryable by name without copying it. Dropping the table leaves the files.
 
-    Calling this again makes partitions visible that were added since.
+    Calling this again makes partitions visible that were added since. Raises ``ValueError`` if the name is that of a
+    table in another place or layout.
     """
     create_namespace(spark, name, namespace_location)
+    location = storage.full_uri(spark, path)
     if not spark.catalog.tableExists(_quoted(name)):
-        _create_table(spark, name, CURATED_ORDER, path, f"PARTITIONED BY ({', '.join(BY_HOUR)})")
+        _create_table(spark, name, location, partition_by)
+        _save_definition(spark, f"{_loads_folder(spark, name)}/{unique_name()}", location, partition_by, {})
+        return
+    layout = tuple(column.name for column in spark.catalog.listColumns(_quoted(name)) if column.isPartition)
+    if (_table_location(spark, name), layout) != (location, curated_table(spark, path, partition_by).partition_by):
+        raise ValueError(f"The table {name} already serves {_table_location(spark, name)} by {layout}; drop it first")
     spark.sql(f"REPAIR TABLE {_quoted(name)} SYNC PARTITIONS")
 
 
-def _replace_rows(rows: DataFrame, name: str) -> Load:
+def _replace_rows(rows: DataFrame, name: str, reused: dict[str, str]) -> Load:
     spark = rows.sparkSession
     if not spark.catalog.tableExists(_quoted(name)):
         raise ValueError(f"There is no table {name}; create it first")
-    folder, load = _write_load(rows, name)
-    spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION {_location(spark, folder)}")
+    location, load = _write_load(rows, name, reused)
+    spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION {storage.sql_location(spark, location)}")
     spark.catalog.refreshTable(_quoted(name))
     return load
 
 
-def _write_load(rows: DataFrame, name: str) -> tuple[str, Load]:
-    spark = rows.sparkSession
-    folder = f"{_loads_folder(spark, name)}/{unique_name()}"
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+def _write_load(rows: DataFrame, name: str, reused: dict[str, str]) -> tuple[str, Load]:
+    """Write a load, and return the location that covers it and the reused weeks of earlier loads."""
+    spark, load, written = rows.sparkSession, unique_name(), Observation()
+    loads = _loads_folder(spark, name)
+    folder = f"{loads}/{load}"
+    rows.observe(written, F.count("*").alias("rows")).withColumn("week", _week()).write.parquet(folder, None, "week")
     log.info("Loaded %d rows for %s", written.get["rows"], name)
-    return folder, Load(written.get["rows"], spark.read.schema(rows.schema).parquet(folder))
+
+    weeks = reused | dict.fromkeys(storage.children(spark, folder, "week=*"), load)
+    by_load = defaultdict(list)
+    for week, holder in sorted(weeks.items()):
+        by_load[holder].append(week)
+    parts = (f"{holder}/{{{'week=*' if holder == load else ','.join(held)}}}" for holder, held in by_load.items())
+    location = storage.full_uri(spark, f"{loads}/{{{','.join(parts)}}}" if weeks else folder)
+    _save_definition(spark, folder, location, (), weeks)
+    return location, Load(written.get["rows"], spark.read.schema(rows.schema).parquet(folder).select(*rows.columns))
+
+
+def _week() -> Column:
+    return F.coalesce(time_slot(F.col("order_ts"), 7 * DAY), F.lit(-1))
+
+
+def _save_definition(spark: SparkSession, folder: str, location: str, layout: tuple[str, ...], weeks: dict) -> None:
+    definition = {"location": location, "partition_by": layout, "weeks": weeks}
+    storage.write_text(spark, f"{folder}/{_DEFINITION}", json.dumps(definition))
+
+
+def _latest_definition(spark: SparkSession, name: str) -> SimpleNamespace | None:
+    loads = _loads_folder(spark, name)
+    files = (f"{loads}/{load}/{_DEFINITION}" for load in sorted(storage.children(spark, loads), reverse=True))
+    latest = next((file for file in files if storage.exists(spark, file)), None)
+    return latest and SimpleNamespace(**json.loads(storage.read_text(spark, latest)))
+
+
+def _table_location(spark: SparkSession, name: str) -> str:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {_quoted(name)} AS JSON").first()[0]).get("location", "")
 
 
 def _loads_folder(spark: SparkSession, name: str) -> str:
@@ -113,9 +182,17 @@ def _loads_folder(spark: SparkSession, name: str) -> str:
     return f"{home}/{name.rpartition('.')[2].lower()}_loads"
 
 
-def _create_table(spark: SparkSession, name: str, schema: StructType, path: str, layout: str = "") -> None:
-    definition = f"({schema.toDDL()}) USING parquet {layout}"
-    spark.sql(f"CREATE TABLE {_quoted(name)} {definition} LOCATION {_location(spark, path)}")
+def _create_table(spark: SparkSession, name: str, location: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Create the serving table or, given a layout, a table of the curated zone."""
+    place = f"LOCATION {storage.sql_location(spark, location)}"
+    if not partition_by:
+        spark.sql(f"CREATE TABLE {_quoted(name)} ({SERVED_ORDER.toDDL()}) USING parquet {place}")
+        return
+    zone = curated_table(spark, location, partition_by)
+    layout = f"PARTITIONED BY ({', '.join(zone.partition_by)})"
+    spark.sql(f"CREATE TABLE {_quoted(name)} ({zone.schema.toDDL()}) USING parquet {layout} {place}")
+    if storage.exists(spark, location):
+        spark.sql(f"REPAIR TABLE {_quoted(name)}")
 
 
 def _namespace(spark: SparkSession, table: str) -> str:
@@ -124,8 +201,3 @@ def _namespace(spark: SparkSession, table: str) -> str:
 
 def _quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _location(spark: SparkSession, path: str) -> str:
-    """A path as a SQL literal. It is made absolute, as the catalog would resolve it against its own folder."""
-    return "'" + storage.full_uri(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,11 @@
 """A stage: a storage location whose files are listed and queried where they lie."""
 
+import re
+from collections.abc import Iterator
+from functools import cached_property
+
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,38 +22,87 @@ JSON_FILES = ".*[.]json"
 
 LISTING = schema_of(path=TEXT, size_bytes=LONG, modified_at=TIME)
 
+# The names under which Hadoop, Spark and this library keep their own records in a folder.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_brewline|\.spark-staging-.*|\..*\.crc")
+
+
+class Folder:
+    """A folder tree that is listed once, however many steps of a job then use it. A missing one is empty."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        self._scan = reader.load(path) if storage.exists(spark, path) else None
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``size_bytes``, ``modified_at`` and ``content`` of the files that a Spark scan reads."""
+        if self._scan is None:
+            return no_rows(self.spark, schema_of(*LISTING, content=TEXT))
+        return self._scan.select(
+            file_path().alias("path"),
+            F.col("length").alias("size_bytes"),
+            utc_clock(F.col("modificationTime")).alias("modified_at"),
+            F.col("content").cast("string"),
+        )
+
+    def indexed_paths(self) -> DataFrame:
+        """The ``path`` of those files and of the empty ones, which a scan passes over. The list stays in the JVM."""
+        java = self.spark._jvm
+        uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(self.files()._jdf.inputFiles())
+        listed = self.spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING()).toDF()
+        return DataFrame(listed, self.spark).select(_plain_path(F.col("value")).alias("path"))
+
+    @cached_property
+    def hidden_files(self) -> pa.Table:
+        """The listing of the files that Spark cannot read since a name on their path starts with ``_`` or ``.``.
+
+        Bookkeeping is left out. The storage's own count of files shows whether there is anything to search for.
+        """
+        found = []
+        if self._scan is not None and not storage.exists(self.spark, f"{self.path}/_spark_metadata"):
+            file_system, top = storage.resolve(self.spark, self.path)
+            own = filter(_BOOKKEEPING.fullmatch, storage.children(self.spark, self.path, "[_.]*"))
+            bookkeeping = sum(storage.count_files(self.spark, f"{self.path}/{name}") for name in own)
+            if storage.count_files(self.spark, self.path) > bookkeeping + len(self._scan._jdf.inputFiles()):
+                found = list(_hidden_below(file_system, top, is_hidden=False))
+        return pa.table(
+            {
+                "path": pa.array([file.getPath().toString() for file in found], pa.string()),
+                "size_bytes": pa.array([file.getLen() for file in found], pa.int64()),
+                "modified_at": pa.array([1000 * file.getModificationTime() for file in found], pa.timestamp("us")),
+            }
+        )
+
+
 # A folder tree, or a table with the ``path``, ``modified_at`` and ``content`` of each stored object.
-Location = str | DataFrame
+Location = str | Folder | DataFrame
+
+
+def open_location(spark: SparkSession, location: Location) -> Folder | DataFrame:
+    """A location in the form that several steps can share without listing it again."""
+    return Folder(spark, location) if isinstance(location, str) else location
 
 
 def list_objects(spark: SparkSession, location: Location, with_empty: bool = True) -> DataFrame:
     """Path, size and UTC modification time of every object at any depth. No file of a folder is opened.
 
-    In a folder, Spark's bookkeeping files, whose names start with ``_`` or ``.``, are not listed. Its empty
-    files have no time, and finding them takes a copy of all paths, so jobs that only want data go without.
+    A folder's bookkeeping files are not listed. Its empty files have no time, and finding them takes a join over all
+    paths, so jobs that only want data go without.
     """
+    location = open_location(spark, location)
     if isinstance(location, DataFrame):
         return location.select("path", F.octet_length("content").cast("long").alias("size_bytes"), "modified_at")
-    if not storage.exists(spark, location):
-        return no_rows(spark, LISTING)
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    scanned = files.select(
-        file_path().alias("path"),
-        F.col("length").alias("size_bytes"),
-        utc_clock(F.col("modificationTime")).alias("modified_at"),
-    )
-    if not with_empty:
-        return scanned
-    # A scan passes over empty files, but the index of paths that Spark has built for it still names them.
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    indexed = spark.createDataFrame(uris).select(_plain_path(F.col("uri")).alias("path"))
-    return indexed.join(scanned, "path", "left").fillna({"size_bytes": 0})
-
-
-def list_stage(spark: SparkSession, location: Location, pattern: str = PARQUET_FILES) -> DataFrame:
+    listed = location.files().drop("content")
+    if with_empty:
+        listed = location.indexed_paths().join(listed, "path", "left").fillna({"size_bytes": 0})
+    return listed.union(spark.createDataFrame(location.hidden_files, LISTING)) if location.hidden_files else listed
+
+
+def list_stage(
+    spark: SparkSession, location: Location, pattern: str = PARQUET_FILES, with_empty: bool = True
+) -> DataFrame:
     """The files of a location, with ``is_selected`` telling whether the whole path matches the pattern."""
-    files = list_objects(spark, location).filter(~F.col("path").endswith("/"))
+    files = list_objects(spark, location, with_empty).filter(~F.col("path").endswith("/"))
     return files.withColumn("is_selected", _matches(F.col("path"), pattern))
 
 
@@ -85,3 +139,15 @@ def _plain_path(uri: Column) -> Column:
 
 def _matches(path: Column, pattern: str) -> Column:
     return path.rlike(rf"\A(?:{pattern})\z")
+
+
+def _hidden_below(file_system: JavaObject, folder: JavaObject, is_hidden: bool) -> Iterator[JavaObject]:
+    for entry in file_system.listStatus(folder):
+        name = entry.getPath().getName()
+        if _BOOKKEEPING.fullmatch(name):
+            continue
+        hides = is_hidden or name.startswith(".") or (name.startswith("_") and "=" not in name)
+        if entry.isDirectory():
+            yield from _hidden_below(file_system, entry.getPath(), hides)
+        elif hides:
+            yield entry

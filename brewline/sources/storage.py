@@ -2,7 +2,8 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a URI."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -20,10 +21,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly under a folder; none if it is missing."""
+def children(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names directly under a folder that match a glob; none if the folder is missing."""
     file_system, folder = resolve(spark, path)
-    return [entry.getPath().getName() for entry in file_system.listStatus(folder)] if file_system.exists(folder) else []
+    if not file_system.exists(folder):
+        return []
+    matching = file_system.listStatus(folder, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return [entry.getPath().getName() for entry in matching]
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files the storage has at or below a path."""
+    file_system, resolved = resolve(spark, path)
+    return file_system.getContentSummary(resolved).getFileCount()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that nothing has yet, making the folders above it."""
+    file_system, destination = resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has itself made in this run."""
+    file_system, folder = resolve(spark, path)
+    file_system.delete(folder, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -32,17 +56,37 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(resolved)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = resolve(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    move(spark, f"{path}.draft", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, resolved = resolve(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path made absolute, with its scheme and without a trailing slash."""
     file_system, resolved = resolve(spark, path)
     return file_system.makeQualified(resolved).toString()
 
 
-def require_apart(spark: SparkSession, first: str, second: str) -> None:
-    """Raise ``ValueError`` if one location lies in the other, so that writing one cannot replace the other."""
-    outer, inner = sorted((f"{full_uri(spark, path).rstrip('/')}/" for path in (first, second)), key=len)
-    if inner.startswith(outer):
-        raise ValueError(f"The locations {first} and {second} must not overlap")
+def sql_location(spark: SparkSession, path: str) -> str:
+    """A path as a SQL literal. It is made absolute, as the catalog would resolve it against its own folder."""
+    return "'" + full_uri(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise ``ValueError`` if one location lies in another, so that writing one cannot replace the other."""
+    for outer, inner in pairwise(sorted(f"{full_uri(spark, path).rstrip('/')}/" for path in paths)):
+        if inner.startswith(outer):
+            raise ValueError(f"The locations {outer} and {inner} must not overlap")
 
 
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, options: Mapping[str, str]) -> DataFrame:
@@ -57,10 +101,9 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, options:
 
 def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
     """The rows that ``write_bucketed`` saved with the same key and number of buckets."""
-    location = full_uri(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     layout = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
     with _passing_table(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {sql_location(spark, path)}")
         return spark.table(name)
 
 

@@ -55,6 +55,11 @@ def read_order_stream(spark: SparkSession, source: str, max_per_batch: int | Non
     return spark.readStream.schema(MESSAGE).options(**limit).parquet(source)
 
 
+def small_batch(source: str) -> int:
+    """A ``max_per_batch`` for a subscriber that handles each batch in one process."""
+    return 1000 if source.startswith(_KAFKA_SCHEME) else 1
+
+
 def topic_writer(messages: DataFrame, target: str) -> DataFrameWriter | DataStreamWriter:
     """A writer that appends a table or a stream of ``key`` and ``value`` to the topic.
 

@@ -71,7 +71,7 @@ def release(*tables: DataFrame) -> None:
     """Remove the folders of results of ``materialize`` that nothing will read again. Other DataFrames are ignored."""
     for table in tables:
         if path := _folders.pop(table, None):
-            _remove(table.sparkSession, path)
+            storage.remove(table.sparkSession, path)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -112,15 +112,10 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_blocks.reset(token)
         for path in made:
-            _remove(spark, path)
+            storage.remove(spark, path)
 
 
 def keep(table: DataFrame) -> DataFrame:
     """Let a result of ``materialize`` outlive the innermost ``temporary_results`` block, in which it was made."""
     _open_blocks.get()[-1].remove(_folders[table])
     return table
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    file_system, folder = storage.resolve(spark, path)
-    file_system.delete(folder, True)

@@ -10,80 +10,59 @@ from brewline.functions.money import money_sum, sum_or_zero
 from brewline.operators.curation import quality_filter, with_revenue
 from brewline.operators.sequences import merge_sessions, session_pieces
 from brewline.reports.sales import total_revenue
-from brewline.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from brewline.sources.partitioned import PartitionedTable
+from brewline.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
+from brewline.sources.journal import Journal
 from brewline.streaming.runner import FLUSH_SECONDS
-from brewline.streaming.upsert import attach, combine_by, keep_current
+from brewline.streaming.upsert import BEFORE_FIRST_BATCH, attach, combine_by, keep_current
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 
-_TOTALS = schema_of(customer_id=TEXT, orders=LONG, total_revenue=DOUBLE, last_order_ts=TIME, bucket=INT)
-_SESSIONS = schema_of(customer_id=TEXT, first_ts=TIME, last_ts=TIME, orders=LONG, cups=LONG, date=DATE)
+_TOTALS = schema_of(customer_id=TEXT, orders=LONG, total_revenue=DOUBLE, last_order_ts=TIME)
+_SESSIONS = schema_of(customer_id=TEXT, first_ts=TIME, last_ts=TIME, orders=LONG, cups=LONG)
 
 
 def stream_upsert_customer_totals(
-    raw_orders: DataFrame,
-    history: DataFrame,
-    path: str,
-    checkpoint: str,
-    seconds: float | None = FLUSH_SECONDS,
-    buckets: int = 16,
+    raw_orders: DataFrame, history: DataFrame, path: str, checkpoint: str, seconds: float | None = FLUSH_SECONDS
 ) -> StreamingQuery:
-    """Keep each customer's orders, revenue and last order time, starting from the served history.
-
-    Customers are hashed into buckets, and a batch rewrites the buckets of its customers. The number of
-    buckets is fixed by the first start. A large bucket is still written by many tasks.
-    """
-    table = _totals_table(raw_orders.sparkSession, path)
-
-    def summarize(orders: DataFrame) -> DataFrame:
-        totals = (
-            orders.filter(has_customer())
-            .groupBy("customer_id")
-            .agg(F.count("*").alias("orders"), total_revenue(), F.max("order_ts").alias("last_order_ts"))
-        )
-        return totals.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
-
-    attach(table, checkpoint, f"{buckets}_buckets", prepare=lambda: table.replace_partitions(summarize(history)))
-    merge = combine_by(["customer_id", "bucket"], {"orders": F.sum, "total_revenue": money_sum, "last_order_ts": F.max})
-    return keep_current(with_revenue(quality_filter(raw_orders)), table, summarize, merge, checkpoint, seconds)
+    """Keep each customer's orders, revenue and last order time. The served history is read on the first start only."""
+    journal = attach(Journal(raw_orders.sparkSession, path, _TOTALS), checkpoint)
+    journal.append(_totals(history), BEFORE_FIRST_BATCH)
+    return keep_current(with_revenue(quality_filter(raw_orders)), journal, _totals, _add_up, checkpoint, seconds)
 
 
 def read_customer_totals(spark: SparkSession, path: str) -> DataFrame:
     """The current totals, one row for each customer."""
-    return _totals_table(spark, path).read().drop("bucket")
+    return _add_up(Journal(spark, path, _TOTALS).read())
 
 
 def stream_customer_sessions(
     raw_orders: DataFrame, path: str, checkpoint: str, seconds: float | None = FLUSH_SECONDS
 ) -> StreamingQuery:
-    """Keep each customer's ordering sessions. A late order extends a session or joins two, however late it is.
-
-    Sessions are stored cut at midnight, so that a batch rewrites only the dates it has orders for.
-    """
-    table, keys = _sessions_table(raw_orders.sparkSession, path), ["customer_id", "date"]
-    attach(table, checkpoint)
-    orders = quality_filter(raw_orders).filter(has_customer()).withColumn("date", F.col("order_ts").cast("date"))
+    """Keep each customer's ordering sessions. A late order extends a session or joins two, however late it is."""
     measures = {"orders": F.count("*"), "cups": sum_or_zero(F.col("quantity"))}
     return keep_current(
-        orders.select(*keys, "order_ts", "quantity"),
-        table,
-        lambda batch: session_pieces(batch, keys, "order_ts", SESSION_GAP_SECONDS, measures),
-        lambda spans: merge_sessions(spans, keys, SESSION_GAP_SECONDS),
+        quality_filter(raw_orders).filter(has_customer()).select("customer_id", "order_ts", "quantity"),
+        Journal(raw_orders.sparkSession, path, _SESSIONS),
+        lambda batch: session_pieces(batch, ["customer_id"], "order_ts", SESSION_GAP_SECONDS, measures),
+        _join_up,
         checkpoint,
         seconds,
     )
 
 
 def read_customer_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """The current sessions, open ones too, with those that cross midnight joined up."""
-    daily = _sessions_table(spark, path).read().drop("date")
-    return merge_sessions(daily, ["customer_id"], SESSION_GAP_SECONDS).drop("session_number")
+    """The current sessions, open ones too."""
+    return _join_up(Journal(spark, path, _SESSIONS).read())
+
+
+def _totals(orders: DataFrame) -> DataFrame:
+    customers = orders.filter(has_customer()).groupBy("customer_id")
+    return customers.agg(F.count("*").alias("orders"), total_revenue(), F.max("order_ts").alias("last_order_ts"))
 
 
-def _totals_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _TOTALS, ("bucket",))
+def _add_up(totals: DataFrame) -> DataFrame:
+    return combine_by(["customer_id"], {"orders": F.sum, "total_revenue": money_sum, "last_order_ts": F.max})(totals)
 
 
-def _sessions_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _SESSIONS, ("date",))
+def _join_up(spans: DataFrame) -> DataFrame:
+    return merge_sessions(spans, ["customer_id"], SESSION_GAP_SECONDS).drop("session_number")

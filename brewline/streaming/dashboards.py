@@ -1,4 +1,4 @@
-"""Live totals by time. Each table is partitioned by date, so a batch rewrites only the dates it has rows for."""
+"""Live totals by time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from brewline.functions.money import money_sum, sum_or_zero
 from brewline.operators.curation import quality_filter, with_revenue
 from brewline.operators.messages import decode_orders, inspect_messages
 from brewline.reports.sales import order_totals
-from brewline.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
-from brewline.sources.partitioned import PartitionedTable
+from brewline.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
+from brewline.sources.journal import Journal, Transform
 from brewline.streaming.runner import FLUSH_SECONDS
-from brewline.streaming.upsert import Transform, attach, combine_by, keep_current
+from brewline.streaming.upsert import combine_by, keep_current
 
 # The first column of each table is its time, and the columns after the keys are sums.
 MESSAGE_METRICS = schema_of(
@@ -88,26 +88,16 @@ def stream_sliding_drink_demand(
 
 def read_dashboard(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current rows of one of these tables."""
-    return _by_date(spark, path, schema).read().drop("date")
-
-
-def _by_date(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
-    return PartitionedTable(spark, path, schema_of(*schema, date=DATE), ("date",))
+    return _add_up(Journal(spark, path, schema).read())
 
 
 def _keep_sums(
     stream: DataFrame, summarize: Transform, schema: StructType, path: str, checkpoint: str, seconds: float | None
 ) -> StreamingQuery:
+    return keep_current(stream, Journal(stream.sparkSession, path, schema), summarize, _add_up, checkpoint, seconds)
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
     adders = {LONG: F.sum, DOUBLE: money_sum}
-    sums = {field.name: adders[field.dataType] for field in schema if field.dataType in adders}
-    keys = [name for name in schema.names if name not in sums]
-    table = _by_date(stream.sparkSession, path, schema)
-    attach(table, checkpoint)
-    return keep_current(
-        stream,
-        table,
-        lambda batch: summarize(batch).withColumn("date", F.col(keys[0]).cast("date")),
-        combine_by([*keys, "date"], sums),
-        checkpoint,
-        seconds,
-    )
+    sums = {field.name: adders[field.dataType] for field in rows.schema if field.dataType in adders}
+    return combine_by([name for name in rows.columns if name not in sums], sums)(rows)

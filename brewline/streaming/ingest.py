@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brewline.functions.clock import ARRIVAL_PARTITIONS
 from brewline.operators.curation import curate_orders
-from brewline.operators.messages import inspect_messages, sound_orders
+from brewline.operators.evolution import Versions, require_compatible
+from brewline.operators.messages import inspect_messages, inspect_versions, sound_orders
 from brewline.operators.records import parse_files
 from brewline.sources.curated_zone import BY_HOUR
 from brewline.sources.raw_zone import JSON_WRITE_OPTIONS, with_arrival_folders
@@ -21,14 +22,27 @@ def tail_orders(
 ) -> StreamingQuery:
     """Deliver each order of the topic, with its position and key, to any of Spark's sinks as it arrives.
 
-    The console shows every order of a batch from one process, so bound the batches of a busy topic.
+    The console shows every order of a batch from one process, so subscribe with ``small_batch`` as the bound.
     """
     if sink == "console":
         sink_options = {"truncate": "false", "numRows": str(2**31 - 1), **sink_options}
-    orders = _counted_orders(messages).drop("arrived_at")
+    orders = _counted_orders(inspect_messages(messages)).drop("arrived_at")
     return start(orders.writeStream.format(sink).options(**sink_options), checkpoint, seconds)
 
 
+def consume_version(
+    messages: DataFrame, versions: Versions, reader: int, path: str, checkpoint: str, seconds: float | None = 1
+) -> StreamingQuery:
+    """Deliver each order of a topic of mixed versions to a folder, in the version that ``reader`` names.
+
+    With its fields come its ``writer_schema`` and the ``message`` as it was sent.
+    """
+    require_compatible(versions)
+    inspected = inspect_versions(messages, versions, versions[reader])
+    orders = _counted_orders(inspected.withColumns({"writer_schema": F.col("schema_id"), "message": F.col("value")}))
+    return start(orders.writeStream.format("parquet").option("path", path), checkpoint, seconds)
+
+
 def ingest_stream(
     messages: DataFrame, raw: str, checkpoint: str, seconds: float | None = FLUSH_SECONDS
 ) -> StreamingQuery:
@@ -36,7 +50,7 @@ def ingest_stream(
 
     The order's own time plays no role, so none is too late. A batch spans few hours and needs no shuffle.
     """
-    landing = with_arrival_folders(_counted_orders(messages), F.col("arrived_at"))
+    landing = with_arrival_folders(_counted_orders(inspect_messages(messages)), F.col("arrived_at"))
     writer = landing.writeStream.format("json").partitionBy(*ARRIVAL_PARTITIONS)
     return start(writer.options(path=raw, **JSON_WRITE_OPTIONS), checkpoint, seconds)
 
@@ -50,11 +64,11 @@ def stream_curate_orders(
     return start(writer.option("path", curated), checkpoint, seconds)
 
 
-def _counted_orders(messages: DataFrame) -> DataFrame:
-    """The orders of a stream of messages. Empty and unreadable messages are counted and skipped."""
+def _counted_orders(inspected: DataFrame) -> DataFrame:
+    """The orders of a stream of inspected messages. Empty and unreadable messages are counted and skipped."""
     reason = F.col("reason")
     counted = with_counters(
-        inspect_messages(messages),
+        inspected,
         orders=F.count_if(reason.isNull()),
         empty=F.count_if(reason == "empty"),
         unreadable=F.count_if(reason != "empty"),

@@ -4,75 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.functions.clock import HOUR, MINUTE, interval, seconds_between, time_slot
+from brewline.functions.clock import MINUTE, seconds_between
 from brewline.operators.joins import as_of_join
 from brewline.operators.messages import decode_orders
 from brewline.schemas import LONG, TEXT, TIME, schema_of
-from brewline.sources.partitioned import PartitionedTable
-from brewline.sources.workspace import cached
-from brewline.streaming.runner import FLUSH_SECONDS, start_batches
-from brewline.streaming.upsert import attach, undo_folder
+from brewline.sources.journal import Journal
+from brewline.streaming.runner import FLUSH_SECONDS
+from brewline.streaming.upsert import keep_current
 
 LANDING_DEADLINE_SECONDS = 10 * MINUTE
 
-_SENT = schema_of(topic_partition=LONG, message_offset=LONG, order_id=TEXT, sent_at=TIME, period=LONG)
-_DELAYS = schema_of(*_SENT, landed_at=TIME)
-_LANDINGS = schema_of(order_id=TEXT, landed_at=TIME, period=LONG)
+# A row is either a message, which was sent, or a raw order, which landed.
+_SIGHTINGS = schema_of(topic_partition=LONG, message_offset=LONG, order_id=TEXT, sent_at=TIME, landed_at=TIME)
 
 
 def stream_landing_delays(
-    messages: DataFrame,
-    raw_orders: DataFrame,
-    path: str,
-    checkpoint: str,
-    seconds: float | None = FLUSH_SECONDS,
-    period_seconds: int = HOUR,
+    messages: DataFrame, raw_orders: DataFrame, path: str, checkpoint: str, seconds: float | None = FLUSH_SECONDS
 ) -> StreamingQuery:
-    """Keep a table that tells for each order message when its order first landed within ten minutes.
+    """Keep a journal of when each order was sent and when it landed.
 
-    A stream-stream join would drop what lags behind its watermark and hold back the newest messages. Here
-    both streams are filed by period of arrival, a landing under each period whose messages it could serve,
-    and a batch matches the periods it touches again. Either stream may therefore run any distance ahead of
-    the other. Periods, which the first start fixes, are best a few batches long.
+    A stream-stream join would drop what lags behind its watermark and hold back the newest messages. Here the two
+    are matched when the journal is read, so either stream may run any distance ahead of the other.
     """
-    spark = messages.sparkSession
-    delays = _delays_table(spark, path)
-    landings = PartitionedTable(spark, f"{checkpoint}/landings", _LANDINGS, ("period",))
-    attach(delays, checkpoint, f"{period_seconds}_seconds")
+    sent = decode_orders(messages).select(*_SIGHTINGS.names[:3], F.col("arrived_at").alias("sent_at"))
+    landed = raw_orders.select("order_id", F.col("arrived_at").alias("landed_at")).dropna()
+    both, journal = sent.unionByName(landed, allowMissingColumns=True), Journal(messages.sparkSession, path, _SIGHTINGS)
+    return keep_current(both, journal, _in_few_files, _in_few_files, checkpoint, seconds)
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            periods = delays.partitions_of(batch)
-            # Only the earliest landing counts, so it does no harm if a repeated batch appends these again.
-            landings.append(batch.filter(F.col("landed_at").isNotNull()))
-            new_messages, landed = batch.filter(F.col("sent_at").isNotNull()), landings.read_partitions(periods)
-            delays.update_partitions(
-                periods,
-                lambda present: _first_landings(present.unionByName(new_messages), landed),
-                batch_id,
-                undo_folder(checkpoint),
-            )
 
-    arrived = F.col("arrived_at")
-    period = time_slot(arrived, period_seconds)
-    earliest_period = time_slot(arrived - interval(LANDING_DEADLINE_SECONDS), period_seconds)
-    sent = decode_orders(messages).withColumns({"sent_at": arrived, "period": period}).select(*_SENT.names)
-    sightings = raw_orders.filter(F.col("order_id").isNotNull()).select(
-        "order_id", arrived.alias("landed_at"), F.explode(F.sequence(earliest_period, period)).alias("period")
-    )
-    return start_batches(sent.unionByName(sightings, allowMissingColumns=True), match, checkpoint, seconds)
+def read_landing_delays(spark: SparkSession, path: str, since: str = "0001-01-01") -> DataFrame:
+    """Each order message since a time with ``landed_at`` and ``delay_seconds``; both null if it has not landed in time.
 
-
-def read_landing_delays(spark: SparkSession, path: str) -> DataFrame:
-    """Each order message with ``landed_at`` and ``delay_seconds``; both null if it has not landed in time."""
+    The time is pushed down to the scan, so a monitor of the last hour reads just that.
+    """
+    sightings, start = Journal(spark, path, _SIGHTINGS).read(), F.lit(since).cast(TIME)
+    sent = sightings.filter(F.col("sent_at") >= start).drop("landed_at")
+    landed = sightings.filter(F.col("landed_at") >= start).select("order_id", "landed_at")
+    matched = as_of_join(sent, landed, ["order_id"], "sent_at", "landed_at", LANDING_DEADLINE_SECONDS, forward=True)
     delay = seconds_between(F.col("sent_at"), F.col("landed_at")).alias("delay_seconds")
-    return _delays_table(spark, path).read().select("topic_partition", "message_offset", "order_id", "landed_at", delay)
-
-
-def _first_landings(sent: DataFrame, landed: DataFrame) -> DataFrame:
-    waiting, keys = sent.select(*_SENT.names), ["period", "order_id"]
-    return as_of_join(waiting, landed, keys, "sent_at", "landed_at", LANDING_DEADLINE_SECONDS, forward=True)
+    return matched.select("topic_partition", "message_offset", "order_id", "landed_at", delay)
 
 
-def _delays_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _DELAYS, ("period",))
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")

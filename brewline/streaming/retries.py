@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.functions.clock import order_date, parse_timestamp
-from brewline.operators.joins import lookup_table
+from brewline.functions.json_text import order_json
 from brewline.operators.messages import decode_orders
-from brewline.schemas import ORDER, TEXT, schema_of
-from brewline.sources.partitioned import PartitionedTable
-from brewline.sources.workspace import cached
-from brewline.streaming.runner import FLUSH_SECONDS, start_batches
+from brewline.schemas import ORDER
+from brewline.streaming.runner import FLUSH_SECONDS, start
 
-_UNDATED = "undated"
+# The copies of one order are first thinned out in this many groups, so that no task receives a flood of them whole.
+_SALTS = 64
 
 
 def stream_deduplicate_orders(
@@ -20,29 +18,16 @@ def stream_deduplicate_orders(
 ) -> StreamingQuery:
     """Append each distinct order of the topic to a folder once, however long after it a retry comes.
 
-    A retry equals its order in all eight fields, so both belong to the same date. Each batch is checked
-    against just those dates of the output, which needs no ever-growing state. That also makes a repeated
-    batch harmless: whatever part of it was written is found there.
+    Spark's keyed state holds a digest of every order, and a batch looks up only its own. That state never expires,
+    so it belongs in RocksDB, which ``open_session`` selects.
     """
-    table = _distinct_orders(messages.sparkSession, path)
-
-    def append_new(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as orders:
-            passed = table.read_partitions(table.partitions_of(orders))
-            # A batch's hashes are usually few enough to broadcast, which spares the output a shuffle.
-            hashes = lookup_table(orders.select(F.xxhash64(*ORDER.names).alias("hash")))
-            alike = passed.join(hashes, F.xxhash64(*ORDER.names) == F.col("hash"), "left_semi")
-            table.append(orders.join(alike, ORDER.names, "left_anti"))
-
-    date = F.nvl(order_date(parse_timestamp(F.col("timestamp"))), F.lit(_UNDATED))
-    dated = decode_orders(messages).select(*ORDER.names, date.alias("order_date"))
-    return start_batches(dated, append_new, checkpoint, seconds)
+    digest = F.unhex(F.sha2(order_json(), 224)).alias("digest")
+    salt = F.pmod(F.xxhash64("topic_partition", "message_offset", "arrived_at"), F.lit(_SALTS)).alias("salt")
+    thinned = decode_orders(messages).select(*ORDER.names, digest, salt).dropDuplicates(["digest", "salt"])
+    distinct = thinned.dropDuplicates(["digest"]).select(*ORDER.names)
+    return start(distinct.writeStream.format("parquet").option("path", path), checkpoint, seconds)
 
 
 def read_distinct_orders(spark: SparkSession, path: str) -> DataFrame:
     """The orders that have passed so far."""
-    return _distinct_orders(spark, path).read().drop("order_date")
-
-
-def _distinct_orders(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, schema_of(*ORDER, order_date=TEXT), ("order_date",))
+    return spark.read.schema(ORDER).parquet(path)

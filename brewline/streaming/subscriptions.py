@@ -1,81 +1,105 @@
-"""Resuming the topic's subscribers, each from its own saved position."""
+"""Serving the topic's subscribers, each from its own saved position.
+
+Like the members of a consumer group, every subscriber has a streaming query and a checkpoint of its own. None can
+hold up another, and one that joins later starts from the beginning without disturbing the rest. A subscriber's folder
+has two journals: the ``orders`` that it was handed, and its ``receipts``, which tell how far it has read.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from brewline.functions.clock import utc_clock
 from brewline.functions.keys import folder_key
-from brewline.operators.messages import inspect_messages
-from brewline.operators.offsets import saved_positions, unread_blocks
-from brewline.schemas import LONG, TEXT, schema_of
-from brewline.sources.partitioned import PartitionedTable
+from brewline.operators.messages import SchemaIds, inspect_messages, sound_orders
+from brewline.operators.offsets import saved_positions
+from brewline.schemas import LONG, ORDER, TEXT, TIME, schema_of
+from brewline.sources import storage
+from brewline.sources.journal import Journal, read_journals
 from brewline.sources.workspace import cached
 from brewline.streaming.runner import FLUSH_SECONDS, start_batches
-from brewline.streaming.upsert import attach, combine_by, merge_batch
+from brewline.streaming.upsert import BEFORE_FIRST_BATCH, attach, combine_by
 
+_POSITIONS = schema_of(topic_partition=LONG, next_offset=LONG)
+_DELIVERIES = schema_of(*schema_of(group_id=TEXT, topic_partition=LONG, message_offset=LONG), *ORDER)
 _RECEIPTS = schema_of(
-    group_id=TEXT,
-    topic_partition=LONG,
-    messages=LONG,
-    orders=LONG,
-    first_offset=LONG,
-    last_offset=LONG,
-    subscriber=TEXT,
+    group_id=TEXT, topic_partition=LONG, messages=LONG, orders=LONG, first_offset=LONG, last_offset=LONG, saved_at=TIME
 )
 
 
 def resume_subscription(
-    messages: DataFrame, commits: DataFrame, path: str, checkpoint: str, seconds: float | None = FLUSH_SECONDS
-) -> StreamingQuery:
-    """Give each subscriber in a commit log the rest of the topic, and keep account of what each received.
+    messages: DataFrame,
+    commits: DataFrame,
+    path: str,
+    checkpoint: str,
+    seconds: float | None = FLUSH_SECONDS,
+    joining: Iterable[str] = (),
+    schema_id: SchemaIds = None,
+) -> list[StreamingQuery]:
+    """Hand the rest of the topic's orders to each subscriber in a commit log, and to those ``joining``.
 
-    A subscriber starts at its saved position in each partition, or at the earliest offset where it has none.
-    The topic is read and decoded once for all of them, and each has its own folder of receipts. The starting
-    positions are fixed on first start, so later commits cannot make a restart skip or repeat a message.
+    A subscriber starts at its saved position in each partition, or at the earliest offset where it has none. Earlier
+    messages are not decoded. Its starting positions are fixed on its first start, so later commits cannot make a
+    restart skip or repeat a message.
     """
     spark = messages.sparkSession
-    table = _receipts_table(spark, path)
-    saved, fixed = saved_positions(commits), f"{checkpoint}/starting_positions"
-    attach(table, checkpoint, prepare=lambda: saved.write.mode("overwrite").parquet(fixed))
-    positions = spark.read.schema(saved.schema).parquet(fixed)
-    add_up = combine_by(
-        ["subscriber", "group_id", "topic_partition"],
-        {"messages": F.sum, "orders": F.sum, "first_offset": F.min, "last_offset": F.max},
-    )
+    newcomers = spark.range(1).select(F.explode(F.lit(list(joining)).cast("array<string>")))
+    groups = commits.select("group_id").union(newcomers).distinct()
+    queries = []
+    for group, key in groups.select("group_id", F.concat(F.lit("group-"), folder_key(F.col("group_id")))).collect():
+        starts = Journal(spark, f"{checkpoint}/{key}/start", _POSITIONS)
+        starts.append(saved_positions(commits.filter(F.col("group_id") == group)), BEFORE_FIRST_BATCH)
+        # The broadcast side has one row for each partition of the topic.
+        placed = messages.join(F.broadcast(starts.read()), "topic_partition", "left")
+        unread = inspect_messages(placed.filter("next_offset IS NULL OR message_offset >= next_offset"), schema_id)
+        queries.append(_serve(group, unread, f"{path}/{key}", f"{checkpoint}/{key}", seconds))
+    return queries
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The orders that each subscriber has been handed, with their place on the topic."""
+    return _of_all_subscribers(spark, path, "orders", _DELIVERIES)
+
+
+def read_receipts(spark: SparkSession, path: str) -> DataFrame:
+    """How many messages and orders each subscriber has received from each partition, and between which offsets."""
+    return _add_up(_of_all_subscribers(spark, path, "receipts", _RECEIPTS)).drop("saved_at")
+
+
+def read_new_commits(spark: SparkSession, path: str) -> DataFrame:
+    """The positions that the subscribers have saved with their latest batches, as rows of a commit log."""
+    receipts = _add_up(_of_all_subscribers(spark, path, "receipts", _RECEIPTS))
+    next_offset = (F.col("last_offset") + 1).alias("next_offset")
+    return receipts.select("group_id", "topic_partition", next_offset, F.col("saved_at").alias("committed_at"))
+
+
+def _serve(group: str, inspected: DataFrame, path: str, checkpoint: str, seconds: float | None) -> StreamingQuery:
+    orders = attach(Journal(inspected.sparkSession, f"{path}/orders", _DELIVERIES), checkpoint)
+    receipts = Journal(inspected.sparkSession, f"{path}/receipts", _RECEIPTS)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            blocks = unread_blocks(
-                batch,
-                positions,
+            orders.append(sound_orders(batch), batch_id)
+            received = batch.groupBy("group_id", "topic_partition").agg(
                 F.count("*").alias("messages"),
-                F.count_if("is_order").alias("orders"),
+                F.count_if(F.isnull("reason")).alias("orders"),
                 F.min("message_offset").alias("first_offset"),
                 F.max("message_offset").alias("last_offset"),
             )
-            received = blocks.filter("is_unread").withColumn("subscriber", folder_key(F.col("group_id")))
-            merge_batch(table, add_up(received), add_up, batch_id, checkpoint)
+            receipts.append(received.withColumn("saved_at", utc_clock(F.current_timestamp())), batch_id)
+        receipts.compact(_add_up)
 
-    is_order = F.col("reason").isNull().alias("is_order")
-    inspected = inspect_messages(messages).select("topic_partition", "message_offset", is_order)
-    return start_batches(inspected, deliver, checkpoint, seconds)
+    return start_batches(inspected.drop("value").withColumn("group_id", F.lit(group)), deliver, checkpoint, seconds)
 
 
-def read_receipts(spark: SparkSession, path: str) -> DataFrame:
-    """What each subscriber has received from each partition."""
-    return _receipts_table(spark, path).read().drop("subscriber")
-
-
-def read_new_commits(spark: SparkSession, path: str) -> DataFrame:
-    """The positions that the subscribers have reached, as rows to add to the commit log."""
-    return read_receipts(spark, path).select(
-        "group_id",
-        "topic_partition",
-        (F.col("last_offset") + 1).alias("next_offset"),
-        utc_clock(F.current_timestamp()).alias("committed_at"),
-    )
+def _add_up(receipts: DataFrame) -> DataFrame:
+    measures = {"messages": F.sum, "orders": F.sum, "first_offset": F.min, "last_offset": F.max, "saved_at": F.max}
+    return combine_by(["group_id", "topic_partition"], measures)(receipts)
 
 
-def _receipts_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, _RECEIPTS, ("subscriber",))
+def _of_all_subscribers(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    journals = (Journal(spark, f"{path}/{key}/{name}", schema) for key in storage.children(spark, path))
+    return read_journals(spark, journals, schema)

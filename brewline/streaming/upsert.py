@@ -1,8 +1,8 @@
 """Result tables that a stream keeps current.
 
-No order is too late for these jobs, so a watermark cannot bound their state, and Spark's state store would
-grow for ever. The result table itself is the state instead: each batch is aggregated alone and merged into
-the partitions it touches. Executors hold nothing between batches, and losing one loses nothing.
+No order is too late for these jobs, so a watermark cannot bound their state. Instead each batch is aggregated alone
+and appended to a journal, and readers merge its entries. A batch thus costs what it holds, however large the table
+is. Executors hold nothing between batches, and losing one loses nothing.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,31 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewline.sources import storage
-from brewline.sources.partitioned import PartitionedTable
-from brewline.sources.workspace import cached
+from brewline.sources.journal import Journal, Transform
 from brewline.streaming.runner import start_batches
 
-Transform = Callable[[DataFrame], DataFrame]
+# The step under which a journal holds what was there before its stream's first batch.
+BEFORE_FIRST_BATCH = -1
 
 
-def attach(
-    table: PartitionedTable, checkpoint: str, layout: str = "plain", prepare: Callable[[], None] = lambda: None
-) -> None:
-    """Tie a table to the checkpoint of its stream, calling ``prepare`` before the first start.
+def attach(journal: Journal, checkpoint: str) -> Journal:
+    """Tie a journal to the checkpoint of its stream, whose batch ids number its entries.
 
-    Raises ``ValueError`` for a table that another checkpoint has filled, whose rows would be counted again,
-    and for a layout other than that of the first start, in which rows would not be found.
+    Raises ``ValueError`` for a journal that another checkpoint has filled.
     """
-    spark, folder = table.spark, f"{checkpoint}/layout"
-    started_as = storage.children(spark, folder)
-    if not started_as:
-        if storage.children(spark, table.path) and not storage.exists(spark, f"{checkpoint}/preparing"):
-            raise ValueError(f"{table.path} is not empty and does not belong to the checkpoint {checkpoint}")
-        storage.touch(spark, f"{checkpoint}/preparing")
-        prepare()
-        storage.touch(spark, f"{folder}/{layout}")
-    elif started_as != [layout]:
-        raise ValueError(f"{table.path} was started with the layout {started_as[0]}, not {layout}")
+    spark, marker = journal.spark, f"{checkpoint}/attached"
+    if not storage.exists(spark, marker):
+        if storage.children(spark, journal.path):
+            raise ValueError(f"{journal.path} is not empty and does not belong to the checkpoint {checkpoint}")
+        storage.touch(spark, marker)
+    return journal
 
 
 def combine_by(keys: Sequence[str], measures: Mapping[str, Callable[[Column], Column]]) -> Transform:
@@ -45,33 +38,14 @@ def combine_by(keys: Sequence[str], measures: Mapping[str, Callable[[Column], Co
     return lambda rows: rows.groupBy(*keys).agg(*aggregates)
 
 
-def merge_batch(table: PartitionedTable, changes: DataFrame, merge: Transform, batch_id: int, checkpoint: str) -> None:
-    """Merge a batch's rows with those of the partitions they belong to. A repeated batch is not added twice."""
-    with cached(changes):
-        table.update_partitions(
-            table.partitions_of(changes),
-            lambda present: merge(present.unionByName(changes)),
-            batch_id,
-            undo_folder(checkpoint),
-        )
-
-
 def keep_current(
-    stream: DataFrame,
-    table: PartitionedTable,
-    summarize: Transform,
-    merge: Transform,
-    checkpoint: str,
-    seconds: float | None,
+    stream: DataFrame, journal: Journal, summarize: Transform, merge: Transform, checkpoint: str, seconds: float | None
 ) -> StreamingQuery:
-    """Start a query that turns each batch into rows of an attached table and merges them into it."""
+    """Start a query that appends the summary of each batch to a journal, and now and then merges recent entries."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, summarize(batch), merge, batch_id, checkpoint)
+        journal.append(summarize(batch), batch_id)
+        journal.compact(merge)
 
+    attach(journal, checkpoint)
     return start_batches(stream, apply, checkpoint, seconds)
-
-
-def undo_folder(checkpoint: str) -> str:
-    """Where a job keeps the rows that its latest batch replaces. It belongs with the checkpoint's batch ids."""
-    return f"{checkpoint}/undo"

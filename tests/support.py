@@ -128,15 +128,15 @@ def data_files(folder: Path | str) -> set[Path]:
 
 
 @contextmanager
-def crash_after(step: str) -> Iterator[None]:
-    """Make the block fail just after a method of ``PartitionedTable`` has done its work."""
-    work = getattr(PartitionedTable, step)
+def crash_after(step: str, owner: object = PartitionedTable) -> Iterator[None]:
+    """Make the block fail just after a function of a class or module has done its work."""
+    work = getattr(owner, step)
 
-    def work_then_crash(*arguments):
-        work(*arguments)
+    def work_then_crash(*arguments, **options):
+        work(*arguments, **options)
         raise OSError("crash made up for the test")
 
-    with mock.patch.object(PartitionedTable, step, work_then_crash), pytest.raises(Exception, match="crash made up"):
+    with mock.patch.object(owner, step, work_then_crash), pytest.raises(Exception, match="crash made up"):
         yield
 
 

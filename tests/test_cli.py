@@ -6,10 +6,12 @@ import pytest
 
 from brewline.cli import build_parser, run
 from brewline.commands import COMMANDS
+from brewline.operators.messages import SCHEMA_IDS_SETTING
 from brewline.schemas import ORDER
 from brewline.sources.dataset import TABLES, read_table, served_orders
+from brewline.sources.raw_zone import read_raw
 from brewline.sources.serving import create_orders_table
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, overridden
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +63,7 @@ def test_from_a_backfill_to_the_archive(spark, brewline, table, tmp_path):
     brewline("register-table {here}/curated {table}")
     assert spark.table(table).count() == spark.read.parquet(str(tmp_path / "streamed")).count() > 0
     assert "HOUR=23" in brewline("compact {here}/raw {here}/archive {here}/quarantine")
+    assert "HOUR=23" in brewline("retire {here}/raw {here}/archive {here}/quarantine {here}/rebuilt 2100-01-01")
 
 
 @pytest.mark.parametrize(
@@ -72,7 +75,7 @@ def test_from_a_backfill_to_the_archive(spark, brewline, table, tmp_path):
         "export {table} {here}/out",
         "dead-letters {order_messages} {here}/out",
         "quality-rejects {raw_orders} {here}/out",
-        "reconcile {order_messages} {raw_orders} {here}/out",
+        "reconcile {order_messages} {raw_orders} {here}/faults --output {here}/out",
         "lag {order_messages} {consumer_commits} --output {here}/out",
         "resume {order_messages} {consumer_commits} {here}/out {here}/checkpoint --drain",
         "live metrics {order_messages} {here}/out {here}/checkpoint --drain",
@@ -88,6 +91,28 @@ def test_a_command_writes_its_output(spark, awkward_dir, brewline, table, tmp_pa
     assert data_files(tmp_path / "out")
 
 
+def test_another_schema_id_reaches_producers_and_consumers(spark, brewline, tmp_path):
+    (tmp_path / "schemas.json").write_text(f'{{"7": {brewline("avro-schema")}}}')
+    with overridden(spark, {SCHEMA_IDS_SETTING: "1"}):
+        brewline("publish-orders {order_submissions} {here}/topic {here}/rejects --schema-id 7")
+        brewline("consume {here}/topic {here}/schemas.json {here}/seen {here}/position --drain --schema-id 7")
+        brewline("ingest {here}/topic {here}/raw {here}/sink --drain --quarantine {here}/dead --schema-id 1")
+        assert read_raw(spark, str(tmp_path / "raw")).count() == 0
+        assert "recovered" in brewline("replay {here}/dead {here}/raw --schema-id 1 --schema-id 7")
+    published, seen = (spark.read.parquet(str(tmp_path / name)).count() for name in ("topic", "seen"))
+    assert published == seen == read_raw(spark, str(tmp_path / "raw")).count() > 0
+
+
+def test_the_store_layout_is_served_in_place_and_remembered(spark, brewline, table):
+    brewline("land {raw_orders} {here}/raw")
+    assert "order_ts" in brewline("serve {here}/raw {here}/curated {here}/serving {table}")
+    spark.sql(f"DROP TABLE {table}")
+    assert brewline("report store_performance {table}") == brewline("report store_performance {here}/serving")
+    assert "north" in brewline("preview {here}/serving")
+    actions = brewline("publish-curated {here}/curated {here}/serving --partition-by store_id,order_date")
+    assert "unchanged" in actions and "replaced" not in actions
+
+
 def test_raw_orders_are_merged_into_a_table(spark, awkward_dir, brewline, table):
     create_orders_table(served_orders(spark, awkward_dir).limit(0), table)
     brewline("upsert-table {raw_orders} {table}")

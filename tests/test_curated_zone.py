@@ -8,6 +8,7 @@ from brewline.jobs.curation import curate_raw_zone
 from brewline.jobs.incremental import incremental_curation
 from brewline.jobs.syncing import publish_curated
 from brewline.operators.curation import curate_orders, quality_rejects
+from brewline.plans import curated as curated_plans
 from brewline.schemas import ORDER, RAW_ORDER
 from brewline.sources.curated_zone import BY_STORE, read_curated, read_store, write_curated
 from brewline.sources.dataset import read_table
@@ -136,6 +137,21 @@ def test_an_incremental_run_rewrites_only_partitions_that_get_orders(spark, tmp_
     assert data_files(zone) == current
 
 
+def test_an_order_that_appears_behind_later_arrivals_is_still_added(spark, tmp_path):
+    zone, state = str(tmp_path / "curated"), str(tmp_path / "state")
+    times = ["2026-03-26 08:10", "2026-03-28 08:00", "2026-03-28 08:00", "2026-03-26 08:05", "2026-03-01 00:00"]
+    orders = [raw_order(time, order_id=f"o{number}") for number, time in enumerate(times)]
+    incremental_curation(frame(spark, orders[:2], RAW_ORDER), zone, state)
+    added = incremental_curation(frame(spark, orders, RAW_ORDER), zone, state)
+    assert_rows(added, curate_orders(frame(spark, orders[2:], RAW_ORDER)))
+    assert_rows(read_curated(spark, zone), curate_orders(frame(spark, orders, RAW_ORDER)))
+
+
+def test_the_batch_job_reports_at_any_log_level(spark, awkward_dir, capsys):
+    curated_plans.curate_raw_zone(spark, awkward_dir)
+    assert capsys.readouterr().out.count("total_revenue") == 3
+
+
 def test_incremental_runs_can_take_over_from_a_full_rebuild(spark, tmp_path):
     orders, zone = frame(spark, [raw_order()], RAW_ORDER), str(tmp_path / "curated")
     write_curated(curate_orders(orders), zone)
@@ -143,7 +159,7 @@ def test_incremental_runs_can_take_over_from_a_full_rebuild(spark, tmp_path):
     assert_rows(read_curated(spark, zone), curate_orders(orders))
 
 
-@pytest.mark.parametrize("step", ["partitions_of", "replace_partitions"])
+@pytest.mark.parametrize("step", ["read_partitions", "replace_partitions"])
 def test_a_stopped_incremental_run_is_finished_by_the_next(spark, tmp_path, step):
     zone, state = str(tmp_path / "curated"), str(tmp_path / "state")
     arrivals = [raw_order(f"2026-03-2{day} 08:00") for day in (6, 7, 8)]

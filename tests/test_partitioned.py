@@ -1,10 +1,9 @@
 """Changing partitioned folders."""
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
+from brewline.operators.joins import lookup_table
 from brewline.schemas import LONG, schema_of
 from brewline.sources.partitioned import PartitionedTable
 from tests.support import assert_rows, data_files, overridden, write_files
@@ -15,18 +14,11 @@ def totals(spark, tmp_path):
     return PartitionedTable(spark, str(tmp_path / "totals"), schema_of(total=LONG, part=LONG), ("part",))
 
 
-def test_a_repeated_update_restores_a_partition_that_was_lost_halfway(spark, totals, tmp_path):
-    def add_ten(batch_id):
-        touched, undo = [("0",), ("1",)], str(tmp_path / "undo")
-        totals.update_partitions(touched, lambda rows: rows.withColumn("total", rows.total + 10), batch_id, undo)
-
+def test_only_the_files_of_the_named_partitions_are_opened(spark, totals, tmp_path):
     totals.append(spark.range(3).selectExpr("1 AS total", "id AS part"))
-    add_ten(0)
-    shutil.rmtree(tmp_path / "totals" / "part=1")
-    add_ten(0)
-    assert_rows(totals.read(), [(11, 0), (11, 1), (1, 2)])
-    add_ten(1)
-    assert_rows(totals.read(), [(21, 0), (21, 1), (1, 2)])
+    for file in (tmp_path / "totals" / "part=2").glob("part-*"):
+        file.write_text("damaged for the test")
+    assert_rows(totals.read_partitions(lookup_table(spark.range(2).toDF("part"))), [(0, 1), (1, 1)])
 
 
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, totals):

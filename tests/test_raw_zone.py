@@ -3,17 +3,16 @@
 import json
 import uuid
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.jobs.archiving import compact_raw_zone, export_order_json, read_archive
+from brewline.jobs.archiving import export_order_json
 from brewline.operators.curation import curate_orders, serving_projection
 from brewline.operators.records import infer_raw_schema
 from brewline.plans import raw as raw_plans
 from brewline.plans import steps
-from brewline.schemas import ORDER, RAW_ORDER
+from brewline.schemas import ORDER, RAW_OBJECT, RAW_ORDER
 from brewline.sources.dataset import read_table, served_orders
 from brewline.sources.raw_zone import land_raw, read_landed, read_raw, read_raw_batches, read_records, require_raw_files
 from brewline.sources.stage import JSON_FILES, list_stage
@@ -64,13 +63,35 @@ def test_files_read_in_pieces_give_the_same_rows(spark, unpacked):
     assert_rows(read_raw(spark, unpacked, whole_file_bytes=100), read_raw(spark, unpacked))
 
 
-@pytest.mark.parametrize("columns", [["*"], ["drink"], ["is_corrupt"]])
-def test_files_that_spark_wrote_are_judged_like_any_others(spark, tmp_path, columns):
-    changes = [{}, {"quantity": 2.0}, {"price": "NaN"}, {"customer_id": 17, "till": {"number": 6}}, {"price": None}]
-    content = "\n".join([*(json.dumps(order(**change)) for change in changes), "{}", LINE[:40]])
-    ours = write_files(tmp_path / "ours", {f"{HOUR}/part-00000-{uuid.UUID(int=1)}.c000.json": content})
-    theirs = write_files(tmp_path / "theirs", {f"{HOUR}/a.json": content})
-    assert_rows(*(read_raw(spark, zone).drop("path").select(*columns) for zone in (ours, theirs)))
+def test_the_same_bytes_give_the_same_rows_under_any_name_and_size(spark, tmp_path):
+    sound_and_corrupt = {
+        json.dumps([order(), order()], indent=2): (2, 0),
+        json.dumps([order(), order(quantity=2.0), order(price="NaN"), LINE]): (2, 2),
+        LINE.replace('"', "'"): (0, 1),
+        f"{LINE} junk\r\n{LINE}\r": (1, 1),
+        f"\ufeff{LINE}\n{LINE}": (2, 0),
+        f"\ufeff\n[{LINE},\r\n{LINE}]": (2, 0),
+    }
+    names = ["a.json", f"part-00000-{uuid.UUID(int=1)}.c000.json"]
+    files = {f"{number}/{name}": content for number, content in enumerate(sound_and_corrupt) for name in names}
+    zone = write_files(tmp_path, files)
+    from_table = read_raw(spark, frame(spark, [{"path": p, "content": c} for p, c in files.items()], RAW_OBJECT))
+    counts = from_table.groupBy("path").agg(F.count_if(~F.col("is_corrupt")), F.count_if("is_corrupt"))
+    assert_rows(counts, [(path, *sound_and_corrupt[content]) for path, content in files.items()])
+    for limit in (10, 10**6):
+        assert_rows(relative(read_raw(spark, zone, whole_file_bytes=limit), zone), from_table)
+
+
+def test_files_that_spark_hides_are_listed_and_never_skipped_silently(spark, tmp_path):
+    zone = write_files(tmp_path, {"a/b.json": LINE, "a/.notes.txt": "x", "_SUCCESS": "", "a/_temporary/c.json": LINE})
+    assert require_raw_files(spark, zone).select("data_files", "ignored_objects").first() == (1, 1)
+    assert read_raw(spark, zone).count() == 1
+
+    write_files(tmp_path, {"_late/c.json": LINE, "a/.d.json": LINE})
+    listed = relative(list_stage(spark, zone), zone).select("path")
+    assert_rows(listed, [("a/b.json",), ("a/.notes.txt",), ("_late/c.json",), ("a/.d.json",)])
+    with pytest.raises(ValueError, match="cannot read"):
+        read_raw(spark, zone)
 
 
 def test_one_mistyped_element_leaves_its_neighbours_sound(spark, tmp_path):
@@ -123,29 +144,6 @@ def test_without_an_arrival_time_orders_land_in_the_current_utc_hour(spark, tmp_
     assert f"{before:%Y%m%d%H}" <= folder <= f"{datetime.now(UTC):%Y%m%d%H}"
 
 
-def test_compaction_keeps_folders_and_fields_and_can_be_repeated(spark, tmp_path):
-    rich = order(till={"number": 6}, drink="two\nlines")
-    files = {f"orders/{HOUR}/{number}.json": json.dumps([rich, json.dumps(rich, indent=1)]) for number in range(20)}
-    files |= {f"orders/{HOUR}/cut.json": LINE[:30], "loose/a.json": LINE}
-    zone, archive, quarantine = write_files(tmp_path / "raw", files), tmp_path / "archive", str(tmp_path / "quarantine")
-    for _ in range(2):
-        account = compact_raw_zone(spark, zone, str(archive), quarantine).drop("bytes_in")
-        assert_rows(account, [(f"orders/{HOUR}", 21, 40, 1), ("loose", 1, 1, 0)])
-
-    (compacted,) = (archive / "orders" / HOUR).glob("part-*")
-    assert [json.loads(line) for line in compacted.read_text().splitlines()] == [rich] * 40
-    assert read_archive(spark, str(archive)).count() == 41
-    set_aside = relative(spark.read.parquet(quarantine), zone).select("path", "record")
-    assert_rows(set_aside, [(f"orders/{HOUR}/cut.json", LINE[:30])])
-    assert {str(path.relative_to(zone)): path.read_text() for path in Path(zone).rglob("*.*")} == files
-
-
-def test_compaction_refuses_to_write_into_the_raw_zone(spark, tmp_path):
-    zone = write_files(tmp_path / "raw", {"a.json": LINE})
-    with pytest.raises(ValueError, match="overlap"):
-        compact_raw_zone(spark, zone, f"{zone}/archive", str(tmp_path / "quarantine"))
-
-
 def test_exported_json_gives_back_every_value(spark, data_dir):
     wire = [row | {"timestamp": row["order_ts"].isoformat()} for row in stored_rows(data_dir, "served_orders")]
     lines = raw_plans.export_order_json(spark, data_dir).collect()

@@ -14,6 +14,7 @@ from brewline.sources.serving import (
     register_curated,
     reload_orders_table,
     restore_orders_table,
+    superseded_folders,
     upsert_orders,
 )
 from brewline.sources.stage import read_stage
@@ -105,6 +106,26 @@ def test_a_merge_replaces_all_rows_of_an_id_and_can_be_repeated(spark, table):
     assert_rows(spark.table(table), served(spark, "a", "a").union(changes))
 
 
+def test_a_small_merge_leaves_the_files_of_other_weeks_alone(spark, table):
+    weeks = [served(spark, f"w{day}", order_ts=f"2026-03-{day}") for day in (10, 17, 24)]
+    create_orders_table(weeks[0].union(weeks[1]).union(weeks[2]), table)
+    before, moved = set(spark.table(table).inputFiles()), served(spark, "w17", order_ts="2026-03-25")
+    assert upsert_orders(moved, table).row_count == 3
+    (untouched,) = before & set(spark.table(table).inputFiles())
+    expirable = superseded_folders(spark, table)
+    assert len(expirable) == 2 and not any(folder.removeprefix("file:") in untouched for folder in expirable)
+
+    spark.sql(f"DROP TABLE {table}")
+    restore_orders_table(spark, table)
+    assert_rows(spark.table(table), weeks[0].union(moved).union(weeks[2]))
+
+
+def test_a_name_cannot_be_registered_for_another_zone(spark, table, tmp_path):
+    register_curated(spark, str(tmp_path / "first"), table)
+    with pytest.raises(ValueError, match="already serves"):
+        register_curated(spark, str(tmp_path / "second"), table)
+
+
 def test_a_registered_zone_is_served_in_place(spark, table, tmp_path):
     zone = curated_table(spark, str(tmp_path))
     zone.append(curate_orders(frame(spark, [order()], ORDER)))

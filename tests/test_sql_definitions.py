@@ -8,7 +8,14 @@ from brewline.plans.catalog import dataset_queries, sql_definition
 from tests.support import assert_matches_sql
 
 QUERIES = dataset_queries()
-GUARDED = ["curate_raw_zone", "hourly_refresh", "refresh", "require_raw_files", "topic_to_store_report"]
+GUARDED = [
+    "curate_raw_zone",
+    "hourly_refresh",
+    "refresh",
+    "require_raw_files",
+    "retire_and_reprocess",
+    "serve_in_place",
+]
 JOINING = [
     "consumer_lag",
     "drink_pair_affinity",

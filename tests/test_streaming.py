@@ -6,14 +6,17 @@ import signal
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from brewline.operators.curation import curate_orders
 from brewline.plans import streams
 from brewline.schemas import COMMIT, MESSAGE, ORDER, RAW_ORDER, SERVED_ORDER
+from brewline.session import RUNTIME_SETTINGS
 from brewline.sources.curated_zone import read_curated
 from brewline.sources.dataset import TABLES, read_table, topic_address
+from brewline.sources.journal import Journal
 from brewline.sources.raw_zone import read_landed, read_raw_file_stream
 from brewline.sources.topic import read_order_stream
 from brewline.streaming import customers, dashboards, ingest, landing, retries, subscriptions
@@ -27,7 +30,9 @@ from tests.support import (
     frame,
     message,
     order,
+    overridden,
     raw_order,
+    served_order,
     stored_rows,
     write_files,
     write_parquet,
@@ -41,7 +46,6 @@ class LiveTable:
     sql: str
     streamed: tuple[str, ...]
     stored: tuple[str, ...] = ()
-    last_step: str = "replace_partitions"
 
 
 LIVE_TABLES = {
@@ -63,13 +67,6 @@ LIVE_TABLES = {
         streams.STREAM_SLIDING_DRINK_DEMAND_SQL,
         ("raw_orders",),
     ),
-    "retries": LiveTable(
-        retries.stream_deduplicate_orders,
-        retries.read_distinct_orders,
-        streams.STREAM_DEDUPLICATE_ORDERS_SQL,
-        ("order_messages",),
-        last_step="append",
-    ),
     "totals": LiveTable(
         customers.stream_upsert_customer_totals,
         customers.read_customer_totals,
@@ -131,10 +128,11 @@ def test_shuffled_input_and_a_crash_after_the_write_change_nothing(spark, awkwar
     def run(third):
         inputs = [feed(table, rows[table][third::3], TABLES[table]) for table in live.streamed]
         inputs += [read_table(spark, awkward_dir, table) for table in live.stored]
-        follow(live.start(*inputs, output, checkpoint, seconds=None))
+        started = live.start(*inputs, output, checkpoint, seconds=None)
+        follow(*(started if isinstance(started, list) else [started]))
 
     run(0)
-    with crash_after(live.last_step):
+    with crash_after("compact", Journal):
         run(1)
     run(2)
     assert_matches_sql(live.read(spark, output), live.sql, awkward_dir)
@@ -209,7 +207,7 @@ def test_continuous_curation_can_follow_the_sink(spark, feed, tmp_path, output,
     assert read_curated(spark, output).count() == 2
 
 
-def test_a_late_order_joins_two_sessions_and_rewrites_only_its_date(spark, feed, output, checkpoint):
+def test_a_late_order_joins_two_sessions_and_rewrites_nothing(spark, feed, output, checkpoint):
     def run(*times):
         orders = feed("orders", [raw_order(timestamp=time) for time in times], RAW_ORDER)
         follow(customers.stream_customer_sessions(orders, output, checkpoint, seconds=None))
@@ -218,7 +216,7 @@ def test_a_late_order_joins_two_sessions_and_rewrites_only_its_date(spark, feed,
     assert run("2026-03-26T23:10", "2026-03-26T23:40", "2026-03-27T00:05").count() == 2
     before = data_files(output)
     assert_rows(run("2026-03-26T23:39"), [(at("2026-03-26 23:10"), at("2026-03-27 00:05"), 4)])
-    assert {file.parent.name for file in before & data_files(output)} == {"date=2026-03-27"}
+    assert before < data_files(output)
 
 
 @pytest.mark.parametrize("first", ["topic", "orders"])
@@ -236,7 +234,7 @@ def test_a_landing_is_matched_across_midnight_whichever_stream_comes_first(spark
 def test_subscribers_go_on_from_the_positions_they_saved(spark, feed, tmp_path):
     def resume(run, messages, commits):
         topic, receipts = feed("topic", messages, MESSAGE), str(tmp_path / run / "receipts")
-        follow(subscriptions.resume_subscription(topic, commits, receipts, str(tmp_path / run / "checkpoint"), None))
+        follow(*subscriptions.resume_subscription(topic, commits, receipts, str(tmp_path / run / "checkpoint"), None))
         received = subscriptions.read_receipts(spark, receipts).select("group_id", "first_offset", "last_offset")
         return received, commits.unionByName(subscriptions.read_new_commits(spark, receipts))
 
@@ -249,11 +247,46 @@ def test_subscribers_go_on_from_the_positions_they_saved(spark, feed, tmp_path):
     assert_rows(received, [("a", 8, 9), ("b", 9, 9)])
 
 
-def test_the_totals_refuse_another_number_of_buckets(spark, feed, output, checkpoint):
-    orders, history = feed("orders", [raw_order()], RAW_ORDER), frame(spark, [], SERVED_ORDER)
-    follow(customers.stream_upsert_customer_totals(orders, history, output, checkpoint, None, buckets=4))
-    with pytest.raises(ValueError, match="buckets"):
-        customers.stream_upsert_customer_totals(orders, history, output, checkpoint, None, buckets=8)
+@pytest.mark.parametrize("known_customers", [1000, 10_000])
+def test_a_batch_writes_its_own_rows_however_long_the_history(spark, feed, output, checkpoint, known_customers):
+    history = frame(spark, [served_order(customer_id=f"c{n}") for n in range(known_customers)], SERVED_ORDER)
+
+    def run(count):
+        orders = feed("orders", [raw_order(customer_id=f"c{n}") for n in range(count)], RAW_ORDER)
+        follow(customers.stream_upsert_customer_totals(orders, history, output, checkpoint, None))
+        return data_files(output)
+
+    before, after = run(1), run(100)
+    assert before < after
+    assert spark.read.parquet(*(f"{output}/{file}" for file in after - before)).count() == 100
+    assert customers.read_customer_totals(spark, output).filter("orders > 1").count() == 100
+
+
+def test_retries_are_known_after_a_restart_that_repeats_a_batch(spark, awkward_dir, feed, output, checkpoint):
+    messages = stored_rows(awkward_dir, "order_messages")
+    random.Random(1).shuffle(messages)
+    for third in range(3):
+        topic = feed("topic", [*messages[third::3], *messages[:5]], MESSAGE)
+        with overridden(spark, RUNTIME_SETTINGS):
+            follow(retries.stream_deduplicate_orders(topic, output, checkpoint, seconds=None))
+        # Without its commit, the batch looks as if the job had crashed just after writing it.
+        for commit in Path(checkpoint, "commits").glob(f"*{third}*"):
+            commit.unlink()
+    assert_matches_sql(retries.read_distinct_orders(spark, output), streams.STREAM_DEDUPLICATE_ORDERS_SQL, awkward_dir)
+
+
+def test_a_subscriber_that_joins_after_a_restart_gets_all_and_the_others_nothing_twice(spark, feed, output, checkpoint):
+    def resume(messages, **positions):
+        saved = {"topic_partition": 0, "committed_at": at("2020-01-01")}
+        log = frame(spark, [saved | {"group_id": name, "next_offset": n} for name, n in positions.items()], COMMIT)
+        follow(*subscriptions.resume_subscription(feed("topic", messages, MESSAGE), log, output, checkpoint, None))
+
+    resume([message(1, order(order_id="o1")), message(2, order(order_id="o2"))], early=2)
+    resume([message(3, order(order_id="o3")), message(4, b"junk")], early=0, _late=0)
+    delivered = subscriptions.read_deliveries(spark, output).select("group_id", "order_id")
+    assert_rows(delivered, [("early", "o2"), ("early", "o3"), ("_late", "o1"), ("_late", "o2"), ("_late", "o3")])
+    saved = subscriptions.read_new_commits(spark, output).select("group_id", "next_offset")
+    assert_rows(saved, [("early", 5), ("_late", 5)])
 
 
 def test_a_new_checkpoint_may_not_add_to_a_filled_table(feed, output, checkpoint):

@@ -1,13 +1,18 @@
 """Where intermediate results go."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from brewline.sources import storage
-from brewline.sources.workspace import CHECKPOINT_SETTING, materialize, temporary_results, work_folder
-from tests.support import overridden
+from brewline.sources.workspace import (
+    CHECKPOINT_SETTING,
+    WORK_DIR_VARIABLE,
+    materialize,
+    release,
+    temporary_results,
+    work_folder,
+)
 
 
 def session(master, settings):
@@ -32,8 +37,28 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         work_folder(session(master, {}), "rows")
 
 
-def test_a_single_machine_falls_back_to_a_temporary_folder():
-    assert Path(work_folder(session("local[2]", {}), "rows")).parents[1].is_dir()
+def test_a_single_machine_uses_the_folder_in_its_environment_or_else_its_warehouse(monkeypatch):
+    local = session("local[2]", {"spark.sql.warehouse.dir": "file:/tables"})
+    monkeypatch.setenv(WORK_DIR_VARIABLE, "/scratch")
+    assert work_folder(local, "rows").startswith("/scratch/brewline/")
+    monkeypatch.delenv(WORK_DIR_VARIABLE)
+    assert work_folder(local, "rows").startswith("file:/tables/brewline/")
+
+
+def test_only_saved_results_can_be_released(spark):
+    saved = materialize(spark.range(5))
+    files = saved.inputFiles()
+    release(spark.read.parquet(*files), saved.filter("id > 1"))
+    assert saved.count() == 5
+    release(saved)
+    assert not any(storage.exists(spark, file) for file in files)
+
+
+def test_bucketed_results_are_grouped_without_a_shuffle(spark, capsys):
+    grouped = materialize(spark.range(50).selectExpr("id % 5 AS key"), bucket_by="key").groupBy("key").count()
+    grouped.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(grouped.collect()) == [(key, 10) for key in range(5)]
 
 
 def test_a_block_removes_its_own_results_and_no_others(spark):
@@ -42,11 +67,3 @@ def test_a_block_removes_its_own_results_and_no_others(spark):
         files = materialize(outside).inputFiles()
     assert files and not any(storage.exists(spark, file) for file in files)
     assert outside.count() == 5
-
-
-def test_overridden_settings_are_put_back(spark):
-    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
-    before = spark.conf.getAll
-    with overridden(spark, dict.fromkeys(names, "3")):
-        assert [spark.conf.get(name) for name in names] == ["3", "3"]
-    assert spark.conf.getAll == before
