@@ -23,6 +23,7 @@ _LEAST_CUPS_SPREAD = 0.4
 _QUARTILES_PER_DEVIATION = 1.349
 _HOURS = 24
 _MENU_ITEM = ["store_id", "drink"]
+_HAUNT = ["customer_id", "store_id"]
 
 
 def order_anomaly_scores(orders: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -41,16 +42,17 @@ def order_anomaly_scores(orders: DataFrame, history: DataFrame | None = None) ->
             F.count_if(F.col("quantity") < 0).alias("refunds"),
         )
     )
+    # Walk-in and anonymous orders can match no customer, and would all meet in one task of those joins.
+    with_habits = (
+        orders.filter(has_known_customer())
+        .join(lookup_table(_customer_profiles(customer_stores)), "customer_id", "left")
+        .join(lookup_table(customer_stores.select(*_HAUNT, "orders_here")), _HAUNT, "left")
+    )
     profiled = (
-        orders.join(lookup_table(_price_profiles(history, ["drink"], "chain_price")), "drink", "left")
+        with_habits.unionByName(orders.filter(~has_known_customer().eqNullSafe(True)), allowMissingColumns=True)
+        .join(lookup_table(_price_profiles(history, ["drink"], "chain_price")), "drink", "left")
         .join(lookup_table(_price_profiles(history, _MENU_ITEM, "store_price")), _MENU_ITEM, "left")
         .join(lookup_table(_store_profiles(history)), "store_id", "left")
-        .join(lookup_table(_customer_profiles(customer_stores)), "customer_id", "left")
-        .join(
-            lookup_table(customer_stores.select("customer_id", "store_id", "orders_here")),
-            ["customer_id", "store_id"],
-            "left",
-        )
     )
 
     surprises = {

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from brewline.functions.money import sum_or_zero
 
-HISTORY_WEEKS = 12
 # Each week counts this much as the one after it.
 WEEKLY_DECAY = 0.85
 
@@ -15,17 +14,14 @@ _WEEK = 7
 def store_demand_forecast(orders: DataFrame, first_day: str) -> DataFrame:
     """Each store's forecast orders for seven days, beside what happened and what happened a week earlier.
 
-    The forecast is a mean of the same weekday in the weeks before ``first_day``, recent weeks counting more.
+    The forecast is a mean of the same weekday in all weeks before ``first_day``, recent weeks counting more.
     Each day is first pulled to within chance of that weekday's median, so that a closure or a fair does not
     carry over. Only earlier rows are learned from, and only stores that have some get a forecast.
     """
     day = F.datediff(F.col("order_ts").cast("date"), F.lit(first_day).cast("date"))
-    # Days before the history only show that the store was open, so they are folded into one. That also
-    # bounds the map of days that each store gets.
-    folded_day = F.greatest(day, F.lit(-_WEEK * HISTORY_WEEKS - 1)).alias("day")
     stores = (
         orders.filter(day < _WEEK)
-        .groupBy("store_id", folded_day)
+        .groupBy("store_id", day.alias("day"))
         .count()
         .groupBy("store_id")
         .agg(
@@ -41,12 +37,12 @@ def store_demand_forecast(orders: DataFrame, first_day: str) -> DataFrame:
         return F.nvl(F.col("orders_on")[day], F.lit(0))
 
     target = F.col("day")
-    same_weekdays = F.sequence(target - _WEEK, target - _WEEK * HISTORY_WEEKS, F.lit(-_WEEK))
-    history = F.transform(F.filter(same_weekdays, lambda day: day >= F.col("opened")), orders_on)
+    same_weekdays = F.filter(F.sequence(target, "opened", F.lit(-_WEEK)), lambda day: day < 0)
     # A store too young to have seen the weekday gets its daily mean.
     forecast = F.coalesce(_robust_mean(F.col("history"), F.col("median")), F.col("past_orders") / -F.col("opened"))
     return (
-        stores.withColumn("history", history)
+        stores.withColumn("history", F.transform(same_weekdays, orders_on))
+        .withColumn("history", _weighted(F.col("history")))
         .withColumn("median", _median(F.col("history")))
         .select(
             "store_id",
@@ -58,17 +54,30 @@ def store_demand_forecast(orders: DataFrame, first_day: str) -> DataFrame:
     )
 
 
-def _median(counts: Column) -> Column:
-    middle = (F.size(counts) - 1) / 2
-    ordered = F.sort_array(counts)
-    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
+def _weighted(counts: Column) -> Column:
+    """Counts, latest first, each with the weight of its age. The weights add up to 1."""
+    whole = (1 - F.pow(WEEKLY_DECAY, F.size(counts))) / (1 - WEEKLY_DECAY)
+    return F.transform(
+        counts, lambda count, age: F.struct(count.alias("count"), (F.pow(WEEKLY_DECAY, age) / whole).alias("weight"))
+    )
+
+
+def _median(history: Column) -> Column:
+    """The count at which half the weight is reached."""
+
+    def step(so_far: Column, day: Column) -> Column:
+        reached = F.struct(day["count"].alias("count"), (so_far["weight"] + day["weight"]).alias("weight"))
+        return F.when(so_far["weight"] < 0.5, reached).otherwise(so_far)
 
+    start = F.struct(F.lit(None).cast("long").alias("count"), F.lit(0.0).alias("weight"))
+    return F.aggregate(F.sort_array(history), start, step)["count"]
 
-def _robust_mean(counts: Column, median: Column) -> Column:
-    """The decaying mean of counts, latest first, each within two Poisson deviations and a quarter of the median."""
+
+def _robust_mean(history: Column, median: Column) -> Column:
+    """The weighted mean of counts, each within two Poisson deviations and a quarter of the median; null if none."""
     reach = 2 * F.sqrt(median + 1) + median / 4
-    weighted = F.transform(
-        counts, lambda count, age: F.least(F.greatest(count, median - reach), median + reach) * F.pow(WEEKLY_DECAY, age)
-    )
-    total_weight = (1 - F.pow(WEEKLY_DECAY, F.size(counts))) / (1 - WEEKLY_DECAY)
-    return F.try_divide(F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term), total_weight)
+
+    def add(total: Column, day: Column) -> Column:
+        return total + F.least(F.greatest(day["count"], median - reach), median + reach) * day["weight"]
+
+    return F.when(F.size(history) > 0, F.aggregate(history, F.lit(0.0), add))

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from brewline.functions.keys import has_known_customer
 from brewline.operators.joins import lookup_table
+from brewline.operators.ranking import running_total
 from brewline.schemas import schema_of
-from brewline.sources.workspace import cached, materialize, materialize_measured
+from brewline.sources.workspace import cached, materialize, materialize_measured, release
 
-# The most common drinks each have an axis of the profile. Free-text drinks have no bound, so the rest are
-# hashed onto as many axes again, which bounds the size of a profile and of the model.
+# The first guess at segments gives the most common drinks an axis each and hashes the others onto as many again,
+# since MLlib holds its centres whole in every task. The segments are then refined over all drinks by joins.
 _OWN_AXES = 512
 
+# Refining ends when no more than this share of customers has a nearer mean, or after this many steps.
+_SETTLED_SHARE = 0.002
+_MAX_STEPS = 30
+
 _LEAST_TASKS = 8
 _CUSTOMERS_PER_TASK = 250_000
 
@@ -63,12 +68,11 @@ def drink_recommendations(orders: DataFrame, as_of: str, places: int = 3, circle
     )
     tried = history.filter(F.col("count") > 0)
     members = _cluster(tried, circles, starts=1)
-    depth = (members.agg(F.max("drinks")).first()[0] or 0) + places
 
     best_first = Window.partitionBy("customer_id").orderBy("rank")
     return (
         members.withColumn("rank", F.explode(F.sequence(F.lit(1), (F.col("drinks") + places).cast("int"))))
-        .join(lookup_table(_ranked_drinks(tried, members, circles, depth)), ["segment", "rank"])
+        .join(lookup_table(_ranked_drinks(tried, members, circles)), ["segment", "rank"])
         .join(history, ["customer_id", "drink"], "left")
         .filter(F.nvl("count", F.lit(0)) == 0)
         .withColumn("place", F.row_number().over(best_first))
@@ -81,24 +85,54 @@ def _named(orders: DataFrame) -> DataFrame:
     return orders.filter(has_known_customer() & F.col("drink").isNotNull())
 
 
-def _ranked_drinks(tried: DataFrame, members: DataFrame, segments: int, depth: int) -> DataFrame:
-    """All drinks ranked in each segment by its customers who had them, and then by all who had them."""
-    in_segment = tried.join(members, "customer_id").groupBy("segment", "drink").agg(F.count("*").alias("fans"))
-    in_chain = tried.groupBy("drink").agg(F.count("*").alias("all_fans"))
-    by_appeal = Window.partitionBy("segment").orderBy(F.desc_nulls_last("fans"), F.desc("all_fans"), "drink")
-    return (
-        in_chain.withColumn("segment", F.explode(F.lit(list(range(segments)))))
-        .join(in_segment, ["segment", "drink"], "left")
-        .select("segment", "drink", F.row_number().over(by_appeal).alias("rank"))
-        .filter(F.col("rank") <= depth)
-    )
+def _ranked_drinks(tried: DataFrame, members: DataFrame, segments: int) -> DataFrame:
+    """All drinks ranked in each segment by its customers who had them, and then by all who had them.
 
+    One distributed count runs through all segments, each of which has every drink.
+    """
+    in_segment = tried.join(members, "customer_id").groupBy("segment", "drink").agg((-F.count("*")).alias("own"))
+    in_chain, found = materialize_measured(tried.groupBy("drink").agg((-F.count("*")).alias("all")), drinks=F.count("*"))
+    appeal = in_chain.withColumn("segment", F.explode(F.lit(list(range(segments))))).withColumn("one", F.lit(1))
+    appeal = materialize(appeal.join(in_segment, ["segment", "drink"], "left").fillna({"own": 0}))
+    placed = running_total(appeal, ["segment", "own", "all", "drink"], "one", "before")
+    return placed.select("segment", "drink", (F.col("before") % F.lit(max(found["drinks"], 1)) + 1).alias("rank"))
 
-def _cluster(counts: DataFrame, segments: int, starts: int) -> DataFrame:
-    """Each customer with their ``orders``, their number of ``drinks`` and their k-means ``segment``.
 
-    K-means can settle in a poor optimum, so the best of several starts is taken.
-    """
+def _cluster(counts: DataFrame, segments: int, starts: int) -> DataFrame:
+    """Each customer with their ``orders``, their number of ``drinks`` and their k-means ``segment`` over all drinks."""
+    members = _first_guess(counts, segments, starts)
+    for _ in range(_MAX_STEPS):
+        superseded, moved = members, F.avg(F.col("has_moved").cast("int"))
+        members, found = materialize_measured(_move_to_nearest(counts, members), moved=moved)
+        release(superseded)
+        if (found["moved"] or 0) <= _SETTLED_SHARE:
+            break
+    return members.drop("has_moved")
+
+
+def _move_to_nearest(counts: DataFrame, members: DataFrame) -> DataFrame:
+    """One step of Lloyd's method on rows of customer and drink, so that no profile or mean is ever held whole."""
+    sizes = dict(members.groupBy("segment").count().collect())
+    if len(sizes) < 2:
+        return members.withColumn("has_moved", F.lit(False))
+    segment, share = F.col("segment"), F.col("count") / F.col("orders")
+    shares = counts.join(members, "customer_id")
+    by_drink = (F.sum(F.when(segment == s, share).otherwise(0) / size).alias(f"mean{s}") for s, size in sizes.items())
+    means = lookup_table(shares.groupBy("drink").agg(*by_drink))
+    squared_lengths = means.agg(*(F.sum(F.col(f"mean{s}") ** 2) for s in sizes)).first()
+
+    # A customer's own squared length is the same for every mean, and a tie leaves them where they are.
+    choices = [
+        F.struct((squared - 2 * F.sum(share * F.col(f"mean{s}"))).alias("far"), segment != s, F.lit(s).alias("to"))
+        for s, squared in zip(sizes, squared_lengths, strict=True)
+    ]
+    customer, nearest = ["customer_id", "orders", "drinks"], F.col("nearest")
+    chosen = shares.join(means, "drink").groupBy(*customer, "segment").agg(F.least(*choices)["to"].alias("nearest"))
+    return chosen.select(*customer, nearest.alias("segment"), (nearest != segment).alias("has_moved"))
+
+
+def _first_guess(counts: DataFrame, segments: int, starts: int) -> DataFrame:
+    """Segments to begin with. K-means can settle in a poor optimum, so the best of several starts is taken."""
     differ = F.min(F.xxhash64("features")) < F.max(F.xxhash64("features"))
     profiles, measured = materialize_measured(_profiles(counts), customers=F.count("*"), differ=differ)
     if not measured["differ"]:

@@ -44,6 +44,18 @@ def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     assert error < 0.9 * naive_error
 
 
+def test_the_forecast_learns_from_all_weeks_yet_shrugs_off_a_reset_clock(spark):
+    def weekly(store, counts):
+        days = pd.date_range(end="2026-03-12", periods=len(counts), freq="7D")
+        return [served_order(day, store_id=store) for day, count in zip(days, counts) for _ in range(count)]
+
+    rows = weekly("steady", [4] * 20) + weekly("once busier", [6] * 8 + [4] * 12) + weekly("reset", [4] * 20)
+    orders = frame(spark, [*rows, served_order("2000-01-01", store_id="reset")], SERVED_ORDER)
+    week = forecast.store_demand_forecast(orders, "2026-03-19").filter("order_date = '2026-03-19'")
+    found = dict(week.select("store_id", "forecast_orders").collect())
+    assert found["steady"] == pytest.approx(4) and found["once busier"] > 4.2 and 3.8 < found["reset"] < 4
+
+
 def test_the_forecast_ignores_later_rows(spark, medium_dir):
     blind = forecast.store_demand_forecast(before(spark, medium_dir, "2026-03-19"), "2026-03-19")
     assert_rows(blind.drop("actual_orders"), predictions.store_demand_forecast(spark, medium_dir).drop("actual_orders"))
@@ -100,6 +112,20 @@ def test_segments_are_all_used_settled_and_tight(spark, request, folder):
     assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_segments_are_settled_over_all_of_thousands_of_drinks(spark, monkeypatch):
+    # With so few axes the first guess is poor, and only refining over all drinks can settle the segments.
+    monkeypatch.setattr(tastes, "_OWN_AXES", 1)
+    rng = np.random.default_rng(1)
+    had = [(f"c{n}", f"drink {drink}") for n in range(300) for drink in [n % 9] * 3 + [*rng.random(5)]]
+    orders = frame(spark, [served_order(customer_id=customer, drink=drink) for customer, drink in had], SERVED_ORDER)
+    found = tastes.customer_taste_segments(orders).toPandas().set_index("customer_id").segment
+    shares = pd.crosstab(*map(list, zip(*had)), normalize="index")
+    means = shares.groupby(found).mean()
+    distances = pd.DataFrame({segment: ((shares - mean) ** 2).sum(axis=1) for segment, mean in means.iterrows()})
+    assert shares.shape[1] > 1024
+    assert all(row[found[customer]] < row.min() + 1e-9 for customer, row in distances.iterrows())
+
+
 def test_customers_who_are_all_alike_share_one_segment(spark):
     alike = frame(spark, [served_order(customer_id=name) for name in ("a", "b", "b")], SERVED_ORDER)
     assert_rows(tastes.customer_taste_segments(alike), [("a", 1, 0, 0.0), ("b", 2, 0, 0.0)])
