@@ -32,8 +32,9 @@ _FINDINGS = "bag long, sentence int, cue int, doubt double, label boolean"
 _CUE_BYTES = (4, 5, 6, 8)
 _SENTENCE_END = byte_set(b".!?")
 
-# A cue must be this many nats likelier to depend on the label than not; chance gives that to about one in 10^5.
-_MIN_EVIDENCE = 10.0
+# A cue must be this many nats likelier to depend on the label than not. Up to the second figure, the less evidence it
+# has, the closer to zero its weight is held.
+_MIN_EVIDENCE, _FULL_EVIDENCE = 8.0, 100.0
 # Its uses must lie in toxic documents more often than others, by this share of the way from the usual rate to always.
 _MIN_LIFT = 0.5
 
@@ -73,8 +74,8 @@ def train_toxicity_model(
     (_, n_clean, clean_bytes), (_, n_toxic, toxic_bytes) = (sizes.get(label, (label, 0, 0)) for label in (False, True))
     # A rare run falls into a document in proportion to its length, a common one into all documents alike.
     toxic_share = max((n_toxic + 1) / (n_clean + n_toxic + 2), (toxic_bytes + 1) / (clean_bytes + toxic_bytes + 2))
-    cues, clean_uses = _choose_cues(sample, toxic_share, max_cues)
-    clean_rates = clean_uses / (clean_bytes + 1)
+    cues, clean_uses, evidence = _choose_cues(sample, toxic_share, max_cues)
+    clean_rates, trust = clean_uses / (clean_bytes + 1), np.minimum(evidence / _FULL_EVIDENCE, 1)
 
     bags = sample.withColumn("bag", F.xxhash64("text"))
     found = bags.mapInArrow(partial(_find_cues, cues, clean_rates), _FINDINGS).toArrow()
@@ -86,8 +87,8 @@ def train_toxicity_model(
 
     sentence, bag = opens_sentence.cumsum() - 1, opens_bag.cumsum()[opens_sentence] - 1
     start = np.append(np.zeros(len(cues) + 1), [_PRIOR_BIAS, _PRIOR_BIAS])
-    fitted = minimize(partial(noisy_or_loss, cue, doubt, sentence, bag, is_toxic), start, _ITERATIONS)
-    return ToxicityModel(cues, clean_rates, fitted[:-3], *fitted[-3:])
+    fitted = minimize(partial(noisy_or_loss, trust, cue, doubt, sentence, bag, is_toxic), start, _ITERATIONS)
+    return ToxicityModel(cues, clean_rates, trust * fitted[:-3], *fitted[-3:])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -109,6 +110,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def noisy_or_loss(
+    trust: np.ndarray,
     cue: np.ndarray,
     doubt: np.ndarray,
     sentence: np.ndarray,
@@ -119,15 +121,16 @@ def noisy_or_loss(
     """The negative log posterior of the cue weights, the weight of doubt, the bias and the leak, and its gradient.
 
     ``cue``, ``doubt`` and ``sentence`` describe each finding, ``bag`` each sentence, and ``is_toxic`` each document.
+    A cue's weight is its parameter times its ``trust``.
     """
-    weights, (doubt_weight, bias, leak) = parameters[:-3], parameters[-3:]
+    weights, (doubt_weight, bias, leak) = trust * parameters[:-3], parameters[-3:]
     logits = np.bincount(sentence, weights[cue] + doubt_weight * doubt, len(bag)) + bias
     # The hazard of a document is minus the log of the chance that neither a sentence nor the leak offends.
     hazards = np.maximum(np.bincount(bag, _softplus(logits), len(is_toxic)) + _softplus(leak), 1e-200)
     chances = -np.expm1(-hazards)
     by_hazard = np.where(is_toxic, 1 - 1 / chances, 1)
     by_logit = by_hazard[bag] * _sigmoid(logits)
-    by_weight = np.bincount(cue, by_logit[sentence], len(weights))
+    by_weight = trust * np.bincount(cue, by_logit[sentence], len(weights))
     gradient = np.append(by_weight, [by_logit[sentence] @ doubt, by_logit.sum(), by_hazard.sum() * _sigmoid(leak)])
     departure = np.append(parameters[:-2], parameters[-2:] - _PRIOR_BIAS)
     loss = np.where(is_toxic, -np.log(chances), hazards).sum() + _PRIOR_PRECISION * departure @ departure / 2
@@ -187,8 +190,8 @@ class _Sentences:
         return starts - origins, ends - starts
 
 
-def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of bytes that speak most surely for a toxic label, and how often clean documents use each."""
+def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> list[np.ndarray]:
+    """The runs of bytes that speak most surely for a toxic label, their uses in clean documents, and their evidence."""
     counts = sample.mapInArrow(_count_runs, "run long, documents long, uses long, toxic_uses long")
     totals = counts.groupBy("run").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     share = F.col("toxic_uses") / F.col("uses")
@@ -200,8 +203,8 @@ def _choose_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[
     evidence = F.col("documents") * divergence
     is_telling = (evidence >= _MIN_EVIDENCE) & (share >= toxic_share + _MIN_LIFT * (1 - toxic_share))
     chosen = totals.filter(is_telling).orderBy(evidence.desc(), "run").limit(max_cues)
-    cues, clean_uses = chosen.select("run", F.col("uses") - F.col("toxic_uses")).toArrow().columns
-    return cues.to_numpy(), clean_uses.to_numpy()
+    found = chosen.select("run", F.col("uses") - F.col("toxic_uses"), evidence).toArrow()
+    return [column.to_numpy() for column in found.columns]
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

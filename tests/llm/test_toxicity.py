@@ -27,8 +27,8 @@ def model(spark):
 
 
 def test_the_gradient_is_that_of_the_loss():
-    findings = [0, 1, 1, 2, 0], [0.0, 0.5, 1.0, 2.0, 0.0], [0, 0, 1, 2, 3]
-    data = [np.array(values) for values in (*findings, [0, 0, 1, 2], [True, False, True, True, False])]
+    trust, findings = [1.0, 0.5, 0.1], ([0, 1, 1, 2, 0], [0.0, 0.5, 1.0, 2.0, 0.0], [0, 0, 1, 2, 3])
+    data = [np.array(values) for values in (trust, *findings, [0, 0, 1, 2], [True, False, True, True, False])]
     point = np.random.default_rng(1).normal(size=6)
     value, gradient = toxicity.noisy_or_loss(*data, point)
     nudged = np.array([toxicity.noisy_or_loss(*data, point + 1e-6 * axis)[0] for axis in np.eye(6)])
