@@ -7,18 +7,20 @@ whole cents in 64-bit integers, which hold totals up to 9 * 10**16 and are cheap
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Below this many cents, the rounding error of a product is far less than half a cent.
+_EXACT_CENTS = 1e14
+
 
 def revenue(quantity: Column, price: Column) -> Column:
-    """Quantity times price, rounded to cents with halves away from zero.
+    """Quantity times price in double precision, rounded as printed to cents with halves away from zero.
 
-    The price counts as the decimal it was written as, so 7 cups at 1.005 make 7.04 although the binary
-    product is just under 7.035. Only prices with a fraction of a cent pay for decimal arithmetic.
+    So 1 cup at 1.005 makes 1.01, and 7 make 7.03, as their product prints just under 7.035. Spark rounds by way of
+    decimal text, which only prices with a fraction of a cent have to pay for.
     """
     price_cents = F.rint(price * 100)
+    is_exact = (price_cents / 100 == price) & (F.abs(quantity * price_cents) < _EXACT_CENTS)
     # Adding zero turns the -0.0 of a refunded free drink into 0.0.
-    in_cents = F.when(price_cents / 100 == price, quantity * price_cents / 100 + 0.0)
-    in_decimals = F.round(quantity * price.try_cast("decimal(27,15)"), 2).cast("double")
-    return F.coalesce(in_cents, in_decimals, F.round(quantity * price, 2))
+    return F.when(is_exact, quantity * price_cents / 100 + 0.0).otherwise(F.round(quantity * price, 2))
 
 
 def to_cents(amount: Column) -> Column:

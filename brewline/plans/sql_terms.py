@@ -22,7 +22,7 @@ def parsed_time(text: str) -> str:
         THEN TRY_CAST(left(regexp_replace(trim({text}), '(Z|[+-]\d\d:\d\d)$', ''), 26) AS TIMESTAMP) END"""
 
 
-REVENUE = "round(quantity * price::VARCHAR::DECIMAL(26, 12), 2)::DOUBLE"
+REVENUE = "round((quantity * price)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE"
 
 
 def curated_from(orders: str) -> str:

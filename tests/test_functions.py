@@ -70,13 +70,13 @@ def test_arrival_time_is_on_the_utc_clock(spark):
     assert spark.range(1).select(clock.utc_clock(instant)).first()[0] == IN_THE_GAP
 
 
-def test_revenue_rounds_the_decimal_product_half_away_from_zero(spark):
+def test_revenue_rounds_the_printed_product_half_away_from_zero(spark):
     prices = [0.0, 0.004, 0.005, 0.335, 1.005, 19.99, 221.3333, 226.6667, 79127.0, 1e15]
     quantities = [-150, -7, -1, 0, 3, 7, 50, 2**31 - 1]
     rows = [{"quantity": quantity, "price": price} for price in prices for quantity in quantities]
     orders = frame(spark, rows, schema_of(quantity=INT, price=DOUBLE))
     for quantity, price, revenue in orders.select("*", money.revenue(orders.quantity, orders.price)).collect():
-        assert revenue == float((quantity * Decimal(str(price))).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        assert revenue == float(Decimal(repr(quantity * price)).quantize(Decimal("0.01"), ROUND_HALF_UP))
         assert str(revenue) != "-0.0"
 
 
