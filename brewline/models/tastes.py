@@ -90,8 +90,9 @@ def _ranked_drinks(tried: DataFrame, members: DataFrame, segments: int) -> DataF
 
     One distributed count runs through all segments, each of which has every drink.
     """
-    in_segment = tried.join(members, "customer_id").groupBy("segment", "drink").agg((-F.count("*")).alias("own"))
-    in_chain, found = materialize_measured(tried.groupBy("drink").agg((-F.count("*")).alias("all")), drinks=F.count("*"))
+    most_first = -F.count("*")
+    in_segment = tried.join(members, "customer_id").groupBy("segment", "drink").agg(most_first.alias("own"))
+    in_chain, found = materialize_measured(tried.groupBy("drink").agg(most_first.alias("all")), drinks=F.count("*"))
     appeal = in_chain.withColumn("segment", F.explode(F.lit(list(range(segments))))).withColumn("one", F.lit(1))
     appeal = materialize(appeal.join(in_segment, ["segment", "drink"], "left").fillna({"own": 0}))
     placed = running_total(appeal, ["segment", "own", "all", "drink"], "one", "before")
