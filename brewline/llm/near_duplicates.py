@@ -153,7 +153,8 @@ def _sets_of(documents: DataFrame, likeness: Likeness) -> DataFrame:
 def _shared_buckets(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of each ``bucket`` that has several, with its ``band`` and its ``pivot``, the least member."""
     width = likeness.rows * _MINIMUM_BYTES
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(likeness.bands)]
+    starts = range(1, likeness.bands * width, width)
+    keys = [F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts]
     entries = distinct.select("doc_id", "n_shingles", F.posexplode(F.array(keys)).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
     shared = materialize(buckets.filter("members > 1").drop("members"))

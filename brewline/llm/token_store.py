@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brewline.llm import rans
 from brewline.llm.support.arrays import binary_array, binary_parts, list_array, offsets_of, run_starts

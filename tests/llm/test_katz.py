@@ -86,7 +86,7 @@ def test_discounts_are_those_of_katz_and_free_the_mass_of_the_singletons():
     assert np.dot(discounts[:6], spectrum[:6]) == pytest.approx(1000)
 
 
-@pytest.mark.parametrize("spectrum", [[0] * 7, [0, 5, 0, 0, 0, 0, 0], [0, 1, 9, 1, 9, 1, 9], [0, 900, 200, 70, 80, 1, 1]])
+@pytest.mark.parametrize("spectrum", [[0] * 7, [0, 5, 0, 0, 0, 0, 0], [0, 1, 9, 1, 9, 1, 9], [0, 90, 20, 7, 8, 1, 1]])
 def test_an_uneven_spectrum_leaves_every_count_a_part(spectrum):
     assert all(0 < discount < count for count, discount in enumerate(good_turing(spectrum)) if count)
 

@@ -56,7 +56,8 @@ def test_signatures_agree_as_often_as_sets_overlap():
 
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     given = documents(spark, [(3, "the same text"), (2, "The same  text"), (9, None), (8, None)])
-    assert sorted(near_duplicates.drop_near_duplicates(given).collect()) == sorted(given.filter("doc_id != 3").collect())
+    kept = near_duplicates.drop_near_duplicates(given)
+    assert sorted(kept.collect()) == sorted(given.filter("doc_id != 3").collect())
 
 
 def test_no_documents_give_no_rows(spark):

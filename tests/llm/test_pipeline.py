@@ -12,12 +12,12 @@ from brewline.sources.workspace import materialize
 from tests.llm.samples import CLASHING, ODD_TEXTS, prose
 from tests.support import overridden
 
-DOCUMENT = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENT = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 LABEL = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
 
 
 def write_corpus(folder, rows, labels):
-    documents = [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in rows]
+    documents = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows]
     for name, types, records in (("documents", DOCUMENT, documents), ("labels", LABEL, labels)):
         table = pa.Table.from_pylist([dict(zip(types, record)) for record in records], pa.schema(types))
         pq.write_table(table, folder / f"{name}.parquet")
