@@ -79,6 +79,8 @@ def release_shuffles(spark: SparkSession) -> None:
 
     Its cleaner removes them once the garbage collector has found their plans unused, which may take half an hour.
     """
+    # The latest query stays referenced until there is another.
+    spark.sql("VALUES 1").collect()
     gc.collect()
     spark._jvm.System.gc()
 
