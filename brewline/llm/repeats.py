@@ -4,6 +4,8 @@
 to extend them word by word: past the ends of chains, and around hits that stand alone. There the windows around a
 hit are compared, by 96-bit fingerprints, with the windows around every block of the same anchor. Reducing those to
 the earliest holder of each fingerprint extends a hit against any number of sources without pairing them.
+
+What is joined onto the texts grows with the corpus, and is therefore never broadcast.
 """
 
 import math
@@ -54,7 +56,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, with_counts: bool = F
     cut = chunked_function(_cut, "struct<text: binary, n_words: long, n_removed: long>", MEBIBYTE)
     counts = {name: F.col(spare)[name] for name in ("n_words", "n_removed") if with_counts}
     return (
-        documents.join(spans, F.col("doc_id") == F.col(owner), "left")
+        documents.join(spans.hint("merge"), F.col("doc_id") == F.col(owner), "left")
         .withColumn(spare, cut("text", spare))
         .withColumns({"text": F.coalesce(F.col(spare)["text"].cast("string"), "text"), **counts})
         .drop(owner, spare)
@@ -87,7 +89,7 @@ def _windows_around_loose_hits(documents: DataFrame, hits: DataFrame, anchoring:
     blocks = all_blocks(documents, anchoring).join(wanted, "anchor", "left_semi")
     places = hits.join(blocks.groupBy("doc_id").agg(F.collect_list("at").alias("blocks")), "doc_id", "full")
     at = F.flatten(F.array_compact(F.array("loose.at", "blocks"))).alias("at")
-    texts = documents.join(places.select("doc_id", "chains", at), "doc_id")
+    texts = documents.join(places.select("doc_id", "chains", at).hint("merge"), "doc_id")
     schema = "print_high long, print_low int, doc_id long, start long"
     windows = materialize(texts.mapInArrow(partial(_fingerprints, anchoring), schema), {"compression": "zstd"})
     release(wanted)
