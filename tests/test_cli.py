@@ -108,7 +108,7 @@ def test_the_store_layout_is_served_in_place_and_remembered(spark, brewline, tab
     assert "order_ts" in brewline("serve {here}/raw {here}/curated {here}/serving {table}")
     spark.sql(f"DROP TABLE {table}")
     assert brewline("report store_performance {table}") == brewline("report store_performance {here}/serving")
-    assert "north" in brewline("preview {here}/serving")
+    assert brewline("preview {table}") == brewline("preview {here}/serving")
     actions = brewline("publish-curated {here}/curated {here}/serving --partition-by store_id,order_date")
     assert "unchanged" in actions and "replaced" not in actions
 
