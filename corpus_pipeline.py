@@ -1,7 +1,8 @@
 """From raw documents to packed training windows.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of ``documents``.
-The two filters learn from the labelled documents of the corpus folder.
+The two filters learn from the labelled documents of the corpus folder. Every stage reads whole texts of any length,
+ignores other columns whatever their names, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,30 +14,45 @@ from brewline.sources.workspace import keep, materialize, release, release_shuff
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which some sentence offends."""
+    """Drop the documents that score one half or more.
+
+    Each row is judged alone, so repeated rows and null ids pass through. Null and empty texts are clean.
+    """
     model = toxicity.train_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or mostly boilerplate."""
+    """Drop the documents that are too short, too repetitive or mostly boilerplate. Exactly half content suffices.
+
+    Each row is judged alone, so repeated rows and null ids pass through. Null and empty texts are too short.
+    """
     model = line_quality.train_line_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return line_quality.keep_quality(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the least id of each group of documents that share at least four fifths of their five-word shingles.
+
+    Null and empty texts all stay. Rows without an id go, and of those that share one, the greatest text stays.
+    """
     return near_duplicates.drop_near_duplicates(docs, near_duplicates.Likeness(shingle_words=5, min_percent=80))
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of fifty words or more that an earlier document has."""
+    """Cut out the passages of fifty words or more that a document of smaller id has, and count ``n_chars`` anew.
+
+    A document stays even if nothing is left of it, and a null text stays null. Ids are treated as in the stage before.
+    """
     remaining = repeats.remove_repeats(docs, window=50)
     return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' ids into pieces that fill windows of 2,048 tokens, each with the same mix of sources."""
+    """Cut the documents' ids into pieces that fill windows of 2,048 tokens, each with the same mix of sources.
+
+    A null or empty text is just the end id, and null is a source too. Ids are treated as in the stage before.
+    """
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, window=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
