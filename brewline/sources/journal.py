@@ -34,8 +34,8 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self._written: set[Entry] = set()
-        self._superseded: list[Entry] = []
+        self._own_folders: set[str] = set()
+        self._superseded: set[str] = set()
 
     def entries(self) -> list[Entry]:
         """The committed entries that no other has taken the place of, oldest first."""
@@ -64,10 +64,10 @@ class Journal:
         their readers should have finished. Others are left to the storage's retention rules.
         """
         entry = self._write(rows, entries[0].first, entries[-1].last, prepare)
-        for old in self._written.intersection(self._superseded):
-            storage.remove(self.spark, f"{self.path}/{old.name}")
-            self._written.remove(old)
-        self._superseded = entries
+        for folder in self._superseded & self._own_folders:
+            storage.remove(self.spark, folder)
+            self._own_folders.remove(folder)
+        self._superseded = {folder for old in entries for folder in self._folders(old)} - set(self._folders(entry))
         return entry
 
     def compact(self, merge: Transform) -> None:
@@ -83,14 +83,18 @@ class Journal:
         return Entry(first, last, max(names).partition("_")[2]) if names else None
 
     def _write(self, rows: DataFrame, first: int, last: int, prepare: Callable[[str], None]) -> Entry:
-        entry, markers = Entry(first, last, unique_name()), f"{self.path}/_commits/{first}_{last}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.parquet(f"{self.path}/{entry.name}")
+        entry = Entry(first, last, unique_name())
+        data, markers = self._folders(entry)
+        self._own_folders |= {data} if storage.exists(self.spark, markers) else {data, markers}
+        rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(data)
         prepare(entry.name)
         storage.touch(self.spark, f"{markers}/{len(storage.children(self.spark, markers)):09}_{entry.name}")
-        self._written.add(entry)
         return entry
 
+    def _folders(self, entry: Entry) -> tuple[str, str]:
+        """Where an entry's rows lie, and the markers of all entries for the same steps, of which the last counts."""
+        return f"{self.path}/{entry.name}", f"{self.path}/_commits/{entry.first}_{entry.last}"
+
 
 def read_journals(spark: SparkSession, journals: Iterable[Journal], schema: StructType) -> DataFrame:
     """All rows of any number of journals of one schema."""

@@ -33,3 +33,4 @@ def test_merging_keeps_few_entries_and_removes_only_folders_of_this_run(spark, t
     assert [entry[:2] for entry in book.entries()] == [(0, 3), (4, 5), (6, 6)]
     assert sorted(book.read().collect()) == [(6,), (6,), (9,)]
     assert (tmp_path / earlier.name).exists() and not (tmp_path / own[0].name).exists()
+    assert not (tmp_path / "_commits" / "1_1").exists()
