@@ -20,6 +20,7 @@ from brewline.llm.support.batches import MEBIBYTE, chunked_function, slices
 from brewline.llm.support.corpus import labelled_sample
 from brewline.llm.support.optimize import minimize
 from brewline.llm.support.words import NEWLINE, Words, byte_set, hash_runs, hash_spans
+from brewline.sources.workspace import temporary_results
 
 _ASSESSMENT = """struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long,
     base_failed: boolean, kept: boolean, content_share: double, boilerplate_lines: array<long>>"""
@@ -74,7 +75,8 @@ def train_line_model(
     they repeat an earlier line or recur in otherwise different documents. The sample holds at most
     ``max_documents`` documents and ``max_bytes`` of text. Without any, the model calls every line content.
     """
-    sample = labelled_sample(documents, labels, "quality", max_documents, max_bytes).toArrow().sort_by("text")
+    with temporary_results(documents.sparkSession):
+        sample = labelled_sample(documents, labels, "quality", max_documents, max_bytes).toArrow().sort_by("text")
     texts = sample["text"].combine_chunks()
     parts = []
     for piece in slices(texts, MEBIBYTE):
