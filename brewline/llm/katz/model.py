@@ -63,8 +63,9 @@ def load(spark: SparkSession, path: str) -> KatzModel:
 def score(documents: DataFrame, model: KatzModel) -> DataFrame:
     """Each ``doc_id`` with the ``score`` of its whole ``text``: the log10 of its probability under the model.
 
-    Of its ``n_tokens``, ``n_known`` are among the model's ``train_tokens``; the others count as one unknown word.
-    ``base_score`` is the same logarithm under single-word counts with 0.1 added to each, for comparison.
+    Of its ``n_tokens``, ``n_known`` are among the model's ``train_tokens``; the others count as one unknown word,
+    which is a likely one, so a filter should weigh their share too. ``base_score`` is the same logarithm under
+    single-word counts with 0.1 added to each, for comparison.
 
     A null or empty text is just its end. A model that learned nothing scores 0. Rows without a ``doc_id`` are left
     out, and of those that share one, the greatest text counts. No rows give no rows. Other columns are ignored.
