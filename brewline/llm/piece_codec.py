@@ -9,6 +9,7 @@ fills the table in linear time, and the ids are read off it backwards.
 import math
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,15 +17,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, read_piece_model
 from brewline.llm.support.arrays import binary_array, binary_parts
-from brewline.llm.support.batches import MEBIBYTE, chunked_function, per_worker
+from brewline.llm.support.batches import MEBIBYTE, chunked_function, chunks, per_worker
 from brewline.llm.support.tokenizing import WordCache
 from brewline.llm.support.words import NEWLINE, SPACE
-from brewline.operators.columns import evaluate_once
 
 _CHUNK_BYTES = 4 * MEBIBYTE
 _REMEMBERED_PAIRS = 300_000
@@ -34,14 +34,25 @@ _NO_PIECE = -1
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
+def encode_documents(documents: DataFrame, model_file: str, with_decoded: bool = False) -> DataFrame:
     """The ``doc_id`` of every row and the ``ids`` of its whole ``text``, between the begin id and the end id.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text has only those two. Where merges tie,
-    the leftmost wins. Each row is encoded alone, so repeated rows and null ids pass through. Other columns are ignored.
+    ``ids`` holds little-endian unsigned 32-bit integers. ``with_decoded`` adds the ``text`` that they decode to, which
+    takes half the Python workers of a ``decode_documents`` in the same stage.
+
+    A null or empty text has only the two ids. Where merges tie, the leftmost wins. Each row is encoded alone, so
+    repeated rows and null ids pass through. No rows give no rows. Other columns are ignored.
     """
-    ids = _apply(documents.sparkSession, PieceEncoder, model_file, "text")
-    return evaluate_once(documents.select("doc_id", "text"), "ids", ids).drop("text")
+    codec = _codec(documents.sparkSession, model_file)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+            encoder, decoder = codec()
+            encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder(chunk["text"])})
+            yield encoded.append_column("text", decoder(encoded["ids"])) if with_decoded else encoded
+
+    schema = "doc_id long, ids binary" + (", text string" if with_decoded else "")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -49,14 +60,13 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     Null ids give empty text, and each byte that forms no character gives U+FFFD. An id outside the vocabulary fails.
     """
-    return encoded.withColumn("text", _apply(encoded.sparkSession, PieceDecoder, model_file, "ids"))
+    codec = _codec(encoded.sparkSession, model_file)
+    return encoded.withColumn("text", chunked_function(lambda ids: codec()[1](ids), "string", _CHUNK_BYTES)("ids"))
 
 
 class PieceEncoder:
     """Turns a batch of texts into ids."""
 
-    returns = "binary"
-
     def __init__(self, model_file: bytes) -> None:
         self._model = model = read_piece_model(model_file)
         normal = {model.texts[token]: token for token, kind in enumerate(model.kinds) if kind == NORMAL}
@@ -154,8 +164,6 @@ class PieceEncoder:
 class PieceDecoder:
     """Turns a batch of ids into texts."""
 
-    returns = "string"
-
     def __init__(self, model_file: bytes) -> None:
         self._model = model = read_piece_model(model_file)
         fixed = {CONTROL: "", UNKNOWN: model.unknown_surface}
@@ -180,11 +188,11 @@ class PieceDecoder:
         return pa.array(["".join(texts) for texts in runs], pa.string())
 
 
-def _apply(spark: SparkSession, codec: type[PieceEncoder | PieceDecoder], model_file: str, column: str) -> Column:
+def _codec(spark: SparkSession, model_file: str) -> Callable[[], tuple[PieceEncoder, PieceDecoder]]:
+    """A getter for use in tasks. A model of the wrong kind is refused here, before any of them runs."""
     content = Path(model_file).read_bytes()
     read_piece_model(content)
-    built = per_worker(spark, codec, content)
-    return chunked_function(lambda values: built()(values), codec.returns, _CHUNK_BYTES)(F.col(column))
+    return per_worker(spark, lambda model: (PieceEncoder(model), PieceDecoder(model)), content)
 
 
 def _byte_of(piece: str) -> int:

@@ -93,8 +93,8 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
     model_file = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    encoded = piece_codec.encode_documents(read_table(spark, data_dir, "documents"), model_file)
-    return piece_codec.decode_documents(encoded, model_file).select(
+    encoded = piece_codec.encode_documents(read_table(spark, data_dir, "documents"), model_file, with_decoded=True)
+    return encoded.select(
         "doc_id",
         (F.length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

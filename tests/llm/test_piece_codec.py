@@ -1,6 +1,7 @@
 """Encoding and decoding against the SentencePiece library."""
 
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -48,7 +49,8 @@ def test_odd_rows_make_the_round_trip_one_by_one(spark):
     encoded = piece_codec.encode_documents(documents(spark, rows), MODEL_FILE)
     found = piece_codec.decode_documents(encoded, MODEL_FILE).collect()
     expected = {doc_id: LIBRARY.encode(text or "", add_bos=True, add_eos=True) for doc_id, text in rows}
-    assert len(found) == len(rows)
+    in_one_pass = piece_codec.encode_documents(documents(spark, rows), MODEL_FILE, with_decoded=True)
+    assert len(found) == len(rows) and Counter(found) == Counter(in_one_pass.collect())
     for row in found:
         assert (ids_of(row.ids), row.text) == (expected[row.doc_id], LIBRARY.decode(expected[row.doc_id]))
     assert piece_codec.encode_documents(documents(spark, []), MODEL_FILE).count() == 0
