@@ -3,7 +3,8 @@
 Documents with equal sets are reduced to one first. The others share a bucket if their signatures agree in a whole
 band. A bucket of many near copies is never expanded into pairs: each member is compared with the bucket's first
 document, which unites most of them, and then only the members that ended up outside the bucket's main component are
-compared with the rest. Both comparisons run in tiles of bounded size that emit no more links than they have members.
+compared with the rest. Where such strays are many, as around a common passage, counting their unshared shingles first
+rules out most. Both comparisons run in tiles of bounded size that emit no more links than they have members.
 """
 
 import math
@@ -16,15 +17,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.support import arrays
-from brewline.llm.support.batches import BLOB_OPTIONS, MEBIBYTE, chunked_function, whole_groups
+from brewline.llm.support.batches import BLOB_OPTIONS, MEBIBYTE, chunked_function, chunks, whole_groups
 from brewline.llm.support.corpus import one_row_per_id
+from brewline.llm.support.packets import VARINT, Layout, per_target
 from brewline.llm.support.words import Words, hash_runs
 from brewline.operators.graph import connected_components
-from brewline.sources.workspace import materialize, release, release_shuffles
+from brewline.operators.joins import lookup_table
+from brewline.sources.workspace import keep, materialize, release_shuffles, shuffle_partitions, temporary_results
 
 _SKETCH = "struct<n_shingles: long, fingerprint: binary, signature: binary>"
 _MINIMUM_BYTES = 2
@@ -32,11 +35,15 @@ _MINIMUM_BYTES = 2
 # The chance that signature verification rejects a pair that lies exactly on the threshold.
 _FALSE_REJECTION = 1e-7
 
-# One side of a tile holds about this many shingles, each document counting as if it had some more.
-_SHINGLES_PER_SIDE = 2**20
-_SHINGLES_PER_DOCUMENT = 2**10
+# What one side of a tile holds at most, on average. Opposite a single document, small blocks copy next to nothing.
+_SHINGLES_PER_BLOCK = 2**20
+_DOCUMENTS_PER_BLOCK, _DOCUMENTS_PER_SMALL_BLOCK = 128, 32
 _CELLS_AT_ONCE = 2**22
 
+# From this many strays in a bucket on, counting their shingles is cheaper than comparing their signatures.
+_CROWD = 32
+_HOLDERS = Layout(shingle=np.int64, doc_id=VARINT, holders=VARINT)
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -78,8 +85,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns unchanged."""
     documents = one_row_per_id(documents)
-    copies = _groups(documents.select("doc_id", "text"), likeness).filter("NOT kept").select("doc_id")
-    copies = materialize(copies)
+    copies = lookup_table(_groups(documents, likeness).filter("NOT kept").select("doc_id"))
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -107,19 +113,13 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, minima: int) -> np.nda
 
 
 def _groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
     sketch = chunked_function(partial(_sketch, likeness), _SKETCH, MEBIBYTE // 2)
-    sketched = documents.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
-    sketches = materialize(sketched.withColumn("doc_id", F.col("doc_id").cast("long")), BLOB_OPTIONS)
+    sketches = materialize(documents.withColumn("sketch", sketch("text")).select("doc_id", "sketch.*"), BLOB_OPTIONS)
     by_set = sketches.filter("n_shingles > 0").groupBy("fingerprint", "n_shingles", "signature")
     distinct = materialize(by_set.agg(F.min("doc_id").alias("doc_id")), BLOB_OPTIONS)
-
-    entries = _shared_buckets(distinct, likeness)
-    sets = _sets_of(documents.join(entries.select("doc_id").distinct(), "doc_id", "left_semi"), likeness)
-    links_among = partial(_confirmed_links, distinct.select("doc_id", "signature"), sets, likeness)
-    united = materialize(connected_components(links_among(_with_pivots(entries))))
-    earlier = united.select(F.col("node").alias("source"), F.col("component").alias("target"))
-    components = connected_components(earlier.unionByName(links_among(_with_strays(entries, united))))
-    release(entries, sets, united)
+    with temporary_results(documents.sparkSession):
+        components = keep(materialize(_components(documents, distinct, likeness)))
 
     labelled = distinct.join(components, F.col("doc_id") == F.col("node"), "left")
     labels = labelled.select("fingerprint", F.coalesce("component", "doc_id").alias("component"))
@@ -129,6 +129,17 @@ def _groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _components(documents: DataFrame, distinct: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``component`` of each ``node`` among the documents with distinct sets that has a link."""
+    entries = _shared_buckets(distinct, likeness)
+    sets = _sets_of(documents.join(lookup_table(entries.select("doc_id").distinct()), "doc_id", "left_semi"), likeness)
+    links_among = partial(_confirmed_links, distinct.select("doc_id", "signature"), sets, likeness)
+    united = materialize(connected_components(links_among(_with_pivots(entries))))
+    earlier = united.select(F.col("node").alias("source"), F.col("component").alias("target"))
+    doubtful = _without_loners(materialize(_with_strays(entries, united)), sets, likeness)
+    return connected_components(earlier.unionByName(links_among(doubtful)))
+
+
 def _sketch(likeness: Likeness, texts: pa.Array) -> pa.Array:
     shingles, offsets = shingle_sets(texts, likeness.shingle_words)
     sums = [arrays.segment_sums(values.view(np.int64), offsets) for values in (shingles, arrays.mix(shingles))]
@@ -159,7 +170,6 @@ def _shared_buckets(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
     shared = materialize(buckets.filter("members > 1").drop("members"))
     members = materialize(entries.join(shared, "bucket"))
-    release(shared)
     release_shuffles(distinct.sparkSession)
     return members
 
@@ -176,11 +186,53 @@ def _with_strays(entries: DataFrame, united: DataFrame) -> DataFrame:
     labelled = entries.filter("doc_id != pivot").join(united, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("component", "doc_id").alias("component")
     members = labelled.select(F.col("bucket").alias("group"), "band", "doc_id", "n_shingles", component)
-    sizes = members.groupBy("group", "component").count()
+    sizes = members.groupBy("group", "component").agg(F.count("*").alias("count"), F.min("n_shingles").alias("least"))
     main = F.max_by("component", F.struct("count", "component")).alias("main")
-    mixed = materialize(sizes.groupBy("group").agg(main, F.count("*").alias("components")).filter("components > 1"))
+    strays = (F.sum("count") - F.max("count")).alias("strays")
+    mixed = materialize(sizes.groupBy("group").agg(main, strays, F.min("least").alias("least")).filter("strays > 0"))
     sides = {"left": F.col("component") != F.col("main"), "right": F.lit(True)}
-    return members.join(mixed, "group").withColumns(sides).drop("main", "components")
+    return members.join(mixed, "group").withColumns(sides).drop("main")
+
+
+def _without_loners(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out of crowded groups the members that cannot reach the threshold with any other.
+
+    The shingles that a member shares with none are missing from each of its intersections, and enlarge each of its
+    unions beyond the other set, which is no smaller than the ``least`` of the group.
+    """
+    crowded = members.filter(F.col("strays") >= _CROWD)
+    shingles = crowded.select("doc_id", "n_shingles").distinct().agg(F.sum("n_shingles")).first()[0]
+    if not shingles:
+        return members
+    shards = max(math.ceil(shingles / _SHINGLES_PER_BLOCK), shuffle_partitions(members.sparkSession))
+    unshared = _unshared_shingles(sets.join(crowded, "doc_id", "left_semi"), shards)
+    own, size = F.nvl("unshared", F.lit(0)), F.col("n_shingles")
+    may_link = 100 * (size - own) >= likeness.min_percent * F.greatest(size, F.col("least") + own)
+    remaining = crowded.join(unshared, "doc_id", "left").filter(may_link).drop("unshared")
+    return members.filter(F.col("strays") < _CROWD).unionByName(remaining)
+
+
+def _unshared_shingles(sets: DataFrame, shards: int) -> DataFrame:
+    """How many shingles each ``doc_id`` has that no other has. A chunk sends each of its shingles once."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "shingles", 8 * MEBIBYTE):
+            held, offsets = arrays.binary_parts(chunk["shingles"], np.int64)
+            shingles, firsts, holders = np.unique(held, return_index=True, return_counts=True)
+            ids = np.repeat(chunk["doc_id"], np.diff(offsets))[firsts]
+            yield _HOLDERS.scatter(shingles % shards, 0, {"shingle": shingles, "doc_id": ids, "holders": holders})
+
+    def single_out(packets: pa.Table) -> pa.RecordBatch:
+        sent = _HOLDERS.unpack(packets)
+        ids = sent["doc_id"][(sent["holders"] == 1) & ~pd.Index(sent["shingle"]).duplicated(keep=False)]
+        return _HOLDERS.scatter(arrays.mix(ids) % shards, 0, {"doc_id": ids})
+
+    def tally(packets: pa.Table) -> pa.Table:
+        ids, counts = np.unique(_HOLDERS.unpack(packets, "doc_id")["doc_id"], return_counts=True)
+        return pa.table({"doc_id": ids, "unshared": counts})
+
+    sole_holders = per_target(sets.mapInArrow(send, _HOLDERS.schema), single_out, _HOLDERS.schema)
+    return per_target(sole_holders, tally, "doc_id long, unshared long")
 
 
 def _confirmed_links(signed: DataFrame, sets: DataFrame, likeness: Likeness, members: DataFrame) -> DataFrame:
@@ -189,26 +241,29 @@ def _confirmed_links(signed: DataFrame, sets: DataFrame, likeness: Likeness, mem
     def by_tile(rows: DataFrame) -> DataFrame:
         return rows.repartition("group", "tile").sortWithinPartitions("group", "tile")
 
-    tiles = _tiles(materialize(members))
-    suspects = by_tile(tiles.join(signed, "doc_id")).mapInArrow(partial(_verify_signatures, likeness), tiles.schema)
+    tiles = _tiles(materialize(members), signed)
+    suspects = by_tile(tiles).mapInArrow(partial(_verify_signatures, likeness), tiles.drop("signature").schema)
     return by_tile(suspects.join(sets, "doc_id")).mapInArrow(partial(_confirm, likeness), "source long, target long")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, signed: DataFrame) -> DataFrame:
     """Cut both sides of each group into blocks, and give every left block a tile with every right block."""
 
-    def blocks(side: str):
-        weight = F.sum(F.when(F.col(side), F.col("n_shingles") + _SHINGLES_PER_DOCUMENT))
-        return F.least(F.ceil(weight / _SHINGLES_PER_SIDE), F.count_if(side)).alias(f"{side}_blocks")
+    def blocks(side: str) -> Column:
+        documents, shingles = F.count_if(side), F.sum(F.when(F.col(side), F.col("n_shingles")))
+        per_block = F.when(F.count_if("left") > 1, _DOCUMENTS_PER_BLOCK).otherwise(_DOCUMENTS_PER_SMALL_BLOCK)
+        needed = F.ceil(F.greatest(shingles / _SHINGLES_PER_BLOCK, documents / per_block))
+        return F.least(needed, documents).alias(f"{side}_blocks")
 
-    sized = members.join(materialize(members.groupBy("group").agg(blocks("left"), blocks("right"))), "group")
+    sizes = members.groupBy("group").agg(blocks("left"), blocks("right")).filter("left_blocks > 0 AND right_blocks > 0")
+    sized = members.join(materialize(sizes), "group").join(signed, "doc_id")
     sides = F.array_compact(F.array(F.when(F.col("left"), True), F.when(F.col("right"), False)))
     is_left, lefts, rights, draw = F.col("is_left"), F.col("left_blocks"), F.col("right_blocks"), F.xxhash64("doc_id")
     opposite = F.sequence(F.lit(0), F.when(is_left, rights).otherwise(lefts) - 1)
     tile = F.when(is_left, F.pmod(draw, lefts) * rights + F.col("opposite"))
     tile = tile.otherwise(F.col("opposite") * rights + F.pmod(draw, rights))
     placed = sized.withColumn("is_left", F.explode(sides)).withColumn("opposite", F.explode(opposite))
-    return placed.select("doc_id", "group", tile.alias("tile"), "band", "component", "is_left")
+    return placed.select("doc_id", "group", tile.alias("tile"), "band", "component", "is_left", "signature")
 
 
 def _verify_signatures(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

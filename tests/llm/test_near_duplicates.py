@@ -31,12 +31,14 @@ def edited(rng, words, edits):
 
 
 def test_groups_are_exact_for_crowds_chains_ties_and_odd_rows(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_SIDE", 30_000)
+    monkeypatch.setattr(near_duplicates, "_DOCUMENTS_PER_BLOCK", 24)
     rng = random.Random(1)
     base, long_text, chain = random_words(rng, 200), random_words(rng, 40_000), [random_words(rng, 200)]
     for _ in range(20):
         chain.append(edited(rng, chain[-1], 3))
     crowd = [edited(rng, base, rng.randint(0, 7)) for _ in range(150)]
+    # These crowd the same buckets through a common passage, and only the last few are near copies.
+    crowd += [long_text[:100] + random_words(rng, own) for own in [40] * 140 + [14, 12, 10, 10]]
     # These share exactly four fifths of their shingles, and just under that.
     ties = [[f"{name}{number}" for number in range(size)] for name, size in zip("aabb", (104, 84, 104, 83))]
     short = [["Two", "words"], ["two", "WORDS"], ["É"], ["é"]]
