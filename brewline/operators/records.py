@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from brewline.functions.clock import ARRIVAL_PARTITIONS
 from brewline.functions.json_text import array_elements, field_name, json_fields, json_type, parse_as
 from brewline.operators.columns import evaluate_once
-from brewline.schemas import ORDER
+from brewline.schemas import ORDER, TEXT
 
 DATA_SUFFIX = ".json"
 
@@ -40,7 +40,8 @@ def split_records(files: DataFrame) -> DataFrame:
     A file is one array or has one record on each non-blank line. An array element that is a string holds
     its record as JSON text. An array that does not parse is kept whole, as one record that is no object.
     """
-    return _json_files(files).withColumn("record", F.explode(_record_texts(F.col("content")))).drop("content")
+    texts = _record_texts(F.col("content"), array_elements(F.col("content")))
+    return _json_files(files).withColumn("record", F.explode(texts)).drop("content")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     at_once = F.when(opens_array(content), parse_as(content, ArrayType(ORDER)))
-    one_by_one = F.transform(_record_texts(content), lambda record: parse_as(record, ORDER))
+    texts = _record_texts(content, parse_as(content, ArrayType(TEXT)))
+    one_by_one = F.transform(texts, lambda record: parse_as(record, ORDER))
     orders = F.explode(F.coalesce(at_once, one_by_one))
     return _unpacked(_json_files(files).withColumn("_order", orders).drop("content"))
 
@@ -92,10 +94,9 @@ def _json_files(files: DataFrame) -> DataFrame:
     return files.filter(F.col("path").endswith(DATA_SUFFIX)).withColumn("content", unmarked(F.col("content")))
 
 
-def _record_texts(content: Column) -> Column:
-    elements = F.coalesce(array_elements(content), F.array(content))
+def _record_texts(content: Column, elements: Column) -> Column:
     lines = F.filter(F.split(content, r"\r?\n|\r\z"), lambda line: ~is_blank(line))
-    return F.when(opens_array(content), elements).otherwise(lines)
+    return F.when(opens_array(content), F.coalesce(elements, F.array(content))).otherwise(lines)
 
 
 def _unpacked(parsed: DataFrame) -> DataFrame:
