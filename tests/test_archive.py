@@ -65,7 +65,7 @@ def test_nothing_is_archived_twice_when_another_folder_becomes_the_largest(archi
 
 
 def test_no_path_in_a_table_leads_out_of_the_archive_or_hides_in_it(spark, tmp_path, archive):
-    paths = ["../out/a.json", "/root/a.json", "_hidden/a.json", "s3://bucket//a.json"]
+    paths = ["../out/a.json", "/top/a.json", "_hidden/a.json", "s3://bucket//a.json"]
     files = frame(spark, [{"path": path, "content": LINE} for path in paths], RAW_OBJECT)
     account = archiving.compact_raw_zone(spark, files, str(archive), str(tmp_path / "quarantine"))
     assert [row.archived_records for row in account.collect()] == [1] * 4
