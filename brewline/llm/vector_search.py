@@ -3,10 +3,13 @@
 Each dimension is cut into sixteen cells, so four bits a component approximate a vector. Taking distance to be minus
 the inner product, a scan of the cells bounds every vector's distance from a query on both sides. Exact vectors are
 then read in the order of their lower bounds, until no unread one can displace the k-th result.
+
+Files are searched in waves of growing size, and each query takes its k-th result so far into the next wave. Most
+files then yield nothing, so a query's matches grow with the logarithm of the number of files and not with that number.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,20 +20,25 @@ from pyspark.sql import functions as F
 from brewline.llm.support.arrays import owners, ranges
 from brewline.llm.support.batches import BLOB_OPTIONS
 from brewline.llm.support.corpus import one_row_per_id
-from brewline.llm.support.packets import VARINT, Layout
+from brewline.llm.support.packets import Layout
 from brewline.operators.columns import evaluate_once
-from brewline.sources.workspace import materialize
+from brewline.sources.workspace import materialize, release
 
 _CELLS = 16
 _COMPONENTS_PER_BLOCK = 2**21
 _QUERIES_PER_SCAN = 64
 _VECTORS_PER_READ = 64
+_WAVE_GROWTH = 8
+
+# Below every possible score. It stands for the k-th result of a query that has fewer so far.
+_NO_SCORE = -(2**63) + 1
 
 # Bounds are computed in doubles and widened by this share of the greatest possible score, to cover their rounding.
 _ROUNDING_SLACK = 2.0**-32
 
-# One file of the index. The exact vectors are stored as their distances from the low ends of their cells.
-_FILE = Layout(vec_id=np.int64, lows=np.int64, highs=np.int64, cells=np.uint8, remainders=VARINT)
+# One file of the index. The exact vectors are stored as their distances from the low ends of their cells, all in the
+# narrowest type that holds them, so that any one can be read without decoding the others.
+_FILE = Layout(vec_id=np.int64, lows=np.int64, highs=np.int64, cells=np.uint8, remainders=np.uint8)
 _MATCHES = "query_id long, vec_id long, score long, vectors_read long"
 
 
@@ -64,13 +72,25 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, queries_per_block:
 
     Every block of queries meets every file in a task of bounded size, and at most ``k`` rows a query leave it.
     """
+    if k < 1:
+        raise ValueError("Ask for at least one result")
     dealt, query_blocks = _in_blocks(queries, queries_per_block)
     files = (index.agg(F.max("target")).first()[0] or 0) + 1
-    scanned = index.withColumn("block", _each_below(query_blocks)).groupBy("target", "block")
-    asking = dealt.withColumn("target", _each_below(files)).groupBy("target", "block")
-    matches = scanned.cogroup(asking).applyInArrow(lambda file, block: _search_file(file, block, k), _MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score", "vectors_read").filter(F.col("rank") <= k)
+
+    def matches(asking: DataFrame, wave: range) -> DataFrame:
+        chosen = index.filter(F.col("target").between(wave[0], wave[-1]))
+        scanned = chosen.withColumn("block", _each_of(range(query_blocks))).groupBy("target", "block")
+        blocks = asking.withColumn("target", _each_of(wave)).groupBy("target", "block")
+        return scanned.cogroup(blocks).applyInArrow(lambda file, block: _search_file(file, block, k), _MATCHES)
+
+    unanswered = dealt.withColumns({"kth_score": F.lit(_NO_SCORE), "kth_id": F.col("vec_id")})
+    best, searched = materialize(_ranked(matches(unanswered, range(1)), k)), 1
+    while searched < files:
+        wave = range(searched, min(searched * _WAVE_GROWTH, files))
+        found = best.drop("rank").unionByName(matches(_with_kth(dealt, best, k), wave))
+        superseded, best, searched = best, materialize(_ranked(found, k)), wave.stop
+        release(superseded)
+    return best
 
 
 class _ApproximationFile:
@@ -82,7 +102,8 @@ class _ApproximationFile:
         self.dimensions = len(stored["lows"]) // _CELLS
         cells = np.column_stack(np.divmod(stored["cells"], _CELLS)).reshape(len(self.ids), self.dimensions)
         self._cells = cells + _CELLS * np.arange(self.dimensions)
-        self._lows, self._remainders = stored["lows"], stored["remainders"].reshape(cells.shape)
+        width = len(stored["remainders"]) // cells.size if cells.size else 1
+        self._lows, self._remainders = stored["lows"], stored["remainders"].view(f"<u{width}").reshape(cells.shape)
         self._middles = ((stored["highs"] + self._lows) / 2)[self._cells]
         reach = np.maximum(abs(stored["highs"]), abs(self._lows))
         self._radii = ((stored["highs"] - self._lows) / 2 + reach * _ROUNDING_SLACK)[self._cells]
@@ -96,7 +117,7 @@ class _ApproximationFile:
 
     def distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The exact distances of some vectors."""
-        return -(self._lows[self._cells[rows]] + self._remainders[rows]) @ query
+        return -(self._lows[self._cells[rows]] + self._remainders[rows].astype(np.int64)) @ query
 
 
 def _in_blocks(vectors: DataFrame, max_vectors: int) -> tuple[DataFrame, int]:
@@ -106,8 +127,20 @@ def _in_blocks(vectors: DataFrame, max_vectors: int) -> tuple[DataFrame, int]:
     return vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")), blocks
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score", "vectors_read").filter(F.col("rank") <= k)
+
+
+def _with_kth(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The queries with the ``kth_score`` and ``kth_id`` that a further match has to beat."""
+    kth = best.filter(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", "kth_score", "kth_id")
+    defaults = {"kth_score": F.coalesce("kth_score", F.lit(_NO_SCORE)), "kth_id": F.coalesce("kth_id", "vec_id")}
+    return queries.join(kth, "vec_id", "left").withColumns(defaults)
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -131,12 +164,13 @@ def _build_file(block: pa.Table) -> pa.Table:
         lows[dimension] = ordered[np.arange(_CELLS) * len(ordered) // _CELLS]
         highs[dimension] = ordered[np.append(np.searchsorted(ordered, lows[dimension, 1:]), 0) - 1]
         cells[:, dimension] = np.searchsorted(lows[dimension], components, "right") - 1
+    remainders = (vectors - lows[np.arange(vectors.shape[1]), cells]).ravel()
     stored = {
         "vec_id": block["vec_id"].to_numpy(),
         "lows": lows.ravel(),
         "highs": highs.ravel(),
         "cells": (cells[:, 0::2] * _CELLS + cells[:, 1::2]).ravel(),
-        "remainders": (vectors - lows[np.arange(vectors.shape[1]), cells]).ravel(),
+        "remainders": remainders.astype(np.min_scalar_type(remainders.max(initial=0))).view(np.uint8),
     }
     return pa.table(_FILE.row(block["block"][0].as_py(), len(block), stored))
 
@@ -146,15 +180,21 @@ def _search_file(row: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if len(row) and len(block):
         file = _ApproximationFile(row)
         queries = _matrix(block["vector"], file.dimensions)
-        bounds = file.distance_bounds(queries)
-        for query_id, query, (lower, upper) in zip(block["vec_id"].to_numpy(), queries, bounds, strict=True):
-            others = file.ids != query_id
-            rows, distances, read = _refine(lower, upper, others, partial(file.distances, query), k)
-            matches.append(np.stack(np.broadcast_arrays(query_id, file.ids[rows], -distances, read)))
+        asked = zip(*(block[name].to_numpy() for name in ("vec_id", "kth_score", "kth_id")), queries, strict=True)
+        for (query_id, kth_score, kth_id, query), bounds in zip(asked, file.distance_bounds(queries), strict=True):
+            eligible = (file.ids != query_id) & _precede(bounds[0], file.ids, -kth_score, kth_id)
+            rows, distances, read = _refine(*bounds, eligible, partial(file.distances, query), k)
+            found = np.stack(np.broadcast_arrays(query_id, file.ids[rows], -distances, read))
+            matches.append(found[:, _precede(distances, file.ids[rows], -kth_score, kth_id)])
     return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score", "vectors_read"])
 
 
-def _refine(lower: np.ndarray, upper: np.ndarray, eligible: np.ndarray, read_distances: partial, k: int):
+def _precede(distances: np.ndarray, ids: np.ndarray, distance: int, vec_id: int) -> np.ndarray:
+    """Which vectors rank before the one of that distance and id."""
+    return (distances < distance) | ((distances == distance) & (ids < vec_id))
+
+
+def _refine(lower: np.ndarray, upper: np.ndarray, eligible: np.ndarray, read_distances: Callable, k: int):
     """The ``k`` nearest eligible rows, their distances, and how many exact vectors were read to be sure of them."""
     if np.count_nonzero(eligible) > k:
         eligible = eligible & (lower <= np.partition(upper[eligible], k - 1)[k - 1])

@@ -46,5 +46,25 @@ def test_few_exact_vectors_are_read(spark):
     assert max(row.vectors_read for row in found.collect()) < 600
 
 
+def test_later_waves_keep_ties_and_fill_up_queries_that_are_still_short(spark):
+    rows = list(enumerate(np.random.default_rng(3).integers(-1, 2, (210, 3)).astype(float).tolist(), -50))
+    vectors = vectors_of(spark, rows)
+    found = search(build_index(vectors, vectors_per_file=3), vectors, k=12)
+    assert sorted(tuple(row)[:4] for row in found.collect()) == sorted(all_pairs(rows, 12))
+
+
+def test_results_so_far_spare_later_files_their_reads(spark):
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(4).normal(size=(4000, 8)).tolist()))
+    found = search(build_index(vectors, vectors_per_file=80), vectors.filter("vec_id < 40"), k=20)
+    # Searched alone, every file would have to read at least k vectors.
+    assert np.median([row.vectors_read for row in found.collect()]) < 20
+
+
+def test_asking_for_no_result_is_refused(spark):
+    vectors = vectors_of(spark, [(0, [1.0])])
+    with pytest.raises(ValueError, match="at least one"):
+        search(build_index(vectors), vectors, k=0)
+
+
 def test_the_query_matches_its_sql(spark, medium_dir):
     assert_equals_sql(queries.nearest_vectors(spark, medium_dir), queries.NEAREST_VECTORS_SQL, medium_dir)
