@@ -36,9 +36,9 @@ _NO_SCORE = -(2**63) + 1
 # Bounds are computed in doubles and widened by this share of the greatest possible score, to cover their rounding.
 _ROUNDING_SLACK = 2.0**-32
 
-# One file of the index. The exact vectors are stored as their distances from the low ends of their cells, all in the
-# narrowest type that holds them, so that any one can be read without decoding the others.
-_FILE = Layout(vec_id=np.int64, lows=np.int64, highs=np.int64, cells=np.uint8, remainders=np.uint8)
+# One file of the index. The exact vectors lie apart from the cells, in the narrowest signed type that holds them all,
+# so that any one can be read without decoding the others.
+_FILE = Layout(vec_id=np.int64, lows=np.int64, highs=np.int64, cells=np.uint8, vectors=np.uint8)
 _MATCHES = "query_id long, vec_id long, score long, vectors_read long"
 
 
@@ -101,12 +101,11 @@ class _ApproximationFile:
         self.ids = stored["vec_id"]
         self.dimensions = len(stored["lows"]) // _CELLS
         cells = np.column_stack(np.divmod(stored["cells"], _CELLS)).reshape(len(self.ids), self.dimensions)
-        self._cells = cells + _CELLS * np.arange(self.dimensions)
-        width = len(stored["remainders"]) // cells.size if cells.size else 1
-        self._lows, self._remainders = stored["lows"], stored["remainders"].view(f"<u{width}").reshape(cells.shape)
-        self._middles = ((stored["highs"] + self._lows) / 2)[self._cells]
-        reach = np.maximum(abs(stored["highs"]), abs(self._lows))
-        self._radii = ((stored["highs"] - self._lows) / 2 + reach * _ROUNDING_SLACK)[self._cells]
+        cells, lows, highs = cells + _CELLS * np.arange(self.dimensions), stored["lows"], stored["highs"]
+        self._middles = ((highs + lows) / 2)[cells]
+        self._radii = ((highs - lows) / 2 + np.maximum(abs(highs), abs(lows)) * _ROUNDING_SLACK)[cells]
+        width = len(stored["vectors"]) // cells.size if cells.size else 1
+        self._vectors = stored["vectors"].view(f"<i{width}").reshape(cells.shape)
 
     def distance_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the least and the greatest distance that the cells allow each vector."""
@@ -117,7 +116,7 @@ class _ApproximationFile:
 
     def distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The exact distances of some vectors."""
-        return -(self._lows[self._cells[rows]] + self._remainders[rows].astype(np.int64)) @ query
+        return -(self._vectors[rows] @ query)
 
 
 def _in_blocks(vectors: DataFrame, max_vectors: int) -> tuple[DataFrame, int]:
@@ -164,13 +163,12 @@ def _build_file(block: pa.Table) -> pa.Table:
         lows[dimension] = ordered[np.arange(_CELLS) * len(ordered) // _CELLS]
         highs[dimension] = ordered[np.append(np.searchsorted(ordered, lows[dimension, 1:]), 0) - 1]
         cells[:, dimension] = np.searchsorted(lows[dimension], components, "right") - 1
-    remainders = (vectors - lows[np.arange(vectors.shape[1]), cells]).ravel()
     stored = {
         "vec_id": block["vec_id"].to_numpy(),
         "lows": lows.ravel(),
         "highs": highs.ravel(),
         "cells": (cells[:, 0::2] * _CELLS + cells[:, 1::2]).ravel(),
-        "remainders": remainders.astype(np.min_scalar_type(remainders.max(initial=0))).view(np.uint8),
+        "vectors": vectors.ravel().astype(np.min_scalar_type(-abs(vectors).max(initial=0) - 1)).view(np.uint8),
     }
     return pa.table(_FILE.row(block["block"][0].as_py(), len(block), stored))
 
