@@ -8,6 +8,10 @@ with only backslashes between them, one more backslash is put in. Roles are perc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewline.operators.joins import lookup_table
+from brewline.operators.ranking import running_total
+from brewline.sources.workspace import materialize, release
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -17,20 +21,21 @@ _SPANS = "array<struct<start: int, length: int>>"
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 128) -> DataFrame:
     """The ``text`` and ``loss_spans`` of each ``part`` of each conversation, from its turn, role and text rows.
 
-    A part holds a range of ``turns_per_part`` turn numbers, so that no task collects an endless conversation. The
-    texts of a conversation's parts, one after another, are the same whatever their size; ``is_whole`` marks a part
-    that is the only one. A span gives the ``start`` (from 0) and ``length`` in code points of a trained turn's text.
+    A part holds at most ``turns_per_part`` turns, however they are numbered, so that no task collects an endless
+    conversation. The texts of a conversation, in the order of ``part``, are the same whatever that size; ``is_whole``
+    marks a part that is the only one. A span gives the ``start`` (from 0) and ``length`` in code points of a trained
+    turn's text.
 
     Turns are ordered by number, with null last, then by role and text. Repeated rows stay. A null role or text is
     empty, and rows without a ``conv_id`` form one conversation. No rows give no rows. Other columns are ignored.
     """
     place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    part = F.call_function("div", place, F.lit(turns_per_part))
-    rows = turns.select(
-        F.struct("conv_id", part.alias("part")).alias("key"),
+    numbered = turns.select(
+        F.struct("conv_id", _quotient(place, turns_per_part).alias("range")).alias("key"),
         place.alias("place"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
+    rows = _in_parts(numbered, turns_per_part)
     collected = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
     parts = collected.join(_seams(rows), "key").withColumn("messages", _merge_turns(F.col("turns")))
     segments = F.col("segments")
@@ -81,6 +86,33 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*\|)", "<$1")
 
 
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """The turns keyed by ``conv_id`` and ``part``: a ``range`` of turn numbers, and a ``piece`` of that range.
+
+    Only repeated or null numbers can overfill a range. Its turns are then counted off across many tasks.
+    """
+
+    def keyed(turns: DataFrame, piece: Column) -> DataFrame:
+        part = F.struct("key.range", piece.cast("long").alias("piece"))
+        return turns.select(F.struct("key.conv_id", part.alias("part")).alias("key"), "place", "role", "text")
+
+    overfull = rows.groupBy("key").count().filter(F.col("count") > size).select("key")
+    if overfull.isEmpty():
+        return keyed(rows, F.lit(0))
+    overfull = lookup_table(overfull)
+    # Saved, the numbers that tell repeated rows apart stay the same when a task is run again.
+    extras = {"tie": F.monotonically_increasing_id(), "one": F.lit(1)}
+    crowd = materialize(rows.join(overfull, "key", "left_semi").withColumns(extras))
+    counted = running_total(crowd, [*rows.columns, "tie"], "one", "number")
+    release(crowd)
+    others = keyed(rows.join(overfull, "key", "left_anti"), F.lit(0))
+    return others.unionByName(keyed(counted, _quotient(F.col("number"), size)))
+
+
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
 def _seams(rows: DataFrame) -> DataFrame:
     """For each part, whether a message runs into it from the part before, and on into the part after."""
     turn = F.struct("place", "role")

@@ -54,10 +54,22 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert chat.format_conversations(turns).agg(F.max(F.size("loss_spans"))).first()[0] == 128
 
 
-@pytest.mark.parametrize("rows", [[], [(1, 0, "user", "hello")]])
+def test_parts_stay_bounded_when_ids_are_null_and_numbers_or_whole_rows_repeat(spark, many_partitions):
+    unnamed = [(None, number % 4, "assistant", f"{number % 4}-{number:04}") for number in range(3000)]
+    unnumbered = [(1, None, "assistant", f"{number:04}") for number in range(3000)]
+    rows = [*unnamed, *unnumbered, *[(2, 7, "assistant", "again")] * 3000, (3, 0, "assistant", "alone")]
+    parts = chat.format_conversations(turns_of(spark, rows))
+    assert parts.agg(F.max(F.size("loss_spans"))).first()[0] == 128
+    found = dict(chat.join_parts(parts, "text").collect())
+    for conv_id in (None, 1, 2, 3):
+        texts = sorted(row[3] for row in rows if row[0] == conv_id)
+        assert found[conv_id] == f"{chat.START}assistant\n{chat.SEPARATOR.join(texts)}{chat.END}"
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 0, "user", "hello")], [(1, 0, "user", "hello")] * 200])
 def test_no_python_runs_in_the_tasks(spark, capsys, rows):
     digests = conversation_digests(turns_of(spark, rows))
-    assert len(digests.collect()) == len(rows)
+    assert len(digests.collect()) == len(set(rows))
     digests.explain()
     plan = capsys.readouterr().out
     assert not any(name in plan for name in ("Python", "Pandas", "Arrow"))
