@@ -7,6 +7,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An hour's or a minute's orders are few bytes in many folders, where the cost is in creating the files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keyed state then lives on the executors' disks, and a batch checkpoints only its own changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
