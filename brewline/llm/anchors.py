@@ -58,10 +58,13 @@ class Anchoring:
         anchors = shard << _KEY_BITS | hashes & (2**_KEY_BITS - 1)
         return anchors, np.repeat(chunk["doc_id"].to_numpy(), counts), at
 
-    def unsettled(self, at: np.ndarray, chain_starts: np.ndarray, chain_ends: np.ndarray, size: int) -> np.ndarray:
-        """Which windows could have their first whole block at one of the positions, and lie within no chain."""
-        around = arrays.covered(np.maximum(at - self.block + 1, 0), at + 1, size)
-        return around & ~arrays.covered(chain_starts, chain_ends - self.window + 1, size)
+    def within(self, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+        """Which windows lie wholly within one of the ranges of words."""
+        return arrays.covered(starts, ends - self.window + 1, size)
+
+    def unsettled(self, at: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+        """Which windows could have their first whole block at one of the positions, and lie within no range."""
+        return arrays.covered(np.maximum(at - self.block + 1, 0), at + 1, size) & ~self.within(starts, ends, size)
 
 
 def all_blocks(documents: DataFrame, anchoring: Anchoring) -> DataFrame:
@@ -76,15 +79,19 @@ def all_blocks(documents: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 
 def chain_hits(documents: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """For each ``doc_id`` with a hit, its ``chains`` and its ``loose`` hits.
+    """For each ``doc_id`` with a hit, its ``chains``, the ``spans`` of words that they cover, and its ``loose`` hits.
 
     Hits that touch, and continue one another in the same earlier document, form an exact repeat. Those of a window's
-    length are the chains. A hit is loose if a repeat through it could reach beyond them.
+    length are the chains. One passage can have many: one for each way that earlier documents cut it into blocks, and
+    one for each turn of a text that loops. Chains that overlap or touch make a single span, with the ``source_id`` of
+    the first. A hit is loose if a repeat through it could reach beyond the spans.
+
+    A window within a span need not be a repeat itself, so only the chains tell that it is no source for later ones.
     """
     sent = documents.mapInArrow(partial(_send, anchoring), _RECORDS.schema)
     by_anchor = sent.repartition("target").sortWithinPartitions("target", "origin")
     hits = by_anchor.mapInArrow(partial(_probe, anchoring), _RECORDS.schema)
-    schema = f"doc_id long, chains {SPANS}, loose array<struct<at: long, anchor: long>>"
+    schema = f"doc_id long, chains {SPANS}, spans {SPANS}, loose array<struct<at: long, anchor: long>>"
     return per_target(hits, partial(_chain, anchoring), schema)
 
 
@@ -186,13 +193,27 @@ def _chain(anchoring: Anchoring, packets: pa.Table) -> pa.Table:
     reach = np.maximum.reduceat(at, np.flatnonzero(arrays.run_starts(document))) + 2 * anchoring.block
     margins = arrays.offsets_of(reach)
     base = margins[document] + anchoring.block
-    is_open = anchoring.unsettled(base + at, (base + at)[firsts], base[firsts] + ends, margins[-1])
+    leaders, span_ends = _unite((base + at)[firsts], base[firsts] + ends)
+    heads = firsts[leaders]
+    is_open = anchoring.unsettled(base + at, (base + at)[heads], span_ends, margins[-1])
     open_before = arrays.offsets_of(is_open)
     loose = np.flatnonzero(open_before[base + at + 1] > open_before[base + np.maximum(at - anchoring.block + 1, 0)])
 
     def by_document(values: pa.Array, rows: np.ndarray) -> pa.Array:
         return arrays.list_array(values, np.searchsorted(document[rows], np.arange(len(ids) + 1)))
 
-    chains = by_document(arrays.struct_array(start=at[firsts], end=ends, source_id=source[firsts]), firsts)
+    def stretches(rows: np.ndarray, until: np.ndarray) -> pa.Array:
+        return by_document(arrays.struct_array(start=at[rows], end=until, source_id=source[rows]), rows)
+
+    chains, spans = stretches(firsts, ends), stretches(heads, span_ends - base[heads])
     loose_hits = by_document(arrays.struct_array(at=at[loose], anchor=anchors[loose]), loose)
-    return pa.table({"doc_id": ids, "chains": chains, "loose": loose_hits})
+    return pa.table({"doc_id": ids, "chains": chains, "spans": spans, "loose": loose_hits})
+
+
+def _unite(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of ranges that overlap or touch, from left to right, which range is first and where the run ends."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    opens = np.ones(len(order), bool)
+    opens[1:] = starts[1:] > np.maximum.accumulate(ends)[:-1]
+    return order[opens], np.maximum.reduceat(ends, np.flatnonzero(opens))

@@ -74,22 +74,25 @@ def _spans(documents: DataFrame, window: int) -> DataFrame:
     release_shuffles(spark)
     holders = windows.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     sources = materialize(holders.filter("source_id < last").drop("last"))
-    extended = windows.join(sources, _FINGERPRINT).filter("source_id < doc_id")
+    extended = windows.dropna(subset="start").join(sources, _FINGERPRINT).filter("source_id < doc_id")
     extensions = extended.select("doc_id", "start", (F.col("start") + window).alias("end"), "source_id")
 
-    spans = materialize(_merge(hits.select("doc_id", F.inline("chains")).unionByName(extensions)))
+    spans = materialize(_merge(hits.select("doc_id", F.inline("spans")).unionByName(extensions)))
     release(hits, windows, sources)
     release_shuffles(spark)
     return spans
 
 
 def _windows_around_loose_hits(documents: DataFrame, hits: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The fingerprints of unsettled windows, around loose hits and around all blocks that those may have hit."""
+    """The fingerprints of unsettled windows, around loose hits and around all blocks that those may have hit.
+
+    ``start`` is null for a window that can extend no span of its own document.
+    """
     wanted = materialize(hits.select(F.explode("loose.anchor").alias("anchor")).distinct())
     blocks = all_blocks(documents, anchoring).join(wanted, "anchor", "left_semi")
     places = hits.join(blocks.groupBy("doc_id").agg(F.collect_list("at").alias("blocks")), "doc_id", "full")
     at = F.flatten(F.array_compact(F.array("loose.at", "blocks"))).alias("at")
-    texts = documents.join(places.select("doc_id", "chains", at).hint("merge"), "doc_id")
+    texts = documents.join(places.select("doc_id", "chains", "spans", at).hint("merge"), "doc_id")
     schema = "print_high long, print_low int, doc_id long, start long"
     windows = materialize(texts.mapInArrow(partial(_fingerprints, anchoring), schema), {"compression": "zstd"})
     release(wanted)
@@ -104,8 +107,16 @@ def _fingerprints(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> It
         is_open = anchoring.unsettled(at, *_word_ranges(words, chunk["chains"]), len(words))[firsts]
         firsts, text, hashes = firsts[is_open], arrays.owners(counts)[is_open], words.hashes()
         high, low = (hash_runs(hashes, firsts, anchoring.window, base) for base in ROLLING_BASES)
-        columns = [high.view(np.int64), low.astype(np.int32), chunk["doc_id"].take(text), firsts - words.offsets[text]]
-        yield pa.record_batch(columns, [*_FINGERPRINT, "doc_id", "start"])
+
+        # A window whose words go anyway matters only as a source, and for that once in each text is enough.
+        is_inner = anchoring.within(*_word_ranges(words, chunk["spans"]), len(words))[firsts]
+        inner, is_needed = np.flatnonzero(is_inner), ~is_inner
+        inner = inner[np.lexsort((low[inner], high[inner], text[inner]))]
+        is_needed[inner] = arrays.run_starts(text[inner], high[inner], low[inner])
+
+        start = pa.array(firsts - words.offsets[text], mask=is_inner)
+        columns = [high.view(np.int64), low.astype(np.int32), chunk["doc_id"].take(text), start]
+        yield pa.record_batch(columns, [*_FINGERPRINT, "doc_id", "start"]).filter(is_needed)
 
 
 def _merge(spans: DataFrame) -> DataFrame:

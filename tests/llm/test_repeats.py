@@ -37,6 +37,24 @@ def test_removal_is_exact_at_every_alignment_and_for_crowded_passages(spark, man
     assert rows == list(all_windows(texts, window))
 
 
+@pytest.mark.parametrize("passage", [["tick", "tock"] * 300, [f"w{at}" for at in range(600)]], ids=["loop", "plain"])
+def test_a_common_passage_is_shuffled_as_one_row_for_each_document(spark, monkeypatch, passage):
+    merge, merged_rows = repeats._merge, []
+    monkeypatch.setattr(repeats, "_merge", lambda spans: merged_rows.append(spans.count()) or merge(spans))
+    texts = [" ".join([f"lead{shift}"] * shift + passage) for shift in range(40)]
+    found = repeats.repeated_spans(documents(spark, enumerate(texts)).coalesce(1)).collect()
+    assert sorted(map(tuple, found)) == [(shift, shift, shift + 600, 0) for shift in range(1, 40)]
+    assert merged_rows == [39]
+
+
+@pytest.mark.parametrize("overlap", [0, 6])
+def test_a_window_across_two_repeats_is_a_source_for_later_documents(spark, overlap):
+    words = [f"w{at}" for at in range(32 - overlap)]
+    lists = [words[:16], words[16 - overlap :], words, words[9:17]]
+    found = repeats.repeated_spans(documents(spark, enumerate(map(" ".join, lists))), 8).collect()
+    assert sorted(map(tuple, found)) == [(2, 0, len(words), 0), (3, 0, 8, 2)]
+
+
 def test_spans_are_maximal_and_the_rest_of_a_row_is_untouched(spark):
     texts = ["a b c d e f a b c d", " é\n\nb  c\td e f\nrest  stays ", "a b c d", "x a b c d ", None]
     given = documents(spark, enumerate(texts))
