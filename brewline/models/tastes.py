@@ -31,7 +31,7 @@ def customer_taste_segments(orders: DataFrame, segments: int = 6) -> DataFrame:
     """
     counts = materialize(_named(orders).groupBy("customer_id", "drink").count())
     members = _cluster(counts, segments, starts=3)
-    shares = counts.join(members, "customer_id").withColumn("share", F.col("count") / F.col("orders"))
+    shares = _with_members(counts, members).withColumn("share", F.col("count") / F.col("orders"))
 
     # The sizes and the lengths, which are broadcast, have one row for each segment.
     sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
@@ -73,7 +73,7 @@ def drink_recommendations(orders: DataFrame, as_of: str, places: int = 3, circle
     return (
         members.withColumn("rank", F.explode(F.sequence(F.lit(1), (F.col("drinks") + places).cast("int"))))
         .join(lookup_table(_ranked_drinks(tried, members, circles)), ["segment", "rank"])
-        .join(history, ["customer_id", "drink"], "left")
+        .join(history.hint("merge"), ["customer_id", "drink"], "left")
         .filter(F.nvl("count", F.lit(0)) == 0)
         .withColumn("place", F.row_number().over(best_first))
         .filter(F.col("place") <= places)
@@ -85,13 +85,22 @@ def _named(orders: DataFrame) -> DataFrame:
     return orders.filter(has_known_customer() & F.col("drink").isNotNull())
 
 
+def _with_members(counts: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of customer and drink with their customer's segment and totals.
+
+    Both sides grow with the customers, and their files compress so well that Spark would take them for small enough
+    to broadcast. They are therefore always shuffled.
+    """
+    return counts.join(members.hint("merge"), "customer_id")
+
+
 def _ranked_drinks(tried: DataFrame, members: DataFrame, segments: int) -> DataFrame:
     """All drinks ranked in each segment by its customers who had them, and then by all who had them.
 
     One distributed count runs through all segments, each of which has every drink.
     """
     most_first = -F.count("*")
-    in_segment = tried.join(members, "customer_id").groupBy("segment", "drink").agg(most_first.alias("own"))
+    in_segment = _with_members(tried, members).groupBy("segment", "drink").agg(most_first.alias("own"))
     in_chain, found = materialize_measured(tried.groupBy("drink").agg(most_first.alias("all")), drinks=F.count("*"))
     appeal = in_chain.withColumn("segment", F.explode(F.lit(list(range(segments))))).withColumn("one", F.lit(1))
     appeal = materialize(appeal.join(in_segment, ["segment", "drink"], "left").fillna({"own": 0}))
@@ -117,7 +126,7 @@ def _move_to_nearest(counts: DataFrame, members: DataFrame) -> DataFrame:
     if len(sizes) < 2:
         return members.withColumn("has_moved", F.lit(False))
     segment, share = F.col("segment"), F.col("count") / F.col("orders")
-    shares = counts.join(members, "customer_id")
+    shares = _with_members(counts, members)
     by_drink = (F.sum(F.when(segment == s, share).otherwise(0) / size).alias(f"mean{s}") for s, size in sizes.items())
     means = lookup_table(shares.groupBy("drink").agg(*by_drink))
     squared_lengths = means.agg(*(F.sum(F.col(f"mean{s}") ** 2) for s in sizes)).first()

@@ -1,8 +1,12 @@
 """The models on held-out weeks, and proof that they never look ahead."""
 
+import re
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from brewline.models import anomalies, churn, forecast, tastes
@@ -131,6 +135,23 @@ def test_customers_who_are_all_alike_share_one_segment(spark):
     assert_rows(tastes.customer_taste_segments(alike), [("a", 1, 0, 0.0), ("b", 2, 0, 0.0)])
 
 
+@pytest.mark.parametrize(
+    "model",
+    [tastes.customer_taste_segments, partial(tastes.drink_recommendations, as_of="2026-03-12")],
+    ids=["segments", "recommendations"],
+)
+def test_no_step_of_a_taste_model_broadcasts_customers(spark, monkeypatch, capsys, model):
+    def explained(rows):
+        rows.explain()
+        return DataFrameWriter(rows)
+
+    had = [served_order(customer_id=f"c{n}", drink=f"drink {drink}") for n in range(40) for drink in (n % 4, n % 7)]
+    orders = frame(spark, had, SERVED_ORDER)
+    monkeypatch.setattr(type(orders), "write", property(explained))
+    model(orders).explain()
+    assert set(re.findall(r"(\w+Join) \[customer_id", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
 def tried_and_later(data_dir):
     orders = known_orders(data_dir).dropna(subset="drink")
     is_past = orders.order_ts < "2026-03-12"
