@@ -12,7 +12,7 @@ from brewline.operators.curation import serving_projection
 from brewline.reports.sales import preview, store_performance
 from brewline.schemas import SERVED_ORDER
 from brewline.sources.curated_zone import BY_HOUR, BY_STORE, read_curated
-from brewline.sources.partitioned import no_rows
+from brewline.sources.partitioned import no_rows, pack_small_files
 from brewline.sources.raw_zone import EmptyZoneError
 from brewline.sources.serving import Load, create_orders_table, load_orders_table, register_curated
 from brewline.sources.stage import PARQUET_FILES, Location, list_stage, read_stage
@@ -72,7 +72,7 @@ def serve_in_place(
     curate_raw_zone(spark, raw, curated, partition_by)
     publish_curated(spark, curated, serving, partition_by)
     register_curated(spark, serving, table, partition_by=partition_by)
-    orders = serving_projection(spark.table(table))
+    orders = serving_projection(pack_small_files(spark.table(table)))
     preview(orders, 10).show()
     return orders
 

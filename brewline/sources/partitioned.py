@@ -1,5 +1,6 @@
 """Partitioned Parquet folders and the ways in which the jobs change them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from brewline.sources import storage
 
+# A file is small if this many of its size fit into one task's share of a scan.
+_SMALL_FILES_PER_TASK = 64
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -27,6 +31,23 @@ def write_partitioned(
     rows.hint("rebalance", *partition_by).write.save(path, file_format, mode, list(partition_by), **options)
 
 
+def pack_small_files(scan: DataFrame) -> DataFrame:
+    """The rows of a file scan, with its small files read many to a task.
+
+    Spark counts several megabytes for opening a file, so a zone of many small folders is read by tasks that cost more
+    to start than to run. Only the tasks of small files are merged: Spark orders files by size, so coalescing the whole
+    scan would hand a hot store's large files to one task.
+    """
+    spark = scan.sparkSession
+    files = len(scan._jdf.inputFiles())
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(files / _SMALL_FILES_PER_TASK))
+    if files <= tasks:
+        return scan
+    # Spark applies a condition on the file size to the listing, so each file is still opened once.
+    is_small = F.col("_metadata.file_size") < spark._jconf.filesMaxPartitionBytes() // _SMALL_FILES_PER_TASK
+    return scan.filter(~is_small).union(scan.filter(is_small).coalesce(tasks))
+
+
 def in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     """The rows whose partition values are in a lookup table.
 
@@ -54,7 +75,7 @@ class PartitionedTable:
         if not storage.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("pathGlobFilter", "*.parquet")
-        return reader.parquet(self.path).select(*self.schema.names)
+        return pack_small_files(reader.parquet(self.path)).select(*self.schema.names)
 
     def read_partitions(self, partitions: DataFrame) -> DataFrame:
         """The rows of the partitions that a lookup table names."""

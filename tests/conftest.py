@@ -74,6 +74,13 @@ def table(spark: SparkSession) -> str:
     return trial_table(spark)
 
 
+@pytest.fixture
+def many_files(spark: SparkSession) -> Iterator[int]:
+    """A number of files well above that of the cores, in a session that would plan a task for each file."""
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        yield 4 * spark.sparkContext.defaultParallelism
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Plan as if every side of every join were too large to broadcast."""

@@ -31,6 +31,26 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
     assert min(folders.count(f"part={small}") for small in range(3)) == 1
 
 
+def test_small_files_share_tasks_while_large_ones_keep_their_own(spark, totals, many_files):
+    totals.append(spark.range(many_files).selectExpr("nullif(id % 3, 0) AS total", "id AS part"))
+    hot = spark.range(40_000).select(F.xxhash64("id").alias("total"), F.lit(-1).alias("part"))
+    for _ in range(3):
+        totals.append(hot)
+    tasks = totals.read().groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) <= spark.sparkContext.defaultParallelism + 3
+    assert max(task["count"] for task in tasks) == 40_000
+    assert totals.read().exceptAll(spark.read.parquet(totals.path)).isEmpty()
+    assert totals.read().count() == many_files + 120_000
+
+
+def test_packed_files_of_other_partitions_stay_unopened(spark, totals, tmp_path, many_files):
+    totals.append(spark.range(many_files).selectExpr("1 AS total", "id AS part"))
+    for file in (tmp_path / "totals" / "part=2").glob("part-*"):
+        file.write_text("damaged for the test")
+    assert_rows(totals.read_partitions(lookup_table(spark.range(2).toDF("part"))), [(0, 1), (1, 1)])
+    assert_rows(totals.read().filter("part = 1"), [(1, 1)])
+
+
 def test_rows_are_not_added_where_a_stream_log_would_hide_them(spark, totals, tmp_path):
     write_files(tmp_path / "totals", {"_spark_metadata/0": "v1"})
     with pytest.raises(ValueError, match="stream"):

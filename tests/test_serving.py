@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.jobs.refresh import create_table_from_stage, refresh, topic_to_store_report
+from brewline.jobs.refresh import create_table_from_stage, refresh, serve_in_place, topic_to_store_report
 from brewline.operators.curation import curate_orders, serving_projection
 from brewline.schemas import MESSAGE, ORDER, SERVED_ORDER
 from brewline.sources.curated_zone import curated_table, write_curated
@@ -139,6 +139,16 @@ def test_a_registered_zone_is_served_in_place(spark, table, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_many_small_stores_are_served_in_place_by_few_tasks(spark, table, tmp_path, many_files):
+    plain = [order(store_id=f"s{number}") for number in range(many_files)]
+    odd = [order(store_id=""), order(store_id=None), order(drink=None, quantity=None), order(), order()]
+    raw = write_files(tmp_path / "raw", {"a.json": json.dumps(plain + odd)})
+    for _ in range(2):
+        orders = serve_in_place(spark, raw, str(tmp_path / "curated"), str(tmp_path / "serving"), table)
+        assert orders.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert_rows(orders, serving_projection(curate_orders(frame(spark, plain + odd, ORDER))))
+
+
 def test_a_refresh_gives_the_same_table_after_a_stop_or_a_second_run(spark, table, tmp_path):
     raw = write_files(tmp_path / "raw", {"a.json": json.dumps([order(), order(store_id=None)])})
     locations = (str(tmp_path / "curated"), table, str(tmp_path / "serving"))
