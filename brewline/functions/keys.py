@@ -26,7 +26,8 @@ def folder_key(value: Column) -> Column:
     limit on file names, and some file systems ignore case or outer spaces.
     """
     text = value.cast("string")
-    label = F.substring(F.regexp_replace(text, "[^A-Za-z0-9_]", "_"), 1, _FOLDER_LABEL_LENGTH)
+    # Java tests \W with one table lookup, and the equal class [^A-Za-z0-9_] with a chain of calls for each character.
+    label = F.substring(F.regexp_replace(text, r"\W", "_"), 1, _FOLDER_LABEL_LENGTH)
     return F.concat_ws("-", label, F.lower(F.hex(F.xxhash64(text))))
 
 

@@ -100,3 +100,15 @@ def test_folder_keys_are_short_plain_and_distinct_whatever_the_case(spark):
     names = applied(spark, keys.folder_key, TEXT, values)
     assert len({name.lower() for name in names}) == len(values)
     assert all(len(name) < 80 and name.replace("_", "").replace("-", "").isalnum() and name.isascii() for name in names)
+
+
+def test_folder_labels_keep_only_ascii_letters_digits_and_underscores(spark):
+    characters = [chr(code) for code in (*range(0x700), 0x203F, 0x212A, 0x5E97, 0xFF11, 0x1D400, 0x1F375)]
+    labels = [character if character.isascii() and character.isalnum() else "_" for character in characters]
+    names = applied(spark, keys.folder_key, TEXT, [*characters, "", "a b" * 20, None])
+    assert [name.rpartition("-")[0] for name in names] == [*labels, "", "a_b" * 16, ""]
+
+
+def test_folder_labels_are_cleaned_with_the_built_in_character_class(spark, capsys):
+    spark.range(1).select(keys.folder_key(F.col("id")).alias("key")).explain()
+    assert r", \W, _" in capsys.readouterr().out
