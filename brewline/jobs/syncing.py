@@ -1,5 +1,7 @@
 """Publishing the curated zone to the serving location."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from brewline.operators.joins import lookup_table
 from brewline.schemas import CURATED_ORDER
 from brewline.sources import storage
 from brewline.sources.curated_zone import BY_HOUR, curated_table
-from brewline.sources.partitioned import in_partitions
+from brewline.sources.partitioned import in_partitions, listed_partitions
 from brewline.sources.workspace import materialize
 
 # A row's hash is added up in pieces this wide, so that the sums cannot overflow below 2**47 rows.
@@ -30,30 +32,44 @@ def publish_curated(
     keys = list(served.partition_by)
     source_rows, target_rows = offered.read(), served.read()
 
-    # Counting rows reads no column, and settles every partition but those of equal size on both sides.
-    new, old = F.col("offered"), F.col("served")
-    action = F.when(new.isNull(), "kept").when(old.isNull(), "added").when(new != old, "replaced")
-    sizes = [rows.groupBy(*keys).count() for rows in (source_rows, target_rows)]
-    compared = sizes[0].toDF(*keys, "offered").join(sizes[1].toDF(*keys, "served"), keys, "full")
-    actions = materialize(compared.select(*keys, action.alias("action")))
-
-    alike = actions.filter("action IS NULL").select(*keys)
-    if not alike.isEmpty():
+    # The listing opens no file, counting reads no column, and hashing reads all. Each gets what the last left alike.
+    actions = materialize(_compare(_presence, source_rows, target_rows, keys))
+    for measure in (_sizes, _fingerprints):
+        alike = actions.filter("action IS NULL").select(*keys)
+        if alike.isEmpty():
+            break
         alike = lookup_table(alike)
-        hashed = _fingerprints(in_partitions(source_rows, alike), keys, "offered")
-        hashed = hashed.join(_fingerprints(in_partitions(target_rows, alike), keys, "served"), keys)
-        actions = materialize(actions.dropna().union(hashed.select(*keys, action.otherwise("unchanged"))))
+        compared = _compare(measure, in_partitions(source_rows, alike), in_partitions(target_rows, alike), keys)
+        actions = materialize(actions.dropna().union(compared))
 
     changed = actions.filter(F.col("action").isin("added", "replaced")).select(*keys)
     if not changed.isEmpty():
         served.replace_partitions(in_partitions(source_rows, lookup_table(changed)))
-    return actions
+    return actions.fillna({"action": "unchanged"})
+
+
+def _compare(
+    measure: Callable[[DataFrame, list[str]], DataFrame], source: DataFrame, target: DataFrame, keys: list[str]
+) -> DataFrame:
+    """Each partition's ``action`` as far as a measure of it tells; null where both sides measure the same."""
+    new, old = F.col("offered"), F.col("served")
+    action = F.when(new.isNull(), "kept").when(old.isNull(), "added").when(new != old, "replaced")
+    offered, served = measure(source, keys).toDF(*keys, "offered"), measure(target, keys).toDF(*keys, "served")
+    return offered.join(served, keys, "full").select(*keys, action.alias("action"))
+
+
+def _presence(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return listed_partitions(rows, keys).withColumn("is_present", F.lit(True))
+
+
+def _sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).count()
 
 
-def _fingerprints(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The number of rows and the sum of their 64-bit hashes for each partition, whatever their order."""
     # A hash skips nulls, so without the flags a value could move to an empty neighbour unnoticed.
     fields = [F.col(column) for column in CURATED_ORDER.names]
     hashed = rows.withColumn("hash", F.xxhash64(*fields, *(field.isNull() for field in fields)))
     pieces = (F.shiftright("hash", shift).bitwiseAND(2**_PIECE_BITS - 1) for shift in range(0, 64, _PIECE_BITS))
-    return hashed.groupBy(*keys).agg(F.array(F.count("*"), *map(F.sum, pieces)).alias(name))
+    return hashed.groupBy(*keys).agg(F.array(F.count("*"), *map(F.sum, pieces)))

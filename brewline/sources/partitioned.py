@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from brewline.sources import storage
 # A file is small if this many of its size fit into one task's share of a scan.
 _SMALL_FILES_PER_TASK = 64
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -48,6 +50,23 @@ def pack_small_files(scan: DataFrame) -> DataFrame:
     return scan.filter(~is_small).union(scan.filter(is_small).coalesce(tasks))
 
 
+def listed_partitions(scan: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The partitions in which a scan has files, told from their folder names.
+
+    Files are opened only if some lie in another layout, whose folders do not name every partition column.
+    """
+    files, patterns = storage.file_uris(scan), {name: rf"(?i)\A.*/{name}=([^/]*)/" for name in partition_by}
+    if any(not files.filter(~F.col("uri").rlike(pattern)).isEmpty() for pattern in patterns.values()):
+        return scan.select(*partition_by).distinct()
+
+    def value(name: str) -> Column:
+        # A value is escaped once to name its folder, and that name again in a URI.
+        folder = _unescaped(F.regexp_extract("uri", patterns[name], 1))
+        return F.nullif(_unescaped(folder), F.lit(_NULL_FOLDER)).cast(scan.schema[name].dataType).alias(name)
+
+    return files.select(*map(value, partition_by)).distinct()
+
+
 def in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     """The rows whose partition values are in a lookup table.
 
@@ -96,3 +115,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         write_partitioned(rows, self.path, self.partition_by, "parquet", mode, compression="snappy", **options)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -47,10 +47,7 @@ class Folder:
 
     def indexed_paths(self) -> DataFrame:
         """The ``path`` of those files and of the empty ones, which a scan passes over. The list stays in the JVM."""
-        java = self.spark._jvm
-        uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(self.files()._jdf.inputFiles())
-        listed = self.spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING()).toDF()
-        return DataFrame(listed, self.spark).select(_plain_path(F.col("value")).alias("path"))
+        return storage.file_uris(self.files()).select(_plain_path(F.col("uri")).alias("path"))
 
     @cached_property
     def hidden_files(self) -> pa.Table:

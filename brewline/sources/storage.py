@@ -36,6 +36,14 @@ def count_files(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(resolved).getFileCount()
 
 
+def file_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that a scan has listed. The list stays in the JVM, and no file is opened."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listed, spark).toDF("uri")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a name that nothing has yet, making the folders above it."""
     file_system, destination = resolve(spark, target)

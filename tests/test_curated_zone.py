@@ -116,6 +116,36 @@ def test_publishing_touches_only_new_and_changed_partitions(spark, tmp_path):
     assert data_files(target) == published
 
 
+def test_publishing_opens_no_file_of_a_partition_that_only_the_target_has(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    write_curated(curated(spark, at_hour(1), at_hour(2)), target)
+    write_curated(curated(spark, at_hour(2), at_hour(3)), source)
+    for file in (tmp_path / "target").glob("*/order_hour=01/part-*"):
+        file.write_text("damaged for the test")
+    actions = dict(publish_curated(spark, source, target).select("order_hour", "action").collect())
+    assert actions == {"01": "kept", "02": "unchanged", "03": "added"}
+
+
+def test_null_and_empty_values_and_repeated_orders_are_published_once(spark, tmp_path):
+    source, target, layout = str(tmp_path / "source"), str(tmp_path / "target"), ("drink", "order_date")
+    write_curated(curated(spark), source, layout)
+    assert publish_curated(spark, source, target, layout).isEmpty()
+
+    orders = curated(spark, order(drink=None), order(drink=""), order(), order())
+    write_curated(orders, source, layout)
+    for action in ("added", "unchanged"):
+        assert_rows(publish_curated(spark, source, target, layout).select("action"), [(action,)] * 3)
+        assert_rows(read_curated(spark, target, layout), orders)
+
+
+def test_a_source_in_another_layout_is_published_in_the_one_asked_for(spark, tmp_path):
+    source, target, orders = str(tmp_path / "source"), str(tmp_path / "target"), curated(spark, at_hour(1), at_hour(2))
+    write_curated(orders, source, BY_STORE)
+    actions = publish_curated(spark, source, target)
+    assert_rows(actions.select("order_hour", "action"), [("01", "added"), ("02", "added")])
+    assert_rows(read_curated(spark, target), orders)
+
+
 def test_publishing_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no curated zone"):
         publish_curated(spark, str(tmp_path / "missing"), str(tmp_path / "target"))

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewline.operators.joins import lookup_table
-from brewline.schemas import LONG, schema_of
-from brewline.sources.partitioned import PartitionedTable
-from tests.support import assert_rows, data_files, overridden, write_files
+from brewline.schemas import LONG, TEXT, schema_of
+from brewline.sources.partitioned import PartitionedTable, listed_partitions
+from tests.support import assert_rows, data_files, frame, overridden, write_files
 
 
 @pytest.fixture
@@ -51,6 +51,13 @@ def test_packed_files_of_other_partitions_stay_unopened(spark, totals, tmp_path,
     assert_rows(totals.read().filter("part = 1"), [(1, 1)])
 
 
+def test_partitions_are_listed_with_the_values_that_a_scan_reads(spark, tmp_path):
+    schema, parts = schema_of(total=LONG, part=TEXT), ["07", "a b", "a+b", "7:30", "a/b=c", "100%", "%41", "", None]
+    table = PartitionedTable(spark, str(tmp_path / "part=outer" / "the zone"), schema, ("part",))
+    table.append(frame(spark, [{"total": 1, "part": part} for part in parts], schema))
+    assert_rows(listed_partitions(table.read(), ["part"]), table.read().select("part").distinct())
+
+
 def test_rows_are_not_added_where_a_stream_log_would_hide_them(spark, totals, tmp_path):
     write_files(tmp_path / "totals", {"_spark_metadata/0": "v1"})
     with pytest.raises(ValueError, match="stream"):
