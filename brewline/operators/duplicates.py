Find the displaced orders once in a merge

Symptom: upsert_orders reads 14,545,650 rows to merge tables of 1.87 million.
Evidence: The newer orders were saved twice and their ids saved and broadcast twice. The old table was scanned four times and the new one counted again, in 17 stages on 0.06 GB.
Fix: Save the newer orders and the rows that they displace once, noting their weeks on the way, and reuse both. The merge joins on the displaced ids only, and reads changed and unchanged weeks from their own folders.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 751 -> 556 s, shuffle 3.62 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.48 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 386 -> 405 MB; at 6 GB of input CPU 3631 -> 2309 s, shuffle 22.14 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 33.20 -> 21.02 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 570 -> 679 MB; with hot keys, at 1 GB of input CPU 806 -> 569 s, shuffle 3.59 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.46 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 386 -> 371 MB.

@@ -26,15 +26,24 @@ def deduplicate_orders(raw_orders: DataFrame) -> DataFrame:
     return with_revenue(current).select(*SERVED_ORDER.names, "copies")
 
 
-def merge_orders(served: DataFrame, current: DataFrame) -> DataFrame:
+def displaced_orders(served: DataFrame, current: DataFrame) -> DataFrame:
+    """The served rows whose id is among the newer orders."""
+    return served.join(lookup_table(current.select("order_id")), "order_id", "left_semi")
+
+
+def merge_orders(served: DataFrame, current: DataFrame, displaced: DataFrame | None = None) -> DataFrame:
     """Served orders merged with newer ones, of which there is one for each id.
 
     A newer order takes the place of all served rows with its id. ``action`` is ``replaced``, ``inserted`` or
-    ``kept``. While the newer ids are few enough to broadcast, the served orders are not shuffled.
+    ``kept``. While the ids that both sides have are few enough to broadcast, no whole order is shuffled. A caller that
+    has saved the newer orders and found their ``displaced_orders`` passes those, so that neither is done again.
     """
-    served, current = served.select(*SERVED_ORDER.names), materialize(current.select(*SERVED_ORDER.names))
-    ids = lookup_table(current.select("order_id"))
-    kept = served.join(ids, "order_id", "left_anti").withColumn("action", F.lit("kept"))
-    known = served.select("order_id").distinct().join(ids, "order_id", "left_semi")
-    changed = current.join(known.withColumn("action", F.lit("replaced")), "order_id", "left")
-    return kept.unionByName(changed.fillna({"action": "inserted"}))
+    served, current = served.select(*SERVED_ORDER.names), current.select(*SERVED_ORDER.names)
+    if displaced is None:
+        current = materialize(current)
+        displaced = displaced_orders(served, current)
+    known = lookup_table(displaced.select(F.col("order_id").alias("known_id")).distinct())
+    is_known = F.col("order_id") == F.col("known_id")
+    kept = served.join(known, is_known, "left_anti").withColumn("action", F.lit("kept"))
+    action = F.when(F.col("known_id").isNull(), "inserted").otherwise("replaced")
+    return kept.unionByName(current.join(known, is_known, "left").withColumn("action", action).drop("known_id"))

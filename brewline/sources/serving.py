@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from brewline.functions.clock import DAY, time_slot
 from brewline.operators.curation import serving_projection
-from brewline.operators.duplicates import merge_orders
-from brewline.operators.joins import lookup_table
+from brewline.operators.duplicates import displaced_orders, merge_orders
 from brewline.schemas import SERVED_ORDER
 from brewline.sources import storage
 from brewline.sources.curated_zone import BY_HOUR, curated_table
-from brewline.sources.workspace import materialize, unique_name
+from brewline.sources.partitioned import no_rows
+from brewline.sources.workspace import materialize_measured, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -72,17 +72,20 @@ def load_orders_table(orders: DataFrame, name: str, namespace_location: str | No
 def upsert_orders(current: DataFrame, name: str) -> Load:
     """Merge orders, one for each id, into the serving table. The load's rows also have each row's ``action``."""
     spark = current.sparkSession
-    served, current = spark.table(_quoted(name)), materialize(current.select(*SERVED_ORDER.names))
-    displaced = served.join(lookup_table(current.select("order_id")), "order_id", "left_semi")
-    touched = [row[0] for row in displaced.unionByName(current).select(_week()).distinct().collect()]
+    served, weeks = spark.table(_quoted(name)), F.collect_set(_week())
+    current, added = materialize_measured(current.select(*SERVED_ORDER.names), weeks=weeks)
+    displaced = displaced_orders(served.select("order_id", "order_ts"), current)
+    displaced, removed = materialize_measured(displaced, weeks=weeks)
+    touched = {f"week={week}" for week in (*added["weeks"], *removed["weeks"])}
 
     definition = _latest_definition(spark, name)
     if not definition or definition.partition_by or definition.location != _table_location(spark, name):
         raise ValueError(f"The table {name} does not show its latest load; reload it first")
-    untouched = {week: load for week, load in definition.weeks.items() if int(week.partition("=")[2]) not in touched}
-    merged = _replace_rows(merge_orders(served.filter(_week().isin(touched)), current), name, untouched)
-    rest = served.filter(~_week().isin(touched)).withColumn("action", F.lit("kept"))
-    return Load(spark.table(_quoted(name)).count(), merged.rows.unionByName(rest))
+    changing = {week: load for week, load in definition.weeks.items() if week in touched}
+    untouched = {week: load for week, load in definition.weeks.items() if week not in touched}
+    merged = _replace_rows(merge_orders(_read_weeks(spark, name, changing), current, displaced), name, untouched)
+    rest = _read_weeks(spark, name, untouched).withColumn("action", F.lit("kept"))
+    return Load(merged.row_count + rest.count(), merged.rows.unionByName(rest))
 
 
 def superseded_folders(spark: SparkSession, name: str) -> list[str]:
@@ -157,6 +160,14 @@ def _write_load(rows: DataFrame, name: str, reused: dict[str, str]) -> tuple[str
     return location, Load(written.get["rows"], spark.read.schema(rows.schema).parquet(folder).select(*rows.columns))
 
 
+def _read_weeks(spark: SparkSession, name: str, weeks: dict[str, str]) -> DataFrame:
+    """The orders of some weeks, each from the load that holds it. No other week's file is opened."""
+    if not weeks:
+        return no_rows(spark, SERVED_ORDER)
+    loads = _loads_folder(spark, name)
+    return spark.read.schema(SERVED_ORDER).parquet(*(f"{loads}/{load}/{week}" for week, load in weeks.items()))
+
+
 def _week() -> Column:
     return F.coalesce(time_slot(F.col("order_ts"), 7 * DAY), F.lit(-1))
 

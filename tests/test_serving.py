@@ -1,13 +1,16 @@
 """The serving table, and the runs that fill it."""
 
 import json
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from brewline.jobs.refresh import create_table_from_stage, refresh, serve_in_place, topic_to_store_report
 from brewline.operators.curation import curate_orders, serving_projection
+from brewline.operators.duplicates import merge_orders
 from brewline.schemas import MESSAGE, ORDER, SERVED_ORDER
+from brewline.sources import workspace
 from brewline.sources.curated_zone import curated_table, write_curated
 from brewline.sources.serving import (
     create_orders_table,
@@ -120,6 +123,34 @@ def test_a_small_merge_leaves_the_files_of_other_weeks_alone(spark, table):
     assert_rows(spark.table(table), weeks[0].union(moved).union(weeks[2]))
 
 
+def test_a_merge_saves_the_newer_orders_once_and_returns_only_files_that_the_table_has(spark, table, tmp_path):
+    old, changes = served(spark, "a", order_ts="2026-02-02"), served(spark, "b", "c")
+    create_orders_table(old.union(served(spark, "b")), table)
+    with mock.patch.object(workspace, "work_folder", lambda *_: str(tmp_path / workspace.unique_name())):
+        load = upsert_orders(changes, table)
+    saved = [spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()]
+    assert sum(rows.columns == SERVED_ORDER.names for rows in saved) == 1
+    assert set(load.rows.inputFiles()) == set(spark.table(table).inputFiles())
+    assert_rows(load.rows.drop("action"), old.union(changes))
+
+
+@pytest.mark.parametrize("planning", ["spark", "no_broadcasts"])
+def test_a_merge_matches_empty_and_repeated_ids_but_no_null_ones(spark, table, request, planning):
+    request.getfixturevalue(planning)
+    old = served(spark, None, "", "twice", "twice").union(served(spark, "timeless", "twice", "stays", order_ts=None))
+    changes = served(spark, None, "", "twice", "twice", "timeless", "new", order_ts="2026-04-01")
+    expected = [(None, "kept"), ("stays", "kept"), (None, "inserted"), ("new", "inserted")]
+    expected += [(order_id, "replaced") for order_id in ("", "twice", "twice", "timeless")]
+    create_orders_table(old, table)
+    assert upsert_orders(served(spark), table).row_count == 7
+
+    load = upsert_orders(changes, table)
+    assert load.row_count == len(expected)
+    assert_rows(load.rows.select("order_id", "action"), expected)
+    assert_rows(load.rows.drop("action"), spark.table(table))
+    assert_rows(merge_orders(old, changes), load.rows)
+
+
 def test_a_name_cannot_be_registered_for_another_zone(spark, table, tmp_path):
     register_curated(spark, str(tmp_path / "first"), table)
     with pytest.raises(ValueError, match="already serves"):
