@@ -71,9 +71,10 @@ def in_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     """The rows whose partition values are in a lookup table.
 
     A comparison on the lookup side lets Spark prune the scan by it, so that other partitions' files stay unopened.
+    A semi join would move below ``pack_small_files`` and be set up again for each of the splits that share a task.
     """
     keys = partitions.columns
-    return rows.join(partitions.filter(F.col(keys[0]).cast("string") >= ""), keys, "left_semi")
+    return rows.join(partitions.filter(F.col(keys[0]).cast("string") >= "").distinct(), keys)
 
 
 @dataclass(frozen=True)

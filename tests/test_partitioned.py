@@ -51,6 +51,15 @@ def test_packed_files_of_other_partitions_stay_unopened(spark, totals, tmp_path,
     assert_rows(totals.read().filter("part = 1"), [(1, 1)])
 
 
+def test_packed_files_are_matched_with_the_named_partitions_in_one_join(spark, totals, many_files, capsys):
+    totals.append(spark.range(many_files).selectExpr("1 AS total", "id AS part"))
+    rows = totals.read_partitions(lookup_table(spark.sql("VALUES 1L, 1L, NULL").toDF("part")))
+    rows.explain()
+    above, _, below = capsys.readouterr().out.partition("Coalesce")
+    assert (above.count("Join"), below.count("Join")) == (1, 0)
+    assert_rows(rows, [(1, 1)])
+
+
 def test_partitions_are_listed_with_the_values_that_a_scan_reads(spark, tmp_path):
     schema, parts = schema_of(total=LONG, part=TEXT), ["07", "a b", "a+b", "7:30", "a/b=c", "100%", "%41", "", None]
     table = PartitionedTable(spark, str(tmp_path / "part=outer" / "the zone"), schema, ("part",))
